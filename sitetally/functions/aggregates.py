@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from sitetally.functions.clock import SECOND
 
+# 2^14 registers give a standard error of 0.8% in at most 16 KB.
+SKETCH_BITS = 14
+
 
 def nulls_last(*names: str) -> list[Column]:
     """Struct fields that order by these columns with nulls last, for picking a row with ``min``."""
@@ -24,6 +27,11 @@ def mean_seconds(micros: Column, count: Column) -> Column:
     return F.try_divide(F.sum(micros.cast("decimal(20,0)")).cast("double") / SECOND, count)
 
 
+def distinct_sketch(name: str) -> Column:
+    """A HyperLogLog sketch of a column's non-null values; hashed first, as it would skip empty text."""
+    return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), SKETCH_BITS)
+
+
 def overall(rows: DataFrame, extreme: Callable[[Column], Column], name: str) -> Column:
     """The ``F.min`` or ``F.max`` of a column over all rows, for use in a filter or projection of them.
 

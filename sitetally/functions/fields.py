@@ -82,3 +82,8 @@ def without_query(address: Column) -> Column:
 def page() -> Column:
     """The event's first address, without query string."""
     return without_query(params.string_param("page_location"))
+
+
+def account() -> Column:
+    """The signed-in account, or null; the export sometimes holds empty text instead."""
+    return F.nullif("user_id", F.lit(""))

@@ -1,8 +1,8 @@
 """Look-ups in ``event_params``, the repeated key/value field of an event.
 
-They go through the array of keys and the array of a single value field. Unlike unnesting, that
-keeps one row per event; unlike a lambda over the entries, it stays in generated code and lets
-Parquet skip the value fields that a job does not use.
+They find an entry by its position in the array of keys. Unlike unnesting, that keeps one row per
+event; unlike a lambda over the entries, it stays in generated code. A job that needs only integer
+values never reads the text values, which are most of an export's bytes.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ def _first_index(key: str) -> Column:
 
 def string_param(key: str) -> Column:
     """The ``string_value`` of the first entry with this key, or null."""
-    return F.get(STRING_VALUES, _first_index(key))
+    return F.get("event_params", _first_index(key))["value"]["string_value"]
 
 
 def int_param(key: str) -> Column:

@@ -17,26 +17,36 @@ from sitetally.functions import clock
 from sitetally.functions.clock import Instant
 
 
-def _sunday_week(instant: Instant) -> Column:
-    day = clock.local_day(instant)
+class _Field(NamedTuple):
+    """A field's ``number`` takes ``values`` consecutive values. It is printed by ``pattern``, or as two digits."""
+
+    number: Callable[[Instant], Column]
+    values: int
+    resolution: int
+    pattern: str | None = None
+
+
+def _of_day(number: Callable[[Column], Column], values: int, pattern: str | None = None) -> _Field:
+    return _Field(lambda instant: number(clock.local_day(instant)), values, clock.DAY, pattern)
+
+
+def _sunday_week(day: Column) -> Column:
     return F.floor((F.dayofyear(day) + 7 - F.dayofweek(day)) / 7)
 
 
-class _Field(NamedTuple):
-    value: Callable[[Instant], Column]
-    characters: int
-    resolution: int
+def _day_in_century(day: Column) -> Column:
+    return (F.pmod(F.year(day), F.lit(100)) * 13 + F.month(day)) * 32 + F.dayofmonth(day)
 
 
 _FIELDS = {
-    "%F": _Field(clock.local_day, 10, clock.DAY),
-    "%D": _Field(lambda instant: F.date_format(clock.local_day(instant), "MM/dd/yy"), 8, clock.DAY),
-    "%Y": _Field(lambda instant: F.year(clock.local_day(instant)), 4, clock.DAY),
-    "%m": _Field(lambda instant: F.month(clock.local_day(instant)), 2, clock.DAY),
-    "%U": _Field(_sunday_week, 2, clock.DAY),
-    "%V": _Field(lambda instant: F.weekofyear(clock.local_day(instant)), 2, clock.DAY),
-    "%H": _Field(clock.local_hour, 2, clock.HOUR),
-    "%M": _Field(clock.local_minute, 2, clock.MINUTE),
+    "%F": _of_day(F.unix_date, 2**28, "yyyy-MM-dd"),
+    "%D": _of_day(_day_in_century, 100 * 13 * 32, "MM/dd/yy"),
+    "%Y": _of_day(F.year, 2**20, "yyyy"),
+    "%m": _of_day(F.month, 12),
+    "%U": _of_day(_sunday_week, 54),
+    "%V": _of_day(F.weekofyear, 53),
+    "%H": _Field(clock.local_hour, 24, clock.HOUR),
+    "%M": _Field(clock.local_minute, 60, clock.MINUTE),
 }
 
 CODE_PATTERN = f"(?:%[{''.join(name[1] for name in _FIELDS)}])+"
@@ -48,15 +58,28 @@ def _fields(code: str) -> list[_Field]:
     return [_FIELDS[name] for name in re.findall("%.", code)]
 
 
-def period_keys(code: str, instant: Instant) -> dict[str, Column]:
-    """Named columns that are equal exactly when the period is; cheaper to group by than its text."""
+def period_number(code: str, instant: Instant) -> Column:
+    """A number that is equal exactly when the period is; cheaper to group by than its text."""
     fields = dict.fromkeys(_fields(code))
-    return {f"period_{position}": field.value(instant) for position, field in enumerate(fields)}
+    if _FIELDS["%F"] in fields:
+        # The date settles all other fields of the day. Without them, any code fits in 64 bits.
+        fields = [_FIELDS["%F"], *(field for field in fields if field.resolution < clock.DAY)]
+    first, *others = fields
+    number = first.number(instant).cast("long")
+    for field in others:
+        number = number * field.values + field.number(instant)
+    return number
 
 
 def period_text(code: str, instant: Instant) -> Column:
     """The period as strftime would print it."""
-    return F.concat(*(F.lpad(field.value(instant).cast("string"), field.characters, "0") for field in _fields(code)))
+
+    def text(field: _Field) -> Column:
+        if field.pattern:
+            return F.date_format(clock.local_day(instant), field.pattern)
+        return F.lpad(field.number(instant).cast("string"), 2, "0")
+
+    return F.concat(*map(text, _fields(code)))
 
 
 def resolution(code: str) -> int:

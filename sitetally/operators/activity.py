@@ -47,7 +47,8 @@ def to_activity(events: DataFrame, *extra: Column | str) -> DataFrame:
         fields.is_engaged().alias("engaged"),
         *extra,
     )
-    return flat.withColumns({"engaged_us": F.when(engaged, F.col("first_us")), "unengaged_us": F.when(~engaged, F.col("first_us"))})
+    first = F.col("first_us")
+    return flat.withColumns({"engaged_us": F.when(engaged, first), "unengaged_us": F.when(~engaged, first)})
 
 
 def page_columns() -> list[Column]:
@@ -72,6 +73,11 @@ def to_page_activity(events: DataFrame) -> DataFrame:
     return per_page(to_activity(events, *page_columns()))
 
 
+def started_session() -> Column:
+    """The session of an activity row that holds a session_start event, else null."""
+    return F.when(F.col("started"), F.col("session_id"))
+
+
 def merged_facts(facts: Sequence[str] = tuple(FACTS)) -> list[Column]:
     return [FACTS[name](name).alias(name) for name in facts]
 

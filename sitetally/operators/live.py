@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from sitetally.functions import clock
 from sitetally.functions.aggregates import mean_seconds, overall
-from sitetally.operators.activity import condense
-from sitetally.operators.measures import measure
+from sitetally.operators.activity import condense, started_session
 
 
 def with_bucket(activity: DataFrame, minutes: int) -> DataFrame:
@@ -32,18 +31,20 @@ def interval_labels(minutes: int) -> list[Column]:
     return [clock.minute_label("bucket").alias("fromTIME"), clock.minute_label(end).alias("toTIME")]
 
 
-def count_users(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return activity.groupBy(*keys).agg(F.count_distinct("user_pseudo_id").alias("AU"))
+def counted(measure: str) -> Column:
+    """The values of which ``AU`` or ``SESSIONS`` counts the distinct ones."""
+    return {"AU": F.col("user_pseudo_id"), "SESSIONS": started_session()}[measure]
 
 
-def count_started_sessions(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return activity.groupBy(*keys).agg(F.count_distinct(F.when(F.col("started"), F.col("session_id"))).alias("SESSIONS"))
+def count_traffic(activity: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Users (``AU``), page views (``PAGE_VIEW``) and started sessions (``SESSIONS``), as far as named."""
+    totals = [F.sum("page_views") if name == "PAGE_VIEW" else F.count_distinct(counted(name)) for name in measures]
+    return activity.groupBy(*keys).agg(*totals).toDF(*keys, *measures)
 
 
-def count_traffic(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Users, page views and started sessions."""
-    everyone = activity.withColumn("active_user", F.col("user_pseudo_id"))
-    return measure(everyone, keys).select(*keys, "AU", "PAGE_VIEW", "SESSIONS")
+def visits(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The activity rows that :func:`count_visits` needs: one per group, session and user."""
+    return condense(activity, [*keys, "session_id", "user_pseudo_id"], ("first_us", "last_us", "page_views"))
 
 
 def count_visits(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,7 +54,7 @@ def count_visits(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
     one more group, which adds its users and its span but is no session.
     """
     sessions = (
-        condense(activity, [*keys, "session_id", "user_pseudo_id"], ("first_us", "last_us", "page_views"))
+        visits(activity, keys)
         .groupBy(*keys, "session_id")
         .agg(
             F.count("user_pseudo_id").alias("users"),

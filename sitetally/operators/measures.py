@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from sitetally.functions import clock, periods
 from sitetally.functions.aggregates import mean_seconds
 from sitetally.functions.clock import Grain
-from sitetally.operators.activity import merged_facts
+from sitetally.operators.activity import merged_facts, started_session
+
+FIVE_MEASURES = ("AU", "PAGE_VIEW", "SESSIONS", "ENGAGED_SESSIONS", "DURATION")
 
 _MEMBER = ("is_session", "session_id", "active_user")
 _FACTS = ("first_us", "last_us", "page_views", "started", "engaged_us")
@@ -28,9 +30,15 @@ def members(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def regroup(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The members of coarser groups, from the members of finer ones."""
-    return rows.groupBy(*keys, *_MEMBER).agg(*merged_facts(_FACTS))
+def regroup(rows: DataFrame, groups: Column) -> DataFrame:
+    """The members of coarser groups, from the :func:`members` of finer ones.
+
+    ``groups`` is an array with one struct of keys for each coarser group that a row falls in. Rows are
+    brought together by member first and multiplied only then, so the copies are never shuffled. A
+    member has at most one row per finer group, however many events it stands for.
+    """
+    copies = rows.repartition(*_MEMBER).select(*_MEMBER, *_FACTS, F.inline(groups))
+    return copies.groupBy(*(name for name in copies.columns if name not in _FACTS)).agg(*merged_facts(_FACTS))
 
 
 def measures(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,7 +54,7 @@ def measures(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         *merged_facts(("first_us", "last_us")),
         F.count("active_user").alias("AU"),
         F.sum(F.when(F.col("is_session"), F.col("page_views"))).alias("PAGE_VIEW"),
-        F.count(F.when(F.col("started"), session)).alias("SESSIONS"),
+        F.count(started_session()).alias("SESSIONS"),
         F.count(F.when(F.col("engaged_us").isNotNull(), session)).alias("ENGAGED_SESSIONS"),
         mean_seconds(F.when(session.isNotNull(), span), F.count(session)).alias("DURATION"),
         mean_seconds(F.when(F.col("is_session"), span), F.count(session)).alias("SESSION_AVG_DUR"),
@@ -65,7 +73,7 @@ def users_and_duration(activity: DataFrame, dims: Sequence[str], grain: Grain, c
     and last event happened, not which range was asked for. A session that crosses into another row
     is measured and counted in each.
     """
-    period = periods.period_keys(code, "first_us") if code else {}
+    period = {"period": periods.period_number(code, "first_us")} if code else {}
     for name in dims:
         activity = activity.where(F.col(name).isNotNull())
     rows = measure(activity.withColumns(period), [*dims, *period])

@@ -65,7 +65,7 @@ def by_visit_count(activity: DataFrame, code: str, opening_session: bool = True)
             F.coalesce(F.sum("marks"), F.lit(0)).alias("ENGAGED_SESSIONS"),
         )
     )
-    period = periods.period_keys(code, "first_us")
+    period = {"period": periods.period_number(code, "first_us")}
     summed = ("AU", "PAGE_VIEW", "SESSIONS", "ENGAGED_SESSIONS")
     # A moment's earlier shards carry no measures, but they are visiting days and take up a number.
     visiting_days = (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sitetally.functions import clock
 from sitetally.functions.aggregates import nulls_last, overall
 from sitetally.functions.clock import Grain
-from sitetally.operators.activity import condense
+from sitetally.operators.activity import condense, started_session
 
 VOLUMES = ("PAGE_VIEW", "SESSIONS", "ENGAGED_SESSIONS")
 
@@ -38,7 +38,7 @@ def volumes(activity: DataFrame, dims: Sequence[str], grain: Grain, opening_sess
         .groupBy(*dims, "bucket")
         .agg(
             F.sum("page_views").alias("PAGE_VIEW"),
-            F.count(F.when(F.col("started"), F.col("session_id"))).alias("SESSIONS"),
+            F.count(started_session()).alias("SESSIONS"),
             F.count_if("marked").alias("ENGAGED_SESSIONS"),
             F.min(F.when(F.col("unengaged_us").isNotNull(), opening)).alias("opening"),
         )

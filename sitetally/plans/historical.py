@@ -23,6 +23,20 @@ from sitetally.plans.report import Breakdown, Needs, Report, by_visitor_type
 # The channels that count as coming from a search engine.
 SEARCH_MEDIA = ("organic", "brandsearch")
 
+# The period code with which the dashboard shows each period table.
+USUAL_CODES = {
+    "visitor": "%F%H",
+    "browser": "%F",
+    "deviceCategory": "%U",
+    "firstChannel": "%V",
+    "operatingSystem": "%m",
+    "region": "%F",
+    "searchEngine": "%F",
+    "newVSreturn": "%H",
+    "page": "%F%H",
+    "visit_count": "%F",
+}
+
 _RANGE = ("start", "end")
 _RANGE_AND_CODE = ("start", "end", "code")
 

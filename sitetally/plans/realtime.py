@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,18 +18,17 @@ HOME_COUNTRY = "South Korea"
 
 @dataclass(frozen=True)
 class Panel:
-    """A near-real-time report in three steps: :meth:`bucketed`, ``count`` and :meth:`finish`.
+    """A near-real-time report in three steps: :meth:`bucketed`, :meth:`count` and :meth:`finish`.
 
-    ``identities`` and ``facts`` are the activity columns that ``count`` reads; a stream keeps no others.
-    An ``hourly`` panel takes no interval and labels its rows HH00 to HH59.
+    It shows either plain ``measures`` of traffic or, with ``per_session``, the measures that are taken
+    session by session. An ``hourly`` panel takes no interval and labels its rows HH00 to HH59.
     """
 
     name: str
-    count: Callable[[DataFrame, Sequence[str]], DataFrame]
-    identities: tuple[str, ...]
-    facts: tuple[str, ...] = ("first_us",)
+    measures: tuple[str, ...] = ()
     by: Breakdown = Breakdown()
     then_by: tuple[str, ...] = ()
+    per_session: bool = False
     hourly: bool = False
 
     @property
@@ -40,34 +38,30 @@ class Panel:
     def bucketed(self, activity: DataFrame, minutes: int | None) -> DataFrame:
         return live.with_bucket(self.by.prepare(activity), 60 if self.hourly else minutes)
 
+    def count(self, bucketed: DataFrame) -> DataFrame:
+        if self.per_session:
+            return live.count_visits(bucketed, self.keys)
+        return live.count_traffic(bucketed, self.keys, self.measures)
+
     def finish(self, counts: DataFrame, minutes: int | None) -> DataFrame:
         labels = Grain.HOUR.labels("bucket", "bucket") if self.hourly else live.interval_labels(minutes)
         return live.finished_buckets(counts).select(*labels, *(name for name in counts.columns if name != "bucket"))
 
     def build(self, activity: DataFrame, arguments: Arguments) -> DataFrame:
-        return self.finish(self.count(self.bucketed(activity, arguments.minutes), self.keys), arguments.minutes)
+        return self.finish(self.count(self.bucketed(activity, arguments.minutes)), arguments.minutes)
 
     @property
     def report(self) -> Report:
-        return Report(self.name, "real", () if self.hourly else ("minutes",), self.build, order=("-fromTIME", *self.then_by))
+        parameters = () if self.hourly else ("minutes",)
+        return Report(self.name, "real", parameters, self.build, order=("-fromTIME", *self.then_by))
 
 
-_USER_AND_SESSION = ("user_pseudo_id", "session_id")
 _HOME_REGION = Breakdown(("region",), lambda activity: activity.where(F.col("country") == HOME_COUNTRY))
 
-DASHBOARD = Panel(
-    "REAL_dashboard", live.count_traffic, _USER_AND_SESSION, ("page_views", "started"), hourly=True
-)
-DEVICE = Panel("REAL_device", live.count_users, ("user_pseudo_id",), by=Breakdown(("category",)), then_by=("-AU", "category"))
-REGION = Panel("REAL_region", live.count_users, ("user_pseudo_id",), by=_HOME_REGION, then_by=("-AU", "region"))
-SESSION = Panel("REAL_session", live.count_started_sessions, ("session_id",), ("started",))
-VISITOR = Panel(
-    "REAL_visitor",
-    live.count_visits,
-    _USER_AND_SESSION,
-    ("first_us", "last_us", "page_views"),
-    by=by_visitor_type("newVSreturn", "Return"),
-    then_by=("newVSreturn",),
-)
+DASHBOARD = Panel("REAL_dashboard", ("AU", "PAGE_VIEW", "SESSIONS"), hourly=True)
+DEVICE = Panel("REAL_device", ("AU",), Breakdown(("category",)), then_by=("-AU", "category"))
+REGION = Panel("REAL_region", ("AU",), _HOME_REGION, then_by=("-AU", "region"))
+SESSION = Panel("REAL_session", ("SESSIONS",))
+VISITOR = Panel("REAL_visitor", by=by_visitor_type("newVSreturn", "Return"), then_by=("newVSreturn",), per_session=True)
 
 REALTIME_REPORTS = tuple(panel.report for panel in (DASHBOARD, DEVICE, REGION, SESSION, VISITOR))

@@ -12,73 +12,124 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitetally.plans.arguments import END, START
 from sitetally.plans.catalog import run_report
+from sitetally.plans.historical import USUAL_CODES
 
 
 def visitor_period(
-    spark: SparkSession, data_dir: str, start: str = START, end: str = END, code: str = "%F%H", output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: str = START,
+    end: str = END,
+    code: str = USUAL_CODES["visitor"],
+    output: str | None = None,
 ) -> DataFrame:
     """The whole site, by default per hour."""
     return run_report(spark, data_dir, "visitor", (start, end, code), output)
 
 
 def browser_period(
-    spark: SparkSession, data_dir: str, start: str = START, end: str = END, code: str = "%F", output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: str = START,
+    end: str = END,
+    code: str = USUAL_CODES["browser"],
+    output: str | None = None,
 ) -> DataFrame:
     """By browser, by default per day."""
     return run_report(spark, data_dir, "browser", (start, end, code), output)
 
 
 def device_category_period(
-    spark: SparkSession, data_dir: str, start: str = START, end: str = END, code: str = "%U", output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: str = START,
+    end: str = END,
+    code: str = USUAL_CODES["deviceCategory"],
+    output: str | None = None,
 ) -> DataFrame:
     """By device category, by default per week from Sunday."""
     return run_report(spark, data_dir, "deviceCategory", (start, end, code), output)
 
 
 def first_channel_period(
-    spark: SparkSession, data_dir: str, start: str = START, end: str = END, code: str = "%V", output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: str = START,
+    end: str = END,
+    code: str = USUAL_CODES["firstChannel"],
+    output: str | None = None,
 ) -> DataFrame:
     """By the channel that first brought the user, by default per ISO week."""
     return run_report(spark, data_dir, "firstChannel", (start, end, code), output)
 
 
 def operating_system_period(
-    spark: SparkSession, data_dir: str, start: str = START, end: str = END, code: str = "%m", output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: str = START,
+    end: str = END,
+    code: str = USUAL_CODES["operatingSystem"],
+    output: str | None = None,
 ) -> DataFrame:
     """By operating system, by default per month."""
     return run_report(spark, data_dir, "operatingSystem", (start, end, code), output)
 
 
 def region_period(
-    spark: SparkSession, data_dir: str, start: str = START, end: str = END, code: str = "%F", output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: str = START,
+    end: str = END,
+    code: str = USUAL_CODES["region"],
+    output: str | None = None,
 ) -> DataFrame:
     """By country and region, by default per day."""
     return run_report(spark, data_dir, "region", (start, end, code), output)
 
 
 def search_engine_period(
-    spark: SparkSession, data_dir: str, start: str = START, end: str = END, code: str = "%F", output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: str = START,
+    end: str = END,
+    code: str = USUAL_CODES["searchEngine"],
+    output: str | None = None,
 ) -> DataFrame:
     """Organic and brand-search traffic by search engine, by default per day."""
     return run_report(spark, data_dir, "searchEngine", (start, end, code), output)
 
 
 def new_vs_return_period(
-    spark: SparkSession, data_dir: str, start: str = START, end: str = END, code: str = "%H", output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: str = START,
+    end: str = END,
+    code: str = USUAL_CODES["newVSreturn"],
+    output: str | None = None,
 ) -> DataFrame:
     """First sessions against later ones, by default per hour of day with all days merged."""
     return run_report(spark, data_dir, "newVSreturn", (start, end, code), output)
 
 
 def page_period(
-    spark: SparkSession, data_dir: str, start: str = START, end: str = END, code: str = "%F%H", output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: str = START,
+    end: str = END,
+    code: str = USUAL_CODES["page"],
+    output: str | None = None,
 ) -> DataFrame:
     """By address without query string, by default per hour."""
     return run_report(spark, data_dir, "page", (start, end, code), output)
 
 
 def visit_count(
-    spark: SparkSession, data_dir: str, start: str = START, end: str = END, code: str = "%F", output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: str = START,
+    end: str = END,
+    code: str = USUAL_CODES["visit_count"],
+    output: str | None = None,
 ) -> DataFrame:
     """Activity and volumes by whether it is the user's first, second or a later visiting day.
 

@@ -7,9 +7,23 @@ interval, and ``AU`` counts users whether they are active or not. ``day=None`` i
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sitetally import storage
+from sitetally.functions import fields
+from sitetally.operators.activity import to_activity
 from sitetally.plans.arguments import MINUTES, TODAY
-from sitetally.plans.catalog import run_report
+from sitetally.plans.catalog import events_for, resolve, run_report
+from sitetally.plans.realtime import VISITOR
+from sitetally.sinks.tables import replace_table
+
+# Each conversion measure and the event that it counts.
+CONVERSIONS = {
+    "MESSAGES": "message_send",
+    "CONSULT_CALLS": "consult_call",
+    "SIGN_UPS": "sign_up",
+    "DIRECT_JOINS": "direct_join",
+}
 
 
 def real_dashboard(
@@ -48,3 +62,25 @@ def real_visitor(
     Users are counted per session, so one with two sessions in an interval counts twice.
     """
     return run_report(spark, data_dir, "REAL_visitor", (minutes,), output, day)
+
+
+def real_conversions(
+    spark: SparkSession, data_dir: str, minutes: int = MINUTES, day: str | None = TODAY, output: str | None = None
+) -> DataFrame:
+    """Messages, consultation calls, sign-ups and direct joins, for the same rows as :func:`real_visitor`.
+
+    Events that agree in name, instant and cookie are one conversion that was delivered twice.
+    """
+    report, arguments = resolve(VISITOR.name, (minutes,), day)
+    rows = VISITOR.bucketed(to_activity(events_for(spark, data_dir, arguments), "event_name"), arguments.minutes)
+    # All other events only make their row appear, so they shrink to one row before the shuffle.
+    converts = F.col("event_name").isin(*CONVERSIONS.values())
+    identity = [F.when(converts, F.col(name)).alias(name) for name in ("event_name", "first_us", "user_pseudo_id")]
+    counts = (
+        rows.select(*VISITOR.keys, *identity)
+        .distinct()
+        .groupBy(*VISITOR.keys)
+        .agg(*(F.count_if(fields.is_named(event)).alias(measure) for measure, event in CONVERSIONS.items()))
+    )
+    finished = VISITOR.finish(counts, arguments.minutes)
+    return report.in_order(replace_table(finished, storage.output_folder(spark, output), "REAL_conversions"))

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from sitetally import storage
 
 _SUFFIX = ".done"
+_CLOSED = "closed"
 
 
 @dataclass(frozen=True)
@@ -23,9 +24,19 @@ class Progress:
     spark: SparkSession
     folder: str
 
+    @classmethod
+    def of_open_run(cls, spark: SparkSession, folder: str) -> Progress:
+        """The record of a recurring job's latest run if that was not closed, or else of the next run."""
+        latest = max((int(name) for name in storage.list_names(spark, folder) if name.isdigit()), default=1)
+        closed = storage.exists(spark, f"{folder}/{latest}/{_CLOSED}")
+        return cls(spark, f"{folder}/{latest + 1 if closed else latest}")
+
     def finished(self) -> set[str]:
         names = storage.list_names(self.spark, self.folder)
         return {unquote(name.removesuffix(_SUFFIX)) for name in names if name.endswith(_SUFFIX)}
 
     def mark(self, step: str) -> None:
         storage.touch(self.spark, f"{self.folder}/{quote(step, safe='')}{_SUFFIX}")
+
+    def close(self) -> None:
+        storage.touch(self.spark, f"{self.folder}/{_CLOSED}")

@@ -29,6 +29,10 @@ def read_path(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
+def has_table(spark: SparkSession, output: str, name: str) -> bool:
+    return storage.exists(spark, location(output, name))
+
+
 def read_table(spark: SparkSession, output: str, name: str) -> DataFrame:
     """A table that :func:`replace_table` has written."""
     return spark.read.parquet(location(output, name))
@@ -54,10 +58,15 @@ def replace_table(rows: DataFrame, output: str, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def replace_slices(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Like :func:`replace_partitions`, and return all that is stored at the path afterwards."""
+    replace_partitions(rows, path, column)
+    return read_path(rows.sparkSession, path, rows.schema)
+
+
 def replace_shards(rows: DataFrame, output: str, name: str) -> DataFrame:
     """Replace the shards of a table that occur in ``rows``, and return the table as stored.
 
     Nothing is shuffled: rows read from a sharded store already arrive shard by shard.
     """
-    replace_partitions(rows, location(output, name), "event_date")
-    return read_path(rows.sparkSession, location(output, name), rows.schema)
+    return replace_slices(rows, location(output, name), "event_date")

@@ -48,6 +48,8 @@ DELIVERED_EVENT = StructType([*EVENT.fields, StructField("export_time", Timestam
 
 EXTRACT_LINE = _struct(file_name=_TEXT, line_no=LongType(), line=_TEXT)
 
+LOADED_LINE = StructType([*EXTRACT_LINE.fields, StructField("status", _TEXT), *EVENT.fields])
+
 REPORT_REQUEST = _struct(request_id=LongType(), requested_at=TimestampType(), report=_TEXT, args=ArrayType(_TEXT))
 
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,37 +23,47 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="sitetally-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="sitetally-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/sitetally/{purpose}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a job keeps its tables: the caller's folder, or else a new one in the shared folder."""
-    return str(output).rstrip("/") if output else scratch_folder(spark, "output")
+    return str(output).rstrip("/") if output else new_folder(spark, "output")
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage in a way that survives the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder for intermediate tables, which is removed again when the block ends."""
+    folder = new_folder(spark, purpose)
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
 
+def stage(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Compute the rows once and cut their lineage in a way that survives the loss of executors.
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, so that readers prune columns and know the size."""
-    path = scratch_folder(rows.sparkSession, purpose)
+    They are written as Parquet, so Spark knows their size and broadcasts them in a join only when
+    they are below its threshold. Without a ``scratch`` folder they stay in the shared folder.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(spark, "staged")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
