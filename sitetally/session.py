@@ -6,13 +6,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression takes longer than many a report.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; everything not given here comes from the cluster's own settings.
 
     No job depends on the session's time zone or on ANSI mode, so neither is set.
     """
-    builder = SparkSession.builder.appName("sitetally").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("sitetally").config(map={**_DEFAULTS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
