@@ -65,7 +65,11 @@ def visit_count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupingSets([[*keys, _USER], [*keys, "session_id"]], *keys, _USER, "session_id")
         .agg(F.when(F.grouping(_USER) == 0, F.sum("page_views")).alias("page_views"))
         .groupBy(*keys)
-        .agg(F.count(_USER).alias("AU"), F.sum("page_views").alias("PAGE_VIEW"), F.count("session_id").alias("SESSIONS"))
+        .agg(
+            F.count(_USER).alias("AU"),
+            F.sum("page_views").alias("PAGE_VIEW"),
+            F.count("session_id").alias("SESSIONS"),
+        )
     )
 
 

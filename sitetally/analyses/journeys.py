@@ -1,4 +1,4 @@
-"""What happens within sessions and visits, and which cookies belong to one person."""
+"""What happens within sessions and visits, what they lead to, and which cookies belong to one person."""
 
 from __future__ import annotations
 
@@ -6,43 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitetally import storage
-from sitetally.functions import clock, fields
-from sitetally.functions.aggregates import nulls_last
+from sitetally.functions import clock, fields, params
+from sitetally.operators.activity import to_activity
 from sitetally.operators.components import connected_components
-from sitetally.operators.sessions import session_events, split_by_inactivity
+from sitetally.operators.funnels import follow_funnel
+from sitetally.operators.groups import with_group_totals
+from sitetally.operators.sessions import split_by_inactivity
 from sitetally.plans.arguments import check_minutes
 from sitetally.sources import tables
 
 
 def signup_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Started sessions, those that then open a form, and those that then sign up, by their first device category.
-
-    Steps at the same instant are in order. A session has signed up if one of its forms lies between its
-    first start and its last sign-up. The first and last form nearly always decide that; only for the
-    sessions where they do not are the single forms looked up.
-    """
-    at, names = F.col("event_timestamp"), ("session_start", "form_start", "sign_up")
-    starts, opens, signs = map(fields.is_named, names)
-    events = tables.daily_events(spark, data_dir).where(F.col("event_name").isin(*names))
-    steps = storage.stage(session_events(events).select("session_id", "event_name", "event_timestamp", "category"))
-    sessions = (
-        steps.groupBy("session_id")
+    """Started sessions, those that then open a form, and those that then sign up, by their first device category."""
+    sessions = follow_funnel(tables.daily_events(spark, data_dir), "session_start", "form_start", "sign_up", "category")
+    return (
+        sessions.groupBy("category")
         .agg(
-            F.min(F.when(starts, F.struct(at.alias("entered"), *nulls_last("category")))).alias("entry"),
-            F.max(F.when(opens, at)).alias("last_form"),
-            F.max(F.when(signs, at)).alias("last_signup"),
+            F.count("*").alias("started"),
+            F.count_if("advanced").alias("reached_form"),
+            F.count_if("converted").alias("signed_up"),
         )
-        .select("session_id", "entry.entered", "entry.category", "last_form", "last_signup")
-        .where(F.col("entered").isNotNull())
-    )
-    forms = steps.where(opens).select(F.col("session_id").alias("form_session"), at.alias("form"))
-    leads_on = (F.col("form_session") == F.col("session_id")) & F.col("form").between(F.col("entered"), F.col("last_signup"))
-    return (
-        sessions.join(forms, leads_on, "left")
-        .groupBy("category", "session_id", (F.col("last_form") >= F.col("entered")).alias("reached"))
-        .agg(F.max("form").alias("form"))
-        .groupBy("category")
-        .agg(F.count("*").alias("started"), F.count_if("reached").alias("reached_form"), F.count("form").alias("signed_up"))
         .withColumn("signup_rate", F.col("signed_up") / F.col("started"))
     )
 
@@ -79,6 +62,41 @@ def visitor_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(user, F.coalesce("root", user).alias("group_id"), "anchored"),
             scratch,
         )
-        groups = cookies.groupBy("group_id").agg(F.count("*").alias("cookies"), F.sum("anchored").alias("accounts"))
-        sized = cookies.join(storage.stage(groups, scratch), "group_id")
+        sizes = [F.count("*").alias("cookies"), F.sum("anchored").alias("accounts")]
+        sized = with_group_totals(cookies, "group_id", *sizes)
         return storage.stage(sized.select(user, "group_id", "cookies", "accounts"))
+
+
+def cross_device_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's active cookies (``AU``) beside the ``people`` behind them, by :func:`visitor_identity_groups`.
+
+    ``overcount`` is the share by which the reports, which count cookies, exceed the number of people.
+    """
+    user = "user_pseudo_id"
+    return (
+        to_activity(tables.daily_events(spark, data_dir).where("is_active_user"))
+        .select(user, clock.week_start("first_us").alias("week_start"))
+        .distinct()
+        .join(visitor_identity_groups(spark, data_dir), user)
+        .groupBy("week_start")
+        .agg(F.count("*").alias("AU"), F.count_distinct("group_id").alias("people"))
+        .withColumn("overcount", (F.col("AU") - F.col("people")) / F.col("people"))
+    )
+
+
+def channel_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, consultation calls, sign-ups and direct joins per week and first channel, and their ``worth``.
+
+    Events of a row that agree in name, instant and cookie are one conversion, with their highest value.
+    Values are summed as decimals of six places, so that the total does not depend on the order of the rows.
+    """
+    keys = [clock.week_start("event_timestamp").alias("week_start"), fields.dimension("medium")]
+    counts = [F.count_if(fields.is_named(event)).alias(measure) for measure, event in fields.CONVERSIONS.items()]
+    return (
+        tables.daily_events(spark, data_dir)
+        .where(F.col("event_name").isin(*fields.CONVERSIONS.values()))
+        .groupBy(*keys, "event_name", "event_timestamp", "user_pseudo_id")
+        .agg(F.max(params.double_param("value").try_cast("decimal(24,6)")).alias("value"))
+        .groupBy("week_start", "medium")
+        .agg(*counts, F.coalesce(F.sum("value").cast("double"), F.lit(0.0)).alias("worth"))
+    )

@@ -37,7 +37,8 @@ def visitor_all_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     in_slots = members(_activity(spark, data_dir).select("*", F.inline(slots)), ["by_minute", "slot"])
     of_hours = periods_of([code for code in SWITCH_CODES if code != "%M"])
-    rows = measures(regroup(in_slots, F.when(F.col("by_minute"), periods_of(["%M"])).otherwise(of_hours)), ["code", "period"])
+    of_slot = F.when(F.col("by_minute"), periods_of(["%M"])).otherwise(of_hours)
+    rows = measures(regroup(in_slots, of_slot), ["code", "period"])
     return rows.select(
         F.get(F.lit(list(SWITCH_CODES)), "code").alias("code"),
         F.get(F.array(*(periods.period_text(code, "first_us") for code in SWITCH_CODES)), "code").alias("period"),

@@ -9,6 +9,7 @@ from sitetally import storage
 from sitetally.functions import clock, fields
 from sitetally.functions.aggregates import mean_seconds, nulls_last
 from sitetally.operators.activity import to_page_activity
+from sitetally.operators.groups import with_group_totals
 from sitetally.operators.navigation import count_moves, rank_pages
 from sitetally.operators.sessions import is_view, session_events, span_micros
 from sitetally.sources import tables
@@ -54,13 +55,10 @@ def landing_page_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where sessions go next from each page, with each move's ``share``; a null ``to_page`` is the exit.
-
-    The totals are joined on instead of taken by a window, since a hub may lead to most other pages.
-    """
+    """Where sessions go next from each page, with each move's ``share``; a null ``to_page`` is the exit."""
     moves = storage.stage(count_moves(tables.daily_events(spark, data_dir)))
-    totals = moves.groupBy("from_page").agg(F.sum("moves").alias("total"))
-    return moves.join(totals, "from_page").select(*moves.columns, (F.col("moves") / F.col("total")).alias("share"))
+    totalled = with_group_totals(moves, "from_page", F.sum("moves").alias("total"))
+    return totalled.select(*moves.columns, (F.col("moves") / F.col("total")).alias("share"))
 
 
 def page_flow_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sitetally.reports.sql import WEEKDAY
+from sitetally.reports.sql import CONVERSION_COUNTS, WEEKDAY
 from sitetally.sources.sql import (
     ACTIVE_USERS,
     DAILY,
@@ -10,6 +10,7 @@ from sitetally.sources.sql import (
     PAGE_VIEWS,
     SPAN,
     STARTED_SESSIONS,
+    first_value,
     five_measures,
     hits,
     page_hits,
@@ -163,6 +164,18 @@ IDENTITY_GROUPS = """
         FROM grouped JOIN links USING (user_pseudo_id) GROUP BY ALL)
     SELECT user_pseudo_id, group_id, cookies, accounts FROM grouped JOIN sizes USING (group_id)"""
 
+CROSS_DEVICE_USERS = f"""
+    SELECT week_start, {ACTIVE_USERS} AS AU, count(DISTINCT group_id) AS people, (AU - people) / people AS overcount
+    FROM {_ACTIVE} JOIN ({IDENTITY_GROUPS}) USING (user_pseudo_id) GROUP BY week_start"""
+
+CHANNEL_CONVERSIONS = f"""
+    SELECT week_start, medium, {CONVERSION_COUNTS}, CAST(coalesce(sum(value), 0) AS DOUBLE) AS worth
+    FROM (
+        SELECT week_start, medium, event_name, event_timestamp, user_pseudo_id,
+            max(TRY_CAST({first_value("value")}.double_value AS DECIMAL(24, 6))) AS value
+        FROM {DAILY} WHERE event_name IN ('message_send', 'consult_call', 'sign_up', 'direct_join') GROUP BY ALL)
+    GROUP BY week_start, medium"""
+
 # The exact values behind the estimates.
 
 EXACT_PAGE_USERS = f"""

@@ -17,9 +17,9 @@ from sitetally.plans import catalog
 from sitetally.plans.arguments import RefusedRequest
 from sitetally.reports import database, realtime, requests, suites
 from sitetally.session import build_session
-from sitetally.sinks.tables import replace_table
-from sitetally.store import audit, backfill, derived, ingest, restatement, upsert
-from sitetally.streaming import panels, reach, sessions
+from sitetally.sinks.tables import read_table, replace_table
+from sitetally.store import audit, backfill, derived, ingest, restatement, summaries, upsert
+from sitetally.streaming import intervals, panels, reach, sessions
 from sitetally.streaming.ingest import export_ingest_stream
 
 JOBS = (
@@ -30,6 +30,8 @@ JOBS = (
     requests.requested_range_report,
     ingest.export_ingest,
     audit.shard_quality_audit,
+    audit.late_arrivals,
+    summaries.report_from_summaries,
     restatement.shard_restatement,
     upsert.browser_report_upsert,
     backfill.daily_totals_backfill,
@@ -44,6 +46,7 @@ JOBS = (
     reach.real_users_approx_stream,
     sessions.engaged_sessions_stream,
     sessions.live_sessions_stream,
+    intervals.closed_intervals_stream,
     export_ingest_stream,
     audience.user_visit_days,
     audience.visit_count_distinct,
@@ -61,6 +64,8 @@ JOBS = (
     journeys.signup_funnel,
     journeys.visits_by_inactivity,
     journeys.visitor_identity_groups,
+    journeys.cross_device_users,
+    journeys.channel_conversions,
     estimates.page_users_approx,
     estimates.active_users_rollup_approx,
     estimates.session_duration_quantiles,
@@ -68,6 +73,7 @@ JOBS = (
     forecast.hourly_sessions_forecast,
     returns.return_visit_model,
     automation.automated_traffic_detection,
+    automation.automated_traffic_impact,
 )
 
 # How a job's parameter becomes an option, by its annotation. Parameters of other types are not offered.
@@ -79,6 +85,13 @@ _OPTION_KINDS = {
     "Sequence[str]": {"nargs": "*"},
 }
 
+_REPORT_SWITCHES = {
+    "--strict": "fail if an event repeats a parameter key",
+    "--engaged-only": "never count the range's opening session as engaged",
+    "--whole-days-only": "average only the days that are busy from hour 00 to 23",
+    "--without-automated": "leave out the cookies that automated_traffic_detection flagged under --output",
+}
+
 
 def _options_of(job: Callable[..., DataFrame]) -> dict[str, inspect.Parameter]:
     parameters = inspect.signature(job).parameters
@@ -100,9 +113,8 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("values", nargs="*", help="START END CODE, START END, MINUTES or nothing, by report")
     report.add_argument("--day", help="shard of a near-real-time report; by default the current local day")
     report.add_argument("--database", type=Path, metavar="FILE", help="JSON file of JDBC options to publish with")
-    report.add_argument("--strict", action="store_true", help="fail if an event repeats a parameter key")
-    report.add_argument("--engaged-only", action="store_true", help="never count the range's opening session as engaged")
-    report.add_argument("--whole-days-only", action="store_true", help="average only days busy from hour 00 to 23")
+    for flag, effect in _REPORT_SWITCHES.items():
+        report.add_argument(flag, action="store_true", help=effect)
     report.set_defaults(run=_run_report)
 
     jobs = commands.add_parser("job", help="run a suite, store job, stream, analysis or model")
@@ -126,8 +138,9 @@ def _run_report(given: argparse.Namespace) -> DataFrame:
     catalog.resolve(given.name, given.values, given.day)
     connection = json.loads(given.database.read_text()) if given.database else None
     spark = build_session(given.master)
+    flagged = read_table(spark, given.output, automation.TABLE).where("automated") if given.without_automated else None
     rows = catalog.run_report(
-        spark, given.data_dir, given.name, given.values, given.output, given.day, given.strict, **switches
+        spark, given.data_dir, given.name, given.values, given.output, given.day, given.strict, flagged, **switches
     )
     if connection:
         database.publish_report(rows, connection, given.name)

@@ -105,11 +105,14 @@ class Grain(Enum):
         return [self.first_minute(first).alias("fromTIME"), self.last_minute(last).alias("toTIME")]
 
 
+def shard_day(text: Column) -> Column:
+    """The calendar day that eight ASCII digits name; null for any other text."""
+    day = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)).try_cast("date")
+    return F.when(text.rlike(rf"\A{SHARD_PATTERN}\z") & (F.year(day) >= dt.MINYEAR), day)
+
+
 def is_shard_date(text: Column) -> Column:
-    """Whether the text is eight ASCII digits that name a calendar day; never null."""
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    named = text.rlike(rf"\A{SHARD_PATTERN}\z") & (F.year(dashed.try_cast("date")) >= dt.MINYEAR)
-    return F.coalesce(named, F.lit(False))
+    return shard_day(text).isNotNull()
 
 
 def start_of_day(shard_date: str) -> int:

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from sitetally.functions import params
 
+# The parameter that holds the full address of the page.
+ADDRESS = "page_location"
+
 # The plain report dimensions and where they sit in an event.
 DIMENSIONS = {
     "browser": "device.web_info.browser",
@@ -22,6 +25,14 @@ DIMENSIONS = {
     "source": "traffic_source.source",
 }
 
+# Each conversion measure and the event that it counts.
+CONVERSIONS = {
+    "MESSAGES": "message_send",
+    "CONSULT_CALLS": "consult_call",
+    "SIGN_UPS": "sign_up",
+    "DIRECT_JOINS": "direct_join",
+}
+
 
 def dimension(name: str) -> Column:
     return F.col(DIMENSIONS[name]).alias(name)
@@ -71,7 +82,7 @@ def is_engaged() -> Column:
 
 def page_views() -> Column:
     """The ``page_location`` entries of a page_view event, with or without a value; else 0."""
-    return F.when(is_named("page_view"), params.entry_count("page_location")).otherwise(0)
+    return F.when(is_named("page_view"), params.entry_count(ADDRESS)).otherwise(0)
 
 
 def without_query(address: Column) -> Column:
@@ -81,7 +92,7 @@ def without_query(address: Column) -> Column:
 
 def page() -> Column:
     """The event's first address, without query string."""
-    return without_query(params.string_param("page_location"))
+    return without_query(params.string_param(ADDRESS))
 
 
 def account() -> Column:

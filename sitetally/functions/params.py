@@ -11,13 +11,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 KEYS = "event_params.key"
-STRING_VALUES = "event_params.value.string_value"
 INT_VALUES = "event_params.value.int_value"
+DOUBLE_VALUES = "event_params.value.double_value"
 
 
 def has_params() -> Column:
-    """Whether the event has any parameter; null for a null array, which a filter drops as well."""
-    return F.size(KEYS) > 0
+    """Whether the event has any parameter; null for a null array, which a filter drops as well.
+
+    The first key nearly always settles it, which spares copying all keys just to count them.
+    """
+    return F.get("event_params", 0)["key"].isNotNull() | (F.size(KEYS) > 0)
 
 
 def _first_index(key: str) -> Column:
@@ -34,22 +37,29 @@ def int_param(key: str) -> Column:
     return F.get(INT_VALUES, _first_index(key))
 
 
+def double_param(key: str) -> Column:
+    """The ``double_value`` of the first entry with this key, or null."""
+    return F.get(DOUBLE_VALUES, _first_index(key))
+
+
 def entry_count(key: str) -> Column:
     """How many entries have this key, with or without a value."""
     return F.coalesce(F.array_size(KEYS) - F.array_size(F.array_remove(KEYS, key)), F.lit(0))
 
 
-def string_params(key: str) -> Column:
-    """The ``string_value`` of every entry with this key, as an array that may hold nulls.
+def candidate_entries(key: str) -> Column:
+    """A short array that includes every entry with this key; unnest it and keep those whose ``key`` matches.
 
-    A key seldom repeats, so the slower walk over all entries is kept for the events where it does.
+    It is the one matching entry, and all entries only in the rare event that repeats the key.
     """
-    of_key = F.zip_with(KEYS, STRING_VALUES, lambda name, value: F.when(name == key, value))
-    return F.when(entry_count(key) > 1, of_key).otherwise(F.array(string_param(key)))
+    first = F.array(F.get("event_params", _first_index(key)))
+    return F.when(entry_count(key) > 1, F.col("event_params")).otherwise(first)
 
 
 def has_repeated_key() -> Column:
     """Whether some non-null key occurs more than once."""
-    named = F.array_size(F.array_compact(KEYS))
-    distinct = F.array_size(F.array_except(KEYS, F.array(F.lit(None).cast("string"))))
-    return F.coalesce(named > distinct, F.lit(False))
+
+    def repeats(keys: Column) -> Column:
+        return F.array_size(keys) > F.array_size(F.array_distinct(keys))
+
+    return F.when(repeats(F.col(KEYS)), repeats(F.array_compact(KEYS))).otherwise(False)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from sitetally import storage
 from sitetally.functions import clock, fields
+from sitetally.operators.activity import IDENTITIES, condense, to_activity, without_cookies
+from sitetally.operators.measures import FIVE_MEASURES, measure
 from sitetally.sinks.tables import replace_table
 from sitetally.sources import tables
 
@@ -42,11 +44,7 @@ def cookie_habits(events: DataFrame) -> DataFrame:
         )
     )
     sums = [F.sum(name).alias(name) for name in ("events", "interactions", "from_tool", "minutes")]
-    days = (
-        hours.repartition(_USER)
-        .groupBy(_USER, clock.local_day("hour"))
-        .agg(*sums, F.count("*").alias("hours"))
-    )
+    days = hours.repartition(_USER).groupBy(_USER, clock.local_day("hour")).agg(*sums, F.count("*").alias("hours"))
     return days.groupBy(_USER).agg(
         F.sum("events").alias("events"),
         F.count("*").alias("active_days"),
@@ -87,11 +85,8 @@ def score_cookies(events: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 
 def without_automated(events: DataFrame, scores: DataFrame) -> DataFrame:
-    """The events of all other cookies and of none, ready for any report.
-
-    The flagged cookies are staged, so Spark broadcasts them while they are few and shuffles otherwise.
-    """
-    return events.join(storage.stage(scores.where("automated").select(_USER)), _USER, "left_anti").select(events.columns)
+    """The events of the cookies that are not flagged and of none, ready for any report."""
+    return without_cookies(events, scores.where("automated"))
 
 
 def automated_traffic_detection(
@@ -100,3 +95,16 @@ def automated_traffic_detection(
     """Replace the table ``cookie_scores``: every cookie's habits, automation score, verdict and reasons."""
     scores = score_cookies(tables.daily_events(spark, data_dir), threshold)
     return replace_table(scores, storage.output_folder(spark, output), TABLE)
+
+
+def automated_traffic_impact(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """The five site measures per local day, apart for ``automated`` cookies and for all other traffic.
+
+    Events are merged per cookie, session and day before they meet the flagged cookies, so a monitor's
+    events never gather in one task of the join.
+    """
+    events = tables.daily_events(spark, data_dir)
+    flagged = storage.stage(score_cookies(events, threshold).where("automated").select(_USER, "automated"))
+    days = condense(to_activity(events), [*IDENTITIES, clock.local_day("first_us").alias("day")])
+    labelled = days.join(flagged, _USER, "left").fillna({"automated": False})
+    return measure(labelled, ["day", "automated"]).select("day", "automated", *FIVE_MEASURES)

@@ -1,4 +1,4 @@
-"""Forecast started sessions per hour from the site's weekday, hour and holiday rhythm."""
+"""Forecast started sessions per hour from the site's weekday and hour rhythm."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitetally import storage
@@ -16,9 +16,9 @@ from sitetally.sources import tables
 
 LAST_TRAINING_DAY = "20250124"
 
-# South Korea's public holidays in the winter of 2024/25: Christmas, New Year's Day, the bridge day
-# before the Lunar New Year, and its three days.
-HOLIDAYS = ("20241225", "20250101", "20250127", "20250128", "20250129", "20250130")
+# A day is unusual when it differs from its weekday's median by this share and by this many standard deviations.
+UNUSUAL_SHARE = 0.25
+UNUSUAL_DEVIATIONS = 4
 
 _SUNDAY, _SATURDAY = 1, 7
 
@@ -49,7 +49,17 @@ def _rhythm(hours: DataFrame, holidays: Sequence[str], first: int, cut: int) ->
     hour = clock.local_hour("bucket") + F.when(F.col("weekday").isin(_SUNDAY, _SATURDAY), 24).otherwise(0)
     trend = (F.least("bucket", F.lit(cut)) - first) / (cut - first)
     features = F.concat(one_of(F.col("weekday") - 1, 7), one_of(F.col("hour"), 48), F.array(trend))
-    return hours.withColumn("weekday", weekday).withColumn("hour", hour).withColumn("features", array_to_vector(features))
+    labelled = hours.withColumn("weekday", weekday).withColumn("hour", hour)
+    return labelled.withColumn("features", array_to_vector(features))
+
+
+def _usual_days(hours: DataFrame) -> DataFrame:
+    """Leave out the days of campaigns, outages and unlisted holidays, which say nothing about next week."""
+    total = F.sum("SESSIONS").over(Window.partitionBy("weekday", clock.local_day("bucket")))
+    median = F.percentile_approx("total", 0.5).over(Window.partitionBy("weekday"))
+    margin = F.greatest(UNUSUAL_SHARE * F.col("median"), UNUSUAL_DEVIATIONS * F.sqrt(F.col("median") + 1))
+    compared = hours.withColumn("total", total).withColumn("median", median)
+    return compared.where(F.abs(F.col("total") - F.col("median")) <= margin).select(hours.columns)
 
 
 def hourly_sessions_forecast(
@@ -58,18 +68,19 @@ def hourly_sessions_forecast(
     start: str = START,
     end: str = LAST_TRAINING_DAY,
     days: int = 7,
-    holidays: Sequence[str] = HOLIDAYS,
+    holidays: Sequence[str] = (),
 ) -> DataFrame:
     """Learn from the local days ``start`` to ``end`` and forecast each hour of the following ``days``.
 
-    The model is a Poisson regression on the hourly counts. Each row shows the true count beside the
-    ``forecast``, which no event after the training days affects.
+    The model is a Poisson regression on the hourly counts of the usual days. ``holidays`` names the
+    days, past or coming, on which the site is known to be as quiet as on a Sunday. Each row shows the
+    true count beside the ``forecast``, which no event after the training days affects.
     """
     check_range(start, end)
     first, cut = clock.start_of_day(start), clock.start_of_day(end) + clock.DAY
     counts = hourly_sessions(tables.daily_events(spark, data_dir), first, cut + days * clock.DAY)
     hours = storage.stage(_rhythm(counts, holidays, first, cut))
-    past, ahead = hours.where(F.col("bucket") < cut), hours.where(F.col("bucket") >= cut)
+    past, ahead = storage.stage(_usual_days(hours.where(F.col("bucket") < cut))), hours.where(F.col("bucket") >= cut)
 
     fewest, most = past.agg(F.min("SESSIONS"), F.max("SESSIONS")).first()
     if fewest == most:

@@ -92,7 +92,8 @@ def train(visitors: DataFrame) -> PipelineModel:
 
 
 def score(model: PipelineModel, visitors: DataFrame) -> DataFrame:
-    return model.transform(visitors).select(_USER, "returned", vector_to_array(F.col("probability"))[1].alias("probability"))
+    of_returning = vector_to_array(F.col("probability"))[1]
+    return model.transform(visitors).select(_USER, "returned", of_returning.alias("probability"))
 
 
 def return_visit_model(

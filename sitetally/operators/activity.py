@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.functions import fields, params
+from sitetally import storage
+from sitetally.functions import clock, fields, params
 
 IDENTITIES = ("user_pseudo_id", "active_user", "session_id")
 ATTRIBUTES = ("first_session", *fields.DIMENSIONS)
@@ -54,18 +55,19 @@ def to_activity(events: DataFrame, *extra: Column | str) -> DataFrame:
 def page_columns() -> list[Column]:
     """The ``extra`` columns that :func:`per_page` needs."""
     return [
-        params.string_params("page_location").alias("addresses"),
+        params.candidate_entries(fields.ADDRESS).alias("entries"),
         F.when(fields.is_engaged(), fields.session_stamp()).alias("engaged_stamp"),
     ]
 
 
 def per_page(activity: DataFrame) -> DataFrame:
     """Each event once under every address it names, as ``page``; each is one view of a page_view event."""
+    address = F.col("entry.value.string_value")
     return (
-        activity.withColumn("address", F.explode("addresses"))
-        .where(F.col("address").isNotNull())
-        .withColumns({"page": fields.without_query(F.col("address")), "page_views": F.least("page_views", F.lit(1))})
-        .drop("address", "addresses")
+        activity.withColumn("entry", F.explode_outer("entries"))
+        .where((F.col("entry.key") == fields.ADDRESS) & address.isNotNull())
+        .withColumns({"page": fields.without_query(address), "page_views": F.least("page_views", F.lit(1))})
+        .drop("entry", "entries")
     )
 
 
@@ -91,6 +93,21 @@ def condense(activity: DataFrame, keys: Sequence[Column | str], facts: Sequence[
     return activity.groupBy(*keys).agg(*merged_facts(facts))
 
 
+def summarize(activity: DataFrame, resolution: int) -> DataFrame:
+    """One row per shard, identity, dimension values and slot of time; no report that is split by no more can tell."""
+    slot = clock.bucket_start("first_us", resolution).alias("slot")
+    return condense(activity, ["event_date", *IDENTITIES, *ATTRIBUTES, slot]).drop("slot")
+
+
+def without_cookies(events: DataFrame, cookies: DataFrame) -> DataFrame:
+    """The events of all other cookies and of none.
+
+    The cookies are staged, so Spark broadcasts them while they are few and shuffles otherwise.
+    """
+    user = "user_pseudo_id"
+    return events.join(storage.stage(cookies.select(user)), user, "left_anti").select(events.columns)
+
+
 def refuse_repeated_keys(events: DataFrame) -> DataFrame:
     """The same events, but reading one that repeats a parameter key fails the job."""
     complaint = F.concat(F.lit("repeated parameter key in shard "), "event_date", F.lit(" at "), "event_timestamp")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sitetally import storage
+from sitetally.operators.groups import with_group_totals
 
 
 def connected_components(edges: DataFrame, scratch: str) -> DataFrame:
@@ -47,6 +48,6 @@ def _large_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and its other smaller neighbours, to its smallest neighbour."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
+    edges = with_group_totals(edges, "high", F.min("low").alias("smallest"))
     attached = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(smallest, "high").select(attached.alias("high"), F.col("smallest").alias("low")).distinct()
+    return edges.select(attached.alias("high"), F.col("smallest").alias("low")).distinct()

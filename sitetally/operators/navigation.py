@@ -88,21 +88,16 @@ def _settle(pages: DataFrame, links: DataFrame, tolerance: float, scratch: str)
     """
     size = max(pages.count(), 1)
     jump = 1 / size
-    state = pages.select("id", F.lit(0.0).alias("inflow"))
+    inflow = F.sum("inflow").alias("inflow")
+    change = F.abs(F.sum("inflow") - F.sum("before")).alias("change")
+    summary = [F.sum("inflow").alias("moved"), F.max("change").alias("change")]
+    state = pages.selectExpr("id", "0D AS inflow")
     while True:
-        arriving = links.join(state, "id").select(
-            F.col("target").alias("id"), ((F.col("inflow") + jump) * F.col("chance")).alias("inflow")
-        )
-        before = state.select("id", F.lit(0.0).alias("inflow"), F.col("inflow").alias("before"))
+        departing = state.withColumn("flow", F.col("inflow") + jump)
+        arriving = links.join(departing, "id").selectExpr("target AS id", "flow * chance AS inflow", "0D AS before")
+        stepped = arriving.union(state.selectExpr("id", "0D", "inflow")).groupBy("id").agg(inflow, change)
         totals = Observation()
-        state = storage.stage(
-            before.unionByName(arriving, allowMissingColumns=True)
-            .groupBy("id")
-            .agg(F.sum("inflow").alias("inflow"), F.abs(F.sum("inflow") - F.sum("before")).alias("change"))
-            .observe(totals, F.sum("inflow").alias("moved"), F.max("change").alias("change"))
-            .drop("change"),
-            scratch,
-        )
+        state = storage.stage(stepped.observe(totals, *summary).drop("change"), scratch)
         if (totals.get["change"] or 0.0) <= jump * tolerance / (2 + tolerance):
             return state.select("id", (F.col("inflow") + jump).alias("flow"))
         jump = (1 - totals.get["moved"]) / size

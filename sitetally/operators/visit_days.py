@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from sitetally.functions import periods
 from sitetally.functions.aggregates import nulls_last
 from sitetally.functions.clock import Grain
+from sitetally.operators.activity import condense
 
 # Visiting days from the tenth on share one label.
 LAST_NUMBERED_VISIT = 9
 LATER_VISITS = "10_over"
 
+_MEASURES = ("AU", "PAGE_VIEW", "SESSIONS", "ENGAGED_SESSIONS")
+
 
 def by_shard(user: str) -> WindowSpec:
     """A user's rows in shard order. Give it rows that are already merged per shard, not events."""
@@ -24,26 +27,44 @@ def visit_label(number: Column) -> Column:
 
 
 def _session_marks(activity: DataFrame, opening_session: bool) -> DataFrame:
-    """Per visitor and instant, how many sessions start and how many are first engaged there."""
-    starts = activity.where(F.col("started")).select(
-        "active_user", "first_us", "session_id", F.lit(1).alias("starts"), F.lit(0).alias("marks")
-    )
-    engaged_session = F.when(F.col("engaged_us").isNotNull(), F.col("session_id"))
-    candidates = activity if opening_session else activity.where(engaged_session.isNotNull())
-    marks = (
-        candidates.groupBy(engaged_session.alias("engaged_session"))
-        .agg(F.min(F.struct("first_us", *nulls_last("session_id", "active_user"))).alias("first"))
-        .select("first.active_user", "first.first_us", "first.session_id", F.lit(0).alias("starts"), F.lit(1).alias("marks"))
-    )
+    """A row for each visitor, instant and session where the session ``starts``, and one where it first engages.
+
+    Every start stands alone. The engaged events compete for being the earliest of their session, and
+    with ``opening_session`` all other events compete with each other.
+    """
+    role, starts = F.col("role"), F.col("role") == "started_us"
+    roles = ["started_us", "engaged_us", *(["unengaged_us"] if opening_session else [])]
+    started_us = F.when(F.col("started"), F.col("first_us")).alias("started_us")
+    rivals = {"session_id": role != "unengaged_us", "active_user": starts, "first_us": starts}
     return (
-        starts.unionByName(marks)
+        condense(activity, ["session_id", "active_user", started_us], ("engaged_us", "unengaged_us"))
+        .unpivot(["session_id", "active_user"], roles, "role", "first_us")
+        .where(F.col("first_us").isNotNull())
+        .groupBy(*(F.when(matters, F.col(name)) for name, matters in rivals.items()), role)
+        .agg(F.min(F.struct("first_us", *nulls_last("session_id", "active_user"))).alias("first"))
+        .select("first.first_us", "first.active_user", "first.session_id", starts.alias("starts"))
         .where(F.col("session_id").isNotNull())
-        .groupBy("active_user", "first_us", "session_id")
-        .agg(F.max("starts").alias("starts"), F.max("marks").alias("marks"))
+        .distinct()
         .drop("session_id")
     )
 
 
+def _moments(activity: DataFrame, opening_session: bool) -> DataFrame:
+    """The measures of each visitor at each instant, and the ``shards`` that hold those events."""
+    return (
+        activity.select("first_us", "active_user", "event_date", "page_views")
+        .unionByName(_session_marks(activity, opening_session), allowMissingColumns=True)
+        .groupBy("first_us", "active_user")
+        .agg(
+            F.collect_set("event_date").alias("shards"),
+            F.sum("page_views").alias("PAGE_VIEW"),
+            F.count_if("starts").alias("SESSIONS"),
+            F.count_if(~F.col("starts")).alias("ENGAGED_SESSIONS"),
+        )
+        .withColumn("AU", F.col("active_user").isNotNull().cast("long"))
+    )
+
+
 def by_visit_count(activity: DataFrame, code: str, opening_session: bool = True) -> DataFrame:
     """Activity per period and visiting day, from activity rows that are single events.
 
@@ -54,30 +75,19 @@ def by_visit_count(activity: DataFrame, code: str, opening_session: bool = True)
 
     The window sees one row per visitor, shard and period, however many events the visitor has.
     """
-    moments = (
-        activity.select("active_user", "first_us", "event_date", "page_views")
-        .unionByName(_session_marks(activity, opening_session), allowMissingColumns=True)
-        .groupBy("active_user", "first_us")
-        .agg(
-            F.collect_set("event_date").alias("shards"),
-            F.sum("page_views").alias("PAGE_VIEW"),
-            F.coalesce(F.sum("starts"), F.lit(0)).alias("SESSIONS"),
-            F.coalesce(F.sum("marks"), F.lit(0)).alias("ENGAGED_SESSIONS"),
-        )
-    )
-    period = {"period": periods.period_number(code, "first_us")}
-    summed = ("AU", "PAGE_VIEW", "SESSIONS", "ENGAGED_SESSIONS")
+    sums = [F.sum(name).alias(name) for name in _MEASURES]
     # A moment's earlier shards carry no measures, but they are visiting days and take up a number.
+    counts = (F.col("event_date") == F.array_max("shards")).alias("counts")
     visiting_days = (
-        moments.withColumn("event_date", F.explode("shards"))
-        .withColumns({"counts": F.col("event_date") == F.array_max("shards"), "AU": F.col("active_user").isNotNull().cast("long"), **period})
-        .groupBy("active_user", "event_date", "counts", *period)
-        .agg(F.min("first_us").alias("first_us"), F.max("first_us").alias("last_us"), *(F.sum(name).alias(name) for name in summed))
+        _moments(activity, opening_session)
+        .withColumn("event_date", F.explode("shards"))
+        .groupBy("active_user", "event_date", counts, periods.period_number(code, "first_us").alias("period"))
+        .agg(F.min("first_us").alias("first_us"), F.max("first_us").alias("last_us"), *sums)
     )
     return (
         visiting_days.withColumn("visit_count", visit_label(F.dense_rank().over(by_shard("active_user"))))
         .where(F.col("counts"))
-        .groupBy("visit_count", *period)
-        .agg(*Grain.DAY.labels(F.min("first_us"), F.max("last_us")), *(F.sum(name).alias(name) for name in summed))
-        .drop(*period)
+        .groupBy("visit_count", "period")
+        .agg(*Grain.DAY.labels(F.min("first_us"), F.max("last_us")), *sums)
+        .drop("period")
     )

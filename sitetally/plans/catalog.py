@@ -47,6 +47,11 @@ def build(report: Report, events: DataFrame, arguments: Arguments) -> DataFrame:
     return report.build(rows, arguments)
 
 
+def publish(report: Report, rows: DataFrame, output: str) -> DataFrame:
+    """Replace the report's table, and return the stored rows in reading order."""
+    return report.in_order(replace_table(rows, output, report.name))
+
+
 def run_report(
     spark: SparkSession,
     data_dir: str,
@@ -55,14 +60,18 @@ def run_report(
     output: str | None = None,
     day: str | None = None,
     strict: bool = False,
+    without: DataFrame | None = None,
     **options: bool,
 ) -> DataFrame:
     """Check the request, replace the report's table under ``output``, and return the stored rows in order.
 
     With ``strict``, an event that repeats a parameter key fails the run instead of counting with its
-    first entry.
+    first entry. ``without`` lists the cookies (``user_pseudo_id``) whose events are left out.
     """
     report, arguments = resolve(name, values, day, **options)
     events = events_for(spark, data_dir, arguments)
-    rows = build(report, activity.refuse_repeated_keys(events) if strict else events, arguments)
-    return report.in_order(replace_table(rows, storage.output_folder(spark, output), report.name))
+    if strict:
+        events = activity.refuse_repeated_keys(events)
+    if without is not None:
+        events = activity.without_cookies(events, without)
+    return publish(report, build(report, events, arguments), storage.output_folder(spark, output))

@@ -45,7 +45,7 @@ class Panel:
 
     def finish(self, counts: DataFrame, minutes: int | None) -> DataFrame:
         labels = Grain.HOUR.labels("bucket", "bucket") if self.hourly else live.interval_labels(minutes)
-        return live.finished_buckets(counts).select(*labels, *(name for name in counts.columns if name != "bucket"))
+        return live.finished_buckets(counts).select(*labels, "*").drop("bucket")
 
     def build(self, activity: DataFrame, arguments: Arguments) -> DataFrame:
         return self.finish(self.count(self.bucketed(activity, arguments.minutes)), arguments.minutes)

@@ -30,7 +30,10 @@ class Breakdown:
 
 
 def by_visitor_type(column: str, returning: str) -> Breakdown:
-    return Breakdown((column,), lambda rows: rows.withColumn(column, fields.visitor_type(F.col("first_session"), returning)))
+    def label(activity: DataFrame) -> DataFrame:
+        return activity.withColumn(column, fields.visitor_type(F.col("first_session"), returning))
+
+    return Breakdown((column,), label)
 
 
 @dataclass(frozen=True)

@@ -12,19 +12,12 @@ from pyspark.sql import functions as F
 from sitetally import storage
 from sitetally.functions import fields
 from sitetally.operators.activity import to_activity
+from sitetally.operators.live import last_instant
 from sitetally.plans.arguments import MINUTES, TODAY
 from sitetally.plans.catalog import events_for, resolve, run_report
 from sitetally.plans.realtime import VISITOR
 from sitetally.sinks.tables import replace_table
 
-# Each conversion measure and the event that it counts.
-CONVERSIONS = {
-    "MESSAGES": "message_send",
-    "CONSULT_CALLS": "consult_call",
-    "SIGN_UPS": "sign_up",
-    "DIRECT_JOINS": "direct_join",
-}
-
 
 def real_dashboard(
     spark: SparkSession, data_dir: str, day: str | None = TODAY, output: str | None = None
@@ -74,13 +67,9 @@ def real_conversions(
     report, arguments = resolve(VISITOR.name, (minutes,), day)
     rows = VISITOR.bucketed(to_activity(events_for(spark, data_dir, arguments), "event_name"), arguments.minutes)
     # All other events only make their row appear, so they shrink to one row before the shuffle.
-    converts = F.col("event_name").isin(*CONVERSIONS.values())
+    converts = F.col("event_name").isin(*fields.CONVERSIONS.values())
     identity = [F.when(converts, F.col(name)).alias(name) for name in ("event_name", "first_us", "user_pseudo_id")]
-    counts = (
-        rows.select(*VISITOR.keys, *identity)
-        .distinct()
-        .groupBy(*VISITOR.keys)
-        .agg(*(F.count_if(fields.is_named(event)).alias(measure) for measure, event in CONVERSIONS.items()))
-    )
-    finished = VISITOR.finish(counts, arguments.minutes)
+    totals = [F.count_if(fields.is_named(event)).alias(measure) for measure, event in fields.CONVERSIONS.items()]
+    distinct = rows.groupBy(*VISITOR.keys, *identity).agg(last_instant())
+    finished = VISITOR.finish(distinct.groupBy(*VISITOR.keys).agg(*totals, last_instant()), arguments.minutes)
     return report.in_order(replace_table(finished, storage.output_folder(spark, output), "REAL_conversions"))

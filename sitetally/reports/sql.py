@@ -160,12 +160,14 @@ REAL_DEVICE = live_users(30, "category")
 REAL_REGION = live_users(30, "region", AT_HOME)
 REAL_SESSION = live_sessions(30)
 REAL_VISITOR = live_visitors(30)
+
+CONVERSION_COUNTS = """count(*) FILTER (event_name = 'message_send') AS MESSAGES,
+    count(*) FILTER (event_name = 'consult_call') AS CONSULT_CALLS,
+    count(*) FILTER (event_name = 'sign_up') AS SIGN_UPS,
+    count(*) FILTER (event_name = 'direct_join') AS DIRECT_JOINS"""
+
 REAL_CONVERSIONS = f"""
-    SELECT fromTIME, toTIME, newVSreturn,
-        count(*) FILTER (event_name = 'message_send') AS MESSAGES,
-        count(*) FILTER (event_name = 'consult_call') AS CONSULT_CALLS,
-        count(*) FILTER (event_name = 'sign_up') AS SIGN_UPS,
-        count(*) FILTER (event_name = 'direct_join') AS DIRECT_JOINS
+    SELECT fromTIME, toTIME, newVSreturn, {CONVERSION_COUNTS}
     FROM (
         SELECT DISTINCT fromTIME, toTIME, newVSreturn, event_name, event_timestamp, user_pseudo_id
         FROM {finished_intervals(30)})

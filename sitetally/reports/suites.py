@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sitetally import storage
 from sitetally.functions import clock, periods
 from sitetally.operators import activity
-from sitetally.plans.arguments import END, MINUTES, START, TODAY, Arguments, check_day
+from sitetally.plans.arguments import END, MINUTES, START, TODAY, Arguments, RefusedRequest, check_day
 from sitetally.plans.catalog import events_for, resolve
 from sitetally.plans.concurrency import side_by_side
 from sitetally.plans.historical import HISTORICAL_REPORTS, USUAL_CODES
@@ -20,6 +20,7 @@ from sitetally.plans.realtime import REALTIME_REPORTS
 from sitetally.plans.report import Needs, Report
 from sitetally.sinks.progress import Progress
 from sitetally.sinks.tables import read_table, replace_table
+from sitetally.sources import tables
 
 Request = tuple[Report, Arguments]
 
@@ -42,7 +43,9 @@ def report_suite_refresh(
     single tables.
     """
     chosen = {**USUAL_CODES, **(codes or {})}
-    names = dict.fromkeys([*(report.name for report in HISTORICAL_REPORTS), *chosen])
+    if unknown := chosen.keys() - USUAL_CODES.keys():
+        raise RefusedRequest("unknown_report", f"there is no period table {min(unknown)!r}")
+    names = [report.name for report in HISTORICAL_REPORTS]
     requests = [resolve(name, (start, end, chosen.get(name))) for name in names]
     output = storage.output_folder(spark, output)
     order = hashlib.sha256(repr((start, end, sorted(chosen.items()))).encode()).hexdigest()[:16]
@@ -52,29 +55,32 @@ def report_suite_refresh(
     missing = [request for request in requests if request[0].name not in finished]
     if missing:
         resolution = min(clock.HOUR, *map(periods.resolution, chosen.values()))
-        snapshot = _snapshot(events_for(spark, data_dir, missing[0][1]), resolution, progress)
-
-        def publish(request: Request) -> None:
-            report, arguments = request
-            replace_table(report.build(snapshot[report.needs], arguments), output, report.name)
-            progress.mark(report.name)
-
-        # The reports that need single events take longest, so they start first.
-        side_by_side(spark, publish, sorted(missing, key=lambda request: request[0].needs is Needs.CONDENSED))
+        events = tables.shards_between(tables.daily_events(spark, data_dir), start, end)
+        with storage.scratch_folder(spark, "snapshot", keep_on_error=True) as scratch:
+            _publish_all(missing, _snapshot(events, resolution, progress, scratch), output, progress)
     progress.close()
     totals = {"au_total": ("AU", "double"), "page_view_total": ("PAGE_VIEW", "bigint")}
-    return _summary(spark, output, list(names), totals)
+    return _summary(spark, output, names, totals)
+
+
+def _publish_all(requests: list[Request], snapshot: Mapping[Needs, DataFrame], output: str, progress: Progress) -> None:
+    def publish(request: Request) -> None:
+        report, arguments = request
+        replace_table(report.build(snapshot[report.needs], arguments), output, report.name)
+        progress.mark(report.name)
+
+    # The reports that need single events take longest, so they start first.
+    side_by_side(progress.spark, publish, sorted(requests, key=lambda request: request[0].needs is Needs.CONDENSED))
 
 
-def _snapshot(events: DataFrame, resolution: int, progress: Progress) -> dict[Needs, DataFrame]:
-    """The run's activity rows in each form that a report needs; taken now unless the run has them."""
+def _snapshot(events: DataFrame, resolution: int, progress: Progress, scratch: str) -> dict[Needs, DataFrame]:
+    """The run's activity rows in each form that a report needs; taken into ``scratch`` unless the run has them."""
     spark = events.sparkSession
     folder = next((step.removeprefix(_SNAPSHOT) for step in progress.finished() if step.startswith(_SNAPSHOT)), None)
     if folder is None:
-        folder = storage.new_folder(spark, "snapshot")
+        folder = scratch
         single = replace_table(activity.to_activity(events, *activity.page_columns()), folder, "single")
-        keys = [*activity.IDENTITIES, *activity.ATTRIBUTES, clock.bucket_start("first_us", resolution).alias("slot")]
-        replace_table(activity.condense(single, keys).drop("slot"), folder, "condensed")
+        replace_table(activity.summarize(single, resolution), folder, "condensed")
         progress.mark(_SNAPSHOT + folder)
     single = read_table(spark, folder, "single")
     return {
@@ -101,9 +107,10 @@ def real_suite_refresh(
     ]
     rows = activity.to_activity(events_for(spark, data_dir, requests[0][1]))
     keys = ["user_pseudo_id", "session_id", "first_session", "category", "country", "region", *slots]
+    facts = ("first_us", "last_us", "page_views", "started")
 
     with storage.scratch_folder(spark, "real-suite") as scratch:
-        snapshot = storage.stage(activity.condense(rows, keys, ("first_us", "last_us", "page_views", "started")), scratch)
+        snapshot = storage.stage(activity.condense(rows, keys, facts), scratch)
 
         def compute(request: Request) -> tuple[DataFrame, str]:
             report, arguments = request
@@ -115,7 +122,7 @@ def real_suite_refresh(
     return _summary(spark, output, [report.name for report in REALTIME_REPORTS], totals)
 
 
-def _summary(spark: SparkSession, output: str, names: Sequence[str], totals: Mapping[str, tuple[str, str]]) -> DataFrame:
+def _summary(spark: SparkSession, output: str, names: list[str], totals: Mapping[str, tuple[str, str]]) -> DataFrame:
     """One row per stored table. ``totals`` maps a result column to the measure it sums and its type."""
 
     def labelled(name: str) -> DataFrame:
@@ -124,9 +131,9 @@ def _summary(spark: SparkSession, output: str, names: Sequence[str], totals: Map
         return table.select(F.lit(name).alias("report"), "fromTIME", "toTIME", *present)
 
     # A row of nulls per name keeps the empty tables in the result.
-    blanks = spark.range(1).select(F.explode(F.lit(list(names))).alias("report"))
-    tables = side_by_side(spark, labelled, names)
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables, blanks)
+    blanks = spark.range(1).select(F.explode(F.lit(names)).alias("report"))
+    parts = side_by_side(spark, labelled, names)
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts, blanks)
     return rows.groupBy("report").agg(
         F.count("fromTIME").alias("row_count"),
         F.min("fromTIME").alias("first_from"),

@@ -7,10 +7,11 @@ is unfit for its type becomes null and costs the event nothing else.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
+from sitetally import storage
 from sitetally.functions.clock import is_shard_date
 from sitetally.sources.schema import EVENT
 
@@ -19,6 +20,28 @@ OK = "ok"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of plain or compressed extract files, each with its ``file_name`` and ``line_no`` from 1.
+
+    Spark reads a large file in blocks. Lines are numbered inside their block, and a first pass counts
+    the lines of each block to tell where it begins, so no file has to pass through one task.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line"),
+    )
+    earlier_lines = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("lines")
+    shifts = (
+        lines.groupBy("file_name", "block")
+        .agg(F.count("*").alias("lines"), F.min("position").alias("first"))
+        .select("file_name", "block", (earlier_lines + 1 - F.col("first")).alias("shift"))
+    )
+    numbered = lines.join(storage.stage(shifts), ["file_name", "block"])
+    return numbered.select("file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line")
+
+
 def _with_text_leaves(kind: DataType) -> DataType:
     if isinstance(kind, StructType):
         return StructType([StructField(field.name, _with_text_leaves(field.dataType)) for field in kind])
@@ -28,7 +51,7 @@ def _with_text_leaves(kind: DataType) -> DataType:
 
 
 def _convert(raw: Column, kind: DataType, path: Column) -> Column:
-    """The parsed value with its declared types; ``path`` leads to the same value in ``document``."""
+    """The parsed value with its declared types; ``path`` leads to the same value in ``line``."""
     if isinstance(kind, StructType):
         fields = [
             _convert(raw[field.name], field.dataType, F.concat(path, F.lit(f".{field.name}"))).alias(field.name)
@@ -41,8 +64,9 @@ def _convert(raw: Column, kind: DataType, path: Column) -> Column:
         return F.when(raw.isin("true", "false"), raw == "true")
     if isinstance(kind, StringType):
         # An object or array in a text field arrives as its JSON text, just like text that looks like one.
-        is_text = F.schema_of_variant(F.try_variant_get("document", path, "variant")) == "STRING"
-        return F.when(~(raw.startswith("{") | raw.startswith("[")) | is_text, raw)
+        written_as = F.schema_of_variant(F.try_variant_get(F.try_parse_json("line"), path, "variant"))
+        checked = F.when(written_as != "STRING", None).otherwise(raw)
+        return F.when(raw.startswith("{") | raw.startswith("["), checked).otherwise(raw)
     return raw.try_cast(kind)
 
 
@@ -51,18 +75,18 @@ def _parse(lines: DataFrame) -> DataFrame:
 
     Spark's parsers stop after the first value and ignore what follows. The line is therefore parsed
     as the first of two array elements; the second holds its hash and is reached only if nothing
-    stands between. The variant parser refuses an object that repeats a field name, so the lines it
-    refuses get a second chance with ``from_json``.
+    stands between. ``from_json`` drops a whole array for one unfit entry, so the few lines that come
+    out without parameters are read again by the slower variant parser.
     """
     pair = ArrayType(StructType([*_with_text_leaves(EVENT), StructField("seal", StringType())]))
-    seal = F.xxhash64("line").cast("string")
+    seal, parts = F.xxhash64("line").cast("string"), F.col("parts")
     sealed = F.concat(F.lit("["), "line", F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    parts = F.coalesce(F.try_variant_get("document", "$", pair.simpleString()), F.from_json(sealed, pair, _STRICT_JSON))
-    complete = (F.array_size("parts") == 2) & (F.get("parts", 1)["seal"] == seal)
+    reread = F.try_variant_get(F.try_parse_json(sealed), "$", pair.simpleString())
+    complete = (F.array_size(parts) == 2) & (F.get(parts, 1)["seal"] == seal)
     return (
-        lines.withColumn("document", F.try_parse_json(sealed))
-        .withColumn("parts", parts)
-        .withColumn("raw", F.when(complete, F.get("parts", 0)))
+        lines.withColumn("parts", F.from_json(sealed, pair, _STRICT_JSON))
+        .withColumn("parts", F.coalesce(F.when(F.get(parts, 0)["event_params"].isNull(), reread), parts))
+        .withColumn("raw", F.when(complete, F.get(parts, 0)))
     )
 
 
@@ -73,21 +97,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     else ok. A sound line has the event's columns filled; any other has only ``line``, verbatim.
     """
     raw = F.col("raw")
+    typed = {field.name: _convert(raw[field.name], field.dataType, F.lit(f"$.{field.name}")) for field in EVENT}
     status = (
         F.when(F.col("line").rlike(r"(?U)\A\s*\z"), "blank")
         .when(raw.isNull(), "malformed")
-        .when(raw["event_timestamp"].try_cast("long").isNull(), "bad_timestamp")
-        .when(~is_shard_date(raw["event_date"]), "bad_date")
-        .when(F.coalesce(raw["event_name"], F.lit("")) == "", "no_name")
+        .when(F.isnull("event_timestamp"), "bad_timestamp")
+        .when(~is_shard_date(F.col("event_date")), "bad_date")
+        .when(F.coalesce("event_name", F.lit("")) == "", "no_name")
         .otherwise(OK)
     )
     sound = F.col("status") == OK
-    event = [
-        F.when(sound, _convert(raw[field.name], field.dataType, F.lit(f"$[0].{field.name}"))).alias(field.name)
-        for field in EVENT
-    ]
+    event = [F.when(sound, F.col(name)).alias(name) for name in typed]
     return (
         _parse(lines)
+        .withColumns(typed)
         .withColumn("status", status)
         .select("file_name", "line_no", "status", *event, F.when(~sound, F.col("line")).alias("line"))
     )

@@ -7,7 +7,7 @@ the tests compare the jobs with them.
 from __future__ import annotations
 
 
-def _first(key: str) -> str:
+def first_value(key: str) -> str:
     return f"list_filter(event_params, lambda p: p.key = '{key}')[1].value"
 
 
@@ -21,11 +21,11 @@ def hits(table: str, condition: str = "true") -> str:
             CAST(date_trunc('week', local_time) AS DATE) AS week_start,
             coalesce(len(event_params), 0) > 0 AS has_params,
             if(is_active_user, user_pseudo_id, NULL) AS active_user,
-            {_first("ga_session_id")}.int_value AS stamp,
+            {first_value("ga_session_id")}.int_value AS stamp,
             user_pseudo_id || CAST(stamp AS VARCHAR) AS session_id,
             if(event_name = 'session_start', session_id, NULL) AS started_session,
-            {_first("ga_session_number")}.int_value AS session_number,
-            {_first("session_engaged")} AS engagement,
+            {first_value("ga_session_number")}.int_value AS session_number,
+            {first_value("session_engaged")} AS engagement,
             coalesce(engagement['string_value'] = '1', false) AS engaged,
             list_filter(event_params, lambda p: p.key = 'page_location') AS addresses,
             string_split(addresses[1].value.string_value, '?')[1] AS page,

@@ -39,15 +39,21 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder for intermediate tables, which is removed again when the block ends."""
+def scratch_folder(spark: SparkSession, purpose: str, keep_on_error: bool = False) -> Iterator[str]:
+    """A new folder for intermediate tables, which is removed again when the block ends.
+
+    With ``keep_on_error`` it outlives a failure, for the run that resumes the work.
+    """
     folder = new_folder(spark, purpose)
     system, location = _locate(spark, folder)
     system.mkdirs(location)
     try:
         yield folder
-    finally:
-        system.delete(location, True)
+    except BaseException:
+        if not keep_on_error:
+            system.delete(location, True)
+        raise
+    system.delete(location, True)
 
 
 def stage(rows: DataFrame, scratch: str | None = None) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Count, per shard, the faults that make reports drop events or miscount."""
+"""Count the faults and delays that make reports drop events or miscount."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitetally import storage
@@ -31,12 +31,15 @@ def _faults() -> dict[str, Column]:
 def count_faults(events: DataFrame) -> DataFrame:
     """Events, surplus copies and rows with each fault, per ``origin`` and shard.
 
-    Copies are found by a SHA-256 digest of the whole row, so the shuffle carries 32 bytes of each
-    event instead of the event, and a row that repeats very often is merged before it.
+    Copies are found by their instant and two 64-bit hashes of the whole row, so the shuffle carries a
+    few numbers instead of the event, and a row that repeats very often is merged before it. The row is
+    hashed as JSON text, because Spark's hashes skip nulls and would take (null, 'x') for ('x', null).
     """
     faults = _faults()
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*schema.EVENT.names)), 256))
-    rows = events.select("origin", "event_date", digest.alias("digest"), *(v.alias(k) for k, v in faults.items()))
+    flags = [fault.alias(name) for name, fault in faults.items()]
+    hashes = [F.xxhash64(F.lit(seed), "text").alias(f"hash_{seed}") for seed in (1, 2)]
+    texts = events.withColumn("text", F.to_json(F.struct(*schema.EVENT.names)))
+    rows = texts.select("origin", "event_date", "event_timestamp", *flags, "text").select("*", *hashes).drop("text")
     return (
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("copies"))
@@ -65,3 +68,22 @@ def shard_quality_audit(spark: SparkSession, data_dir: str, output: str | None =
     output = storage.output_folder(spark, output)
     results = {"shard_audit": count_faults(events), "repeated_key_events": events.where(params.has_repeated_key())}
     return side_by_side(spark, lambda name: replace_table(results[name], output, name), results)[0]
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each local day's events by how many ``days_late`` their shard is, and the share that had arrived by then.
+
+    It tells for how many days a published day keeps changing, and so how far back a refresh must reach.
+    Events in a shard whose name is no calendar day come last, with null ``days_late``.
+    """
+    day = clock.local_day("event_timestamp").alias("day")
+    whole_day = Window.partitionBy("day")
+    so_far = whole_day.orderBy(F.asc_nulls_last("days_late"))
+    return (
+        tables.daily_events(spark, data_dir)
+        .groupBy(day, "event_date")
+        .count()
+        .groupBy("day", F.datediff(clock.shard_day(F.col("event_date")), "day").alias("days_late"))
+        .agg(F.sum("count").alias("events"))
+        .withColumn("share_arrived", F.sum("events").over(so_far) / F.sum("events").over(whole_day))
+    )

@@ -34,10 +34,13 @@ def load_lines(lines: DataFrame, path: str) -> DataFrame:
     return read_path(spark, path, schema.LOADED_LINE)
 
 
-def export_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the extract lines; return each stored line's status and, if sound, the main fields of its event."""
+def export_ingest(spark: SparkSession, data_dir: str, output: str | None = None, files: str | None = None) -> DataFrame:
+    """Load the extract lines; return each stored line's status and, if sound, the main fields of its event.
+
+    With ``files``, a folder or pattern, the lines come from those JSON files instead of the table of lines.
+    """
     path = location(storage.output_folder(spark, output), STORE)
-    stored = load_lines(tables.extract_lines(spark, data_dir), path)
+    stored = load_lines(extracts.read_files(spark, files) if files else tables.extract_lines(spark, data_dir), path)
     return stored.select(
         "file_name",
         "line_no",

@@ -91,3 +91,13 @@ SESSION_FACTS = f"""
             bool_or(event_name = 'session_start') AS started, min(event_timestamp) FILTER (engaged) AS engaged_us,
             list(page ORDER BY event_timestamp, page) FILTER (event_name = 'page_view' AND page IS NOT NULL) AS path
         FROM {DAILY} WHERE session_id IS NOT NULL GROUP BY session_id)"""
+
+LATE_ARRIVALS = f"""
+    SELECT day, days_late, count(*) AS events,
+        sum(count(*)) OVER (PARTITION BY day ORDER BY days_late NULLS LAST) / sum(count(*)) OVER (PARTITION BY day)
+            AS share_arrived
+    FROM (
+        SELECT local_day AS day,
+            CAST(CAST(try_strptime(event_date, '%Y%m%d') AS DATE) - local_day AS INTEGER) AS days_late
+        FROM {DAILY})
+    GROUP BY day, days_late"""

@@ -98,7 +98,8 @@ def merge_deliveries(events: DataFrame, deliveries: DataFrame, path: str) -> Dat
     stretches = _stretches([day for (day,) in touched.distinct().collect()])
 
     happened = _any([F.col("event_timestamp").between(first, last + clock.DAY - 1) for first, last in stretches])
-    labelled = _any([F.col("fromTIME").between(*(clock.minute_label(F.lit(day)) for day in ends)) for ends in stretches])
+    labels = [[clock.minute_label(F.lit(day)) for day in ends] for ends in stretches]
+    labelled = _any([F.col("fromTIME").between(first, last) for first, last in labels])
     fresh = browsers_per_day(events.where(~replaced).unionByName(delivered).where(happened))
     stored = read_path(spark, path, fresh.schema)
     untouched = stored.where(~labelled).withColumn("change", F.lit("unchanged"))

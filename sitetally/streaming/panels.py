@@ -24,7 +24,12 @@ LIVE_MINUTES = 120
 
 
 def follow_panel(
-    panel: realtime.Panel, events: DataFrame, minutes: int | None, day: str | None, output: str | None, every: str | None
+    panel: realtime.Panel,
+    events: DataFrame,
+    minutes: int | None,
+    day: str | None,
+    output: str | None,
+    every: str | None,
 ) -> DataFrame:
     """Keep a panel's table current from any stream of events, and return it as stored."""
     report, arguments = resolve(panel.name, (minutes,), day)

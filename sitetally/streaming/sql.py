@@ -35,3 +35,11 @@ EXACT_USERS_SO_FAR = f"""
     SELECT DISTINCT toTIME, category,
         count(DISTINCT user_pseudo_id) OVER (PARTITION BY category ORDER BY bucket) AS users_so_far
     FROM {finished_intervals(30)}"""
+
+CLOSED_INTERVALS = f"""
+    SELECT strftime(bucket, '%Y%m%d%H%M') AS fromTIME, strftime(bucket + INTERVAL 30 MINUTE, '%Y%m%d%H%M') AS toTIME,
+        category, count(DISTINCT user_pseudo_id) AS AU, {PAGE_VIEWS} AS PAGE_VIEW
+    FROM (
+        SELECT *, time_bucket(INTERVAL 30 MINUTE, local_time) AS bucket FROM {hits("events_intraday", "has_params")}
+        QUALIFY bucket + INTERVAL 90 MINUTE <= max(local_time) OVER ())
+    GROUP BY bucket, category"""

@@ -29,7 +29,8 @@ def assert_ranked(rows, moves):
             counts[index[target], index[source]] = times
     weights = np.linalg.solve(np.eye(len(index)) - 0.85 * counts / counts.sum(0).clip(1), np.ones(len(index)))
     assert sorted((row.page, row.views) for row in rows) == sorted(views.items())
-    assert [row.score for row in rows] == pytest.approx(weights[[index[row.page] for row in rows]] / weights.sum(), 1e-3)
+    limits = weights[[index[row.page] for row in rows]] / weights.sum()
+    assert [row.score for row in rows] == pytest.approx(limits, 1e-3)
     assert sum(row.score for row in rows) == pytest.approx(1 if rows else 0)
 
 

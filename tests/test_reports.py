@@ -87,7 +87,8 @@ def test_a_moment_filed_in_two_shards_belongs_to_the_later_visiting_day(report):
 
 def test_a_user_with_two_sessions_in_an_interval_counts_twice(report):
     events = [event("2025-02-03 10:00"), event("2025-02-03 10:05", session=2), event("2025-02-03 10:30")]
-    assert report("REAL_visitor", events, (30,), day="20250203") == [("202502031000", "202502031030", "New", 2, 2, 2, 0.0)]
+    rows = report("REAL_visitor", events, (30,), day="20250203")
+    assert rows == [("202502031000", "202502031030", "New", 2, 2, 2, 0.0)]
 
 
 def test_live_reports_default_to_the_current_local_day(report, monkeypatch):
