@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.functions import clock
-from sitetally.functions.aggregates import mean_seconds, overall
+from sitetally.functions.aggregates import mean_seconds
 from sitetally.operators.activity import condense, started_session
 
 
@@ -20,19 +20,9 @@ def with_bucket(activity: DataFrame, minutes: int) -> DataFrame:
     return activity.withColumn("bucket", clock.bucket_start("first_us", minutes * clock.MINUTE))
 
 
-def last_instant() -> Column:
-    """The aggregate that :func:`finished_buckets` looks for in counts of events."""
-    return F.max("last_us").alias("last_us")
-
-
 def finished_buckets(counts: DataFrame) -> DataFrame:
-    """Leave out the newest bucket, which is still filling.
-
-    Counts that come straight from the events are judged by their ``last_us``. Spark would push a condition
-    on ``bucket`` below the aggregation, and scan the events once for the newest bucket and again for the rest.
-    """
-    instant = F.col("last_us" if "last_us" in counts.columns else "bucket")
-    return counts.where(instant < overall(counts, F.max, "bucket")).drop("last_us")
+    """Leave out the newest bucket, which is still filling. Give it stored counts, since it reads them twice."""
+    return counts.where(F.col("bucket") < counts.select(F.max("bucket")).scalar())
 
 
 def interval_labels(minutes: int) -> list[Column]:
@@ -48,16 +38,8 @@ def counted(measure: str) -> Column:
 
 def count_traffic(activity: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Users (``AU``), page views (``PAGE_VIEW``) and started sessions (``SESSIONS``), as far as named."""
-    members = {name: counted(name) for name in measures if name != "PAGE_VIEW"}
-    page_views = F.when(F.grouping(next(iter(members))) == 0, F.sum("page_views"))
-    totals = [(F.count(name) if name in members else F.sum(name)).alias(name) for name in measures]
-    return (
-        activity.withColumns(members)
-        .groupingSets([[*keys, name] for name in members], *keys, *members)
-        .agg(page_views.alias("PAGE_VIEW"), last_instant())
-        .groupBy(*keys)
-        .agg(*totals, last_instant())
-    )
+    totals = [F.sum("page_views") if name == "PAGE_VIEW" else F.count_distinct(counted(name)) for name in measures]
+    return activity.groupBy(*keys).agg(*totals).toDF(*keys, *measures)
 
 
 def visits(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,7 +60,6 @@ def count_visits(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.count("user_pseudo_id").alias("users"),
             F.sum("page_views").alias("page_views"),
             (F.max("last_us") - F.min("first_us")).alias("span"),
-            last_instant(),
         )
     )
     return sessions.groupBy(*keys).agg(
@@ -86,5 +67,4 @@ def count_visits(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum("page_views").alias("PAGE_VIEW"),
         F.count("session_id").alias("SESSIONS"),
         mean_seconds(F.col("span"), F.count("session_id")).alias("SESSION_AVG_DUR"),
-        last_instant(),
     )

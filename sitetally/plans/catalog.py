@@ -42,7 +42,7 @@ def events_for(spark: SparkSession, data_dir: str, arguments: Arguments) -> Data
 
 
 def build(report: Report, events: DataFrame, arguments: Arguments) -> DataFrame:
-    """The report over all the given events, as a lazy plan."""
+    """The report over all the given events, without publishing it."""
     rows = activity.to_page_activity(events) if report.needs is Needs.PAGES else activity.to_activity(events)
     return report.build(rows, arguments)
 

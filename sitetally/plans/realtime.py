@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitetally import storage
 from sitetally.functions.clock import Grain
 from sitetally.operators import live
 from sitetally.plans.arguments import Arguments
@@ -47,8 +48,9 @@ class Panel:
         labels = Grain.HOUR.labels("bucket", "bucket") if self.hourly else live.interval_labels(minutes)
         return live.finished_buckets(counts).select(*labels, "*").drop("bucket")
 
-    def build(self, activity: DataFrame, arguments: Arguments) -> DataFrame:
-        return self.finish(self.count(self.bucketed(activity, arguments.minutes)), arguments.minutes)
+    def build(self, activity: DataFrame, arguments: Arguments, scratch: str | None = None) -> DataFrame:
+        counts = storage.stage(self.count(self.bucketed(activity, arguments.minutes)), scratch)
+        return self.finish(counts, arguments.minutes)
 
     @property
     def report(self) -> Report:
@@ -64,4 +66,5 @@ REGION = Panel("REAL_region", ("AU",), _HOME_REGION, then_by=("-AU", "region"))
 SESSION = Panel("REAL_session", ("SESSIONS",))
 VISITOR = Panel("REAL_visitor", by=by_visitor_type("newVSreturn", "Return"), then_by=("newVSreturn",), per_session=True)
 
-REALTIME_REPORTS = tuple(panel.report for panel in (DASHBOARD, DEVICE, REGION, SESSION, VISITOR))
+PANELS = (DASHBOARD, DEVICE, REGION, SESSION, VISITOR)
+REALTIME_REPORTS = tuple(panel.report for panel in PANELS)

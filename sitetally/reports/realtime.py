@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from sitetally import storage
 from sitetally.functions import fields
 from sitetally.operators.activity import to_activity
-from sitetally.operators.live import last_instant
 from sitetally.plans.arguments import MINUTES, TODAY
 from sitetally.plans.catalog import events_for, resolve, run_report
 from sitetally.plans.realtime import VISITOR
@@ -70,6 +69,6 @@ def real_conversions(
     converts = F.col("event_name").isin(*fields.CONVERSIONS.values())
     identity = [F.when(converts, F.col(name)).alias(name) for name in ("event_name", "first_us", "user_pseudo_id")]
     totals = [F.count_if(fields.is_named(event)).alias(measure) for measure, event in fields.CONVERSIONS.items()]
-    distinct = rows.groupBy(*VISITOR.keys, *identity).agg(last_instant())
-    finished = VISITOR.finish(distinct.groupBy(*VISITOR.keys).agg(*totals, last_instant()), arguments.minutes)
+    counts = rows.select(*VISITOR.keys, *identity).distinct().groupBy(*VISITOR.keys).agg(*totals)
+    finished = VISITOR.finish(storage.stage(counts), arguments.minutes)
     return report.in_order(replace_table(finished, storage.output_folder(spark, output), "REAL_conversions"))

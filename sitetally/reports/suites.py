@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Mapping
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,11 @@ from pyspark.sql import functions as F
 from sitetally import storage
 from sitetally.functions import clock, periods
 from sitetally.operators import activity
-from sitetally.plans.arguments import END, MINUTES, START, TODAY, Arguments, RefusedRequest, check_day
+from sitetally.plans.arguments import END, MINUTES, START, TODAY, Arguments, RefusedRequest, check_day, check_minutes
 from sitetally.plans.catalog import events_for, resolve
 from sitetally.plans.concurrency import side_by_side
 from sitetally.plans.historical import HISTORICAL_REPORTS, USUAL_CODES
-from sitetally.plans.realtime import REALTIME_REPORTS
+from sitetally.plans.realtime import PANELS
 from sitetally.plans.report import Needs, Report
 from sitetally.sinks.progress import Progress
 from sitetally.sinks.tables import read_table, replace_table
@@ -59,8 +60,8 @@ def report_suite_refresh(
         with storage.scratch_folder(spark, "snapshot", keep_on_error=True) as scratch:
             _publish_all(missing, _snapshot(events, resolution, progress, scratch), output, progress)
     progress.close()
-    totals = {"au_total": ("AU", "double"), "page_view_total": ("PAGE_VIEW", "bigint")}
-    return _summary(spark, output, names, totals)
+    stored = dict(zip(names, side_by_side(spark, lambda name: read_table(spark, output, name), names)))
+    return _summary(stored, {"au_total": ("AU", "double"), "page_view_total": ("PAGE_VIEW", "bigint")})
 
 
 def _publish_all(requests: list[Request], snapshot: Mapping[Needs, DataFrame], output: str, progress: Progress) -> None:
@@ -98,42 +99,37 @@ def real_suite_refresh(
     The growing shard is read once, so events that arrive meanwhile are in none of the tables. No table
     is replaced before all five are computed.
     """
-    day = check_day(day)
-    requests = [resolve(report.name, (minutes,), day) for report in REALTIME_REPORTS]
+    arguments = Arguments(minutes=check_minutes(minutes), day=check_day(day))
     output = storage.output_folder(spark, output)
     slots = [
         clock.bucket_start("first_us", clock.HOUR).alias("hour"),
-        clock.bucket_start("first_us", int(minutes) * clock.MINUTE).alias("interval"),
+        clock.bucket_start("first_us", arguments.minutes * clock.MINUTE).alias("interval"),
     ]
-    rows = activity.to_activity(events_for(spark, data_dir, requests[0][1]))
+    rows = activity.to_activity(events_for(spark, data_dir, arguments))
     keys = ["user_pseudo_id", "session_id", "first_session", "category", "country", "region", *slots]
     facts = ("first_us", "last_us", "page_views", "started")
 
     with storage.scratch_folder(spark, "real-suite") as scratch:
         snapshot = storage.stage(activity.condense(rows, keys, facts), scratch)
+        built = dict(side_by_side(spark, lambda panel: (panel.name, panel.build(snapshot, arguments, scratch)), PANELS))
+        stored = side_by_side(spark, lambda name: replace_table(built[name], output, name), built)
+    return _summary(dict(zip(built, stored)), {"au_total": ("AU", "bigint"), "sessions_total": ("SESSIONS", "bigint")})
 
-        def compute(request: Request) -> tuple[DataFrame, str]:
-            report, arguments = request
-            return storage.stage(report.build(snapshot, arguments), scratch), report.name
 
-        computed = side_by_side(spark, compute, requests)
-        side_by_side(spark, lambda table: replace_table(table[0], output, table[1]), computed)
-    totals = {"au_total": ("AU", "bigint"), "sessions_total": ("SESSIONS", "bigint")}
-    return _summary(spark, output, [report.name for report in REALTIME_REPORTS], totals)
-
-
-def _summary(spark: SparkSession, output: str, names: list[str], totals: Mapping[str, tuple[str, str]]) -> DataFrame:
+def _summary(stored: Mapping[str, DataFrame], totals: Mapping[str, tuple[str, str]]) -> DataFrame:
     """One row per stored table. ``totals`` maps a result column to the measure it sums and its type."""
 
-    def labelled(name: str) -> DataFrame:
-        table = read_table(spark, output, name)
-        present = [F.col(of).cast(kind).alias(total) for total, (of, kind) in totals.items() if of in table.columns]
-        return table.select(F.lit(name).alias("report"), "fromTIME", "toTIME", *present)
+    def labelled(name: str, table: DataFrame) -> DataFrame:
+        amounts = [
+            (F.col(measure) if measure in table.columns else F.lit(None)).cast(kind).alias(total)
+            for total, (measure, kind) in totals.items()
+        ]
+        return table.select(F.lit(name).alias("report"), "fromTIME", "toTIME", *amounts)
 
+    rows = reduce(DataFrame.union, starmap(labelled, stored.items()))
     # A row of nulls per name keeps the empty tables in the result.
-    blanks = spark.range(1).select(F.explode(F.lit(names)).alias("report"))
-    parts = side_by_side(spark, labelled, names)
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts, blanks)
+    blanks = rows.sparkSession.range(1).select(F.explode(F.lit(list(stored))).alias("report"))
+    rows = rows.unionByName(blanks, allowMissingColumns=True)
     return rows.groupBy("report").agg(
         F.count("fromTIME").alias("row_count"),
         F.min("fromTIME").alias("first_from"),

@@ -29,7 +29,9 @@ def load_lines(lines: DataFrame, path: str) -> DataFrame:
     if storage.exists(spark, path):
         files = lines.select("file_name").distinct()
         loaded = read_path(spark, path, schema.LOADED_LINE).join(files, "file_name", "left_semi")
-        lines = lines.join(loaded, ["file_name", "line_no"], "left_anti")
+        # Staged, so that Spark sees how few they are as a rule, and does not shuffle the new lines.
+        known = storage.stage(loaded.select("file_name", "line_no"))
+        lines = lines.join(known, known.columns, "left_anti")
     extracts.parse_lines(lines).write.mode("append").partitionBy(*LAYOUT).parquet(path)
     return read_path(spark, path, schema.LOADED_LINE)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +15,17 @@ from sitetally.sources import schema, tables
 STORE = "restated_events"
 
 
-def versions(events: DataFrame) -> DataFrame:
-    """Each shard with its latest ``export_time``; staged, so that joins with it are planned by its size."""
-    return storage.stage(events.groupBy("event_date").agg(F.max("export_time").alias("export_time")))
+def versions(deliveries: DataFrame) -> dict[str, int]:
+    """Each shard's latest ``export_time`` in microseconds: one number per calendar day."""
+    delivered = deliveries.where(F.isnotnull("export_time"))
+    return dict(delivered.groupBy("event_date").agg(F.unix_micros(F.max("export_time"))).collect())
 
 
-def rows_of(deliveries: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of the chosen :func:`versions`."""
-    return deliveries.join(chosen, ["event_date", "export_time"], "left_semi").select(deliveries.columns)
+def rows_of(deliveries: DataFrame, chosen: Mapping[str, int]) -> DataFrame:
+    """The rows of the chosen :func:`versions`. It is a filter, so no shard is shuffled and the others are skipped."""
+    delivery = F.concat_ws("@", "event_date", F.unix_micros("export_time"))
+    names = [f"{shard}@{version}" for shard, version in chosen.items()]
+    return deliveries.where(F.col("event_date").isin(list(chosen)) & delivery.isin(names))
 
 
 def apply_deliveries(deliveries: DataFrame, path: str) -> None:
@@ -31,13 +36,9 @@ def apply_deliveries(deliveries: DataFrame, path: str) -> None:
     """
     delivered = versions(deliveries)
     stored = read_path(deliveries.sparkSession, path, schema.DELIVERED_EVENT)
-    held = stored.where(F.col("event_date").isin(tables.shard_dates(delivered)))
-    newer = (
-        delivered.join(held.groupBy("event_date").agg(F.max("export_time").alias("held")), "event_date", "left")
-        .where(F.col("held").isNull() | (F.col("export_time") > F.col("held")))
-        .drop("held")
-    )
-    replace_partitions(rows_of(deliveries, storage.stage(newer)), path, "event_date")
+    held = versions(stored.where(F.col("event_date").isin(list(delivered))))
+    if newer := {shard: version for shard, version in delivered.items() if shard not in held or version > held[shard]}:
+        replace_partitions(rows_of(deliveries, newer), path, "event_date")
 
 
 def shard_restatement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -92,7 +92,7 @@ def merge_deliveries(events: DataFrame, deliveries: DataFrame, path: str) -> Dat
     ``event_timestamp``, by which Parquet skips the rest of the history. Only changed days are written.
     """
     spark, latest = events.sparkSession, versions(deliveries)
-    replaced = F.col("event_date").isin(tables.shard_dates(latest))
+    replaced = F.col("event_date").isin(list(latest))
     delivered = rows_of(deliveries, latest).drop("export_time")
     touched = events.where(replaced).unionByName(delivered).select(clock.bucket_start("event_timestamp", clock.DAY))
     stretches = _stretches([day for (day,) in touched.distinct().collect()])

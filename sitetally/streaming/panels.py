@@ -7,6 +7,8 @@ its state. ``day=None`` is the current local day.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sitetally import storage
@@ -40,10 +42,11 @@ def follow_panel(
     rows = panel.bucketed(activity, arguments.minutes)
 
     if panel.per_session:
-        stream = rows.select(live.visits(rows, panel.keys).columns)
+        merge = partial(live.visits, keys=panel.keys)
+        stream = rows.select(merge(rows).columns)
 
         def count(arrived: DataFrame, batch: int) -> DataFrame:
-            touched = increments.add_to_slices(live.visits(arrived, panel.keys), batch, folder, "bucket")
+            touched = increments.add_to_slices(arrived, batch, folder, "bucket", merge)
             return replace_slices(panel.count(touched), f"{folder}/counts", "bucket")
     else:
         stream = increments.sightings(rows, panel.keys, panel.measures)

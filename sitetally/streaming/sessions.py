@@ -66,20 +66,25 @@ def live_sessions_stream(
     )
 
     def upsert(arrived: DataFrame, batch: int) -> None:
-        touched = add_to_slices(_merge_sessions(arrived), batch, folder, "slice")
+        touched = add_to_slices(arrived, batch, folder, "slice", _merge_sessions)
         replace_partitions(_session_rows(touched), path, "slice")
 
     run_stream(spark, stream.writeStream.foreachBatch(upsert), folder, every)
     return read_path(spark, path, _session_rows(stream).schema).drop("slice")
 
 
-def _first_engagements(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("slice", "session_id").agg(F.min("first").alias("first"))
+def _merge_engagements(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("slice", "session_id", "category").agg(F.min("engaged_us").alias("engaged_us"))
 
 
 def _count_engagements(partials: DataFrame) -> DataFrame:
-    hour = clock.bucket_start("first.event_timestamp", clock.HOUR).alias("hour")
-    return _first_engagements(partials).groupBy("slice", hour, F.col("first.category").alias("category")).count()
+    hour = clock.bucket_start("first.engaged_us", clock.HOUR).alias("hour")
+    return (
+        partials.groupBy("session_id", "slice")
+        .agg(F.min(F.struct("engaged_us", *nulls_last("category"))).alias("first"))
+        .groupBy("slice", hour, F.col("first.category").alias("category"))
+        .count()
+    )
 
 
 def _engagement_report(counts: DataFrame) -> DataFrame:
@@ -99,11 +104,11 @@ def engaged_sessions_stream(
     stream = (
         session_events(arriving_events(spark, data_dir))
         .where("engaged")
-        .select(_slice(), "session_id", F.struct("event_timestamp", *nulls_last("category")).alias("first"))
+        .select(_slice(), "session_id", "category", F.col("event_timestamp").alias("engaged_us"))
     )
 
     def publish(arrived: DataFrame, batch: int) -> None:
-        touched = add_to_slices(_first_engagements(arrived), batch, folder, "slice")
+        touched = add_to_slices(arrived, batch, folder, "slice", _merge_engagements)
         counts = replace_slices(_count_engagements(touched), f"{folder}/counts", "slice")
         replace_table(_engagement_report(counts), output, ENGAGED_TABLE)
 

@@ -8,8 +8,14 @@ from tests.builders import write_tables
 from tests.messy import messy_tables
 
 
-@pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+@pytest.fixture(scope="module")
+def extra_settings():
+    """A test module can override this to run in a session with other settings."""
+    return {}
+
+
+@pytest.fixture(scope="module")
+def spark(tmp_path_factory, extra_settings):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
@@ -19,7 +25,7 @@ def spark(tmp_path_factory):
         # Neither UTC nor the site's zone, so that a result which depends on the session's zone fails.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", settings | extra_settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -1,5 +1,6 @@
 """Parsing and loading of extract lines. The lines here are made up, and most are corrupted on purpose."""
 
+import gzip
 import json
 
 from sitetally.sinks.tables import location
@@ -77,3 +78,21 @@ def test_loading_again_adds_only_what_is_missing(spark, tmp_path, output):
     assert ingest.export_ingest(spark, data_dir, output).count() == 2
     add_file(data_dir, "export_lines", [third, *lines("b.json", line())])
     assert_matches_sql(ingest.export_ingest(spark, data_dir, output), data_dir, sql.LOADED_LINES)
+
+
+def test_lines_of_split_and_compressed_files_keep_their_numbers(spark, tmp_path):
+    texts = {"large.json": [line(event_timestamp=at) if at % 7 else "" for at in range(1, 500)], "small.json.gz": ["{"]}
+    (tmp_path / "large.json").write_text("\n".join(texts["large.json"]))
+    (tmp_path / "small.json.gz").write_bytes(gzip.compress(b"{\r\n"))
+    in_blocks = spark.newSession()
+    in_blocks.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    rows = extracts.read_files(in_blocks, str(tmp_path)).collect()
+    expected = [(name, number, text) for name in texts for number, text in enumerate(texts[name], 1)]
+    assert_same_rows([(row.file_name.rpartition("/")[2], row.line_no, row.line) for row in rows], expected)
+
+
+def test_extract_files_are_loaded_once(spark, tmp_path, output):
+    for name, total in (("a.json", 2), ("b.json", 4)):
+        (tmp_path / name).write_text(f"{line()}\ncut off {{\n")
+        assert ingest.export_ingest(spark, str(tmp_path), output, files=f"{tmp_path}/*.json").count() == total
+    assert tables.read_events(spark, location(output, ingest.STORE)).count() == 2

@@ -11,7 +11,7 @@ from sitetally.models import automation, forecast, returns, sql
 from sitetally.sources import tables
 from sitetally.sources.schema import EVENT
 from tests.builders import event, micros, write_tables
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 MONITOR = "1000000007.1700000000"
 
@@ -49,6 +49,18 @@ def test_every_hour_has_its_true_count_and_a_usable_forecast(spark, request, tab
     assert all(row.SESSIONS == counts.get(row.fromTIME, 0) and 0 <= row.forecast < math.inf for row in rows)
 
 
+def test_the_forecast_forgets_a_campaign_and_heeds_a_known_holiday(spark, tmp_path):
+    def sessions_on(day):
+        return 300 if day == 11 else 10 if day % 7 == 1 else 40
+
+    starts = [(day, user) for day in range(1, 22) for user in range(sessions_on(day))]
+    events = [event(f"2024-12-{day:02} 10:00", str(user), name="session_start") for day, user in starts]
+    data_dir = write_tables(tmp_path, events_daily=events)
+    rows = forecast.hourly_sessions_forecast(spark, data_dir, "20241201", "20241221", holidays=["20241226"]).collect()
+    at_ten = {row.fromTIME[:8]: row.forecast for row in rows if row.fromTIME.endswith("1000")}
+    assert [at_ten[day] for day in ("20241222", "20241225", "20241226")] == pytest.approx([10, 40, 10], rel=0.15)
+
+
 @pytest.fixture(scope="module")
 def scored(spark, large_sample):
     return returns.return_visit_model(spark, large_sample).collect()
@@ -99,6 +111,10 @@ def test_only_the_monitor_is_flagged_and_can_be_left_out(spark, large_sample):
     assert automation.without_automated(events, scores).count() == others.count()
 
 
+def test_the_monitors_share_of_every_measure(spark, sample):
+    assert_matches_sql(automation.automated_traffic_impact(spark, sample), sample, sql.traffic_apart(MONITOR))
+
+
 def test_robots_with_an_ordinary_browser_are_found_by_their_habits(spark):
     def browsing(user, count, pause, names=("page_view",), **others):
         start = event("2025-01-06", user, **others)

@@ -65,6 +65,15 @@ def test_the_command_line_passes_options_to_a_job_and_stores_its_result(spark, t
     assert read_table(spark, output, "visits_by_inactivity").count() == 2
 
 
+def test_the_command_line_leaves_flagged_cookies_out_of_a_report(spark, tmp_path, output):
+    events = [event("2025-01-01 10:00", user) for user in ("u", None)]
+    data_dir = write_tables(tmp_path, events_daily=[*events, event("2025-01-01 10:00", "probe", browser="Headless")])
+    places = ["--data", data_dir, "--output", output, "--show", "0"]
+    assert cli.main(["job", "automated_traffic_detection", *places]) == 0
+    assert cli.main(["report", "visitor_SUM", "20250101", "20250101", "--without-automated", *places]) == 0
+    assert read_table(spark, output, "visitor_SUM").first().PAGE_VIEW == 2
+
+
 @pytest.mark.parametrize("command", [[], ["report"], ["job"], *(["job", job.__name__] for job in cli.JOBS)], ids=str)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit) as end:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from sitetally.reports.sql import REAL_DASHBOARD
-from sitetally.streaming import ingest, panels, reach, sessions, sql
+from sitetally.streaming import increments, ingest, intervals, panels, reach, sessions, sql
 from tests.builders import add_file, event, files_under, write_tables
 from tests.comparing import assert_matches_sql, rows_of
 from tests.messy import messy_tables
@@ -33,7 +33,8 @@ def forget_commit(output, batch):
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_the_table_is_right_after_every_batch_and_after_a_replay(spark, tmp_path, output, job):
+def test_the_table_is_right_after_every_batch_and_after_a_replay(spark, tmp_path, output, monkeypatch, job):
+    monkeypatch.setattr(increments, "MOST_PARTS", 1)
     table, statement = STREAMS[job]
     rows = messy_tables(seed=11)[table]
     random.Random(3).shuffle(rows)
@@ -78,3 +79,26 @@ def test_sessions_of_earlier_hours_are_not_rewritten(spark, tmp_path, output):
     add_file(tmp_path, "events_intraday", [event("2025-02-03 09:00", session=1738540800)])
     assert sessions.live_sessions_stream(spark, str(tmp_path), output).count() == 2
     assert before < files_under(output)
+
+
+def test_a_merged_slice_no_longer_needs_its_old_partials(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(increments, "MOST_PARTS", 2)
+    for batch in range(4):
+        add_file(tmp_path, "events_intraday", [event(f"2025-02-03 10:0{batch}")])
+        assert sessions.live_sessions_stream(spark, str(tmp_path), output).first().events == batch + 1
+        if batch == 2:
+            # Ruined on purpose: the last batch would fail if it read them.
+            partials = list(Path(output).glob("_streams/*/slices/*/kind=partial/*/*.parquet"))
+            assert [path.write_text("ruined") for path in partials]
+
+
+def test_a_closed_interval_is_appended_once_and_never_changes(spark, tmp_path, output):
+    def after(*events):
+        add_file(tmp_path, "events_intraday", events)
+        return sorted(rows_of(intervals.closed_intervals_stream(spark, str(tmp_path), 120, 10, output)))
+
+    evening = ("202502032200", "202502040000", "desktop", 2, 3)
+    assert after(event("2025-02-03 22:00"), event("2025-02-04 00:09")) == []
+    assert after(event("2025-02-03 23:00"), event("2025-02-03 23:59", "v"), event("2025-02-04 00:10")) == [evening]
+    night = ("202502040000", "202502040200", "desktop", 1, 2)
+    assert after(event("2025-02-03 22:30", "too late"), event("2025-02-04 03:00")) == [evening, night]

@@ -38,8 +38,11 @@ def test_a_stopped_refresh_resumes_on_the_same_events(spark, messy, data_dir, ou
     assert_matches_sql(suites.report_suite_refresh(spark, data_dir, output=output), data_dir, sql.REPORT_SUITE_SUMMARY)
 
 
-def test_a_refresh_keeps_minutes_apart_when_a_code_needs_them(spark, messy, output):
+def test_a_refresh_keeps_minutes_apart_and_clears_its_snapshot(spark, messy, output):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = files_under(shared)
     suites.report_suite_refresh(spark, messy, codes={"browser": "%H%M"}, output=output)
+    assert files_under(shared) == before
     alone = periods.browser_period(spark, messy, code="%H%M")
     assert_same_rows(rows_of(read_table(spark, output, "browser")), rows_of(alone))
 
