@@ -98,6 +98,19 @@ def _options_of(job: Callable[..., DataFrame]) -> dict[str, inspect.Parameter]:
     return {name: each for name, each in parameters.items() if each.annotation in _OPTION_KINDS}
 
 
+def _read_connection(path: str) -> dict[str, str]:
+    """JDBC options come from a file, so that no password shows in the list of processes."""
+    try:
+        return {name: str(value) for name, value in json.loads(Path(path).read_text()).items()}
+    except (OSError, ValueError, AttributeError):
+        raise argparse.ArgumentTypeError(f"{path} is no readable JSON object") from None
+
+
+def _offer_database(command: argparse.ArgumentParser) -> None:
+    hint = "JSON file of JDBC options, to publish to that database too"
+    command.add_argument("--database", dest="connection", type=_read_connection, metavar="FILE", help=hint)
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data", dest="data_dir", required=True, help="folder with the input tables")
@@ -112,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", help=", ".join(catalog.REPORTS))
     report.add_argument("values", nargs="*", help="START END CODE, START END, MINUTES or nothing, by report")
     report.add_argument("--day", help="shard of a near-real-time report; by default the current local day")
-    report.add_argument("--database", type=Path, metavar="FILE", help="JSON file of JDBC options to publish with")
+    _offer_database(report)
     for flag, effect in _REPORT_SWITCHES.items():
         report.add_argument(flag, action="store_true", help=effect)
     report.set_defaults(run=_run_report)
@@ -128,6 +141,8 @@ def _parser() -> argparse.ArgumentParser:
                 hint = "default: the current local day" if name == "day" else "default: %(default)s"
                 flag = f"--{name.replace('_', '-')}"
                 command.add_argument(flag, default=default, help=hint, **_OPTION_KINDS[parameter.annotation])
+        if "connection" in inspect.signature(job).parameters:
+            _offer_database(command)
         command.set_defaults(run=_run_job, job=job)
     return parser
 
@@ -136,20 +151,18 @@ def _run_report(given: argparse.Namespace) -> DataFrame:
     switches = {"opening_session": not given.engaged_only, "whole_days_only": given.whole_days_only}
     # A refused request should not cost the start of a Spark session.
     catalog.resolve(given.name, given.values, given.day)
-    connection = json.loads(given.database.read_text()) if given.database else None
     spark = build_session(given.master)
     flagged = read_table(spark, given.output, automation.TABLE).where("automated") if given.without_automated else None
     rows = catalog.run_report(
         spark, given.data_dir, given.name, given.values, given.output, given.day, given.strict, flagged, **switches
     )
-    if connection:
-        database.publish_report(rows, connection, given.name)
+    database.copy_reports({given.name: rows}, given.connection)
     return rows
 
 
 def _run_job(given: argparse.Namespace) -> DataFrame:
     """A job that keeps no table of its own has its result stored under the job's name."""
-    options = {name: getattr(given, name) for name in _options_of(given.job)}
+    options = {name: getattr(given, name) for name in inspect.signature(given.job).parameters if name in given}
     rows = given.job(build_session(given.master), **options)
     return rows if "output" in options else replace_table(rows, given.output, given.job.__name__)
 

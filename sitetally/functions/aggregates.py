@@ -19,10 +19,12 @@ def nulls_last(*names: str) -> list[Column]:
 def mean_seconds(micros: Column, count: Column) -> Column:
     """The sum of ``micros`` in seconds, divided by ``count``; null if that is 0.
 
-    The sum is a decimal: the sessions of a large site outlast 64 bits of microseconds, and a
-    floating-point sum would change with the order of the rows.
+    The sessions of a large site outlast 64 bits of microseconds, and a floating-point sum would change
+    with the order of the rows. So whole seconds and their remainders are summed apart.
     """
-    return F.try_divide(F.sum(micros.cast("decimal(20,0)")).cast("double") / SECOND, count)
+    seconds = F.sum(F.call_function("div", micros, F.lit(SECOND)))
+    total = seconds.cast("decimal(20,0)") * SECOND + F.sum(micros % SECOND)
+    return F.try_divide(total.cast("double") / SECOND, count)
 
 
 def distinct_sketch(name: str) -> Column:

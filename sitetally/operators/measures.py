@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from sitetally.functions import clock, periods
 from sitetally.functions.aggregates import mean_seconds
 from sitetally.functions.clock import Grain
-from sitetally.operators.activity import merged_facts, started_session
+from sitetally.operators.activity import FACTS, condense, merged_facts, started_session
 
 FIVE_MEASURES = ("AU", "PAGE_VIEW", "SESSIONS", "ENGAGED_SESSIONS", "DURATION")
 
-_MEMBER = ("is_session", "session_id", "active_user")
-_FACTS = ("first_us", "last_us", "page_views", "started", "engaged_us")
+MEMBER = ("is_session", "session_id", "active_user")
 
 
 def members(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -23,10 +22,15 @@ def members(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Users and sessions come from two grouping sets of one aggregation. The member is part of the
     shuffle key, so a large group is spread over the cluster, and a large member is merged map-side.
+
+    The members of finer groups will do as ``activity``. If they are partitioned by ``MEMBER``, nothing
+    is shuffled.
     """
+    if "is_session" in activity.columns:
+        return condense(activity, [*keys, *MEMBER])
     sets = [[*keys, "session_id"], [*keys, "active_user"]]
     return activity.groupingSets(sets, *keys, "session_id", "active_user").agg(
-        (F.grouping("session_id") == 0).alias("is_session"), *merged_facts(_FACTS)
+        (F.grouping("session_id") == 0).alias("is_session"), *merged_facts()
     )
 
 
@@ -37,8 +41,8 @@ def regroup(rows: DataFrame, groups: Column) -> DataFrame:
     brought together by member first and multiplied only then, so the copies are never shuffled. A
     member has at most one row per finer group, however many events it stands for.
     """
-    copies = rows.repartition(*_MEMBER).select(*_MEMBER, *_FACTS, F.inline(groups))
-    return copies.groupBy(*(name for name in copies.columns if name not in _FACTS)).agg(*merged_facts(_FACTS))
+    copies = rows.repartition(*MEMBER).select(*MEMBER, *FACTS, F.inline(groups))
+    return condense(copies, [name for name in copies.columns if name not in FACTS])
 
 
 def measures(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

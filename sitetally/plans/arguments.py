@@ -15,10 +15,11 @@ from sitetally.functions import clock, periods
 
 MINUTES_PATTERN = "[0-9]{1,4}"
 
-# The range, day and interval that a job reports on when its caller names none.
+# The range, day and interval that a job reports on when its caller names none. The dates are fixed, so that
+# such a call is repeatable; for the current local day pass ``day=None``, as the command line does.
 START = "20241201"
 END = "20250131"
-TODAY = "20250203"
+LIVE_DAY = "20250203"
 MINUTES = 30
 
 

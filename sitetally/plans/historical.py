@@ -41,14 +41,16 @@ _RANGE = ("start", "end")
 _RANGE_AND_CODE = ("start", "end", "code")
 
 
-def _period(name: str, by: Breakdown, grain: Grain, needs: Needs = Needs.CONDENSED) -> Report:
+def _period(name: str, by: Breakdown, grain: Grain, needs: Needs = Needs.SESSIONS_AND_USERS) -> Report:
     def build(activity: DataFrame, arguments: Arguments) -> DataFrame:
         return users_and_duration(by.prepare(activity), by.dims, grain, arguments.code)
 
     return Report(name, "period", _RANGE_AND_CODE, build, needs)
 
 
-def _set(name: str, by: Breakdown, grain: Grain, needs: Needs = Needs.CONDENSED, order: tuple[str, ...] = ()) -> Report:
+def _set(
+    name: str, by: Breakdown, grain: Grain, needs: Needs = Needs.SESSIONS_AND_USERS, order: tuple[str, ...] = ()
+) -> Report:
     def build(activity: DataFrame, arguments: Arguments) -> DataFrame:
         return users_and_duration(by.prepare(activity), by.dims, grain)
 
@@ -60,7 +62,7 @@ def _sum(name: str, by: Breakdown, grain: Grain) -> Report:
         rows = volumes(by.prepare(activity), by.dims, grain, arguments.opening_session)
         return rows.select(*by.dims, *grain.labels("bucket", "bucket"), *VOLUMES)
 
-    return Report(f"{name}_SUM", "sum", _RANGE, build)
+    return Report(f"{name}_SUM", "sum", _RANGE, build, Needs.SESSIONS)
 
 
 def _families(name: str, by: Breakdown, grain: Grain) -> list[Report]:
@@ -77,7 +79,7 @@ def _calendar(name: str, column: str, label: Callable[[str], Column], grain: Gra
         rows = volumes(activity, (), grain, arguments.opening_session)
         return rows.select(label("bucket").alias(column), *grain.labels("bucket", "bucket"), *VOLUMES)
 
-    return [Report(f"{name}_SET", "set", _RANGE, averages), Report(f"{name}_SUM", "sum", _RANGE, sums)]
+    return [Report(f"{name}_SET", "set", _RANGE, averages), Report(f"{name}_SUM", "sum", _RANGE, sums, Needs.SESSIONS)]
 
 
 def _page_sum(activity: DataFrame, arguments: Arguments) -> DataFrame:

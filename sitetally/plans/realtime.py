@@ -66,5 +66,5 @@ REGION = Panel("REAL_region", ("AU",), _HOME_REGION, then_by=("-AU", "region"))
 SESSION = Panel("REAL_session", ("SESSIONS",))
 VISITOR = Panel("REAL_visitor", by=by_visitor_type("newVSreturn", "Return"), then_by=("newVSreturn",), per_session=True)
 
-PANELS = (DASHBOARD, DEVICE, REGION, SESSION, VISITOR)
-REALTIME_REPORTS = tuple(panel.report for panel in PANELS)
+PANELS = {panel.name: panel for panel in (DASHBOARD, DEVICE, REGION, SESSION, VISITOR)}
+REALTIME_REPORTS = tuple(panel.report for panel in PANELS.values())

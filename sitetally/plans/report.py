@@ -16,10 +16,15 @@ from sitetally.plans.arguments import Arguments
 class Needs(Enum):
     """The coarsest activity rows from which a report can be built."""
 
-    CONDENSED = auto()
+    SESSIONS = auto()
+    SESSIONS_AND_USERS = auto()
     EVENTS = auto()
     PAGES = auto()
 
+    @property
+    def single_events(self) -> bool:
+        return self in (Needs.EVENTS, Needs.PAGES)
+
 
 @dataclass(frozen=True)
 class Breakdown:
@@ -47,7 +52,7 @@ class Report:
     family: str
     parameters: tuple[str, ...]
     build: Callable[[DataFrame, Arguments], DataFrame]
-    needs: Needs = Needs.CONDENSED
+    needs: Needs = Needs.SESSIONS_AND_USERS
     order: tuple[str, ...] = ()
 
     def in_order(self, rows: DataFrame) -> DataFrame:

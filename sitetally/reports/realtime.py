@@ -12,42 +12,42 @@ from pyspark.sql import functions as F
 from sitetally import storage
 from sitetally.functions import fields
 from sitetally.operators.activity import to_activity
-from sitetally.plans.arguments import MINUTES, TODAY
+from sitetally.plans.arguments import LIVE_DAY, MINUTES
 from sitetally.plans.catalog import events_for, resolve, run_report
 from sitetally.plans.realtime import VISITOR
 from sitetally.sinks.tables import replace_table
 
 
 def real_dashboard(
-    spark: SparkSession, data_dir: str, day: str | None = TODAY, output: str | None = None
+    spark: SparkSession, data_dir: str, day: str | None = LIVE_DAY, output: str | None = None
 ) -> DataFrame:
     """Users, page views and started sessions per clock hour, labelled HH00 to HH59."""
     return run_report(spark, data_dir, "REAL_dashboard", (), output, day)
 
 
 def real_device(
-    spark: SparkSession, data_dir: str, minutes: int = MINUTES, day: str | None = TODAY, output: str | None = None
+    spark: SparkSession, data_dir: str, minutes: int = MINUTES, day: str | None = LIVE_DAY, output: str | None = None
 ) -> DataFrame:
     """Users by device category."""
     return run_report(spark, data_dir, "REAL_device", (minutes,), output, day)
 
 
 def real_region(
-    spark: SparkSession, data_dir: str, minutes: int = MINUTES, day: str | None = TODAY, output: str | None = None
+    spark: SparkSession, data_dir: str, minutes: int = MINUTES, day: str | None = LIVE_DAY, output: str | None = None
 ) -> DataFrame:
     """Users in the home country, by region."""
     return run_report(spark, data_dir, "REAL_region", (minutes,), output, day)
 
 
 def real_session(
-    spark: SparkSession, data_dir: str, minutes: int = MINUTES, day: str | None = TODAY, output: str | None = None
+    spark: SparkSession, data_dir: str, minutes: int = MINUTES, day: str | None = LIVE_DAY, output: str | None = None
 ) -> DataFrame:
     """Started sessions."""
     return run_report(spark, data_dir, "REAL_session", (minutes,), output, day)
 
 
 def real_visitor(
-    spark: SparkSession, data_dir: str, minutes: int = MINUTES, day: str | None = TODAY, output: str | None = None
+    spark: SparkSession, data_dir: str, minutes: int = MINUTES, day: str | None = LIVE_DAY, output: str | None = None
 ) -> DataFrame:
     """Users, page views, sessions and session length for new and returning visitors.
 
@@ -57,7 +57,7 @@ def real_visitor(
 
 
 def real_conversions(
-    spark: SparkSession, data_dir: str, minutes: int = MINUTES, day: str | None = TODAY, output: str | None = None
+    spark: SparkSession, data_dir: str, minutes: int = MINUTES, day: str | None = LIVE_DAY, output: str | None = None
 ) -> DataFrame:
     """Messages, consultation calls, sign-ups and direct joins, for the same rows as :func:`real_visitor`.
 

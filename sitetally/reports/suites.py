@@ -1,9 +1,9 @@
-"""Refresh a whole family of report tables from one reading of the events, so that the tables agree."""
+"""Refresh a whole family of report tables from one state of the events, so that the tables agree."""
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 from itertools import starmap
 
@@ -13,19 +13,21 @@ from pyspark.sql import functions as F
 from sitetally import storage
 from sitetally.functions import clock, periods
 from sitetally.operators import activity
-from sitetally.plans.arguments import END, MINUTES, START, TODAY, Arguments, RefusedRequest, check_day, check_minutes
-from sitetally.plans.catalog import events_for, resolve
+from sitetally.operators.measures import MEMBER, members
+from sitetally.plans import catalog
+from sitetally.plans.arguments import END, LIVE_DAY, MINUTES, START, Arguments, RefusedRequest, check_day, check_minutes
 from sitetally.plans.concurrency import side_by_side
 from sitetally.plans.historical import HISTORICAL_REPORTS, USUAL_CODES
 from sitetally.plans.realtime import PANELS
 from sitetally.plans.report import Needs, Report
+from sitetally.reports.database import copy_reports
 from sitetally.sinks.progress import Progress
 from sitetally.sinks.tables import read_table, replace_table
 from sitetally.sources import tables
 
 Request = tuple[Report, Arguments]
 
-_SNAPSHOT = "snapshot "
+_SNAPSHOT = "snapshot"
 
 
 def report_suite_refresh(
@@ -35,69 +37,103 @@ def report_suite_refresh(
     end: str = END,
     codes: Mapping[str, str] | None = None,
     output: str | None = None,
+    connection: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Replace all 32 historical tables and return one line of totals for each, read from what was stored.
 
-    The nested events are read once, into a flat snapshot in the shared folder. A run that was stopped
+    The events are condensed into a snapshot in the shared folder first. A run that was stopped
     is resumed by calling this again with the same arguments: it builds the missing tables from the
     same snapshot, even if the event store has changed since. ``codes`` overrides the period code of
-    single tables.
+    single tables. With the JDBC options in ``connection``, the tables also go to that database.
     """
     chosen = {**USUAL_CODES, **(codes or {})}
     if unknown := chosen.keys() - USUAL_CODES.keys():
         raise RefusedRequest("unknown_report", f"there is no period table {min(unknown)!r}")
     names = [report.name for report in HISTORICAL_REPORTS]
-    requests = [resolve(name, (start, end, chosen.get(name))) for name in names]
+    requests = {name: catalog.resolve(name, (start, end, chosen.get(name))) for name in names}
     output = storage.output_folder(spark, output)
-    order = hashlib.sha256(repr((start, end, sorted(chosen.items()))).encode()).hexdigest()[:16]
-    progress = Progress.of_open_run(spark, f"{output}/_progress/report_suite-{order}")
-
-    finished = progress.finished()
-    missing = [request for request in requests if request[0].name not in finished]
-    if missing:
-        resolution = min(clock.HOUR, *map(periods.resolution, chosen.values()))
-        events = tables.shards_between(tables.daily_events(spark, data_dir), start, end)
-        with storage.scratch_folder(spark, "snapshot", keep_on_error=True) as scratch:
-            _publish_all(missing, _snapshot(events, resolution, progress, scratch), output, progress)
-    progress.close()
-    stored = dict(zip(names, side_by_side(spark, lambda name: read_table(spark, output, name), names)))
+    order = hashlib.sha256(repr((str(data_dir), start, end, sorted(chosen.items()))).encode()).hexdigest()[:16]
+    progress = _resumable_run(spark, f"{output}/_progress/report_suite-{order}")
+
+    with storage.scratch_folder(spark, _SNAPSHOT, keep_on_error=True) as scratch:
+        if not progress.note(_SNAPSHOT):
+            events = tables.shards_between(tables.daily_events(spark, data_dir), start, end)
+            _take_snapshot(events, requests.values(), scratch)
+            progress.mark(_SNAPSHOT, scratch)
+        _publish_missing(requests, output, progress)
+        stored = side_by_side(spark, lambda name: read_table(spark, output, name), names)
+        copy_reports(stored, connection)
+        progress.close()
     return _summary(stored, {"au_total": ("AU", "double"), "page_view_total": ("PAGE_VIEW", "bigint")})
 
 
-def _publish_all(requests: list[Request], snapshot: Mapping[Needs, DataFrame], output: str, progress: Progress) -> None:
-    def publish(request: Request) -> None:
-        report, arguments = request
-        replace_table(report.build(snapshot[report.needs], arguments), output, report.name)
-        progress.mark(report.name)
-
-    # The reports that need single events take longest, so they start first.
-    side_by_side(progress.spark, publish, sorted(requests, key=lambda request: request[0].needs is Needs.CONDENSED))
-
-
-def _snapshot(events: DataFrame, resolution: int, progress: Progress, scratch: str) -> dict[Needs, DataFrame]:
-    """The run's activity rows in each form that a report needs; taken into ``scratch`` unless the run has them."""
-    spark = events.sparkSession
-    folder = next((step.removeprefix(_SNAPSHOT) for step in progress.finished() if step.startswith(_SNAPSHOT)), None)
-    if folder is None:
-        folder = scratch
-        single = replace_table(activity.to_activity(events, *activity.page_columns()), folder, "single")
-        replace_table(activity.summarize(single, resolution), folder, "condensed")
-        progress.mark(_SNAPSHOT + folder)
-    single = read_table(spark, folder, "single")
-    return {
-        Needs.EVENTS: single,
-        Needs.PAGES: activity.per_page(single),
-        Needs.CONDENSED: read_table(spark, folder, "condensed"),
+def _resumable_run(spark: SparkSession, folder: str) -> Progress:
+    """The stopped run, unless its snapshot is gone: its other tables could then not agree with the finished ones."""
+    progress = Progress.of_open_run(spark, folder)
+    snapshot = progress.note(_SNAPSHOT)
+    if snapshot and not storage.exists(spark, snapshot):
+        progress.close()
+        return Progress.of_open_run(spark, folder)
+    return progress
+
+
+def _take_snapshot(events: DataFrame, requests: Collection[Request], folder: str) -> None:
+    """Write all that the reports need of the events: sessions and users by every dimension, and by page.
+
+    A report that needs single events is built now, since a copy of them would cost more than its scans.
+    All scans read the same files, which Spark listed once.
+    """
+    resolution = min(periods.resolution(arguments.code or "%H") for _, arguments in requests)
+    slot = clock.bucket_start("first_us", resolution).alias("slot")
+    page_keys = [slot, "page", "active_user", "session_id", "engaged_stamp"]
+    parts = {
+        "members": members(activity.to_activity(events).select("*", slot), ["slot", *activity.ATTRIBUTES]),
+        "pages": activity.condense(activity.to_page_activity(events), page_keys),
     }
+    for report, arguments in requests:
+        if report.needs is Needs.EVENTS:
+            parts[report.name] = catalog.build(report, events, arguments)
+    side_by_side(events.sparkSession, lambda name: parts[name].drop("slot").write.parquet(f"{folder}/{name}"), parts)
+
+
+def _publish_missing(requests: Mapping[str, Request], output: str, progress: Progress) -> None:
+    """Build the unfinished reports from the run's snapshot.
+
+    Sessions and users are brought together once and cached that way, so 28 of the reports shuffle
+    nothing but their counts. A lost executor's share of the cache is rebuilt from the snapshot.
+    """
+    spark, folder = progress.spark, progress.note(_SNAPSHOT)
+    rows, pages = spark.read.parquet(f"{folder}/members"), spark.read.parquet(f"{folder}/pages")
+    tasks = len(rows.inputFiles())
+    with (
+        storage.cached(rows.repartition(tasks, *MEMBER)) as by_member,
+        storage.cached(rows.where("is_session").repartition(tasks, "session_id")) as by_session,
+    ):
+        forms = {Needs.SESSIONS: by_session, Needs.SESSIONS_AND_USERS: by_member, Needs.PAGES: pages}
+
+        def publish(name: str) -> None:
+            report, arguments = requests[name]
+            if report.needs in forms:
+                replace_table(report.build(forms[report.needs], arguments), output, name)
+            else:
+                replace_table(spark.read.parquet(f"{folder}/{name}"), output, name)
+            progress.mark(name)
+
+        side_by_side(spark, publish, sorted(requests.keys() - progress.finished()))
 
 
 def real_suite_refresh(
-    spark: SparkSession, data_dir: str, minutes: int = MINUTES, day: str | None = TODAY, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    minutes: int = MINUTES,
+    day: str | None = LIVE_DAY,
+    output: str | None = None,
+    connection: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Replace the five near-real-time tables and return one line of totals for each.
 
     The growing shard is read once, so events that arrive meanwhile are in none of the tables. No table
-    is replaced before all five are computed.
+    is replaced before all five are computed. With ``connection``, they also go to that database.
     """
     arguments = Arguments(minutes=check_minutes(minutes), day=check_day(day))
     output = storage.output_folder(spark, output)
@@ -105,15 +141,16 @@ def real_suite_refresh(
         clock.bucket_start("first_us", clock.HOUR).alias("hour"),
         clock.bucket_start("first_us", arguments.minutes * clock.MINUTE).alias("interval"),
     ]
-    rows = activity.to_activity(events_for(spark, data_dir, arguments))
+    rows = activity.to_activity(catalog.events_for(spark, data_dir, arguments))
     keys = ["user_pseudo_id", "session_id", "first_session", "category", "country", "region", *slots]
     facts = ("first_us", "last_us", "page_views", "started")
 
     with storage.scratch_folder(spark, "real-suite") as scratch:
         snapshot = storage.stage(activity.condense(rows, keys, facts), scratch)
-        built = dict(side_by_side(spark, lambda panel: (panel.name, panel.build(snapshot, arguments, scratch)), PANELS))
+        built = side_by_side(spark, lambda name: PANELS[name].build(snapshot, arguments, scratch), PANELS)
         stored = side_by_side(spark, lambda name: replace_table(built[name], output, name), built)
-    return _summary(dict(zip(built, stored)), {"au_total": ("AU", "bigint"), "sessions_total": ("SESSIONS", "bigint")})
+    copy_reports(stored, connection)
+    return _summary(stored, {"au_total": ("AU", "bigint"), "sessions_total": ("SESSIONS", "bigint")})
 
 
 def _summary(stored: Mapping[str, DataFrame], totals: Mapping[str, tuple[str, str]]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from sitetally import storage
 
 _SUFFIX = ".done"
+_NOTE_SUFFIX = ".note"
 _CLOSED = "closed"
 
 
@@ -35,8 +36,19 @@ class Progress:
         names = storage.list_names(self.spark, self.folder)
         return {unquote(name.removesuffix(_SUFFIX)) for name in names if name.endswith(_SUFFIX)}
 
-    def mark(self, step: str) -> None:
-        storage.touch(self.spark, f"{self.folder}/{quote(step, safe='')}{_SUFFIX}")
+    def mark(self, step: str, note: str | None = None) -> None:
+        """Record a step as finished, with a ``note`` for the run that resumes."""
+        if note is not None:
+            storage.write_note(self.spark, self._file(step, _NOTE_SUFFIX), note)
+        storage.touch(self.spark, self._file(step, _SUFFIX))
+
+    def note(self, step: str) -> str | None:
+        """The note of a step that was marked with one, or none if the step is unfinished."""
+        finished = storage.exists(self.spark, self._file(step, _SUFFIX))
+        return storage.read_note(self.spark, self._file(step, _NOTE_SUFFIX)) if finished else None
+
+    def _file(self, step: str, suffix: str) -> str:
+        return f"{self.folder}/{quote(step, safe='')}{suffix}"
 
     def close(self) -> None:
         storage.touch(self.spark, f"{self.folder}/{_CLOSED}")

@@ -25,6 +25,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def store_path(output: str, name: str) -> str:
+    """Where a job keeps an event store, such that ``<output>/<name>`` is a data folder for any report."""
+    return table_path(f"{output}/{name}", DAILY)
+
+
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """The events at a path. In a store loaded from extract files, quarantined lines are passed over."""
     events = spark.read.schema(schema.EVENT).parquet(path)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +68,16 @@ def stage(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors during a block. They are loaded at once, so plans can rely on their partitioning."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -95,3 +105,16 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless there is one."""
     system, location = _locate(spark, path)
     system.createNewFile(location)
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Keep a short text in a file, for :func:`read_note`."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.writeUTF(text)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readUTF()

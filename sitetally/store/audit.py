@@ -67,7 +67,7 @@ def shard_quality_audit(spark: SparkSession, data_dir: str, output: str | None =
 
     output = storage.output_folder(spark, output)
     results = {"shard_audit": count_faults(events), "repeated_key_events": events.where(params.has_repeated_key())}
-    return side_by_side(spark, lambda name: replace_table(results[name], output, name), results)[0]
+    return side_by_side(spark, lambda name: replace_table(results[name], output, name), results)["shard_audit"]
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Sound events go to ``status=ok/event_date=...`` and all other lines, verbatim, to the folder of their
 status. One write commits both, so every line is parsed once and ends up in exactly one place.
-:func:`sitetally.sources.tables.read_events` reads the events of such a store.
+Reports read the store's events when ``<output>/ingested`` is their data folder.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from sitetally import storage
 from sitetally.functions import fields, params
-from sitetally.sinks.tables import location, read_path
+from sitetally.sinks.tables import read_path
 from sitetally.sources import extracts, schema, tables
 
-STORE = "events"
+STORE = "ingested"
 LAYOUT = ("status", "event_date")
 
 
@@ -41,7 +41,7 @@ def export_ingest(spark: SparkSession, data_dir: str, output: str | None = None,
 
     With ``files``, a folder or pattern, the lines come from those JSON files instead of the table of lines.
     """
-    path = location(storage.output_folder(spark, output), STORE)
+    path = tables.store_path(storage.output_folder(spark, output), STORE)
     stored = load_lines(extracts.read_files(spark, files) if files else tables.extract_lines(spark, data_dir), path)
     return stored.select(
         "file_name",

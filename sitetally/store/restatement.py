@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from sitetally import storage
 from sitetally.sinks.progress import Progress
-from sitetally.sinks.tables import location, read_path, replace_partitions
+from sitetally.sinks.tables import read_path, replace_partitions
 from sitetally.sources import schema, tables
 
-STORE = "restated_events"
+STORE = "restated"
 
 
 def versions(deliveries: DataFrame) -> dict[str, int]:
@@ -42,12 +42,12 @@ def apply_deliveries(deliveries: DataFrame, path: str) -> None:
 
 
 def shard_restatement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Bring the store up to the latest deliveries, and tell for each shard what became of it.
+    """Bring the data folder ``<output>/restated`` up to the latest deliveries, and tell what became of each shard.
 
     The first run fills the store with the daily shards. Shards without a delivery are never rewritten.
     """
     output = storage.output_folder(spark, output)
-    path, progress = location(output, STORE), Progress(spark, f"{output}/_progress/{STORE}")
+    path, progress = tables.store_path(output, STORE), Progress(spark, f"{output}/_progress/{STORE}")
     original = tables.daily_events(spark, data_dir)
     if "filled" not in progress.finished():
         replace_partitions(original.withColumn("export_time", F.lit(None).cast("timestamp")), path, "event_date")

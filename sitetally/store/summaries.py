@@ -1,7 +1,7 @@
 """Hourly activity summaries per shard, so that a daily report run reads only the shards that changed.
 
 A report over two months needs all their sessions, but only the last few days' shards are new. The table
-``shard_summaries`` keeps each shard's :func:`sitetally.operators.activity.summarize` rows. One more row
+``shard_summaries`` keeps one activity row per shard, hour, identity and dimension values. One more row
 per shard holds the ``version`` of the files they came from, and is committed together with them.
 """
 
@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from sitetally import storage
 from sitetally.functions import clock, periods
-from sitetally.operators.activity import summarize, to_activity
+from sitetally.operators.activity import ATTRIBUTES, IDENTITIES, condense, to_activity
 from sitetally.plans import catalog
 from sitetally.plans.arguments import END, START, RefusedRequest
-from sitetally.plans.report import Needs
 from sitetally.sinks.tables import location, read_path, replace_partitions
 from sitetally.sources import tables
 
@@ -35,7 +34,9 @@ def _file_versions(events: DataFrame) -> DataFrame:
 
 
 def _with_versions(events: DataFrame, versions: DataFrame) -> DataFrame:
-    return summarize(to_activity(events), RESOLUTION).unionByName(versions, allowMissingColumns=True)
+    slot = clock.bucket_start("first_us", RESOLUTION).alias("slot")
+    summary = condense(to_activity(events), ["event_date", slot, *IDENTITIES, *ATTRIBUTES]).drop("slot")
+    return summary.unionByName(versions, allowMissingColumns=True)
 
 
 def refresh_summaries(events: DataFrame, start: str, end: str, path: str) -> DataFrame:
@@ -70,7 +71,7 @@ def report_from_summaries(
     """
     report, arguments = catalog.resolve(name, values)
     too_fine = arguments.code and periods.resolution(arguments.code) < RESOLUTION
-    if report.family == "real" or report.needs is not Needs.CONDENSED or too_fine:
+    if report.family == "real" or report.needs.single_events or too_fine:
         raise RefusedRequest("needs_events", f"{name} with these arguments cannot be built from hourly summaries")
     output = storage.output_folder(spark, output)
     events = tables.daily_events(spark, data_dir)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitetally import storage
-from sitetally.sinks.tables import location, read_path
+from sitetally.sinks.tables import read_path
 from sitetally.sources import extracts, schema, tables
 from sitetally.store.ingest import LAYOUT
 from sitetally.streaming.runner import run_stream, stream_folder
 
-STORE = "streamed_events"
+STORE = "streamed"
 
 
 def export_ingest_stream(
@@ -19,11 +19,11 @@ def export_ingest_stream(
 ) -> DataFrame:
     """Load arriving extract lines exactly once; return the stored lines and files per status and shard.
 
-    The store has the layout of :mod:`sitetally.store.ingest`. Spark's file sink commits each batch's
-    events and quarantined lines together, and readers see only committed batches.
+    The data folder ``<output>/streamed`` has the layout of :mod:`sitetally.store.ingest`. Spark's file sink
+    commits each batch's events and quarantined lines together, and readers see only committed batches.
     """
     output = storage.output_folder(spark, output)
-    path = location(output, STORE)
+    path = tables.store_path(output, STORE)
     lines = tables.stream_table(spark, tables.table_path(data_dir, tables.EXTRACT_LINES), schema.EXTRACT_LINE)
     writer = extracts.parse_lines(lines).writeStream.format("parquet").partitionBy(*LAYOUT).option("path", path)
     run_stream(spark, writer, stream_folder(output, STORE), every)

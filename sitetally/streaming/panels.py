@@ -15,7 +15,7 @@ from sitetally import storage
 from sitetally.operators import live
 from sitetally.operators.activity import to_activity
 from sitetally.plans import realtime
-from sitetally.plans.arguments import TODAY
+from sitetally.plans.arguments import LIVE_DAY
 from sitetally.plans.catalog import resolve
 from sitetally.sinks.tables import has_table, no_rows, read_table, replace_slices, replace_table
 from sitetally.sources.tables import shards_between
@@ -64,7 +64,7 @@ def follow_panel(
 
 
 def real_dashboard_stream(
-    spark: SparkSession, data_dir: str, day: str | None = TODAY, output: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, day: str | None = LIVE_DAY, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Users, page views and started sessions per finished hour, live."""
     return follow_panel(realtime.DASHBOARD, arriving_events(spark, data_dir), None, day, output, every)
@@ -74,7 +74,7 @@ def real_device_stream(
     spark: SparkSession,
     data_dir: str,
     minutes: int = LIVE_MINUTES,
-    day: str | None = TODAY,
+    day: str | None = LIVE_DAY,
     output: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
@@ -86,7 +86,7 @@ def real_region_stream(
     spark: SparkSession,
     data_dir: str,
     minutes: int = LIVE_MINUTES,
-    day: str | None = TODAY,
+    day: str | None = LIVE_DAY,
     output: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
@@ -98,7 +98,7 @@ def real_session_stream(
     spark: SparkSession,
     data_dir: str,
     minutes: int = LIVE_MINUTES,
-    day: str | None = TODAY,
+    day: str | None = LIVE_DAY,
     output: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
@@ -110,7 +110,7 @@ def real_visitor_stream(
     spark: SparkSession,
     data_dir: str,
     minutes: int = LIVE_MINUTES,
-    day: str | None = TODAY,
+    day: str | None = LIVE_DAY,
     output: str | None = None,
     every: str | None = None,
 ) -> DataFrame:

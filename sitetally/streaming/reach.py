@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitetally import storage
 from sitetally.functions.aggregates import distinct_sketch
 from sitetally.operators.activity import to_activity
-from sitetally.plans.arguments import MINUTES, TODAY, check_day, check_minutes
+from sitetally.plans.arguments import LIVE_DAY, MINUTES, check_day, check_minutes
 from sitetally.plans.realtime import DEVICE
 from sitetally.sinks.tables import has_table, no_rows, read_table, replace_table
 from sitetally.sources.tables import shards_between
@@ -27,7 +27,7 @@ def real_users_approx_stream(
     spark: SparkSession,
     data_dir: str,
     minutes: int = MINUTES,
-    day: str | None = TODAY,
+    day: str | None = LIVE_DAY,
     output: str | None = None,
     every: str | None = None,
 ) -> DataFrame:

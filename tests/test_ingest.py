@@ -3,9 +3,13 @@
 import gzip
 import json
 
-from sitetally.sinks.tables import location
+import pytest
+
+from sitetally.reports import volumes
+from sitetally.reports.sql import BROWSER_SUM
 from sitetally.sources import extracts, schema, tables
 from sitetally.store import ingest, sql
+from sitetally.streaming.ingest import export_ingest_stream
 from tests.builders import add_file, lines, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
@@ -64,11 +68,13 @@ def test_an_unfit_value_costs_only_itself(spark):
     assert row.event_params == [None, ("a", (None, None, 1.5)), (None, None)]
 
 
-def test_events_survive_the_trip_through_an_extract(spark, messy, tmp_path, output):
+@pytest.mark.parametrize(("load", "store"), [(ingest.export_ingest, "ingested"), (export_ingest_stream, "streamed")])
+def test_events_survive_the_trip_through_an_extract_into_a_report(spark, messy, tmp_path, output, load, store):
     events = tables.daily_events(spark, messy)
     data_dir = write_tables(tmp_path, export_lines=lines("all.json", *map(json.dumps, events.toArrow().to_pylist())))
-    ingest.export_ingest(spark, data_dir, output)
-    assert_same_rows(rows_of(tables.read_events(spark, location(output, ingest.STORE))), rows_of(events))
+    load(spark, data_dir, output)
+    assert_same_rows(rows_of(tables.daily_events(spark, f"{output}/{store}")), rows_of(events))
+    assert_matches_sql(volumes.browser_sum(spark, f"{output}/{store}"), messy, BROWSER_SUM)
 
 
 def test_loading_again_adds_only_what_is_missing(spark, tmp_path, output):
@@ -95,4 +101,4 @@ def test_extract_files_are_loaded_once(spark, tmp_path, output):
     for name, total in (("a.json", 2), ("b.json", 4)):
         (tmp_path / name).write_text(f"{line()}\ncut off {{\n")
         assert ingest.export_ingest(spark, str(tmp_path), output, files=f"{tmp_path}/*.json").count() == total
-    assert tables.read_events(spark, location(output, ingest.STORE)).count() == 2
+    assert tables.daily_events(spark, f"{output}/ingested").count() == 2

@@ -51,6 +51,14 @@ def test_the_command_line_publishes_a_report_as_table_and_to_the_database(spark,
     assert_matches_sql(read_database_table(spark, connection, "REAL_device"), sample, sql.REAL_DEVICE)
 
 
+def test_the_command_line_publishes_a_suite_to_the_database(spark, sample, tmp_path, output):
+    connection, options = in_process_database(), tmp_path / "database.json"
+    options.write_text(json.dumps(connection | {"numPartitions": 2}))
+    places = ["--data", sample, "--output", output, "--database", str(options)]
+    assert cli.main(["job", "real_suite_refresh", "--day", "20250203", *places]) == 0
+    assert_matches_sql(read_database_table(spark, connection, "REAL_visitor"), sample, sql.REAL_VISITOR)
+
+
 def test_the_command_line_refuses_with_the_status(tmp_path, capsys):
     # A made-up injection attempt.
     values = ["20250101", "20250131", "%F'); DROP TABLE browser; --"]

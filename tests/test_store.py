@@ -40,7 +40,7 @@ def test_the_audit_refuses_an_export_of_another_shape(spark, messy, tmp_path):
 
 def test_restatement_writes_only_shards_with_a_newer_delivery(spark, tmp_path, output):
     events = [event(f"2025-01-0{day} 10:00") for day in (1, 2)]
-    data_dir, store = write_tables(tmp_path / "all", events_daily=events), location(output, restatement.STORE)
+    data_dir, store = write_tables(tmp_path / "all", events_daily=events), tables.store_path(output, restatement.STORE)
     restatement.shard_restatement(spark, data_dir, output)
     filled = files_under(store)
 
@@ -53,6 +53,7 @@ def test_restatement_writes_only_shards_with_a_newer_delivery(spark, tmp_path, o
     for folder in (data_dir, older):
         assert_matches_sql(restatement.shard_restatement(spark, folder, output), data_dir, sql.RESTATED_SHARDS)
     assert files_under(store) == restated
+    assert tables.daily_events(spark, f"{output}/restated").count() == 4
 
 
 def test_the_upsert_writes_only_days_that_change(spark, tmp_path, output):

@@ -4,6 +4,7 @@ import pytest
 
 from sitetally.plans.arguments import RefusedRequest
 from sitetally.reports import periods, sql, suites
+from sitetally.sinks.progress import Progress
 from sitetally.sinks.tables import location, read_table, replace_table
 from tests.builders import add_file, event, files_under
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
@@ -77,3 +78,10 @@ def test_the_live_tables_are_replaced_only_when_all_are_computed(spark, data_dir
     with pytest.raises(OSError, match="stopped"):
         suites.real_suite_refresh(spark, data_dir, output=output)
     assert files_under(output) == before
+
+
+def test_a_stopped_run_whose_snapshot_is_gone_starts_over(spark, tmp_path):
+    stopped = Progress.of_open_run(spark, str(tmp_path))
+    stopped.mark("snapshot", str(tmp_path / "expired"))
+    stopped.mark("browser")
+    assert suites._resumable_run(spark, str(tmp_path)).finished() == set()
