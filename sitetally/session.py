@@ -10,6 +10,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression takes longer than many a report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Reports of one family generate the same code. A suite would push it out of the usual cache of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
