@@ -7,6 +7,7 @@ from integer arithmetic on it, so no result depends on the time zone of the Spar
 from __future__ import annotations
 
 import datetime as dt
+import time
 from enum import Enum
 
 from pyspark.sql import Column
@@ -124,3 +125,8 @@ def start_of_day(shard_date: str) -> int:
 def today() -> str:
     """The current local day as yyyyMMdd; until 09:00 that is not the UTC day."""
     return dt.datetime.now(dt.timezone(dt.timedelta(microseconds=UTC_OFFSET))).strftime(SHARD_FORMAT)
+
+
+def seconds_left(shard_date: str) -> float:
+    """How long it is until a local day ends; negative for a day that is over."""
+    return (start_of_day(shard_date) + DAY) / SECOND - time.time()

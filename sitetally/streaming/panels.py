@@ -2,29 +2,51 @@
 
 After each batch a table holds what the batch report would give for the events so far: an interval
 appears once a newer one has events, and late events correct it. A stream covers one day, which bounds
-its state. ``day=None`` is the current local day.
+its state. ``day=None`` is the current local day, and the next one after midnight.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from sitetally import storage
 from sitetally.operators import live
 from sitetally.operators.activity import to_activity
 from sitetally.plans import realtime
 from sitetally.plans.arguments import LIVE_DAY
-from sitetally.plans.catalog import resolve
+from sitetally.plans.catalog import build, resolve
 from sitetally.sinks.tables import has_table, no_rows, read_table, replace_slices, replace_table
 from sitetally.sources.tables import shards_between
 from sitetally.streaming import increments
-from sitetally.streaming.runner import arriving_events, run_stream, stream_folder
+from sitetally.streaming.runner import arriving_events, run_daily_stream, stream_folder
 
 LIVE_MINUTES = 120
 
 
+def _panel_writer(
+    panel: realtime.Panel, bucketed: DataFrame, folder: str, publish: Callable[[DataFrame], None]
+) -> DataStreamWriter:
+    """A writer that hands the counts so far to ``publish`` after each batch."""
+    if panel.per_session:
+        merge = partial(live.visits, keys=panel.keys)
+        stream = bucketed.select(merge(bucketed).columns)
+
+        def count(arrived: DataFrame, batch: int) -> None:
+            touched = increments.add_to_slices(arrived, batch, folder, "bucket", merge)
+            publish(replace_slices(panel.count(touched), f"{folder}/counts", "bucket"))
+    else:
+        stream = increments.sightings(bucketed, panel.keys, panel.measures)
+
+        def count(changed: DataFrame, batch: int) -> None:
+            publish(increments.add_new_sightings(changed, batch, folder, panel.keys, panel.measures))
+
+    return stream.writeStream.outputMode("update").foreachBatch(count)
+
+
 def follow_panel(
     panel: realtime.Panel,
     events: DataFrame,
@@ -37,29 +59,18 @@ def follow_panel(
     report, arguments = resolve(panel.name, (minutes,), day)
     spark, table = events.sparkSession, f"{panel.name}_live"
     output = storage.output_folder(spark, output)
-    folder = stream_folder(output, table, arguments.day, arguments.minutes)
-    activity = to_activity(shards_between(events, arguments.day, arguments.day))
-    rows = panel.bucketed(activity, arguments.minutes)
-
-    if panel.per_session:
-        merge = partial(live.visits, keys=panel.keys)
-        stream = rows.select(merge(rows).columns)
-
-        def count(arrived: DataFrame, batch: int) -> DataFrame:
-            touched = increments.add_to_slices(arrived, batch, folder, "bucket", merge)
-            return replace_slices(panel.count(touched), f"{folder}/counts", "bucket")
-    else:
-        stream = increments.sightings(rows, panel.keys, panel.measures)
 
-        def count(changed: DataFrame, batch: int) -> DataFrame:
-            return increments.add_new_sightings(changed, batch, folder, panel.keys, panel.measures)
+    def publish(counts: DataFrame) -> None:
+        replace_table(panel.finish(counts, arguments.minutes), output, table)
 
-    def publish(batch_rows: DataFrame, batch: int) -> None:
-        replace_table(panel.finish(count(batch_rows, batch), arguments.minutes), output, table)
+    def plan(shard: str) -> tuple[DataStreamWriter, str]:
+        folder = stream_folder(output, table, shard, arguments.minutes)
+        bucketed = panel.bucketed(to_activity(shards_between(events, shard, shard)), arguments.minutes)
+        return _panel_writer(panel, bucketed, folder, publish), folder
 
-    run_stream(spark, stream.writeStream.outputMode("update").foreachBatch(publish), folder, every)
+    run_daily_stream(spark, plan, day, every)
     if not has_table(spark, output, table):
-        return report.build(no_rows(spark, activity.schema), arguments)
+        return build(report, no_rows(spark, events.schema), arguments)
     return report.in_order(read_table(spark, output, table))
 
 

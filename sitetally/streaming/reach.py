@@ -4,19 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from sitetally import storage
 from sitetally.functions.aggregates import distinct_sketch
 from sitetally.operators.activity import to_activity
-from sitetally.plans.arguments import LIVE_DAY, MINUTES, check_day, check_minutes
+from sitetally.plans.arguments import LIVE_DAY, MINUTES
+from sitetally.plans.catalog import resolve
 from sitetally.plans.realtime import DEVICE
 from sitetally.sinks.tables import has_table, no_rows, read_table, replace_table
 from sitetally.sources.tables import shards_between
-from sitetally.streaming.runner import arriving_events, run_stream, stream_folder
+from sitetally.streaming.runner import arriving_events, run_daily_stream, stream_folder
 
 TABLE = "users_so_far_live"
 
 
+def _sketches(events: DataFrame, minutes: int) -> DataFrame:
+    rows = DEVICE.bucketed(to_activity(events), minutes)
+    return rows.groupBy(*DEVICE.keys).agg(distinct_sketch("user_pseudo_id").alias("users"))
+
+
 def _users_so_far(sketches: DataFrame, minutes: int) -> DataFrame:
     so_far = F.hll_union_agg("users").over(Window.partitionBy("category").orderBy("bucket"))
     estimates = sketches.select(*DEVICE.keys, F.hll_sketch_estimate(so_far).alias("users_so_far"))
@@ -36,16 +43,20 @@ def real_users_approx_stream(
     The state is one sketch per interval and category. A late event joins the sketch of its interval
     and so corrects all later rows.
     """
-    minutes, day = check_minutes(minutes), check_day(day)
-    output = storage.output_folder(spark, output)
-    folder = stream_folder(output, TABLE, day, minutes)
-    rows = DEVICE.bucketed(to_activity(shards_between(arriving_events(spark, data_dir), day, day)), minutes)
-    sketches = rows.groupBy(*DEVICE.keys).agg(distinct_sketch("user_pseudo_id").alias("users"))
+    _, arguments = resolve(DEVICE.name, (minutes,), day)
+    minutes, output = arguments.minutes, storage.output_folder(spark, output)
+    events = arriving_events(spark, data_dir)
+
+    def plan(shard: str) -> tuple[DataStreamWriter, str]:
+        folder = stream_folder(output, TABLE, shard, minutes)
+
+        def publish(current: DataFrame, batch: int) -> None:
+            replace_table(_users_so_far(replace_table(current, folder, "sketches"), minutes), output, TABLE)
 
-    def publish(current: DataFrame, batch: int) -> None:
-        replace_table(_users_so_far(replace_table(current, folder, "sketches"), minutes), output, TABLE)
+        sketches = _sketches(shards_between(events, shard, shard), minutes)
+        return sketches.writeStream.outputMode("complete").foreachBatch(publish), folder
 
-    run_stream(spark, sketches.writeStream.outputMode("complete").foreachBatch(publish), folder, every)
+    run_daily_stream(spark, plan, day, every)
     if not has_table(spark, output, TABLE):
-        return _users_so_far(no_rows(spark, sketches.schema), minutes)
+        return _users_so_far(_sketches(no_rows(spark, events.schema), minutes), minutes)
     return read_table(spark, output, TABLE)

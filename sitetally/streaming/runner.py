@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from sitetally.functions import clock
 from sitetally.sources import schema, tables
 
 # State is kept on disk rather than on the executors' heap, unless the session says otherwise.
@@ -26,8 +29,13 @@ def stream_folder(output: str, *identity: object) -> str:
     return f"{output}/_streams/{'-'.join(str(part) for part in identity if part is not None)}"
 
 
-def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> None:
-    """Run until the files at hand are done or, with ``every``, until the query is stopped."""
+def run_stream(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None, seconds: float | None = None
+) -> bool:
+    """Run until the files at hand are done or, with ``every``, until the query is stopped.
+
+    Returns whether it was still running when its ``seconds`` were up.
+    """
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query copies the session's settings when it starts, so the defaults need not stay behind.
     unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
@@ -39,6 +47,21 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, every
         for key in unset:
             spark.conf.unset(key)
     try:
-        query.awaitTermination()
+        query.awaitTermination(seconds)
+        return query.isActive
     finally:
         query.stop()
+
+
+def run_daily_stream(
+    spark: SparkSession, plan: Callable[[str], tuple[DataStreamWriter, str]], day: str | None, every: str | None
+) -> None:
+    """Run the writer and folder that ``plan`` gives for a day, by default the current local one.
+
+    A stream that keeps running without a fixed day moves on at midnight, and so sheds the old day's state.
+    """
+    while True:
+        current = day or clock.today()
+        seconds = max(clock.seconds_left(current), 1) if every and not day else None
+        if not run_stream(spark, *plan(current), every, seconds):
+            return

@@ -1,11 +1,15 @@
 """Streams fed in shuffled parts, stopped between them, and made to replay a batch."""
 
 import random
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from sitetally.functions import clock
 from sitetally.reports.sql import REAL_DASHBOARD
+from sitetally.sinks.tables import replace_table
 from sitetally.streaming import increments, ingest, intervals, panels, reach, sessions, sql
 from tests.builders import add_file, event, files_under, write_tables
 from tests.comparing import assert_matches_sql, rows_of
@@ -102,3 +106,23 @@ def test_a_closed_interval_is_appended_once_and_never_changes(spark, tmp_path, o
     assert after(event("2025-02-03 23:00"), event("2025-02-03 23:59", "v"), event("2025-02-04 00:10")) == [evening]
     night = ("202502040000", "202502040200", "desktop", 1, 2)
     assert after(event("2025-02-03 22:30", "too late"), event("2025-02-04 03:00")) == [evening, night]
+
+
+def test_a_running_panel_moves_on_to_the_next_day_at_midnight(spark, tmp_path, output, monkeypatch):
+    add_file(tmp_path, "events_intraday", [event(f"2025-02-0{day} {hour}:00") for day in (3, 4) for hour in (10, 11)])
+    seconds_left, published, new_day = {"20250203": 8, "20250204": 600}, [], threading.Event()
+    monkeypatch.setattr(clock, "today", lambda: min(seconds_left))
+    monkeypatch.setattr(clock, "seconds_left", seconds_left.pop)
+
+    def watched(rows, folder, name):
+        published.extend(row.fromTIME for row in replace_table(rows, folder, name).collect())
+        if "202502041000" in published:
+            new_day.set()
+
+    monkeypatch.setattr(panels, "replace_table", watched)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(panels.real_dashboard_stream, spark, str(tmp_path), None, output, "1 second")
+        arrived = new_day.wait(90)
+        for query in spark.streams.active:
+            query.stop()
+    assert rows_of(running.result()) == [("202502041000", "202502041059", 1, 1, 0)] and arrived
