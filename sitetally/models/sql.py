@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sitetally.sources.sql import DAILY, STARTED_SESSIONS, five_measures
+from sitetally.sources.sql import DAILY, DAILY_WITH_PARAMS, STARTED_SESSIONS, five_measures
 
 HOURLY_SESSIONS = f"""
     SELECT strftime(local_time, '%Y%m%d%H00') AS fromTIME, {STARTED_SESSIONS} AS SESSIONS FROM {DAILY} GROUP BY ALL"""
@@ -16,10 +16,9 @@ NEW_VISITORS = f"""
         FROM {DAILY})
     WHERE user_pseudo_id IS NOT NULL AND arrival IS NOT NULL GROUP BY user_pseudo_id, arrival"""
 
-
-def traffic_apart(cookie: str) -> str:
-    """The five measures per day, apart for one automated cookie and for everything else."""
-    labelled = f"(SELECT *, local_day AS day, coalesce(user_pseudo_id = '{cookie}', false) AS automated FROM {DAILY})"
-    return f"""
+# The parameter names the one cookie that is automated.
+TRAFFIC_APART = f"""
+    WITH labelled AS (
+        SELECT *, local_day AS day, coalesce(user_pseudo_id = $cookie, false) AS automated FROM {DAILY_WITH_PARAMS})
     SELECT day, automated, AU, PAGE_VIEW, SESSIONS, ENGAGED_SESSIONS, DURATION
-    FROM {five_measures(f"(SELECT * FROM {labelled} WHERE has_params)", "day, automated")}"""
+    FROM {five_measures("labelled", "day, automated")}"""

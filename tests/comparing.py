@@ -9,13 +9,13 @@ import duckdb
 from tests.builders import SCHEMAS
 
 
-def run_sql(data_dir, statement):
+def run_sql(data_dir, statement, **parameters):
     """The statement's column names and rows."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        result = database.sql(statement)
+        result = database.sql(statement, params=parameters or None)
         return result.columns, result.fetchall()
 
 
@@ -45,7 +45,7 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(frame, data_dir, statement):
-    columns, expected = run_sql(data_dir, statement)
+def assert_matches_sql(frame, data_dir, statement, **parameters):
+    columns, expected = run_sql(data_dir, statement, **parameters)
     assert frame.columns == columns, f"{frame.columns} != {columns}"
     assert_same_rows(rows_of(frame), expected)

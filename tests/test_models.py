@@ -112,7 +112,7 @@ def test_only_the_monitor_is_flagged_and_can_be_left_out(spark, large_sample):
 
 
 def test_the_monitors_share_of_every_measure(spark, sample):
-    assert_matches_sql(automation.automated_traffic_impact(spark, sample), sample, sql.traffic_apart(MONITOR))
+    assert_matches_sql(automation.automated_traffic_impact(spark, sample), sample, sql.TRAFFIC_APART, cookie=MONITOR)
 
 
 def test_robots_with_an_ordinary_browser_are_found_by_their_habits(spark):
