@@ -40,16 +40,24 @@ def cookie_habits(events: DataFrame) -> DataFrame:
             F.count("*").alias("events"),
             F.count_if(~F.lower("event_name").isin(*PASSIVE_EVENTS)).alias("interactions"),
             F.count_if(fields.dimension("browser").rlike(TOOL_NAMES)).alias("from_tool"),
-            F.bit_count(F.bit_or(F.call_function("shiftleft", one, clock.local_minute(at)))).alias("minutes"),
+            F.bit_or(F.call_function("shiftleft", one, clock.local_minute(at))).alias("dial"),
         )
+        .withColumn("minutes", F.bit_count("dial"))
     )
     sums = [F.sum(name).alias(name) for name in ("events", "interactions", "from_tool", "minutes")]
-    days = hours.repartition(_USER).groupBy(_USER, clock.local_day("hour")).agg(*sums, F.count("*").alias("hours"))
+    days = (
+        hours.repartition(_USER)
+        .groupBy(_USER, clock.local_day("hour"))
+        .agg(*sums, F.count("*").alias("hours"), F.bit_or("dial").alias("dial"))
+    )
+    # How many of the dial's 60 minutes a cookie would touch if it came at random times.
+    by_chance = 60 * (1 - F.pow(59 / 60, F.sum("minutes")))
     return days.groupBy(_USER).agg(
         F.sum("events").alias("events"),
         F.count("*").alias("active_days"),
         F.avg("hours").alias("hours_per_day"),
         (F.sum("events") / F.sum("minutes")).alias("events_per_minute"),
+        (F.bit_count(F.bit_or("dial")) / by_chance).alias("minute_variety"),
         (F.sum("interactions") / F.sum("events")).alias("interaction_share"),
         (F.sum("from_tool") / F.sum("events")).alias("tool_share"),
     )
@@ -62,11 +70,12 @@ def _ramp(value: Column, usual: float, telling: float) -> Column:
 
 def _signals() -> dict[str, Column]:
     """Each sign of automation with its strength from 0 to 1. A short visit can show only the last one."""
-    events = F.col("events")
+    events, hours = F.col("events"), F.col("hours_per_day") * F.col("active_days")
     events_per_interaction = events / (events * F.col("interaction_share") + 1)
     return {
         "never_sleeps": 0.9 * _ramp(F.col("hours_per_day"), 8, 20),
         "too_fast": 0.9 * _ramp(F.col("events_per_minute"), 30, 120) * _ramp(events, 100, 500),
+        "clockwork": 0.8 * _ramp(F.col("minute_variety"), 0.5, 0.2) * _ramp(hours, 12, 24),
         "never_interacts": 0.5 * _ramp(events_per_interaction, 30, 150),
         "tool_browser": 0.8 * F.col("tool_share"),
     }

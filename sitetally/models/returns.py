@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -105,12 +107,13 @@ def return_visit_model(
 ) -> DataFrame:
     """The ``probability`` of a return within 14 days, for the visitors who arrive from ``start`` to ``end``.
 
-    The model learns from the visitors who arrived before, is stored under ``output``, and the stored
-    copy does the scoring. ``returned`` shows what then happened, for judging the model.
+    The model learns from the visitors who arrived before. It is stored under ``output``, beside those of
+    earlier runs, and the stored copy does the scoring. ``returned`` shows what then happened.
     """
     check_range(start, end)
     first, stop = clock.start_of_day(start), clock.start_of_day(end) + clock.DAY
     visitors = storage.stage(new_visitors(tables.daily_events(spark, data_dir)).where(F.col("arrival") < stop))
-    path = f"{storage.output_folder(spark, output)}/_models/{MODEL}"
-    train(visitors.where(F.col("arrival") < first)).write().overwrite().save(path)
+    trained_at = dt.datetime.now(dt.timezone.utc)
+    path = f"{storage.output_folder(spark, output)}/_models/{MODEL}/{trained_at:%Y%m%dT%H%M%S%f}"
+    train(visitors.where(F.col("arrival") < first)).save(path)
     return score(PipelineModel.load(path), visitors.where(F.col("arrival") >= first))

@@ -123,6 +123,8 @@ def test_robots_with_an_ordinary_browser_are_found_by_their_habits(spark):
 
     events = [
         *browsing("pinger", 576, 5 * clock.MINUTE),
+        *browsing("scheduled", 28, 6 * clock.HOUR),
+        *browsing("regular", 28, clock.DAY + 7 * clock.MINUTE),
         *browsing("scraper", 900, clock.SECOND // 4),
         *browsing("checker", 1, 0, browser="HeadlessChrome"),
         *browsing("reader", 300, clock.MINUTE),
@@ -131,9 +133,10 @@ def test_robots_with_an_ordinary_browser_are_found_by_their_habits(spark):
         *browsing(None, 900, 1),
     ]
     rows = automation.score_cookies(spark.createDataFrame(events, EVENT)).collect()
-    assert len(rows) == 6 and all(0 <= row.score <= 1 for row in rows)
+    assert len(rows) == 8 and all(0 <= row.score <= 1 for row in rows)
     assert {row.user_pseudo_id: row.reasons for row in rows if row.automated} == {
-        "pinger": "never_sleeps,never_interacts",
+        "pinger": "never_sleeps,clockwork,never_interacts",
+        "scheduled": "clockwork",
         "scraper": "too_fast,never_interacts",
         "checker": "tool_browser",
     }
