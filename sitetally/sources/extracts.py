@@ -23,14 +23,17 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """The lines of plain or compressed extract files, each with its ``file_name`` and ``line_no`` from 1.
 
-    Spark reads a large file in blocks. Lines are numbered inside their block, and a first pass counts
-    the lines of each block to tell where it begins, so no file has to pass through one task.
+    Spark reads a large file in blocks. Lines are numbered inside their block, and the blocks' line counts
+    tell where each begins, so no file has to pass through one task. The lines are staged, since a second
+    reading could cut other blocks.
     """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
+    lines = storage.stage(
+        spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line"),
+        )
     )
     earlier_lines = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("lines")
     shifts = (
@@ -70,23 +73,32 @@ def _convert(raw: Column, kind: DataType, path: Column) -> Column:
     return raw.try_cast(kind)
 
 
+def _check_syntax(lines: DataFrame) -> DataFrame:
+    """Add ``is_object``: whether the line is exactly one well-formed JSON object.
+
+    Spark's parser ignores what follows the first value, and forgives errors inside the fields that it
+    is asked for. So it is asked for none of them, and the line is parsed as the first of two array
+    elements. The second holds the line's hash and is reached only if nothing stands between.
+    """
+    seal, pair = F.xxhash64("line").cast("string"), F.col("pair")
+    sealed = F.concat(F.lit("["), "line", F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    is_object = (F.array_size(pair) == 2) & F.get(pair, 0).isNotNull() & (F.get(pair, 1)["seal"] == seal)
+    parsed = lines.withColumn("pair", F.from_json(sealed, "array<struct<seal: string>>", _STRICT_JSON))
+    return parsed.withColumn("is_object", is_object)
+
+
 def _parse(lines: DataFrame) -> DataFrame:
     """Add ``raw``: the line's fields as text, or null unless it is exactly one JSON object.
 
-    Spark's parsers stop after the first value and ignore what follows. The line is therefore parsed
-    as the first of two array elements; the second holds its hash and is reached only if nothing
-    stands between. ``from_json`` drops a whole array for one unfit entry, so the few lines that come
-    out without parameters are read again by the slower variant parser.
+    ``from_json`` drops a whole array for one unfit entry, so the few lines that come out without
+    parameters are read again by the slower variant parser.
     """
-    pair = ArrayType(StructType([*_with_text_leaves(EVENT), StructField("seal", StringType())]))
-    seal, parts = F.xxhash64("line").cast("string"), F.col("parts")
-    sealed = F.concat(F.lit("["), "line", F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    reread = F.try_variant_get(F.try_parse_json(sealed), "$", pair.simpleString())
-    complete = (F.array_size(parts) == 2) & (F.get(parts, 1)["seal"] == seal)
+    shape, raw = _with_text_leaves(EVENT), F.col("raw")
+    reread = F.try_variant_get(F.try_parse_json("line"), "$", shape.simpleString())
     return (
-        lines.withColumn("parts", F.from_json(sealed, pair, _STRICT_JSON))
-        .withColumn("parts", F.coalesce(F.when(F.get(parts, 0)["event_params"].isNull(), reread), parts))
-        .withColumn("raw", F.when(complete, F.get(parts, 0)))
+        _check_syntax(lines)
+        .withColumn("raw", F.when(F.col("is_object"), F.from_json("line", shape)))
+        .withColumn("raw", F.when(F.col("is_object"), F.coalesce(F.when(raw["event_params"].isNull(), reread), raw)))
     )
 
 

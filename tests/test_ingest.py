@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import random
 
 import pytest
 
@@ -10,7 +11,7 @@ from sitetally.reports.sql import BROWSER_SUM
 from sitetally.sources import extracts, schema, tables
 from sitetally.store import ingest, sql
 from sitetally.streaming.ingest import export_ingest_stream
-from tests.builders import add_file, lines, write_tables
+from tests.builders import add_file, event, lines, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 SOUND = {"event_date": "20241123", "event_timestamp": "17", "event_name": "click"}
@@ -59,6 +60,40 @@ def test_each_line_gets_the_first_status_that_applies(spark):
     assert all((row.event_name is not None) == (row.status == "ok") for row in rows)
 
 
+def test_damaged_lines_are_malformed_exactly_when_a_strict_parser_refuses_them(spark):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    rng, sound, texts = random.Random(2), json.dumps(event("2024-11-23") | {"unknown": [1, {"a": None}]}), []
+    for _ in range(6000):
+        at = rng.randrange(len(sound))
+        texts.append(sound[:at] + rng.choice(["", "", *'{}[]",:\\x0\t']) + sound[at + rng.choice([0, 1, 1, 9, 60]) :])
+    rows = parse(spark, *texts)
+    misjudged = [text for text, row in zip(texts, rows) if (row.status == "malformed") == is_object(text)]
+    assert not misjudged, f"{len(misjudged)} lines, such as {misjudged[0]}"
+
+
+def test_a_value_of_the_wrong_shape_leaves_its_neighbours_alone(spark):
+    def damaged(value, unfit):
+        """Copies of a nested value, each with another one of its parts replaced."""
+        parts = value.items() if isinstance(value, dict) else enumerate(value) if isinstance(value, list) else ()
+        for place, part in parts:
+            for changed in (unfit(part), *damaged(part, unfit)):
+                copy = value.copy()
+                copy[place] = changed
+                yield copy
+
+    def parsed(unfit):
+        return [row[:-1] for row in parse(spark, *map(json.dumps, damaged(event("2024-11-23"), unfit)))]
+
+    as_null = parsed(lambda part: None)
+    assert parsed(lambda part: {"a": [1]} if isinstance(part, list) else [{"a": 1}, 2]) == as_null
+    assert parsed(lambda part: "text" if isinstance(part, (dict, list)) else {"a": {}}) == as_null
+
+
 def test_an_unfit_value_costs_only_itself(spark):
     entries = [7, {"key": "a", "value": {"int_value": "x", "double_value": "1.5"}}, {"key": [], "value": "b"}]
     unfit = {"user_id": {"a": 1}, "is_active_user": 1, "geo": "here", "user_first_touch_timestamp": "1e3"}
