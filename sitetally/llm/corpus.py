@@ -12,7 +12,6 @@ from sitetally import storage
 from sitetally.sources.tables import table_path
 
 KEY = ["order", "mark"]
-BLANKS = " \t\n\x0b\x0c\r"
 
 _LAST = 2**63 - 1
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"

@@ -6,7 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitetally import storage
-from sitetally.llm import bpe, corpus, language, mixing, neighbours, sharding, trigrams
+from sitetally.llm import (
+    bpe,
+    corpus,
+    jaccard,
+    language,
+    lines,
+    mixing,
+    neighbours,
+    passages,
+    repeats,
+    sharding,
+    trigrams,
+)
 
 SHARDS = 256
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -28,6 +40,29 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("key.*", "language", "confidence", "text_language")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat or resemble an earlier one, and how many those were."""
+    return lines.remove_repeated_lines(corpus.documents(spark, data_dir).select("doc_id", "text"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur twice, and the SHA-256 of the rest."""
+    cut = repeats.remove_repeats(corpus.documents(spark, data_dir))
+    removed = (F.col("n_bytes") - F.length("kept")).alias("n_removed")
+    spans = F.size("spans").cast("long").alias("n_spans")
+    return cut.select("doc_id", "n_bytes", removed, spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier document has too."""
+    return passages.remove_repeated_passages(corpus.documents(spark, data_dir))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and to how many documents it is similar (0.8, on five-word shingles)."""
+    return jaccard.similar_documents(corpus.documents(spark, data_dir)).drop(*corpus.KEY)
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all embeddings, for each one whose id is divisible by 100."""
     vectors = corpus.embeddings(spark, data_dir)
