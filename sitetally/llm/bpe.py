@@ -33,6 +33,8 @@ _CACHED_WORDS = 200_000
 _LONGEST_CACHED_WORD = 64
 _SLICE_BYTES = 1 << 21
 
+Converter = Callable[[pa.Array], list[pa.Array]]
+
 
 def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:
     """A file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -45,32 +47,48 @@ def encode(docs: DataFrame, path: str | None = None, round_trip: bool = False) -
     With ``round_trip`` the same pass also decodes the ids again, as ``decoded``.
     """
     vocabulary = Vocabulary(path or vocabulary_file())
-    added = StructType.fromDDL("n_tokens long, token_ids binary" + (", decoded string" if round_trip else ""))
-    texts = docs.drop(*added.names).withColumn("text", whole_text())
+    added = "n_tokens long, token_ids binary" + (", decoded string" if round_trip else "")
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start_task() -> Converter:
         exact = _remembering(vocabulary.merge)
-        for batch in slices(batches, "text", _SLICE_BYTES):
-            tokens, edges = _encode(batch["text"].to_pylist(), vocabulary, exact)
+
+        def convert(texts: pa.Array) -> list[pa.Array]:
+            tokens, edges = _encode(texts.to_pylist(), vocabulary, exact)
             packed = binary_column(tokens.astype("<u4").view(np.uint8), edges * 4)
-            batch = batch.append_column("n_tokens", pa.array(np.diff(edges))).append_column("token_ids", packed)
-            if round_trip:
-                batch = batch.append_column("decoded", _decode(packed, vocabulary))
-            yield batch.drop_columns("text")
+            return [pa.array(np.diff(edges)), packed, *([_decode(packed, vocabulary)] if round_trip else [])]
 
-    return texts.mapInArrow(run, StructType([*texts.drop("text").schema, *added]))
+        return convert
+
+    return _replace_column(docs.withColumn("text", whole_text()), "text", added, start_task)
 
 
 def decode(rows: DataFrame, path: str | None = None) -> DataFrame:
     """The rows with ``text`` instead of ``token_ids``. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
     vocabulary = Vocabulary(path or vocabulary_file())
-    rows = rows.drop("text").withColumn("token_ids", F.coalesce("token_ids", F.lit(b"")))
+
+    def start_task() -> Converter:
+        return lambda packed: [_decode(packed, vocabulary)]
+
+    rows = rows.withColumn("token_ids", F.coalesce("token_ids", F.lit(b"")))
+    return _replace_column(rows, "token_ids", "text string", start_task)
+
+
+def _replace_column(rows: DataFrame, column: str, added: str, start_task: Callable[[], Converter]) -> DataFrame:
+    """Put in a column's place the ``added`` ones that each task's converter makes of it, slice by slice.
+
+    The other columns travel under numbers, since Spark cannot hand every name to Python.
+    """
+    new = StructType.fromDDL(added)
+    kept = rows.drop(column, *new.names).columns
+    numbers = [f"kept{number}" for number in range(len(kept))]
+    rows = rows.select(column, *(f"`{name.replace('`', '``')}`" for name in kept)).toDF(column, *numbers)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "token_ids", _SLICE_BYTES):
-            yield batch.append_column("text", _decode(batch["token_ids"], vocabulary)).drop_columns("token_ids")
+        convert = start_task()
+        for batch in slices(batches, column, _SLICE_BYTES):
+            yield pa.record_batch([*batch.columns[1:], *convert(batch[column])], [*numbers, *new.names])
 
-    return rows.mapInArrow(run, StructType([*rows.drop("token_ids").schema]).add("text", "string"))
+    return rows.mapInArrow(run, StructType([*rows.schema[1:], *new])).toDF(*kept, *new.names)
 
 
 def _encode(

@@ -43,7 +43,7 @@ def test_only_failing_words_are_merged(vocabulary):
 def test_hard_and_odd_texts_encode_like_the_library_and_decode_again(spark, library):
     dice = random.Random(11)
     # Deliberately garbled: scraps of white space, endings, special tokens and characters from all over Unicode.
-    scraps = [*" \n\t\r\x0b\x1c\x85\xa0 \x00'sa1=.", "'ll", "'S", "  ", "<|endoftext|>", "<|endof", "🙂", "é", "՘"]
+    scraps = [*" \n\t\r\x0b\x1c\x85\xa0\u2028\x00'sa1=.", "'ll", "'S", "  ", "<|endoftext|>", "<|endof", "🙂", "é", "\u0558"]
     texts = ["".join(dice.choices(scraps, k=dice.randint(1, 30))) for _ in range(600)]
     texts += ["a".join(chr(dice.choice([dice.randrange(0xD800), dice.randrange(0xE000, 0x32000)])) for _ in "abc") for _ in texts]
     docs = documents(spark, [*texts, "=" * 5001, "ab" * 20_000, " " * 3000, *odd_rows(dice)], clashing=True)
@@ -51,7 +51,7 @@ def test_hard_and_odd_texts_encode_like_the_library_and_decode_again(spark, libr
     expected = [(row.doc_id, library.encode(row.text or "", add_special_tokens=False).ids) for row in docs.collect()]
     found = [(row.doc_id, row.n_tokens, bytes(row.token_ids)) for row in encoded.collect()]
     assert found == [(doc_id, len(ids), packed(ids)) for doc_id, ids in expected]
-    assert [row.asDict() for row in bpe.decode(encoded).collect()] == [
+    assert [row.asDict() for row in bpe.decode(encoded.drop("n_tokens")).collect()] == [
         row.asDict() | {"text": row.text or ""} for row in docs.collect()
     ]
 
