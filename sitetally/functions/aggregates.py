@@ -16,14 +16,14 @@ def nulls_last(*names: str) -> list[Column]:
     return [field for name in names for field in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
 
 
-def mean_seconds(micros: Column, count: Column) -> Column:
-    """The sum of ``micros`` in seconds, divided by ``count``; null if that is 0.
+def mean_seconds(micros: Column, count: Column, extra: Column | int = 0) -> Column:
+    """The sum of ``micros`` and the aggregate ``extra`` in seconds, divided by ``count``; null if that is 0.
 
     The sessions of a large site outlast 64 bits of microseconds, and a floating-point sum would change
     with the order of the rows. So whole seconds and their remainders are summed apart.
     """
     seconds = F.sum(F.call_function("div", micros, F.lit(SECOND)))
-    total = seconds.cast("decimal(20,0)") * SECOND + F.sum(micros % SECOND)
+    total = seconds.cast("decimal(20,0)") * SECOND + F.sum(micros % SECOND) + extra
     return F.try_divide(total.cast("double") / SECOND, count)
 
 

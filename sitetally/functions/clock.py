@@ -21,6 +21,10 @@ DAY = 24 * HOUR
 # The sites' local time is UTC plus nine hours all year.
 UTC_OFFSET = 9 * HOUR
 
+# The first and last instant of the local years 1 to 9999.
+FIRST_INSTANT = (dt.date.min - dt.date(1970, 1, 1)).days * DAY - UTC_OFFSET
+LAST_INSTANT = ((dt.date.max - dt.date(1970, 1, 1)).days + 1) * DAY - UTC_OFFSET - 1
+
 # Korean weekday names, Sunday to Saturday.
 WEEKDAY_NAMES = ("일", "월", "화", "수", "목", "금", "토")
 
@@ -34,6 +38,12 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def in_calendar(instant: Instant) -> Column:
+    """An instant that no label can name counts at the calendar's nearer end, so that no arithmetic overflows."""
+    instant = _column(instant)
+    return F.when(instant.isNotNull(), F.least(F.greatest(instant, F.lit(FIRST_INSTANT)), F.lit(LAST_INSTANT)))
+
+
 def bucket_start(instant: Instant, width: int) -> Column:
     """The instant at which the bucket begins; buckets count from local 1970-01-01 00:00."""
     instant = _column(instant)

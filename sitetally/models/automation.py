@@ -20,8 +20,9 @@ THRESHOLD = 0.6
 
 # Events that a browser sends by itself; all others need a person to act.
 PASSIVE_EVENTS = ("page_view", "session_start", "first_visit", "user_engagement")
-# Words by which automated clients name themselves.
-TOOL_NAMES = r"(?i)headless|\bbot\b|[a-z]bot\b|crawler|spider|probe|monitor|phantom|selenium"
+# Words by which automated clients name themselves, and words that ordinary browsers' names can hold too.
+TOOL_NAMES = r"(?i)headless|\bbot\b|googlebot|bingbot|crawler|spider|phantomjs|selenium"
+DOUBTFUL_NAMES = r"(?i)bot\b|probe|monitor|phantom"
 
 _USER = "user_pseudo_id"
 
@@ -29,17 +30,21 @@ _USER = "user_pseudo_id"
 def cookie_habits(events: DataFrame) -> DataFrame:
     """One row per cookie with how much, when and how it browses.
 
-    Events are merged per cookie and clock hour, with the minutes in use as bits of one number, so a
-    monitor with any number of events comes down to one row per hour.
+    ``events`` counts distinct instants, so rows that were delivered twice change nothing. Instants are merged per
+    cookie and clock hour, with the minutes in use as bits of one number, so a monitor comes down to a row per hour.
     """
-    at, one = "event_timestamp", F.lit(1).cast("long")
+    at, one, browser = "instant", F.lit(1).cast("long"), fields.dimension("browser")
+    interacts = ~F.lower("event_name").isin(*PASSIVE_EVENTS)
+    tool = F.when(browser.rlike(TOOL_NAMES), 1.0).when(browser.rlike(DOUBTFUL_NAMES), 0.125).otherwise(0.0)
     hours = (
         events.where(F.col(_USER).isNotNull())
+        .groupBy(_USER, clock.in_calendar("event_timestamp").alias(at))
+        .agg(F.max(interacts).alias("interacts"), F.max(tool).alias("tool"))
         .groupBy(_USER, clock.bucket_start(at, clock.HOUR).alias("hour"))
         .agg(
             F.count("*").alias("events"),
-            F.count_if(~F.lower("event_name").isin(*PASSIVE_EVENTS)).alias("interactions"),
-            F.count_if(fields.dimension("browser").rlike(TOOL_NAMES)).alias("from_tool"),
+            F.count_if("interacts").alias("interactions"),
+            F.sum("tool").alias("from_tool"),
             F.bit_or(F.call_function("shiftleft", one, clock.local_minute(at))).alias("dial"),
         )
         .withColumn("minutes", F.bit_count("dial"))

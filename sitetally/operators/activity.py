@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally import storage
-from sitetally.functions import fields, params
+from sitetally.functions import clock, fields, params
 
 IDENTITIES = ("user_pseudo_id", "active_user", "session_id")
 ATTRIBUTES = ("first_session", *fields.DIMENSIONS)
@@ -32,7 +32,7 @@ FACTS = {
 
 def to_activity(events: DataFrame, *extra: Column | str) -> DataFrame:
     """One activity row per event that has parameters. Columns that go unused are never read."""
-    instant = F.col("event_timestamp")
+    instant = clock.in_calendar("event_timestamp")
     engaged = F.col("engaged") & F.col("session_id").isNotNull()
     flat = events.where(params.has_params()).select(
         "event_date",

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
@@ -12,3 +15,30 @@ def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
     of a join. It does so only if both sides come straight from a shuffle, hence the rebalancing.
     """
     return rows.join(rows.groupBy(key).agg(*totals).hint("rebalance"), key)
+
+
+def with_totals_before(
+    rows: DataFrame,
+    keys: Sequence[str],
+    block: Column,
+    order: Sequence[str],
+    sums: Sequence[str] = (),
+    maxima: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``<name>_before``: the sum (or 0) or the maximum (or null) of a column over the group's earlier rows.
+
+    ``block`` must never fall along ``order``. One window sees a block's rows, and another one row per block, so
+    no group is sorted whole. The keys are never null, and ``rows`` is read twice.
+    """
+    rows, merges = rows.withColumn("block", block), dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
+    inside = Window.partitionBy(*keys, "block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(*keys, "block").agg(*(merge(name).alias(name) for name, merge in merges.items()))
+    carried = [merge(name).over(across).alias(f"{name}_before") for name, merge in merges.items()]
+
+    def before(name: str) -> Column:
+        parts = F.col(f"{name}_before"), merges[name](name).over(inside)
+        return F.greatest(*parts) if name in maxima else sum(F.coalesce(part, F.lit(0)) for part in parts)
+
+    rows = rows.join(blocks.select(*keys, "block", *carried), [*keys, "block"])
+    return rows.withColumns({f"{name}_before": before(name) for name in merges}).drop("block")

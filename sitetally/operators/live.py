@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.functions import clock
+from sitetally.functions import clock, fields
 from sitetally.functions.aggregates import mean_seconds
 from sitetally.operators.activity import condense, started_session
 
@@ -68,3 +68,15 @@ def count_visits(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count("session_id").alias("SESSIONS"),
         mean_seconds(F.col("span"), F.count("session_id")).alias("SESSION_AVG_DUR"),
     )
+
+
+def if_conversion(name: str) -> Column:
+    """A column's value in a conversion event, else null; all other events can then merge before a shuffle."""
+    return F.when(F.col("event_name").isin(*fields.CONVERSIONS.values()), F.col(name)).alias(name)
+
+
+def count_conversions(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each kind of conversion, from rows with ``event_name``. Those that agree in name, instant and cookie are one."""
+    identity = map(if_conversion, ("event_name", "first_us", "user_pseudo_id"))
+    totals = [F.count_if(fields.is_named(event)).alias(measure) for measure, event in fields.CONVERSIONS.items()]
+    return activity.select(*keys, *identity).distinct().groupBy(*keys).agg(*totals)

@@ -14,7 +14,7 @@ from sitetally.operators.activity import FACTS, condense, merged_facts, started_
 
 FIVE_MEASURES = ("AU", "PAGE_VIEW", "SESSIONS", "ENGAGED_SESSIONS", "DURATION")
 
-MEMBER = ("is_session", "session_id", "active_user")
+MEMBER = ("is_session", "session_id", "active_user", "part")
 
 
 def members(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -23,15 +23,19 @@ def members(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
     Users and sessions come from two grouping sets of one aggregation. The member is part of the
     shuffle key, so a large group is spread over the cluster, and a large member is merged map-side.
 
-    The members of finer groups will do as ``activity``. If they are partitioned by ``MEMBER``, nothing
-    is shuffled.
+    The members of finer groups will do as ``activity``. If they are partitioned by ``part``, nothing is
+    shuffled. A session's or user's rows share one part. The events without a session come in all groups,
+    so their rows are spread over all parts and meet only in :func:`measures`; inactive users get no row.
     """
     if "is_session" in activity.columns:
         return condense(activity, [*keys, *MEMBER])
     sets = [[*keys, "session_id"], [*keys, "active_user"]]
-    return activity.groupingSets(sets, *keys, "session_id", "active_user").agg(
+    rows = activity.groupingSets(sets, *keys, "session_id", "active_user").agg(
         (F.grouping("session_id") == 0).alias("is_session"), *merged_facts()
     )
+    member = F.coalesce("session_id", "active_user")
+    part = F.when(member.isNull(), F.xxhash64("first_us", *keys)).otherwise(F.xxhash64(member))
+    return rows.where(F.col("is_session") | member.isNotNull()).withColumn("part", part)
 
 
 def regroup(rows: DataFrame, groups: Column) -> DataFrame:
@@ -41,7 +45,7 @@ def regroup(rows: DataFrame, groups: Column) -> DataFrame:
     brought together by member first and multiplied only then, so the copies are never shuffled. A
     member has at most one row per finer group, however many events it stands for.
     """
-    copies = rows.repartition(*MEMBER).select(*MEMBER, *FACTS, F.inline(groups))
+    copies = rows.repartition("part").select(*MEMBER, *FACTS, F.inline(groups))
     return condense(copies, [name for name in copies.columns if name not in FACTS])
 
 
@@ -54,14 +58,17 @@ def measures(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     form one more span, which adds to the sum but not to the number of sessions.
     """
     session, span = F.col("session_id"), F.col("last_us") - F.col("first_us")
+    sessionless = F.col("is_session") & session.isNull()
+    other_span = F.max(F.when(sessionless, F.col("last_us"))) - F.min(F.when(sessionless, F.col("first_us")))
+    spans = F.when(session.isNotNull(), span)
     return rows.groupBy(*keys).agg(
         *merged_facts(("first_us", "last_us")),
         F.count("active_user").alias("AU"),
         F.sum(F.when(F.col("is_session"), F.col("page_views"))).alias("PAGE_VIEW"),
         F.count(started_session()).alias("SESSIONS"),
         F.count(F.when(F.col("engaged_us").isNotNull(), session)).alias("ENGAGED_SESSIONS"),
-        mean_seconds(F.when(session.isNotNull(), span), F.count(session)).alias("DURATION"),
-        mean_seconds(F.when(F.col("is_session"), span), F.count(session)).alias("SESSION_AVG_DUR"),
+        mean_seconds(spans, F.count(session)).alias("DURATION"),
+        mean_seconds(spans, F.count(session), F.coalesce(other_span, F.lit(0))).alias("SESSION_AVG_DUR"),
     )
 
 

@@ -56,7 +56,7 @@ def _summed_claims(activity: DataFrame) -> DataFrame:
         _edge_claim(lambda extent: extent["last_us"]),
         _edge_claim(lambda extent: -extent["first_us"]),
     )
-    of_user = F.array(_claim("users", F.col("active_user").isNotNull().cast("int"), *first_shard))
+    of_user = F.array(_claim("users", F.lit(1), *first_shard))
     return (
         rows.select("event_date", *_EXTENT, F.inline(F.when(F.col("is_session"), of_session).otherwise(of_user)))
         .groupBy("event_date", "measure", "rival_before", "rival_after")
@@ -84,7 +84,7 @@ def measure_ranges(activity: DataFrame, ranges: DataFrame) -> DataFrame:
         .groupBy("start", "end")
         .agg(
             *Grain.HOUR.labels(F.min("first_us"), F.max("last_us")),
-            total("users").cast("long").alias("AU"),
+            F.coalesce(total("users"), F.lit(0)).cast("long").alias("AU"),
             F.try_divide(total("micros").cast("double") / SECOND, total("sessions")).alias("SESSION_AVG_DUR"),
         )
     )

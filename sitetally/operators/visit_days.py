@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sitetally.functions import periods
+from sitetally.functions import clock, periods
 from sitetally.functions.aggregates import nulls_last
 from sitetally.functions.clock import Grain
-from sitetally.operators.activity import condense
 
 # Visiting days from the tenth on share one label.
 LAST_NUMBERED_VISIT = 9
@@ -26,42 +25,61 @@ def visit_label(number: Column) -> Column:
     return F.when(number > LAST_NUMBERED_VISIT, LATER_VISITS).otherwise(number.cast("string"))
 
 
-def _session_marks(activity: DataFrame, opening_session: bool) -> DataFrame:
-    """A row for each visitor, instant and session where the session ``starts``, and one where it first engages.
+def _moment() -> list[Column]:
+    """One visitor at one instant, as columns that are never null, so that two aggregates by them join in place."""
+    user = F.col("active_user")
+    return [F.col("first_us"), user.isNotNull().alias("is_active"), F.coalesce(user, F.lit("")).alias("visitor")]
 
-    Every start stands alone. The engaged events compete for being the earliest of their session, and
-    with ``opening_session`` all other events compete with each other.
+
+def _marks(activity: DataFrame, opening_session: bool) -> DataFrame:
+    """The few moments at which sessions start or first engage, or a visitor first appears in another day's shard.
+
+    Events compete for a mark with those of the same claim, and the earliest wins. Every start stands alone.
+    The engaged events compete within their session, and with ``opening_session`` all others with each other.
     """
-    role, starts = F.col("role"), F.col("role") == "started_us"
-    roles = ["started_us", "engaged_us", *(["unengaged_us"] if opening_session else [])]
-    started_us = F.when(F.col("started"), F.col("first_us")).alias("started_us")
-    rivals = {"session_id": role != "unengaged_us", "active_user": starts, "first_us": starts}
+    columns = ("session_id", "active_user", "first_us", "event_date")
+
+    def claim(role: str, applies: Column, *rivals_share: str) -> Column:
+        shared = [F.when(F.lit(name in rivals_share), F.col(name)).alias(name) for name in columns]
+        return F.when(applies, F.struct(F.lit(role).alias("role"), *shared))
+
+    def winners(role: str, name: str) -> Column:
+        return F.collect_set(F.when(F.col("role") == role, F.col(name)))
+
+    claims = F.array(
+        claim("start", F.col("started") & F.isnotnull("session_id"), "session_id", "active_user", "first_us"),
+        claim("engaged", F.isnotnull("engaged_us"), "session_id"),
+        claim("engaged", F.isnotnull("unengaged_us") & F.lit(opening_session)),
+        claim("shard", ~F.col("on_time"), "active_user", "event_date"),
+    )
     return (
-        condense(activity, ["session_id", "active_user", started_us], ("engaged_us", "unengaged_us"))
-        .unpivot(["session_id", "active_user"], roles, "role", "first_us")
-        .where(F.col("first_us").isNotNull())
-        .groupBy(*(F.when(matters, F.col(name)) for name, matters in rivals.items()), role)
+        activity.withColumn("claim", F.explode(claims))
+        .where(F.isnotnull("claim"))
+        .groupBy(F.xxhash64("claim"), "claim")
         .agg(F.min(F.struct("first_us", *nulls_last("session_id", "active_user"))).alias("first"))
-        .select("first.first_us", "first.active_user", "first.session_id", starts.alias("starts"))
-        .where(F.col("session_id").isNotNull())
-        .distinct()
-        .drop("session_id")
+        .select("first.*", "claim.role", "claim.event_date")
+        .groupBy(*_moment())
+        .agg(
+            F.count_if(F.col("role") == "start").alias("SESSIONS"),
+            F.size(winners("engaged", "session_id")).alias("ENGAGED_SESSIONS"),
+            winners("shard", "event_date").alias("other_shards"),
+        )
     )
 
 
 def _moments(activity: DataFrame, opening_session: bool) -> DataFrame:
-    """The measures of each visitor at each instant, and the ``shards`` that hold those events."""
-    return (
-        activity.select("first_us", "active_user", "event_date", "page_views")
-        .unionByName(_session_marks(activity, opening_session), allowMissingColumns=True)
-        .groupBy("first_us", "active_user")
-        .agg(
-            F.collect_set("event_date").alias("shards"),
-            F.sum("page_views").alias("PAGE_VIEW"),
-            F.count_if("starts").alias("SESSIONS"),
-            F.count_if(~F.col("starts")).alias("ENGAGED_SESSIONS"),
-        )
-        .withColumn("AU", F.col("active_user").isNotNull().cast("long"))
+    """The measures of each moment, its ``last_shard``, and ``shards`` among which every one of a visitor's occurs."""
+    activity = activity.withColumn("on_time", F.col("event_date") == clock.day_label("first_us"))
+    totals = F.max("event_date").alias("last_shard"), F.max("on_time").alias("on_time")
+    moments = activity.groupBy(*_moment()).agg(*totals, F.sum("page_views").alias("PAGE_VIEW"))
+    moments = moments.join(_marks(activity, opening_session), ["first_us", "is_active", "visitor"], "left")
+    own = F.array("last_shard", F.when(F.col("on_time"), clock.day_label("first_us")).otherwise(F.col("last_shard")))
+    return moments.fillna(0, ["SESSIONS", "ENGAGED_SESSIONS"]).withColumns(
+        {
+            "shards": F.array_union(own, F.coalesce("other_shards", F.array())),
+            "active_user": F.when(F.col("is_active"), F.col("visitor")),
+            "AU": F.col("is_active").cast("long"),
+        }
     )
 
 
@@ -77,7 +95,7 @@ def by_visit_count(activity: DataFrame, code: str, opening_session: bool = True)
     """
     sums = [F.sum(name).alias(name) for name in _MEASURES]
     # A moment's earlier shards carry no measures, but they are visiting days and take up a number.
-    counts = (F.col("event_date") == F.array_max("shards")).alias("counts")
+    counts = (F.col("event_date") == F.col("last_shard")).alias("counts")
     visiting_days = (
         _moments(activity, opening_session)
         .withColumn("event_date", F.explode("shards"))

@@ -35,12 +35,14 @@ def volumes(activity: DataFrame, dims: Sequence[str], grain: Grain, opening_sess
     session too. The total can then be one higher than the number of engaged sessions.
 
     The window runs over one row per session and report row, so even a session that holds most of
-    the events gives it no more rows than the report has.
+    the events gives it no more rows than the report has. Sessions that come partitioned by their
+    ``part`` are not shuffled.
     """
     bucket = clock.bucket_start("first_us", grain.value).alias("bucket")
-    slices = condense(activity, ["session_id", *dims, bucket])
+    session = [name for name in ("session_id", "part") if name in activity.columns]
+    slices = condense(activity, [*session, *dims, bucket])
 
-    in_session = Window.partitionBy("session_id").orderBy(*map(F.asc_nulls_last, ["engaged_us", *dims]))
+    in_session = Window.partitionBy(*session).orderBy(*map(F.asc_nulls_last, ["engaged_us", *dims]))
     marked = F.col("engaged_us").isNotNull() & (F.row_number().over(in_session) == 1)
     opening = F.struct("unengaged_us", *nulls_last("session_id", *dims), "marked")
     rows = (

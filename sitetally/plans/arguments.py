@@ -15,11 +15,16 @@ from sitetally.functions import clock, periods
 
 MINUTES_PATTERN = "[0-9]{1,4}"
 
-# The range, day and interval that a job reports on when its caller names none. The dates are fixed, so that
-# such a call is repeatable; for the current local day pass ``day=None``, as the command line does.
+
+class _TrialDay(str):
+    """A day that nobody chose; see :func:`day_to_publish`."""
+
+
+# The range, day and interval of a Python call that names none. The dates are fixed, so that such a call is
+# repeatable. The command line never falls back on them.
 START = "20241201"
 END = "20250131"
-LIVE_DAY = "20250203"
+LIVE_DAY = _TrialDay("20250203")
 MINUTES = 30
 
 
@@ -60,7 +65,18 @@ def check_range(start: str, end: str) -> None:
 
 def check_day(day: str | None) -> str:
     """The given day, or the current local day."""
-    return clock.today() if day is None else check_date(day)
+    return clock.today() if day is None else check_date(str(day))
+
+
+def day_to_publish(day: str | None, *destinations: object) -> str | None:
+    """The default day serves only trial runs. With an output or a connection it is none: the current local day."""
+    return None if isinstance(day, _TrialDay) and any(destinations) else day
+
+
+def check_days(value: str | int) -> int:
+    if not re.fullmatch("[0-9]{1,5}", str(value)) or int(value) == 0:
+        raise RefusedRequest("bad_days", f"{value!r} is no whole number from 1 to 99999")
+    return int(value)
 
 
 def check_code(text: str) -> str:

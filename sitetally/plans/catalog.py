@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitetally import storage
 from sitetally.operators import activity
-from sitetally.plans.arguments import Arguments, RefusedRequest, check_day, parse_arguments
+from sitetally.plans.arguments import Arguments, RefusedRequest, check_day, day_to_publish, parse_arguments
 from sitetally.plans.historical import HISTORICAL_REPORTS
 from sitetally.plans.realtime import REALTIME_REPORTS
 from sitetally.plans.report import Needs, Report
@@ -68,10 +68,11 @@ def run_report(
     With ``strict``, an event that repeats a parameter key fails the run instead of counting with its
     first entry. ``without`` lists the cookies (``user_pseudo_id``) whose events are left out.
     """
-    report, arguments = resolve(name, values, day, **options)
+    report, arguments = resolve(name, values, day_to_publish(day, output), **options)
     events = events_for(spark, data_dir, arguments)
     if strict:
         events = activity.refuse_repeated_keys(events)
-    if without is not None:
-        events = activity.without_cookies(events, without)
-    return publish(report, build(report, events, arguments), storage.output_folder(spark, output))
+    with storage.temporary_stages(spark):
+        if without is not None:
+            events = activity.without_cookies(events, without)
+        return publish(report, build(report, events, arguments), storage.output_folder(spark, output))

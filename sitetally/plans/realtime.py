@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +22,15 @@ HOME_COUNTRY = "South Korea"
 class Panel:
     """A near-real-time report in three steps: :meth:`bucketed`, :meth:`count` and :meth:`finish`.
 
-    It shows either plain ``measures`` of traffic or, with ``per_session``, the measures that are taken
-    session by session. An ``hourly`` panel takes no interval and labels its rows HH00 to HH59.
+    It shows either plain ``measures`` of traffic or what its own ``counting`` gives for
+    the bucketed rows and keys. An ``hourly`` panel takes no interval and labels its rows HH00 to HH59.
     """
 
     name: str
     measures: tuple[str, ...] = ()
     by: Breakdown = Breakdown()
     then_by: tuple[str, ...] = ()
-    per_session: bool = False
+    counting: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
     hourly: bool = False
 
     @property
@@ -40,8 +41,8 @@ class Panel:
         return live.with_bucket(self.by.prepare(activity), 60 if self.hourly else minutes)
 
     def count(self, bucketed: DataFrame) -> DataFrame:
-        if self.per_session:
-            return live.count_visits(bucketed, self.keys)
+        if self.counting:
+            return self.counting(bucketed, self.keys)
         return live.count_traffic(bucketed, self.keys, self.measures)
 
     def finish(self, counts: DataFrame, minutes: int | None) -> DataFrame:
@@ -59,12 +60,14 @@ class Panel:
 
 
 _HOME_REGION = Breakdown(("region",), lambda activity: activity.where(F.col("country") == HOME_COUNTRY))
+_VISITOR_TYPE = by_visitor_type("newVSreturn", "Return")
 
 DASHBOARD = Panel("REAL_dashboard", ("AU", "PAGE_VIEW", "SESSIONS"), hourly=True)
 DEVICE = Panel("REAL_device", ("AU",), Breakdown(("category",)), then_by=("-AU", "category"))
 REGION = Panel("REAL_region", ("AU",), _HOME_REGION, then_by=("-AU", "region"))
 SESSION = Panel("REAL_session", ("SESSIONS",))
-VISITOR = Panel("REAL_visitor", by=by_visitor_type("newVSreturn", "Return"), then_by=("newVSreturn",), per_session=True)
+VISITOR = Panel("REAL_visitor", by=_VISITOR_TYPE, then_by=("newVSreturn",), counting=live.count_visits)
+CONVERSIONS = replace(VISITOR, name="REAL_conversions", counting=live.count_conversions)
 
 PANELS = {panel.name: panel for panel in (DASHBOARD, DEVICE, REGION, SESSION, VISITOR)}
 REALTIME_REPORTS = tuple(panel.report for panel in PANELS.values())

@@ -6,16 +6,16 @@ interval, and ``AU`` counts users whether they are active or not. ``day=None`` i
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sitetally import storage
-from sitetally.functions import fields
 from sitetally.operators.activity import to_activity
-from sitetally.plans.arguments import LIVE_DAY, MINUTES
-from sitetally.plans.catalog import events_for, resolve, run_report
-from sitetally.plans.realtime import VISITOR
-from sitetally.sinks.tables import replace_table
+from sitetally.plans.arguments import LIVE_DAY, MINUTES, day_to_publish
+from sitetally.plans.catalog import events_for, publish, resolve, run_report
+from sitetally.plans.realtime import CONVERSIONS, VISITOR
+from sitetally.reports.database import copy_reports
 
 
 def real_dashboard(
@@ -57,18 +57,20 @@ def real_visitor(
 
 
 def real_conversions(
-    spark: SparkSession, data_dir: str, minutes: int = MINUTES, day: str | None = LIVE_DAY, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    minutes: int = MINUTES,
+    day: str | None = LIVE_DAY,
+    output: str | None = None,
+    connection: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Messages, consultation calls, sign-ups and direct joins, for the same rows as :func:`real_visitor`.
 
     Events that agree in name, instant and cookie are one conversion that was delivered twice.
     """
-    report, arguments = resolve(VISITOR.name, (minutes,), day)
-    rows = VISITOR.bucketed(to_activity(events_for(spark, data_dir, arguments), "event_name"), arguments.minutes)
-    # All other events only make their row appear, so they shrink to one row before the shuffle.
-    converts = F.col("event_name").isin(*fields.CONVERSIONS.values())
-    identity = [F.when(converts, F.col(name)).alias(name) for name in ("event_name", "first_us", "user_pseudo_id")]
-    totals = [F.count_if(fields.is_named(event)).alias(measure) for measure, event in fields.CONVERSIONS.items()]
-    counts = rows.select(*VISITOR.keys, *identity).distinct().groupBy(*VISITOR.keys).agg(*totals)
-    finished = VISITOR.finish(storage.stage(counts), arguments.minutes)
-    return report.in_order(replace_table(finished, storage.output_folder(spark, output), "REAL_conversions"))
+    _, arguments = resolve(VISITOR.name, (minutes,), day_to_publish(day, output, connection))
+    activity = to_activity(events_for(spark, data_dir, arguments), "event_name")
+    with storage.temporary_stages(spark):
+        rows = publish(CONVERSIONS.report, CONVERSIONS.build(activity, arguments), storage.output_folder(spark, output))
+    copy_reports({CONVERSIONS.name: rows}, connection)
+    return rows

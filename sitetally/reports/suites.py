@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from sitetally import storage
 from sitetally.functions import clock, periods
 from sitetally.operators import activity
-from sitetally.operators.measures import MEMBER, members
+from sitetally.operators.measures import members
 from sitetally.plans import catalog
-from sitetally.plans.arguments import END, LIVE_DAY, MINUTES, START, Arguments, RefusedRequest, check_day, check_minutes
+from sitetally.plans.arguments import END, LIVE_DAY, MINUTES, START, Arguments, RefusedRequest, day_to_publish
 from sitetally.plans.concurrency import side_by_side
 from sitetally.plans.historical import HISTORICAL_REPORTS, USUAL_CODES
-from sitetally.plans.realtime import PANELS
+from sitetally.plans.realtime import PANELS, VISITOR
 from sitetally.plans.report import Needs, Report
 from sitetally.reports.database import copy_reports
 from sitetally.sinks.progress import Progress
-from sitetally.sinks.tables import read_table, replace_table
+from sitetally.sinks.tables import read_table, replace_table, replace_tables
 from sitetally.sources import tables
 
 Request = tuple[Report, Arguments]
@@ -104,12 +104,9 @@ def _publish_missing(requests: Mapping[str, Request], output: str, progress: Pro
     """
     spark, folder = progress.spark, progress.note(_SNAPSHOT)
     rows, pages = spark.read.parquet(f"{folder}/members"), spark.read.parquet(f"{folder}/pages")
-    tasks = len(rows.inputFiles())
-    with (
-        storage.cached(rows.repartition(tasks, *MEMBER)) as by_member,
-        storage.cached(rows.where("is_session").repartition(tasks, "session_id")) as by_session,
-    ):
-        forms = {Needs.SESSIONS: by_session, Needs.SESSIONS_AND_USERS: by_member, Needs.PAGES: pages}
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with storage.cached(rows.repartition(tasks, "part")) as rows:
+        forms = {Needs.SESSIONS: rows.where("is_session"), Needs.SESSIONS_AND_USERS: rows, Needs.PAGES: pages}
 
         def publish(name: str) -> None:
             report, arguments = requests[name]
@@ -133,9 +130,10 @@ def real_suite_refresh(
     """Replace the five near-real-time tables and return one line of totals for each.
 
     The growing shard is read once, so events that arrive meanwhile are in none of the tables. No table
-    is replaced before all five are computed. With ``connection``, they also go to that database.
+    is replaced before all five are computed, and a failed write leaves all five as they were. With
+    ``connection``, they also go to that database.
     """
-    arguments = Arguments(minutes=check_minutes(minutes), day=check_day(day))
+    _, arguments = catalog.resolve(VISITOR.name, (minutes,), day_to_publish(day, output, connection))
     output = storage.output_folder(spark, output)
     slots = [
         clock.bucket_start("first_us", clock.HOUR).alias("hour"),
@@ -148,7 +146,7 @@ def real_suite_refresh(
     with storage.scratch_folder(spark, "real-suite") as scratch:
         snapshot = storage.stage(activity.condense(rows, keys, facts), scratch)
         built = side_by_side(spark, lambda name: PANELS[name].build(snapshot, arguments, scratch), PANELS)
-        stored = side_by_side(spark, lambda name: replace_table(built[name], output, name), built)
+        stored = replace_tables(built, output)
     copy_reports(stored, connection)
     return _summary(stored, {"au_total": ("AU", "bigint"), "sessions_total": ("SESSIONS", "bigint")})
 

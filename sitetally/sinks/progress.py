@@ -1,8 +1,11 @@
-"""The record that lets a long run resume where it stopped."""
+"""The records that let a job resume where it stopped, and do only what has changed since its last run."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
@@ -52,3 +55,33 @@ class Progress:
 
     def close(self) -> None:
         storage.touch(self.spark, f"{self.folder}/{_CLOSED}")
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """What a job knows about each shard, such as the version that it took in last, in one small file.
+
+    A missing or half-written ledger reads as empty, which makes every shard count as changed.
+    """
+
+    spark: SparkSession
+    name: str
+
+    def read(self) -> dict[str, Any]:
+        try:
+            return json.loads(storage.read_note(self.spark, self._file)) if storage.exists(self.spark, self._file) else {}
+        except ValueError:
+            return {}
+
+    def write(self, entries: Mapping[str, Any]) -> None:
+        storage.write_note(self.spark, self._file, json.dumps(entries, sort_keys=True))
+
+    def changed(self, entries: Mapping[str, Any]) -> list[str]:
+        """The shards that are new, gone or different in these entries."""
+        recorded = self.read()
+        differing = {shard for shard in recorded.keys() & entries.keys() if recorded[shard] != entries[shard]}
+        return sorted(differing | (recorded.keys() ^ entries.keys()))
+
+    @property
+    def _file(self) -> str:
+        return f"{self.name}.json"

@@ -7,11 +7,15 @@ whole is the single partition ``<output>/table=<name>``, which any Parquet reade
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sitetally import storage
+from sitetally.plans.concurrency import side_by_side
 
 
 def location(output: str, name: str) -> str:
@@ -58,15 +62,54 @@ def replace_table(rows: DataFrame, output: str, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def replace_slices(rows: DataFrame, path: str, column: str) -> DataFrame:
-    """Like :func:`replace_partitions`, and return all that is stored at the path afterwards."""
+def replace_tables(tables: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
+    """Replace several small tables, or none: if one write fails, the others get their previous rows back."""
+    spark, stored = next(iter(tables.values())).sparkSession, {}
+    with storage.scratch_folder(spark, "previous") as scratch:
+
+        def back_up(name: str) -> DataFrame:
+            if not has_table(spark, output, name):
+                return no_rows(spark, tables[name].schema)
+            return storage.stage(read_table(spark, output, name), scratch)
+
+        def publish(name: str) -> None:
+            stored[name] = replace_table(tables[name], output, name)
+
+        previous = side_by_side(spark, back_up, tables)
+        try:
+            side_by_side(spark, publish, tables)
+        except BaseException:
+            side_by_side(spark, lambda name: replace_table(previous[name], output, name), stored)
+            raise
+    return {name: stored[name] for name in tables}
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> dict[str, str]:
+    """The folder of each value that has one, by the value's text."""
+    names = (name for name in storage.list_names(spark, path) if name.startswith(f"{column}="))
+    return {unquote(name.removeprefix(f"{column}=")): f"{path}/{name}" for name in names}
+
+
+def replace_values(rows: DataFrame, path: str, column: str, values: Iterable[object]) -> None:
+    """Like :func:`replace_partitions`, and also empty the partitions of those ``values`` that have no rows now."""
+    spark, folders = rows.sparkSession, partition_values(rows.sparkSession, path, column)
+    due = [folders[str(value)] for value in values if str(value) in folders]
+    previous_files = {folder: storage.list_names(spark, folder) for folder in due}
     replace_partitions(rows, path, column)
-    return read_path(rows.sparkSession, path, rows.schema)
+    for folder in due:
+        if storage.list_names(spark, folder) == previous_files[folder]:
+            empty_partition(spark, folder, rows.drop(column).schema)
 
 
-def replace_shards(rows: DataFrame, output: str, name: str) -> DataFrame:
-    """Replace the shards of a table that occur in ``rows``, and return the table as stored.
+def replace_store(rows: DataFrame, path: str) -> DataFrame:
+    """Replace all shards at a path, and return what is stored there.
 
     Nothing is shuffled: rows read from a sharded store already arrive shard by shard.
     """
-    return replace_slices(rows, location(output, name), "event_date")
+    replace_values(rows, path, "event_date", partition_values(rows.sparkSession, path, "event_date"))
+    return read_path(rows.sparkSession, path, rows.schema)
+
+
+def replace_shards(rows: DataFrame, output: str, name: str) -> DataFrame:
+    """Replace a table that has a folder per shard, and return it as stored."""
+    return replace_store(rows, location(output, name))

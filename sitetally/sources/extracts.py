@@ -1,15 +1,18 @@
 """Newline-delimited JSON extracts: each line becomes a typed event or gets the reason why not.
 
-Extracts quote most integers, which Spark's JSON reader refuses. So a line is parsed into the
-declared nesting with text at the leaves, and each leaf is then converted on its own. A value that
-is unfit for its type becomes null and costs the event nothing else.
+Extracts quote most integers, which Spark's JSON reader refuses. So a line is parsed into the declared nesting
+with text at the leaves, and each leaf is then converted by its JSON type: text must be a string, an integer a bare
+or quoted whole number, a double a bare or quoted number, and a boolean a bare true or false. An unfit value
+becomes null and costs the event nothing else. Of a repeated key the last value counts.
+
+To keep the type, every JSON string is given a mark before parsing; a leaf without it was not a string.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, StringType, StructField, StructType
 
 from sitetally import storage
 from sitetally.functions.clock import is_shard_date
@@ -18,6 +21,8 @@ from sitetally.sources.schema import EVENT
 OK = "ok"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARK = "_"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -46,31 +51,28 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _with_text_leaves(kind: DataType) -> DataType:
+    """Keys are JSON strings too, so the field names have the mark."""
     if isinstance(kind, StructType):
-        return StructType([StructField(field.name, _with_text_leaves(field.dataType)) for field in kind])
+        return StructType([StructField(_MARK + field.name, _with_text_leaves(field.dataType)) for field in kind])
     if isinstance(kind, ArrayType):
         return ArrayType(_with_text_leaves(kind.elementType))
     return StringType()
 
 
-def _convert(raw: Column, kind: DataType, path: Column) -> Column:
-    """The parsed value with its declared types; ``path`` leads to the same value in ``line``."""
+def _convert(raw: Column, kind: DataType) -> Column:
+    """The parsed value with its declared types."""
     if isinstance(kind, StructType):
-        fields = [
-            _convert(raw[field.name], field.dataType, F.concat(path, F.lit(f".{field.name}"))).alias(field.name)
-            for field in kind
-        ]
+        fields = [_convert(raw[_MARK + field.name], field.dataType).alias(field.name) for field in kind]
         return F.when(raw.isNotNull(), F.struct(*fields))
     if isinstance(kind, ArrayType):
-        return F.transform(raw, lambda item, at: _convert(item, kind.elementType, F.format_string("%s[%d]", path, at)))
+        return F.transform(raw, lambda item: _convert(item, kind.elementType))
     if isinstance(kind, BooleanType):
         return F.when(raw.isin("true", "false"), raw == "true")
+    text = F.when(raw.startswith(_MARK), F.substr(raw, F.lit(len(_MARK) + 1)))
     if isinstance(kind, StringType):
-        # An object or array in a text field arrives as its JSON text, just like text that looks like one.
-        written_as = F.schema_of_variant(F.try_variant_get(F.try_parse_json("line"), path, "variant"))
-        checked = F.when(written_as != "STRING", None).otherwise(raw)
-        return F.when(raw.startswith("{") | raw.startswith("["), checked).otherwise(raw)
-    return raw.try_cast(kind)
+        return text
+    number = F.coalesce(text, raw)
+    return (F.when(number.rlike(r"\A-?[0-9]+\z"), number) if isinstance(kind, LongType) else number).try_cast(kind)
 
 
 def _check_syntax(lines: DataFrame) -> DataFrame:
@@ -90,15 +92,18 @@ def _check_syntax(lines: DataFrame) -> DataFrame:
 def _parse(lines: DataFrame) -> DataFrame:
     """Add ``raw``: the line's fields as text, or null unless it is exactly one JSON object.
 
-    ``from_json`` drops a whole array for one unfit entry, so the few lines that come out without
-    parameters are read again by the slower variant parser.
+    ``from_json`` drops a whole array for one unfit entry, so the parameters of the few lines that come out
+    without any are read again entry by entry.
     """
-    shape, raw = _with_text_leaves(EVENT), F.col("raw")
-    reread = F.try_variant_get(F.try_parse_json("line"), "$", shape.simpleString())
+    shape, name, raw = _with_text_leaves(EVENT), f"{_MARK}event_params", F.col("raw")
+    entries = F.from_json("marked", f"{name} array<string>")[name]
+    entry_shape = shape[name].dataType.elementType
+    one_by_one = F.transform(entries, lambda entry: F.when(entry.startswith("{"), F.from_json(entry, entry_shape)))
     return (
         _check_syntax(lines)
-        .withColumn("raw", F.when(F.col("is_object"), F.from_json("line", shape)))
-        .withColumn("raw", F.when(F.col("is_object"), F.coalesce(F.when(raw["event_params"].isNull(), reread), raw)))
+        .withColumn("marked", F.when(F.col("is_object"), F.regexp_replace("line", _JSON_STRING, f'"{_MARK}$1"')))
+        .withColumn("raw", F.from_json("marked", shape))
+        .withColumn("raw", raw.withField(name, F.coalesce(raw[name], one_by_one)))
     )
 
 
@@ -109,7 +114,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     else ok. A sound line has the event's columns filled; any other has only ``line``, verbatim.
     """
     raw = F.col("raw")
-    typed = {field.name: _convert(raw[field.name], field.dataType, F.lit(f"$.{field.name}")) for field in EVENT}
+    typed = {field.name: _convert(raw[_MARK + field.name], field.dataType) for field in EVENT}
     status = (
         F.when(F.col("line").rlike(r"(?U)\A\s*\z"), "blank")
         .when(raw.isNull(), "malformed")

@@ -7,6 +7,8 @@ the other row groups of plain files.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,6 +22,8 @@ REEXPORT = "events_reexport"
 EXTRACT_LINES = "export_lines"
 REQUESTS = "report_requests"
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -73,23 +77,47 @@ def shard_dates(events: DataFrame) -> list[str]:
     return sorted(row.event_date for row in events.select("event_date").distinct().collect())
 
 
+def shard_versions(spark: SparkSession, path: str) -> dict[str, str]:
+    """For each shard a text that changes whenever one of its files does; no event is parsed for it.
+
+    The files of a sharded store are only listed. Plain files tell their shards by their ``event_date`` column.
+    """
+    reader = spark.read.schema("event_date string").format("parquet")
+    if _is_sharded(spark, path):
+        reader = spark.read.schema(f"{_FILE_COLUMNS}, event_date string").format("binaryFile")
+    file = F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time")
+    files = reader.load(path).select("event_date", file.alias("file")).dropna().distinct()
+    return dict(files.groupBy("event_date").agg(F.hex(F.bit_xor("file"))).collect())
+
+
+def daily_versions(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Ask for these before the events, so that a file which lands in between counts as a change next time."""
+    return shard_versions(spark, table_path(data_dir, DAILY))
+
+
+def _is_sharded(spark: SparkSession, path: str) -> bool:
+    return any(name.startswith(("event_date=", "status=")) for name in storage.list_names(spark, path))
+
+
 def require_event_schema(spark: SparkSession, path: str) -> None:
     """Fail unless the files hold every declared field; a reader would turn a missing one into nulls."""
     stored = spark.read.option("mergeSchema", "true").parquet(path).schema
-    in_folder_names = not storage.is_file(spark, path) and any(
-        name.startswith(("event_date=", "status=")) for name in storage.list_names(spark, path)
-    )
+    in_folder_names = _is_sharded(spark, path)
     declared = StructType([field for field in schema.EVENT if not (in_folder_names and field.name == "event_date")])
     problems = list(schema.differences(stored, declared))
     if problems:
         raise schema.SchemaMismatch(f"{path} is no event export: {'; '.join(problems)}")
 
 
-def stream_table(spark: SparkSession, path: str, declared: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The table as a stream of the files that are there and that arrive later."""
+def stream_table(spark: SparkSession, path: str, declared: StructType, wait: bool = False) -> DataFrame:
+    """The table as a stream of the files that are there and that arrive later.
+
+    Spark decides at the start whether shards are folders. A stream that keeps running must therefore ``wait``
+    for the first file.
+    """
+    while wait and not spark.read.schema(declared).parquet(path).inputFiles():
+        time.sleep(1)
     reader = spark.readStream.schema(declared)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if storage.is_file(spark, path):
         # A file stream wants a folder or a pattern, so a lone file is named by a pattern.
         folder, slash, name = path.rpartition("/")

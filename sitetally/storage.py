@@ -10,11 +10,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_usual_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names; a temporary one only on a local master that names none."""
@@ -56,13 +59,25 @@ def scratch_folder(spark: SparkSession, purpose: str, keep_on_error: bool = Fals
     system.delete(location, True)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """For a block that publishes its result: whatever it stages is removed again when it ends."""
+    with scratch_folder(spark, "stages") as scratch:
+        token = _usual_scratch.set(scratch)
+        try:
+            yield
+        finally:
+            _usual_scratch.reset(token)
+
+
 def stage(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """Compute the rows once and cut their lineage in a way that survives the loss of executors.
 
     They are written as Parquet, so Spark knows their size and broadcasts them in a join only when
-    they are below its threshold. Without a ``scratch`` folder they stay in the shared folder.
+    they are below its threshold. Without a ``scratch`` folder, and outside :func:`temporary_stages`, they
+    stay in the shared folder.
     """
-    spark = rows.sparkSession
+    spark, scratch = rows.sparkSession, scratch or _usual_scratch.get()
     path = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(spark, "staged")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -93,6 +108,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def same_place(spark: SparkSession, one: str, other: str) -> bool:
+    first, second = (system.makeQualified(location) for system, location in (_locate(spark, one), _locate(spark, other)))
+    return first.equals(second)
+
+
 def list_names(spark: SparkSession, folder: str) -> set[str]:
     """The names directly inside a folder; none if the folder is missing."""
     system, location = _locate(spark, folder)
@@ -111,10 +131,10 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Keep a short text in a file, for :func:`read_note`."""
     system, location = _locate(spark, path)
     with closing(system.create(location)) as stream:
-        stream.writeUTF(text)
+        stream.write(bytearray(text.encode()))
 
 
 def read_note(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:
-        return stream.readUTF()
+        return bytes(stream.readAllBytes()).decode()

@@ -17,14 +17,14 @@ ORIGINS = {"daily": tables.DAILY, "intraday": tables.INTRADAY}
 
 
 def _faults() -> dict[str, Column]:
-    engaged = "session_engaged"
+    engaged, instant = "session_engaged", clock.in_calendar("event_timestamp")
     return {
         "no_params": ~F.coalesce(params.has_params(), F.lit(False)),
         "repeated_key": params.has_repeated_key(),
         "no_user": F.col("user_pseudo_id").isNull(),
         "no_session_id": fields.session_stamp().isNull(),
         "engaged_as_number": params.int_param(engaged).isNotNull() & params.string_param(engaged).isNull(),
-        "off_day": clock.day_label("event_timestamp") != F.col("event_date"),
+        "off_day": (instant != F.col("event_timestamp")) | (clock.day_label(instant) != F.col("event_date")),
     }
 
 
@@ -76,7 +76,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     It tells for how many days a published day keeps changing, and so how far back a refresh must reach.
     Events in a shard whose name is no calendar day come last, with null ``days_late``.
     """
-    day = clock.local_day("event_timestamp").alias("day")
+    day = clock.local_day(clock.in_calendar("event_timestamp")).alias("day")
     whole_day = Window.partitionBy("day")
     so_far = whole_day.orderBy(F.asc_nulls_last("days_late"))
     return (

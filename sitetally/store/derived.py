@@ -31,7 +31,7 @@ def event_features(spark: SparkSession, data_dir: str, output: str | None = None
         .select(
             "event_date",
             "event_name",
-            clock.local_time("event_timestamp").alias("local_time"),
+            clock.local_time(clock.in_calendar("event_timestamp")).alias("local_time"),
             fields.active_user().alias("active_user"),
             fields.session_id().alias("session_id"),
             fields.is_engaged().alias("engaged"),

@@ -42,7 +42,8 @@ def export_ingest(spark: SparkSession, data_dir: str, output: str | None = None,
     With ``files``, a folder or pattern, the lines come from those JSON files instead of the table of lines.
     """
     path = tables.store_path(storage.output_folder(spark, output), STORE)
-    stored = load_lines(extracts.read_files(spark, files) if files else tables.extract_lines(spark, data_dir), path)
+    with storage.temporary_stages(spark):
+        stored = load_lines(extracts.read_files(spark, files) if files else tables.extract_lines(spark, data_dir), path)
     return stored.select(
         "file_name",
         "line_no",

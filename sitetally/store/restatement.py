@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitetally import storage
-from sitetally.sinks.progress import Progress
-from sitetally.sinks.tables import read_path, replace_partitions
+from sitetally.sinks.progress import Ledger
+from sitetally.sinks.tables import partition_values, read_path, replace_partitions, replace_values
 from sitetally.sources import schema, tables
 
 STORE = "restated"
@@ -28,6 +28,33 @@ def rows_of(deliveries: DataFrame, chosen: Mapping[str, int]) -> DataFrame:
     return deliveries.where(F.col("event_date").isin(list(chosen)) & delivery.isin(names))
 
 
+def with_deliveries(
+    events: DataFrame, originals: Mapping[str, str], deliveries: DataFrame
+) -> tuple[DataFrame, dict[str, str]]:
+    """The events and the version of each shard, once the latest deliveries have replaced the ``originals``."""
+    latest = versions(deliveries)
+    kept, delivered = events.where(~F.col("event_date").isin(list(latest))), rows_of(deliveries, latest)
+    names = {shard: f"delivered at {time}" for shard, time in latest.items()}
+    return kept.unionByName(delivered.drop("export_time")), {**originals, **names}
+
+
+def take_in_originals(events: DataFrame, shards: list[str], path: str) -> None:
+    """Make these shards of the store equal to the events', unless they hold a delivery or are equal already."""
+    stored = read_path(events.sparkSession, path, schema.DELIVERED_EVENT).where(F.col("event_date").isin(shards))
+    if storage.exists(events.sparkSession, path):
+        held = _digests(stored.where(F.isnull("export_time")))
+        equal = held.items() & _digests(events.where(F.col("event_date").isin(list(held)))).items()
+        shards = sorted(set(shards) - versions(stored).keys() - dict(equal).keys())
+    rows = events.where(F.col("event_date").isin(shards)).withColumn("export_time", F.lit(None).cast("timestamp"))
+    replace_values(rows, path, "event_date", shards)
+
+
+def _digests(events: DataFrame) -> dict[str, int]:
+    """A sum over each shard's rows. They are hashed as JSON, because Spark's hashes skip nulls."""
+    row = F.xxhash64(F.to_json(F.struct(*schema.EVENT.names))).cast("decimal(20,0)")
+    return dict(events.groupBy("event_date").agg(F.sum(row)).collect())
+
+
 def apply_deliveries(deliveries: DataFrame, path: str) -> None:
     """Replace or add the shards whose latest delivery is newer than what the store holds.
 
@@ -44,14 +71,16 @@ def apply_deliveries(deliveries: DataFrame, path: str) -> None:
 def shard_restatement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the data folder ``<output>/restated`` up to the latest deliveries, and tell what became of each shard.
 
-    The first run fills the store with the daily shards. Shards without a delivery are never rewritten.
+    Every run takes in the daily shards that are new, changed or gone since the last. No other shard is rewritten,
+    unless it has a newer delivery.
     """
     output = storage.output_folder(spark, output)
-    path, progress = tables.store_path(output, STORE), Progress(spark, f"{output}/_progress/{STORE}")
-    original = tables.daily_events(spark, data_dir)
-    if "filled" not in progress.finished():
-        replace_partitions(original.withColumn("export_time", F.lit(None).cast("timestamp")), path, "event_date")
-        progress.mark("filled")
+    path, ledger = tables.store_path(output, STORE), Ledger(spark, f"{output}/_progress/{STORE}")
+    originals, original = tables.daily_versions(spark, data_dir), tables.daily_events(spark, data_dir)
+    missing = originals.keys() - partition_values(spark, path, "event_date")
+    if shards := sorted({*ledger.changed(originals), *missing}):
+        take_in_originals(original, shards, path)
+        ledger.write(originals)
     apply_deliveries(tables.deliveries(spark, data_dir), path)
 
     before = original.groupBy("event_date").agg(F.count("*").alias("rows_before"))

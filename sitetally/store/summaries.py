@@ -7,7 +7,7 @@ per shard holds the ``version`` of the files they came from, and is committed to
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,37 +23,31 @@ from sitetally.sources import tables
 TABLE = "shard_summaries"
 RESOLUTION = clock.HOUR
 
-_NO_FILES = 0
+_NO_FILES = "none"
 
 
-def _file_versions(events: DataFrame) -> DataFrame:
-    """For each shard a number that changes whenever one of its files does; no event is parsed for it."""
-    file = F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time")
-    files = events.select("event_date", file.alias("file")).distinct()
-    return files.groupBy("event_date").agg(F.bit_xor("file").alias("version"))
-
-
-def _with_versions(events: DataFrame, versions: DataFrame) -> DataFrame:
+def _with_versions(events: DataFrame, versions: Mapping[str, str]) -> DataFrame:
+    """The summaries and the version row of each of these shards."""
     slot = clock.bucket_start("first_us", RESOLUTION).alias("slot")
-    summary = condense(to_activity(events), ["event_date", slot, *IDENTITIES, *ATTRIBUTES]).drop("slot")
-    return summary.unionByName(versions, allowMissingColumns=True)
+    activity = to_activity(events.where(F.col("event_date").isin(list(versions))))
+    summary = condense(activity, ["event_date", slot, *IDENTITIES, *ATTRIBUTES]).drop("slot")
+    shards, names = (F.lit(list(texts)).cast("array<string>") for texts in (versions, versions.values()))
+    marks = events.sparkSession.range(1).select(F.explode(F.map_from_arrays(shards, names)))
+    return summary.unionByName(marks.toDF("event_date", "version"), allowMissingColumns=True)
 
 
-def refresh_summaries(events: DataFrame, start: str, end: str, path: str) -> DataFrame:
+def refresh_summaries(spark: SparkSession, data_dir: str, start: str, end: str, path: str) -> DataFrame:
     """Summarize the range's new, changed and vanished shards again, and return the range's activity rows."""
-    spark, events = events.sparkSession, tables.shards_between(events, start, end)
-    current = _file_versions(events)
-    schema = _with_versions(events, current).schema
+    current = {shard: version for shard, version in tables.daily_versions(spark, data_dir).items() if start <= shard <= end}
+    events = tables.daily_events(spark, data_dir)
+    schema = _with_versions(events, {}).schema
 
     def stored() -> DataFrame:
         return tables.shards_between(read_path(spark, path, schema), start, end)
 
-    held = stored().where(F.isnotnull("version")).select("event_date", F.col("version").alias("held"))
-    compared = current.join(held, "event_date", "full").fillna({"version": _NO_FILES})
-    stale = storage.stage(compared.where(~F.col("version").eqNullSafe(F.col("held"))).drop("held"))
-    if shards := tables.shard_dates(stale):
-        rows = _with_versions(events.where(F.col("event_date").isin(shards)), stale)
-        replace_partitions(rows.hint("rebalance", "event_date"), path, "event_date")
+    held = dict(stored().where(F.isnotnull("version")).select("event_date", "version").collect())
+    if stale := dict((dict.fromkeys(held, _NO_FILES) | current).items() - held.items()):
+        replace_partitions(_with_versions(events, stale).hint("rebalance", "event_date"), path, "event_date")
     return stored().where(F.isnull("version")).drop("version")
 
 
@@ -74,6 +68,5 @@ def report_from_summaries(
     if report.family == "real" or report.needs.single_events or too_fine:
         raise RefusedRequest("needs_events", f"{name} with these arguments cannot be built from hourly summaries")
     output = storage.output_folder(spark, output)
-    events = tables.daily_events(spark, data_dir)
-    activity = refresh_summaries(events, arguments.start, arguments.end, location(output, TABLE))
+    activity = refresh_summaries(spark, data_dir, arguments.start, arguments.end, location(output, TABLE))
     return catalog.publish(report, report.build(activity, arguments), output)

@@ -1,4 +1,4 @@
-"""Correct a published daily browser report in place after shards were delivered again."""
+"""Correct a published daily browser report in place after shards were added or delivered again."""
 
 from __future__ import annotations
 
@@ -14,10 +14,10 @@ from sitetally import storage
 from sitetally.functions import clock
 from sitetally.functions.clock import Grain
 from sitetally.operators.activity import to_activity
-from sitetally.sinks.progress import Progress
+from sitetally.sinks.progress import Ledger
 from sitetally.sinks.tables import empty_partition, location, read_path, replace_partitions
 from sitetally.sources import tables
-from sitetally.store.restatement import rows_of, versions
+from sitetally.store.restatement import with_deliveries
 
 TABLE = "browser_daily"
 
@@ -84,40 +84,57 @@ def _write_changed_days(changes: DataFrame, path: str) -> None:
             empty_partition(changes.sparkSession, f"{path}/fromTIME={day.fromTIME}", rows.drop("fromTIME").schema)
 
 
-def merge_deliveries(events: DataFrame, deliveries: DataFrame, path: str) -> DataFrame:
-    """Bring the report at ``path`` up to the latest deliveries, and return all rows with their ``change``.
+def merge_shards(events: DataFrame, versions: dict[str, str], path: str, ledger: Ledger) -> DataFrame:
+    """Bring the report at ``path`` up to these versions of the shards, and return all rows with their ``change``.
 
-    Late rows make a shard touch other days than its own, so the days to recompute are taken from the
-    timestamps in the old and new versions of the delivered shards. They become a filter on
-    ``event_timestamp``, by which Parquet skips the rest of the history. Only changed days are written.
+    Late rows make a shard touch other days than its own, so the ledger keeps each shard's days beside its
+    version. The old and new days of the changed shards become a filter on ``event_timestamp``, by which
+    Parquet skips the rest of the history. Only changed days are written.
     """
-    spark, latest = events.sparkSession, versions(deliveries)
-    replaced = F.col("event_date").isin(list(latest))
-    delivered = rows_of(deliveries, latest).drop("export_time")
-    touched = events.where(replaced).unionByName(delivered).select(clock.bucket_start("event_timestamp", clock.DAY))
-    stretches = _stretches([day for (day,) in touched.distinct().collect()])
+    spark, recorded = events.sparkSession, ledger.read()
+    settled = {shard: entry for shard, entry in recorded.items() if entry["version"] == versions.get(shard, "gone")}
+    new = _days_of(events.where(F.col("event_date").isin(sorted(versions.keys() - settled.keys()))))
+    old = {shard: entry["days"] for shard, entry in recorded.items() if shard not in settled}
+    due = {shard: sorted({*old.get(shard, ()), *new.get(shard, ())}) for shard in {*old, *new}}
 
-    happened = _any([F.col("event_timestamp").between(first, last + clock.DAY - 1) for first, last in stretches])
+    stretches = _stretches(sorted({day for days in due.values() for day in days}))
     labels = [[clock.minute_label(F.lit(day)) for day in ends] for ends in stretches]
-    labelled = _any([F.col("fromTIME").between(first, last) for first, last in labels])
-    fresh = browsers_per_day(events.where(~replaced).unionByName(delivered).where(happened))
+    labelled = _any([F.col("fromTIME").between(first, last) for first, last in labels]) | F.lit(not recorded)
+    fresh = browsers_per_day(events.where(_any([_happened(first, last) for first, last in stretches])))
     stored = read_path(spark, path, fresh.schema)
     untouched = stored.where(~labelled).withColumn("change", F.lit("unchanged"))
     changes = storage.stage(_compare(stored.where(labelled), fresh).unionByName(untouched))
+
+    # Should this run stop while writing, the next one finds all of its days still due.
+    ledger.write(settled | {shard: {"version": None, "days": days} for shard, days in due.items()})
     _write_changed_days(changes, path)
+    ledger.write(settled | {shard: {"version": versions[shard], "days": days} for shard, days in new.items()})
     return changes
 
 
+def _days_of(events: DataFrame) -> dict[str, list[int]]:
+    """The local days on which each shard's events happened."""
+    day = clock.bucket_start(clock.in_calendar("event_timestamp"), clock.DAY).alias("day")
+    return dict(events.select("event_date", day).distinct().groupBy("event_date").agg(F.collect_list("day")).collect())
+
+
+def _happened(first_day: int, last_day: int) -> Column:
+    """The calendar's first and last day also take the instants beyond it."""
+    start, end = first_day, last_day + clock.DAY - 1
+    instant = F.col("event_timestamp")
+    return ((instant >= start) | (start == clock.FIRST_INSTANT)) & ((instant <= end) | (end == clock.LAST_INSTANT))
+
+
 def browser_report_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the effect of re-delivered shards into the table ``browser_daily``, which has a folder per day.
+    """Merge new, changed and re-delivered shards into the table ``browser_daily``, which has a folder per day.
 
-    The first run publishes the report over the original shards. Each returned row is inserted, deleted,
-    updated or unchanged; a second merge finds all rows unchanged and writes nothing.
+    The first run publishes the report over the original shards before it merges the deliveries. Each returned
+    row is inserted, deleted, updated or unchanged; a second merge finds all rows unchanged and writes nothing.
     """
     output = storage.output_folder(spark, output)
-    path, progress = location(output, TABLE), Progress(spark, f"{output}/_progress/{TABLE}")
-    events = tables.daily_events(spark, data_dir)
-    if "published" not in progress.finished():
-        replace_partitions(browsers_per_day(events), path, "fromTIME")
-        progress.mark("published")
-    return merge_deliveries(events, tables.deliveries(spark, data_dir), path)
+    path, ledger = location(output, TABLE), Ledger(spark, f"{output}/_progress/{TABLE}")
+    versions, events = tables.daily_versions(spark, data_dir), tables.daily_events(spark, data_dir)
+    if not ledger.read():
+        with storage.temporary_stages(spark):
+            merge_shards(events, versions, path, ledger)
+    return merge_shards(*with_deliveries(events, versions, tables.deliveries(spark, data_dir)), path, ledger)

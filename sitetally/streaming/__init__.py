@@ -2,6 +2,5 @@
 
 Each catches up with the files that are there and returns its table; with ``every`` (such as
 ``"1 minute"``) it keeps running instead. Calling it again with the same ``output`` resumes from its
-checkpoint. Events may arrive hours late and must still count, so only the append-only log of closed
-intervals uses a watermark.
+checkpoint. Events may arrive hours late and must still count, so none of them uses a watermark.
 """

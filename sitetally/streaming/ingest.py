@@ -24,7 +24,8 @@ def export_ingest_stream(
     """
     output = storage.output_folder(spark, output)
     path = tables.store_path(output, STORE)
-    lines = tables.stream_table(spark, tables.table_path(data_dir, tables.EXTRACT_LINES), schema.EXTRACT_LINE)
+    source = tables.table_path(data_dir, tables.EXTRACT_LINES)
+    lines = tables.stream_table(spark, source, schema.EXTRACT_LINE, wait=bool(every))
     writer = extracts.parse_lines(lines).writeStream.format("parquet").partitionBy(*LAYOUT).option("path", path)
     run_stream(spark, writer, stream_folder(output, STORE), every)
     return (

@@ -2,37 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitetally import storage
 from sitetally.functions import clock
 from sitetally.operators.activity import to_activity
-from sitetally.operators.live import interval_labels
+from sitetally.operators.live import interval_labels, with_bucket
 from sitetally.plans.arguments import MINUTES, check_minutes
-from sitetally.sinks.tables import location, read_path
+from sitetally.sinks.tables import location, read_path, replace_partitions
+from sitetally.streaming.increments import SlicedTable, Tally
 from sitetally.streaming.runner import arriving_events, run_stream, stream_folder
 
 TABLE = "closed_intervals"
 
-
-def closed_intervals(events: DataFrame, minutes: int, lateness: int) -> DataFrame:
-    """Exact users and page views by device category in tumbling windows of local time, for append mode.
-
-    A stream cannot count distinct values, so a first aggregation keeps one row per window and user.
-    """
-    width, shifted = f"{minutes} minutes", F.timestamp_micros(F.col("first_us") + clock.UTC_OFFSET)
-    return (
-        to_activity(events)
-        .withColumn("shifted", shifted)
-        .withWatermark("shifted", f"{lateness} minutes")
-        .groupBy(F.window("shifted", width), "category", "user_pseudo_id")
-        .agg(F.sum("page_views").alias("page_views"))
-        .groupBy(F.window("window", width), "category")
-        .agg(F.count("user_pseudo_id").alias("AU"), F.sum("page_views").alias("PAGE_VIEW"))
-        .withColumn("bucket", F.unix_micros("window.start") - clock.UTC_OFFSET)
-        .select(*interval_labels(minutes), "category", "AU", "PAGE_VIEW")
-    )
+_ROW = ("bucket", "category")
+_MEASURES = ("AU", "PAGE_VIEW")
 
 
 def closed_intervals_stream(
@@ -43,13 +28,61 @@ def closed_intervals_stream(
     output: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Append an interval's users and page views once an event is ``lateness`` minutes past its end.
+    """Log each interval's users and page views by device category; return the log's sums per interval.
 
-    The rows are then final and their state is freed, so this stream can run across any number of days.
-    Events that come later still are missing here; the panel streams count them.
+    An interval is logged once an event is ``lateness`` minutes past its end. Events that come later still are
+    appended as ``correction`` rows with what they add, so the sums are exact for any order of the files.
+    A timestamp beyond its shard's day counts in its own interval, but closes none.
     """
     minutes, lateness = check_minutes(minutes), check_minutes(lateness)
     output, table = storage.output_folder(spark, output), f"{TABLE}_{minutes}"
-    rows, path = closed_intervals(arriving_events(spark, data_dir), minutes, lateness), location(output, table)
-    run_stream(spark, rows.writeStream.format("parquet").option("path", path), stream_folder(output, table), every)
-    return read_path(spark, path, rows.schema)
+    path, folder = location(output, table), stream_folder(output, table)
+    visitors = SlicedTable(f"{folder}/visitors", f"{folder}/journal", "bucket", _merge_visitors)
+
+    instant = F.col("first_us")
+    trusted = F.when(clock.local_day(instant) <= clock.shard_day(F.col("event_date")), instant).alias("latest_us")
+    stream = with_bucket(to_activity(arriving_events(spark, data_dir, every)), minutes)
+    stream = stream.select(*_ROW, "user_pseudo_id", F.col("page_views").alias("PAGE_VIEW"), trusted)
+
+    def closed_by(rows: DataFrame) -> Column:
+        latest = rows.select(F.max("latest_us")).first()[0]
+        return F.lit(False) if latest is None else F.col("bucket") <= latest - (minutes + lateness) * clock.MINUTE
+
+    def entries(rows: DataFrame, correction: Column) -> DataFrame:
+        return rows.select(*interval_labels(minutes), "category", *_MEASURES, correction.alias("correction"))
+
+    def log(gains: DataFrame, batch: int) -> None:
+        """The tally holds what was not logged before its batch. Its newest row is never closed."""
+        unlogged = Tally(f"{folder}/unlogged", batch)
+        before = unlogged.before(gains)
+        was_closed = closed_by(before)
+        waiting = unlogged.store(_summed(before.where(~was_closed).unionByName(gains), *_ROW))
+        due = entries(waiting.where(closed_by(waiting)), was_closed)
+        replace_partitions(due.withColumn("batch", F.lit(batch)), path, "batch")
+
+    def append(arrived: DataFrame, batch: int) -> None:
+        with visitors.condensed(arrived) as seen:
+            if not visitors.has_journaled(seen, batch):
+                log(_gains(seen, visitors.touched_by(seen)), batch)
+            visitors.add(seen, batch)
+
+    run_stream(spark, stream.writeStream.foreachBatch(append), folder, every)
+    logged = read_path(spark, path, entries(stream.withColumn("AU", F.col("PAGE_VIEW")), F.lit(False)).schema)
+    return logged.groupBy("fromTIME", "toTIME", "category").agg(*(F.sum(name).alias(name) for name in _MEASURES))
+
+
+def _summed(rows: DataFrame, *keys: str) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in _MEASURES if name in rows.columns]
+    return rows.groupBy(*keys).agg(*sums, F.max("latest_us").alias("latest_us"))
+
+
+def _merge_visitors(rows: DataFrame) -> DataFrame:
+    return _summed(rows, *_ROW, "user_pseudo_id")
+
+
+def _gains(seen: DataFrame, known: DataFrame) -> DataFrame:
+    """What a batch adds to each row of the log: all its page views, and the users that are new there."""
+    visitor = F.struct(*_ROW, "user_pseudo_id").alias("visitor")
+    rows = seen.select("*", visitor).join(known.select(visitor, F.lit(True).alias("known")), "visitor", "left")
+    is_new = F.col("known").isNull() & F.col("user_pseudo_id").isNotNull()
+    return _summed(rows.withColumn("AU", is_new.cast("long")), *_ROW)

@@ -2,12 +2,13 @@
 
 After each batch a table holds what the batch report would give for the events so far: an interval
 appears once a newer one has events, and late events correct it. A stream covers one day, which bounds
-its state. ``day=None`` is the current local day, and the next one after midnight.
+its state. Unless ``day`` is given, a stream with an ``output`` follows the current local day across midnight.
+With the JDBC options in ``connection``, the table is kept current in that database too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,10 @@ from sitetally import storage
 from sitetally.operators import live
 from sitetally.operators.activity import to_activity
 from sitetally.plans import realtime
-from sitetally.plans.arguments import LIVE_DAY
+from sitetally.plans.arguments import LIVE_DAY, day_to_publish
 from sitetally.plans.catalog import build, resolve
-from sitetally.sinks.tables import has_table, no_rows, read_table, replace_slices, replace_table
+from sitetally.reports.database import copy_reports
+from sitetally.sinks.tables import has_table, no_rows, read_table, replace_table
 from sitetally.sources.tables import shards_between
 from sitetally.streaming import increments
 from sitetally.streaming.runner import arriving_events, run_daily_stream, stream_folder
@@ -31,13 +33,15 @@ def _panel_writer(
     panel: realtime.Panel, bucketed: DataFrame, folder: str, publish: Callable[[DataFrame], None]
 ) -> DataStreamWriter:
     """A writer that hands the counts so far to ``publish`` after each batch."""
-    if panel.per_session:
+    if panel.counting:
         merge = partial(live.visits, keys=panel.keys)
+        visits = increments.SlicedTable(f"{folder}/visits", f"{folder}/journal", "bucket", merge)
         stream = bucketed.select(merge(bucketed).columns)
 
         def count(arrived: DataFrame, batch: int) -> None:
-            touched = increments.add_to_slices(arrived, batch, folder, "bucket", merge)
-            publish(replace_slices(panel.count(touched), f"{folder}/counts", "bucket"))
+            with visits.condensed(arrived) as rows:
+                recounted = panel.count(visits.add(rows, batch))
+            publish(increments.Tally(f"{folder}/counts", batch).replace_buckets(recounted))
     else:
         stream = increments.sightings(bucketed, panel.keys, panel.measures)
 
@@ -49,19 +53,22 @@ def _panel_writer(
 
 def follow_panel(
     panel: realtime.Panel,
-    events: DataFrame,
+    spark: SparkSession,
+    data_dir: str,
     minutes: int | None,
     day: str | None,
     output: str | None,
     every: str | None,
+    connection: Mapping[str, str] | None,
 ) -> DataFrame:
-    """Keep a panel's table current from any stream of events, and return it as stored."""
+    """Keep a panel's table current from the intraday events, and return it as stored."""
+    day = day_to_publish(day, output, connection)
     report, arguments = resolve(panel.name, (minutes,), day)
-    spark, table = events.sparkSession, f"{panel.name}_live"
+    events, table = arriving_events(spark, data_dir, every), f"{panel.name}_live"
     output = storage.output_folder(spark, output)
 
     def publish(counts: DataFrame) -> None:
-        replace_table(panel.finish(counts, arguments.minutes), output, table)
+        copy_reports({table: replace_table(panel.finish(counts, arguments.minutes), output, table)}, connection)
 
     def plan(shard: str) -> tuple[DataStreamWriter, str]:
         folder = stream_folder(output, table, shard, arguments.minutes)
@@ -75,10 +82,15 @@ def follow_panel(
 
 
 def real_dashboard_stream(
-    spark: SparkSession, data_dir: str, day: str | None = LIVE_DAY, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    day: str | None = LIVE_DAY,
+    output: str | None = None,
+    every: str | None = None,
+    connection: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Users, page views and started sessions per finished hour, live."""
-    return follow_panel(realtime.DASHBOARD, arriving_events(spark, data_dir), None, day, output, every)
+    return follow_panel(realtime.DASHBOARD, spark, data_dir, None, day, output, every, connection)
 
 
 def real_device_stream(
@@ -88,9 +100,10 @@ def real_device_stream(
     day: str | None = LIVE_DAY,
     output: str | None = None,
     every: str | None = None,
+    connection: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Users by device category per finished interval, live."""
-    return follow_panel(realtime.DEVICE, arriving_events(spark, data_dir), minutes, day, output, every)
+    return follow_panel(realtime.DEVICE, spark, data_dir, minutes, day, output, every, connection)
 
 
 def real_region_stream(
@@ -100,9 +113,10 @@ def real_region_stream(
     day: str | None = LIVE_DAY,
     output: str | None = None,
     every: str | None = None,
+    connection: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Users in the home country by region per finished interval, live."""
-    return follow_panel(realtime.REGION, arriving_events(spark, data_dir), minutes, day, output, every)
+    return follow_panel(realtime.REGION, spark, data_dir, minutes, day, output, every, connection)
 
 
 def real_session_stream(
@@ -112,9 +126,10 @@ def real_session_stream(
     day: str | None = LIVE_DAY,
     output: str | None = None,
     every: str | None = None,
+    connection: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Started sessions per finished interval, live."""
-    return follow_panel(realtime.SESSION, arriving_events(spark, data_dir), minutes, day, output, every)
+    return follow_panel(realtime.SESSION, spark, data_dir, minutes, day, output, every, connection)
 
 
 def real_visitor_stream(
@@ -124,6 +139,7 @@ def real_visitor_stream(
     day: str | None = LIVE_DAY,
     output: str | None = None,
     every: str | None = None,
+    connection: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Users, page views, sessions and session length of new and returning visitors, live."""
-    return follow_panel(realtime.VISITOR, arriving_events(spark, data_dir), minutes, day, output, every)
+    return follow_panel(realtime.VISITOR, spark, data_dir, minutes, day, output, every, connection)

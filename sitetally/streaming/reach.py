@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from sitetally import storage
 from sitetally.functions.aggregates import distinct_sketch
 from sitetally.operators.activity import to_activity
-from sitetally.plans.arguments import LIVE_DAY, MINUTES
+from sitetally.plans.arguments import LIVE_DAY, MINUTES, day_to_publish
 from sitetally.plans.catalog import resolve
 from sitetally.plans.realtime import DEVICE
 from sitetally.sinks.tables import has_table, no_rows, read_table, replace_table
@@ -43,9 +43,10 @@ def real_users_approx_stream(
     The state is one sketch per interval and category. A late event joins the sketch of its interval
     and so corrects all later rows.
     """
+    day = day_to_publish(day, output)
     _, arguments = resolve(DEVICE.name, (minutes,), day)
     minutes, output = arguments.minutes, storage.output_folder(spark, output)
-    events = arriving_events(spark, data_dir)
+    events = arriving_events(spark, data_dir, every)
 
     def plan(shard: str) -> tuple[DataStreamWriter, str]:
         folder = stream_folder(output, TABLE, shard, minutes)

@@ -18,10 +18,13 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# How long after midnight a running stream still waits for the old day's last files.
+GRACE_SECONDS = 600
 
-def arriving_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The intraday events as a stream."""
-    return tables.stream_table(spark, tables.table_path(data_dir, tables.INTRADAY), schema.EVENT)
+
+def arriving_events(spark: SparkSession, data_dir: str, every: str | None) -> DataFrame:
+    """The intraday events as a stream; one that is to keep running ``every`` so often waits for its first file."""
+    return tables.stream_table(spark, tables.table_path(data_dir, tables.INTRADAY), schema.EVENT, wait=bool(every))
 
 
 def stream_folder(output: str, *identity: object) -> str:
@@ -58,10 +61,13 @@ def run_daily_stream(
 ) -> None:
     """Run the writer and folder that ``plan`` gives for a day, by default the current local one.
 
-    A stream that keeps running without a fixed day moves on at midnight, and so sheds the old day's state.
+    A stream that keeps running without a fixed day moves on shortly after midnight, and so sheds the old day's
+    state. Before that it finishes the batch in flight and every file of the old day that has landed.
     """
     while True:
-        current = day or clock.today()
-        seconds = max(clock.seconds_left(current), 1) if every and not day else None
-        if not run_stream(spark, *plan(current), every, seconds):
+        current = str(day or clock.today())
+        seconds = max(clock.seconds_left(current) + GRACE_SECONDS, 1) if every and not day else None
+        writer, folder = plan(current)
+        if not run_stream(spark, writer, folder, every, seconds):
             return
+        run_stream(spark, writer, folder, None)

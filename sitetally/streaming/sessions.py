@@ -1,7 +1,7 @@
 """Live results per session, which a late event can change long after the session was first seen.
 
-They are not bound to one day, so they keep no state in Spark, where it could never expire. Each batch's
-partial aggregates are filed by slice, and only the slices that a batch touches are merged again.
+They are not bound to one day, so they keep no state in Spark, where it could never expire. Sessions are filed
+in small slices, and a batch reads and writes only those of its own sessions.
 """
 
 from __future__ import annotations
@@ -14,38 +14,33 @@ from sitetally.functions import clock
 from sitetally.functions.aggregates import nulls_last
 from sitetally.functions.clock import Grain
 from sitetally.operators.sessions import session_events
-from sitetally.sinks.tables import location, read_path, replace_partitions, replace_slices, replace_table
-from sitetally.streaming.increments import add_to_slices
+from sitetally.sinks.tables import location, read_path
+from sitetally.streaming.increments import SlicedTable
 from sitetally.streaming.runner import arriving_events, run_stream, stream_folder
 
 SESSIONS_TABLE = "live_sessions"
 ENGAGED_TABLE = "engaged_sessions_live"
 
-_SESSION_FACTS = {
-    "start_us": F.min,
-    "end_us": F.max,
-    "events": F.sum,
-    "page_views": F.sum,
-    "engaged": F.max,
-    "last_view": F.max,
-}
+_SLICES_PER_HOUR = 4
+_SESSION_FACTS = {"start_us": F.min, "end_us": F.max, "events": F.sum, "page_views": F.sum, "engaged": F.max}
 
 
 def _slice() -> Column:
-    """One of 100 slices, from the session id alone, so that a session never changes its slice.
+    """A slice from the session id alone, so that a session never changes its slice.
 
-    As a rule an id ends in the session's start in seconds. Leaving out its last four digits then puts
-    the sessions of about three hours together, and a batch touches few slices.
+    As a rule an id ends in the session's start in seconds. The slice is that hour and a hash of the id, so a
+    batch touches few slices, and one that is finished never grows again.
     """
-    return F.pmod(F.xxhash64(F.substring("session_id", -10, 6)), F.lit(100)).alias("slice")
+    start = F.coalesce(F.right("session_id", F.lit(10)).try_cast("long"), F.lit(0))
+    part = F.pmod(F.xxhash64("session_id"), F.lit(_SLICES_PER_HOUR))
+    return (F.floor(start / (clock.HOUR // clock.SECOND)) * _SLICES_PER_HOUR + part).alias("slice")
 
 
 def _merge_sessions(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("slice", "session_id").agg(*(merge(name).alias(name) for name, merge in _SESSION_FACTS.items()))
-
-
-def _session_rows(partials: DataFrame) -> DataFrame:
-    return _merge_sessions(partials).withColumn("last_page", F.col("last_view.page")).drop("last_view")
+    last_view = F.max(F.when(F.col("last_page").isNotNull(), F.struct("last_page_us", "last_page")))
+    facts = [merge(name).alias(name) for name, merge in _SESSION_FACTS.items()]
+    page = [last_view[name].alias(name) for name in ("last_page", "last_page_us")]
+    return rows.groupBy("slice", "session_id").agg(*facts, *page)
 
 
 def live_sessions_stream(
@@ -53,43 +48,39 @@ def live_sessions_stream(
 ) -> DataFrame:
     """Keep the table ``live_sessions`` current: each session's extent, volume, engagement and latest page."""
     output = storage.output_folder(spark, output)
-    path, folder = location(output, SESSIONS_TABLE), stream_folder(output, SESSIONS_TABLE)
-    stream = session_events(arriving_events(spark, data_dir)).select(
+    folder = stream_folder(output, SESSIONS_TABLE)
+    table = SlicedTable(location(output, SESSIONS_TABLE), f"{folder}/journal", "slice", _merge_sessions)
+    stream = session_events(arriving_events(spark, data_dir, every)).select(
         _slice(),
         "session_id",
-        F.col("event_timestamp").alias("start_us"),
-        F.col("event_timestamp").alias("end_us"),
+        *(F.col("event_timestamp").alias(name) for name in ("start_us", "end_us", "last_page_us")),
         F.lit(1).alias("events"),
         "page_views",
         "engaged",
-        F.when(F.col("page").isNotNull(), F.struct("event_timestamp", "page")).alias("last_view"),
+        F.col("page").alias("last_page"),
     )
 
     def upsert(arrived: DataFrame, batch: int) -> None:
-        touched = add_to_slices(arrived, batch, folder, "slice", _merge_sessions)
-        replace_partitions(_session_rows(touched), path, "slice")
+        with table.condensed(arrived) as changed:
+            table.add(changed, batch)
 
     run_stream(spark, stream.writeStream.foreachBatch(upsert), folder, every)
-    return read_path(spark, path, _session_rows(stream).schema).drop("slice")
+    return read_path(spark, table.path, _merge_sessions(stream).schema).drop("slice", "last_page_us")
 
 
 def _merge_engagements(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("slice", "session_id", "category").agg(F.min("engaged_us").alias("engaged_us"))
+    first = F.min(F.struct("engaged_us", *nulls_last("category")))
+    return rows.groupBy("slice", "session_id").agg(*(first[name].alias(name) for name in ("category", "engaged_us")))
 
 
-def _count_engagements(partials: DataFrame) -> DataFrame:
-    hour = clock.bucket_start("first.engaged_us", clock.HOUR).alias("hour")
-    return (
-        partials.groupBy("session_id", "slice")
-        .agg(F.min(F.struct("engaged_us", *nulls_last("category"))).alias("first"))
-        .groupBy("slice", hour, F.col("first.category").alias("category"))
-        .count()
-    )
+def _counted(engagements: DataFrame, each: int) -> DataFrame:
+    day = clock.day_label("engaged_us").cast("int").alias("day")
+    labels = Grain.HOUR.labels("engaged_us", "engaged_us")
+    return engagements.select(day, *labels, "category", F.lit(each).alias("ENGAGED_SESSIONS"))
 
 
-def _engagement_report(counts: DataFrame) -> DataFrame:
-    totals = counts.groupBy("hour", "category").agg(F.sum("count").alias("ENGAGED_SESSIONS"))
-    return totals.select(*Grain.HOUR.labels("hour", "hour"), "category", "ENGAGED_SESSIONS")
+def _merge_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("day", "fromTIME", "toTIME", "category").agg(F.sum("ENGAGED_SESSIONS").alias("ENGAGED_SESSIONS"))
 
 
 def engaged_sessions_stream(
@@ -97,20 +88,27 @@ def engaged_sessions_stream(
 ) -> DataFrame:
     """Count each engaged session once, in the hour and device category of its first engaged event, live.
 
-    When an earlier engaged event arrives late, the session's count moves to that event's row.
+    When an earlier engaged event arrives late, the session's count moves to that event's row: a batch takes
+    back what its sessions had counted so far, and adds what they count now.
     """
     output = storage.output_folder(spark, output)
-    folder = stream_folder(output, ENGAGED_TABLE)
+    path, folder = location(output, ENGAGED_TABLE), stream_folder(output, ENGAGED_TABLE)
+    firsts = SlicedTable(f"{folder}/sessions", f"{folder}/journal", "slice", _merge_engagements)
+    counts = SlicedTable(path, f"{folder}/counts-journal", "day", _merge_counts, kept="ENGAGED_SESSIONS > 0")
     stream = (
-        session_events(arriving_events(spark, data_dir))
+        session_events(arriving_events(spark, data_dir, every))
         .where("engaged")
         .select(_slice(), "session_id", "category", F.col("event_timestamp").alias("engaged_us"))
     )
 
     def publish(arrived: DataFrame, batch: int) -> None:
-        touched = add_to_slices(arrived, batch, folder, "slice", _merge_engagements)
-        counts = replace_slices(_count_engagements(touched), f"{folder}/counts", "slice")
-        replace_table(_engagement_report(counts), output, ENGAGED_TABLE)
+        with firsts.condensed(arrived) as engaged:
+            if not firsts.has_journaled(engaged, batch):
+                old = firsts.touched_by(engaged).join(engaged, "session_id", "left_semi")
+                new = _merge_engagements(old.unionByName(engaged))
+                with counts.condensed(_counted(old, -1).union(_counted(new, 1))) as moves:
+                    counts.add(moves, batch)
+            firsts.add(engaged, batch)
 
     run_stream(spark, stream.writeStream.foreachBatch(publish), folder, every)
-    return read_path(spark, location(output, ENGAGED_TABLE), _engagement_report(_count_engagements(stream)).schema)
+    return read_path(spark, path, _merge_counts(_counted(stream, 1)).schema).drop("day")

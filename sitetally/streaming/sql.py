@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from sitetally.reports import sql as report_sql
 from sitetally.reports.sql import AT_HOME, finished_intervals, live_sessions, live_users, live_visitors
 from sitetally.sources.sql import JUDGED_LINES, PAGE_VIEWS, hits
 
@@ -41,5 +42,23 @@ CLOSED_INTERVALS = f"""
         category, count(DISTINCT user_pseudo_id) AS AU, {PAGE_VIEWS} AS PAGE_VIEW
     FROM (
         SELECT *, time_bucket(INTERVAL 30 MINUTE, local_time) AS bucket FROM {hits("events_intraday", "has_params")}
-        QUALIFY bucket + INTERVAL 90 MINUTE <= max(local_time) OVER ())
+        QUALIFY bucket + INTERVAL 90 MINUTE
+            <= max(local_time) FILTER (strftime(local_day, '%Y%m%d') <= event_date) OVER ())
     GROUP BY bucket, category"""
+
+_LIVE_TABLES = " UNION ALL BY NAME ".join(
+    f"SELECT '{name}' AS report, * FROM ({statement})"
+    for name, statement in {
+        "REAL_dashboard": report_sql.REAL_DASHBOARD,
+        "REAL_device": report_sql.REAL_DEVICE,
+        "REAL_region": report_sql.REAL_REGION,
+        "REAL_session": report_sql.REAL_SESSION,
+        "REAL_visitor": report_sql.REAL_VISITOR,
+        "REAL_conversions": report_sql.REAL_CONVERSIONS,
+    }.items()
+)
+
+LIVE_DATABASE = f"""
+    SELECT report, fromTIME, toTIME, coalesce(category, region, newVSreturn) AS segment, AU, PAGE_VIEW, SESSIONS,
+        SESSION_AVG_DUR, MESSAGES, CONSULT_CALLS, SIGN_UPS, DIRECT_JOINS
+    FROM ({_LIVE_TABLES})"""

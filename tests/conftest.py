@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from sitetally.functions import clock
 from sitetally.session import build_session
 from tests.builders import write_tables
 from tests.messy import messy_tables
@@ -32,8 +33,16 @@ def spark(tmp_path_factory, extra_settings):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def today(monkeypatch):
+    """The day of the sample's growing shard."""
+    monkeypatch.setattr(clock, "today", lambda: "20250203")
+
+
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -11,7 +11,7 @@ from sitetally.reports.sql import BROWSER_SUM
 from sitetally.sources import extracts, schema, tables
 from sitetally.store import ingest, sql
 from sitetally.streaming.ingest import export_ingest_stream
-from tests.builders import add_file, event, lines, write_tables
+from tests.builders import add_file, event, files_under, lines, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 SOUND = {"event_date": "20241123", "event_timestamp": "17", "event_name": "click"}
@@ -103,6 +103,43 @@ def test_an_unfit_value_costs_only_itself(spark):
     assert row.event_params == [None, ("a", (None, None, 1.5)), (None, None)]
 
 
+# Each bare or quoted JSON value, and what it is as text, as an integer, as a double and as a boolean.
+LEAVES = {
+    "12": (None, 12, 12.0, None),
+    '"-12"': ("-12", -12, -12.0, None),
+    "12.0": (None, None, 12.0, None),
+    '"12.0"': ("12.0", None, 12.0, None),
+    "1e3": (None, None, 1000.0, None),
+    "1000000007.1700000000": (None, None, 1000000007.17, None),
+    "9223372036854775808": (None, None, 2.0**63, None),
+    "false": (None, None, None, False),
+    '"true"': ("true", None, None, None),
+    r'"_a\"\u00e9\\"': ('_a"é\\', None, None, None),
+}
+
+
+@pytest.mark.parametrize("rest", ["", ', "event_params": []', ', "event_params": [7], "x": 1, "x": 2'])
+def test_each_leaf_is_read_by_its_json_type(spark, rest):
+    def with_field(name):
+        return [f'{line()[:-1]}, "{name}": {value}{rest}}}' for value in LEAVES]
+
+    names = ("user_pseudo_id", "event_timestamp", "is_active_user", "event_name")
+    rows = iter(parse(spark, *(text for name in names for text in with_field(name))))
+    texts, integers, _, booleans = zip(*LEAVES.values())
+    for name, expected, refusal in zip(names, (texts, integers, booleans, texts), ("ok", "bad_timestamp", "ok", "no_name")):
+        found = [(row[name], row.status) for _, row in zip(LEAVES, rows)]
+        assert found == [(value, refusal if value is None else "ok") for value in expected]
+
+
+@pytest.mark.parametrize("other", ["null", "7", r'"{\"key\": \"a\"}"'])
+def test_parameters_are_read_alike_beside_an_unfit_entry_and_repeated_unknown_keys(spark, other):
+    def entry(value):
+        return f'{{"y": 1, "y": 2, "value": {{"string_value": {value}, "int_value": {value}, "double_value": {value}}}}}'
+
+    texts = [f'{line()[:-1]}, "x": 1, "x": 2, "event_params": [{other}, {entry(value)}]}}' for value in LEAVES]
+    assert [row.event_params for row in parse(spark, *texts)] == [[None, (None, leaf[:3])] for leaf in LEAVES.values()]
+
+
 @pytest.mark.parametrize(("load", "store"), [(ingest.export_ingest, "ingested"), (export_ingest_stream, "streamed")])
 def test_events_survive_the_trip_through_an_extract_into_a_report(spark, messy, tmp_path, output, load, store):
     events = tables.daily_events(spark, messy)
@@ -132,8 +169,11 @@ def test_lines_of_split_and_compressed_files_keep_their_numbers(spark, tmp_path)
     assert_same_rows([(row.file_name.rpartition("/")[2], row.line_no, row.line) for row in rows], expected)
 
 
-def test_extract_files_are_loaded_once(spark, tmp_path, output):
+def test_extract_files_are_loaded_once_and_leave_no_copy(spark, tmp_path, output):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = files_under(shared)
     for name, total in (("a.json", 2), ("b.json", 4)):
         (tmp_path / name).write_text(f"{line()}\ncut off {{\n")
         assert ingest.export_ingest(spark, str(tmp_path), output, files=f"{tmp_path}/*.json").count() == total
     assert tables.daily_events(spark, f"{output}/ingested").count() == 2
+    assert files_under(shared) == before

@@ -129,11 +129,13 @@ def test_robots_with_an_ordinary_browser_are_found_by_their_habits(spark):
         *browsing("checker", 1, 0, browser="HeadlessChrome"),
         *browsing("reader", 300, clock.MINUTE),
         *browsing("worker", 900, 35 * clock.SECOND, ("page_view", "scroll", "click"), browser=None),
-        *browsing("copied", 60, 0),
+        *browsing("copied", 300, 0),
+        *browsing("redelivered", 20, clock.MINUTE) * 200,
+        *browsing("look-alike", 300, clock.MINUTE, browser="Cubot Browser"),
         *browsing(None, 900, 1),
     ]
     rows = automation.score_cookies(spark.createDataFrame(events, EVENT)).collect()
-    assert len(rows) == 8 and all(0 <= row.score <= 1 for row in rows)
+    assert len(rows) == 10 and all(0 <= row.score <= 1 for row in rows)
     assert {row.user_pseudo_id: row.reasons for row in rows if row.automated} == {
         "pinger": "never_sleeps,clockwork,never_interacts",
         "scheduled": "clockwork",

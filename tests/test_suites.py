@@ -2,8 +2,10 @@ import shutil
 
 import pytest
 
+from sitetally.functions import clock
 from sitetally.plans.arguments import RefusedRequest
-from sitetally.reports import periods, sql, suites
+from sitetally.plans.realtime import PANELS
+from sitetally.reports import periods, realtime, sql, suites
 from sitetally.sinks.progress import Progress
 from sitetally.sinks.tables import location, read_table, replace_table
 from tests.builders import add_file, event, files_under
@@ -80,6 +82,30 @@ def test_the_live_tables_are_replaced_only_when_all_are_computed(spark, data_dir
     assert files_under(output) == before
 
 
+def test_a_failed_write_leaves_all_live_tables_as_they_were(spark, messy, output, monkeypatch):
+    def failing_for_one(rows, folder, name):
+        if name == "REAL_visitor":
+            raise OSError("stopped")
+        return replace_table(rows, folder, name)
+
+    suites.real_suite_refresh(spark, messy, day="20250202", output=output)
+    before = {name: rows_of(read_table(spark, output, name)) for name in PANELS}
+    monkeypatch.setattr("sitetally.sinks.tables.replace_table", failing_for_one)
+    with pytest.raises(OSError, match="stopped"):
+        suites.real_suite_refresh(spark, messy, output=output)
+    for name, rows in before.items():
+        assert_same_rows(rows_of(read_table(spark, output, name)), rows)
+
+
+@pytest.mark.parametrize("job", [realtime.real_dashboard, realtime.real_conversions])
+def test_a_published_live_table_is_of_the_current_day_and_leaves_nothing_staged(spark, messy, output, monkeypatch, job):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    expected, before = rows_of(job(spark, messy, day="20250202")), files_under(shared)
+    monkeypatch.setattr(clock, "today", lambda: "20250202")
+    assert_same_rows(rows_of(job(spark, messy, output=output)), expected)
+    assert files_under(shared) == before
+
+
 def test_a_stopped_run_whose_snapshot_is_gone_starts_over(spark, tmp_path):
     stopped = Progress.of_open_run(spark, str(tmp_path))
     stopped.mark("snapshot", str(tmp_path / "expired"))

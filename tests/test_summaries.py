@@ -9,14 +9,13 @@ from sitetally.plans.arguments import END, START, RefusedRequest
 from sitetally.plans.historical import USUAL_CODES
 from sitetally.reports import sql
 from sitetally.sinks.tables import location
-from sitetally.sources import tables
 from sitetally.store import summaries
 from tests.builders import add_file, event, files_under, write_tables
 from tests.comparing import assert_matches_sql
 
 
 def test_every_kind_of_report_is_the_same_from_summaries(spark, messy, output):
-    activity = summaries.refresh_summaries(tables.daily_events(spark, messy), START, END, output)
+    activity = summaries.refresh_summaries(spark, messy, START, END, output)
     for name in ("visitor", "newVSreturn", "searchEngine_SET", "visitingTime_SET", "newVSreturn_SUM"):
         report, arguments = catalog.resolve(name, (START, END, USUAL_CODES.get(name)))
         assert_matches_sql(report.build(activity, arguments), messy, sql.HISTORICAL_TABLES[name])
