@@ -198,3 +198,42 @@ ITEM_COUNTS = f"""
     SELECT kind, item, count(*) AS events, CAST(sum(count(*)) OVER (PARTITION BY kind) AS BIGINT) AS total
     FROM (SELECT unnest(['user', 'page']) AS kind, unnest([user_pseudo_id, page]) AS item FROM {DAILY})
     WHERE item IS NOT NULL GROUP BY kind, item"""
+
+PAGE_VALUES = f"""
+    WITH conversions AS (
+        SELECT user_pseudo_id, event_timestamp AS converted, event_name,
+            coalesce(max(amount) FILTER (isfinite(amount)), 0) AS worth
+        FROM (SELECT *, {first_value("value")}.double_value AS amount FROM events_daily)
+        WHERE user_pseudo_id IS NOT NULL AND event_name IN ('sign_up', 'direct_join') GROUP BY ALL),
+    views AS (
+        SELECT DISTINCT user_pseudo_id AS viewer, event_timestamp AS viewed, page
+        FROM {DAILY} WHERE event_name = 'page_view' AND page IS NOT NULL),
+    paths AS (
+        SELECT *, count(*) OVER path AS steps, row_number() OVER (path ORDER BY viewed, page) AS step
+        FROM conversions LEFT JOIN views
+            ON viewer = user_pseudo_id AND viewed BETWEEN converted - 30 * 86400000000 AND converted
+        WINDOW path AS (PARTITION BY user_pseudo_id, converted, event_name))
+    SELECT page, count(DISTINCT (user_pseudo_id, converted, event_name)) AS conversions,
+        sum(if(step = 1, worth, 0)) AS first_worth, sum(if(step = steps, worth, 0)) AS last_worth,
+        sum(worth / steps) AS shared_worth
+    FROM paths GROUP BY page"""
+
+TRAFFIC_ALERTS = f"""
+    WITH counts AS (
+        SELECT local_day, dimension, value, count(*) AS views
+        FROM (
+            SELECT local_day, unnest(['site', 'medium', 'browser', 'page']) AS dimension,
+                unnest([NULL, medium, browser, page]) AS value
+            FROM {page_hits(DAILY)} WHERE event_name = 'page_view')
+        GROUP BY ALL),
+    grid AS (
+        SELECT DATE '2024-12-29' + CAST(days AS INTEGER) AS day, CAST(weeks AS INTEGER) AS weeks, dimension, value
+        FROM range(34) d(days), range(5) w(weeks), (SELECT DISTINCT dimension, value FROM counts))
+    SELECT *, if(PAGE_VIEW > expected, 'surge', 'drop') AS alert
+    FROM (
+        SELECT day, g.dimension, g.value, max(coalesce(views, 0)) FILTER (weeks = 0) AS PAGE_VIEW,
+            median(coalesce(views, 0)) FILTER (weeks > 0) AS expected
+        FROM grid g LEFT JOIN counts c
+            ON local_day = day - 7 * weeks AND c.dimension = g.dimension AND c.value IS NOT DISTINCT FROM g.value
+        GROUP BY ALL)
+    WHERE abs(PAGE_VIEW - expected) > greatest(10, expected / 2)"""

@@ -5,21 +5,24 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import re
 import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from sitetally.analyses import audience, estimates, journeys, overviews, pages
+from sitetally.analyses import anomalies, attribution, audience, estimates, journeys, overviews, pages
+from sitetally.functions import clock
 from sitetally.models import automation, forecast, returns
 from sitetally.plans import catalog
 from sitetally.plans.arguments import RefusedRequest
 from sitetally.reports import database, realtime, requests, suites
 from sitetally.session import build_session
 from sitetally.sinks.tables import read_table, replace_table
-from sitetally.store import audit, backfill, derived, ingest, restatement, summaries, upsert
+from sitetally.store import audit, backfill, derived, erasure, ingest, profiles, repair, restatement, summaries, upsert
 from sitetally.streaming import intervals, panels, reach, sessions
+from sitetally.streaming.database import live_database_stream
 from sitetally.streaming.ingest import export_ingest_stream
 
 JOBS = (
@@ -34,6 +37,9 @@ JOBS = (
     summaries.report_from_summaries,
     restatement.shard_restatement,
     upsert.browser_report_upsert,
+    profiles.visitor_profile_upsert,
+    repair.event_store_repair,
+    erasure.dormant_visitor_erasure,
     backfill.daily_totals_backfill,
     derived.event_params_flatten,
     derived.event_features,
@@ -47,6 +53,7 @@ JOBS = (
     sessions.engaged_sessions_stream,
     sessions.live_sessions_stream,
     intervals.closed_intervals_stream,
+    live_database_stream,
     export_ingest_stream,
     audience.user_visit_days,
     audience.visit_count_distinct,
@@ -61,6 +68,8 @@ JOBS = (
     pages.landing_page_report,
     pages.page_transitions,
     pages.page_flow_rank,
+    attribution.page_value_attribution,
+    anomalies.traffic_anomaly_alerts,
     journeys.signup_funnel,
     journeys.visits_by_inactivity,
     journeys.visitor_identity_groups,
@@ -98,6 +107,15 @@ def _options_of(job: Callable[..., DataFrame]) -> dict[str, inspect.Parameter]:
     return {name: each for name, each in parameters.items() if each.annotation in _OPTION_KINDS}
 
 
+def _when_left_out(parameter: inspect.Parameter) -> dict[str, object]:
+    """An option takes its job's default, unless that is a fixed date: a scheduled command must never get one."""
+    if parameter.name == "day":
+        return {"default": None, "help": "default: the current local day"}
+    if re.search(clock.SHARD_PATTERN, str(parameter.default)):
+        return {"required": True, "help": "days are written yyyyMMdd"}
+    return {"default": parameter.default, "help": "default: %(default)s"}
+
+
 def _read_connection(path: str) -> dict[str, str]:
     """JDBC options come from a file, so that no password shows in the list of processes."""
     try:
@@ -137,10 +155,8 @@ def _parser() -> argparse.ArgumentParser:
         command = names.add_parser(job.__name__, parents=[common], help=summary, description=inspect.getdoc(job))
         for name, parameter in _options_of(job).items():
             if name not in ("data_dir", "output"):
-                default = None if name == "day" else parameter.default
-                hint = "default: the current local day" if name == "day" else "default: %(default)s"
                 flag = f"--{name.replace('_', '-')}"
-                command.add_argument(flag, default=default, help=hint, **_OPTION_KINDS[parameter.annotation])
+                command.add_argument(flag, **_when_left_out(parameter), **_OPTION_KINDS[parameter.annotation])
         if "connection" in inspect.signature(job).parameters:
             _offer_database(command)
         command.set_defaults(run=_run_job, job=job)

@@ -101,3 +101,45 @@ LATE_ARRIVALS = f"""
             CAST(CAST(try_strptime(event_date, '%Y%m%d') AS DATE) - local_day AS INTEGER) AS days_late
         FROM {DAILY})
     GROUP BY day, days_late"""
+
+ERASED_SHARDS = f"""
+    SELECT event_date, count(*) FILTER (expired) AS expired_events,
+        count(DISTINCT user_pseudo_id) FILTER (expired) AS dormant_cookies, count(*) AS rows_after,
+        count(DISTINCT user_pseudo_id) FILTER (NOT expired) AS users_after,
+        count(DISTINCT nullif(user_id, '')) FILTER (NOT expired) AS accounts_after,
+        count(user_first_touch_timestamp) FILTER (NOT expired) AS first_touch_rows
+    FROM (
+        SELECT *, if(user_pseudo_id IS NULL, local_day, max(local_day) OVER (PARTITION BY user_pseudo_id))
+            < DATE '2025-01-03' AS expired
+        FROM {DAILY})
+    GROUP BY event_date"""
+
+REPAIRED_EVENTS = f"""
+    SELECT strftime(local_day, '%Y%m%d') AS event_date, event_timestamp, event_name, user_pseudo_id,
+        coalesce(array_to_string(names, ','), '') AS param_keys,
+        mended[list_position(names, 'ga_session_id')].int_value AS ga_session_id,
+        mended[list_position(names, 'session_engaged')].string_value AS session_engaged, count(*) AS copies
+    FROM (
+        SELECT *, list_transform(firsts, lambda p: CASE
+            WHEN p.key = 'ga_session_id' AND p.value.int_value IS NULL AND p.value.string_value SIMILAR TO '[0-9]{{1,18}}'
+                OR p.key = 'session_engaged' AND p.value.int_value IS NOT NULL AND p.value.string_value IS NULL
+            THEN struct_pack(
+                string_value := CAST(p.value.int_value AS VARCHAR), int_value := TRY_CAST(p.value.string_value AS BIGINT),
+                double_value := p.value.double_value)
+            ELSE p.value END) AS mended
+        FROM (
+            SELECT *, list_transform(names, lambda name: list_filter(event_params, lambda p: p.key = name)[1]) AS firsts
+            FROM (
+                SELECT *, coalesce(list_sort(list_distinct(list_transform(event_params, lambda p: p.key))), []) AS names
+                FROM {DAILY} WHERE year(local_day) BETWEEN 1970 AND 9999)))
+    GROUP BY local_day, event_timestamp, event_name, user_id, user_pseudo_id, user_first_touch_timestamp,
+        is_active_user, device, geo, traffic_source, names, mended"""
+
+VISITOR_PROFILES = f"""
+    SELECT user_pseudo_id, min(event_timestamp) AS first_us, max(event_timestamp) AS last_us,
+        count(DISTINCT event_date) FILTER (is_active_user) AS active_days, count(DISTINCT stamp) AS sessions,
+        {PAGE_VIEWS} AS page_views,
+        first(medium ORDER BY event_timestamp, medium) FILTER (medium IS NOT NULL) AS first_medium,
+        first(category ORDER BY event_timestamp DESC, category) FILTER (category IS NOT NULL) AS last_category,
+        first(user_id ORDER BY event_timestamp DESC, user_id) FILTER (user_id <> '') AS last_account
+    FROM {hits(_RESTATED, "user_pseudo_id IS NOT NULL")} GROUP BY user_pseudo_id"""

@@ -1,6 +1,7 @@
 """The request queue and the command line, which must follow the same rules."""
 
 import json
+import re
 
 import pytest
 
@@ -41,6 +42,12 @@ def test_refused_requests_are_stored_as_typed(spark, sample, output):
     assert sorted(stored.collect()) == sorted(expected.collect())
 
 
+def test_a_requested_range_without_active_users_has_none(spark, tmp_path):
+    asked = {"request_id": 1, "report": "visitor_SET", "args": ["20250101", "20250131"]}
+    data_dir = write_tables(tmp_path, events_daily=[event("2025-01-02", is_active_user=None)], report_requests=[asked])
+    assert requests.requested_range_report(spark, data_dir).first().AU == 0
+
+
 def test_the_command_line_publishes_a_report_as_table_and_to_the_database(spark, sample, tmp_path, output, capsys):
     connection, options = in_process_database(), tmp_path / "database.json"
     options.write_text(json.dumps(connection))
@@ -82,6 +89,16 @@ def test_the_command_line_leaves_flagged_cookies_out_of_a_report(spark, tmp_path
     assert read_table(spark, output, "visitor_SUM").first().PAGE_VIEW == 2
 
 
+@pytest.mark.parametrize("job", cli.JOBS, ids=lambda job: job.__name__)
+def test_no_command_falls_back_on_a_fixed_date(job, capsys):
+    try:
+        given = cli._parser().parse_args(["job", job.__name__, "--data", "in", "--output", "out"])
+    except SystemExit:
+        assert "arguments are required" in capsys.readouterr().err
+    else:
+        assert not re.search("[0-9]{8}", str([value for value in vars(given).values() if not callable(value)]))
+
+
 @pytest.mark.parametrize("command", [[], ["report"], ["job"], *(["job", job.__name__] for job in cli.JOBS)], ids=str)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit) as end:

@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitetally import cli, storage
+from sitetally.analyses import overviews
 from sitetally.functions import clock
 from sitetally.operators.groups import with_group_totals
 from sitetally.reports import periods, ranges, realtime, suites, volumes
 from sitetally.sources import tables
-from tests.builders import add_file, delivery, event, write_tables
+from sitetally.streaming import sessions
+from tests.builders import add_file, delivery, event, micros, write_tables
 
 HOT = 8000
 EVENTS = 3 * HOT
@@ -32,14 +34,15 @@ REPORTS = [
     realtime.real_visitor,
     realtime.real_conversions,
 ]
-# The historical suite runs the reports' own plans.
-OTHER_JOBS = [periods.visit_count, *(job for job in cli.JOBS if job not in (*REPORTS, suites.report_suite_refresh))]
+OTHER_JOBS = [periods.visit_count, *(job for job in cli.JOBS if job not in REPORTS)]
 
 
 @dataclass
 class Work:
     plans: str
     scanned_rows: int
+    written_rows: int
+    shuffled_rows: int
     most_shuffled_rows_in_a_task: int
 
 
@@ -77,6 +80,8 @@ def work_of(spark, extra_settings):
         return Work(
             "\n".join(entry.get("physicalPlanDescription", "") for entry in logged),
             sum(task["Input Metrics"]["Records Read"] for task in tasks),
+            sum(task["Output Metrics"]["Records Written"] for task in tasks),
+            sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
             max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
         )
 
@@ -132,6 +137,39 @@ def test_no_task_gathers_a_hot_key(spark, skewed, work_of, job):
     assert_spreads(work_of(lambda: job(spark, skewed)))
 
 
+@pytest.mark.parametrize("job", [suites.report_suite_refresh, overviews.dimension_scorecard], ids=lambda job: job.__name__)
+def test_no_task_gathers_the_events_without_user_or_session(spark, tmp_path, work_of, job):
+    def anonymous(number):
+        values = dict(zip(("browser", "category", "country", "medium"), f"{number:04}"))
+        return event(f"2025-01-{number % 3 + 1:02} {number % 23:02}:00", None, None, is_active_user=False, **values)
+
+    data_dir = write_tables(tmp_path, events_daily=map(anonymous, range(HOT)))
+    assert_spreads(work_of(lambda: job(spark, data_dir)))
+
+
+def test_visit_count_shuffles_fewer_than_three_rows_for_two_events(spark, sample, work_of):
+    work = work_of(lambda: periods.visit_count(spark, sample))
+    assert work.shuffled_rows < 1.5 * tables.daily_events(spark, sample).count()
+    assert not re.search(r"collect_set\(event_date", work.plans)
+
+
+@pytest.mark.parametrize("job", [sessions.live_sessions_stream, sessions.engaged_sessions_stream])
+def test_a_batch_costs_no_more_after_a_month_than_after_a_day(spark, tmp_path, work_of, job):
+    def visit(time, user):
+        return event(time, user, micros(time) // clock.SECOND, engaged=True)
+
+    def last_batch(days):
+        data_dir, output = str(tmp_path / f"data{days}"), str(tmp_path / f"output{days}")
+        history = [visit(f"2025-01-{31 - day:02} 10:00", f"user{user}") for day in range(days) for user in range(20)]
+        add_file(data_dir, "events_intraday", history)
+        job(spark, data_dir, output)
+        add_file(data_dir, "events_intraday", [visit("2025-01-31 10:05", "last")])
+        work = work_of(lambda: job(spark, data_dir, output).limit(0))
+        return work.scanned_rows, work.written_rows
+
+    assert last_batch(30) == last_batch(1)
+
+
 def test_a_hot_group_is_split_when_its_totals_are_joined_back(spark, work_of):
     rows = storage.stage(spark.range(EVENTS, numPartitions=8).withColumn("key", F.least("id", F.lit(100))))
     work = work_of(lambda: with_group_totals(rows, "key", F.sum("id")))

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitetally import storage
+from sitetally.reports import volumes
 from sitetally.sinks.progress import Progress
 from sitetally.sinks.tables import location, read_path, read_table
 from sitetally.sources import schema, tables
-from sitetally.store import audit, backfill, derived, restatement, sql, upsert
-from tests.builders import add_file, delivery, event, files_under, write_tables
+from sitetally.store import audit, backfill, derived, erasure, profiles, repair, restatement, sql, upsert
+from tests.builders import add_file, delivery, event, files_under, param, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -38,6 +39,105 @@ def test_the_audit_refuses_an_export_of_another_shape(spark, messy, tmp_path):
         audit.shard_quality_audit(spark, str(tmp_path))
 
 
+def test_any_timestamp_is_audited_and_reported(spark, tmp_path):
+    events = [event("2025-01-01", event_timestamp=instant) for instant in (2**63 - 1, -(2**63))] + [event("2025-01-01")]
+    data_dir = write_tables(tmp_path, events_daily=events)
+    assert audit.shard_quality_audit(spark, data_dir).first().off_day == 2
+    days = sorted(row.fromTIME for row in volumes.browser_sum(spark, data_dir).collect())
+    assert days == ["000101010000", "202501010000", "999912310000"]
+
+
+RERUNS = {
+    restatement.shard_restatement: (f"{restatement.STORE}/{tables.DAILY}.parquet", {"20250102", "20250103", "20250105"}),
+    upsert.browser_report_upsert: (f"table={upsert.TABLE}", {f"{day}0000" for day in (20241230, 20250103, 20250105)}),
+    profiles.visitor_profile_upsert: (f"table={profiles.TABLE}", None),
+    derived.event_features: ("table=event_features", None),
+    derived.event_params_flatten: ("table=event_params", None),
+    repair.event_store_repair: (f"{repair.STORE}/{tables.DAILY}.parquet", None),
+}
+
+
+@pytest.mark.parametrize("job", RERUNS, ids=lambda job: job.__name__)
+def test_a_rerun_follows_added_changed_and_emptied_shards(spark, tmp_path, output, job):
+    kept, grown = event("2025-01-01 10:00"), event("2025-01-03 10:00")
+    emptied = event("2024-12-30 10:00", "gone", event_date="20250102")
+    table, changed = RERUNS[job]
+    job(spark, write_tables(tmp_path / "before", events_daily=[kept, emptied, grown]), output=output)
+    before = files_under(f"{output}/{table}")
+
+    data_dir = write_tables(tmp_path / "after", events_daily=[kept, grown, grown, event("2025-01-05 10:00", "new")])
+    for folder in (output, tmp_path / "fresh"):
+        job(spark, data_dir, output=str(folder))
+    assert_same_rows(*(rows_of(spark.read.parquet(f"{folder}/{table}")) for folder in (output, tmp_path / "fresh")))
+    assert changed is None or rewritten(f"{output}/{table}", before) == changed
+
+
+def test_the_versions_of_a_sharded_store_come_from_its_listing(spark, tmp_path):
+    for shard, content in (("20250101", "a"), ("20250102", "b")):
+        (tmp_path / f"event_date={shard}").mkdir()
+        (tmp_path / f"event_date={shard}" / "part.parquet").write_text(content)
+    before = tables.shard_versions(spark, str(tmp_path))
+    (tmp_path / "event_date=20250102" / "part.parquet").write_text("longer")
+    after = tables.shard_versions(spark, str(tmp_path))
+    assert before["20250101"] == after["20250101"] and before["20250102"] != after["20250102"]
+
+
+def test_a_stopped_profile_update_ends_in_the_same_table(spark, tmp_path, output, monkeypatch):
+    def stop(*given):
+        raise OSError("stopped")
+
+    data_dir = write_tables(tmp_path, events_daily=[event("2025-01-01 10:00"), event("2025-01-02 10:00", "v")])
+    profiles.visitor_profile_upsert(spark, data_dir, output)
+    contributions = location(output, profiles.CONTRIBUTIONS)
+    before = files_under(contributions)
+    add_file(data_dir, "events_reexport", delivery("2025-01-05", event("2025-01-02 11:00", "passing")))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(profiles, "replace_values", stop)
+        profiles.visitor_profile_upsert(spark, data_dir, output)
+    add_file(data_dir, "events_reexport", delivery("2025-01-06", event("2025-01-02 12:00", session=2)))
+    assert_matches_sql(profiles.visitor_profile_upsert(spark, data_dir, output), data_dir, sql.VISITOR_PROFILES)
+    assert rewritten(contributions, before) == {"20250102"}
+
+
+def test_erasure_rewrites_only_shards_that_hold_expired_identifiers(spark, tmp_path, output):
+    known = {"user_id": "account", "user_first_touch_timestamp": 1}
+    old = [event("2024-12-01", "dormant", **known), event("2024-12-02", None, **known), event("2024-12-03", **known)]
+    data_dir = write_tables(tmp_path, events_daily=[*old, event("2025-01-03 00:00")])
+    store = tables.store_path(output, erasure.STORE)
+    erasure.dormant_visitor_erasure(spark, data_dir, limit_days=999, output=output)
+    filled = files_under(store)
+    assert_matches_sql(erasure.dormant_visitor_erasure(spark, data_dir, output=output), data_dir, sql.ERASED_SHARDS)
+    assert rewritten(store, filled) == {"20241201", "20241202"}
+
+    erased = files_under(output)
+    assert_matches_sql(erasure.dormant_visitor_erasure(spark, data_dir, output=output), data_dir, sql.ERASED_SHARDS)
+    assert files_under(output) == erased and len(files_under(store)) == 4
+    left, original = (tables.daily_events(spark, folder) for folder in (f"{output}/erased", data_dir))
+    assert_same_rows(*(rows_of(events.drop(*erasure.IDENTIFIERS)) for events in (left, original)))
+
+
+@pytest.mark.parametrize("arguments", [{"as_of": "20250230"}, {"limit_days": 0}, {"limit_days": -3}])
+def test_erasure_checks_its_arguments_first(spark, messy, tmp_path, arguments):
+    with pytest.raises(ValueError):
+        erasure.dormant_visitor_erasure(spark, messy, output=str(tmp_path), **arguments)
+    assert not list(tmp_path.iterdir())
+
+
+def test_repair_sets_undatable_events_aside_and_has_nothing_to_do_twice(spark, tmp_path, output):
+    misplaced = [param("session_engaged", 1), None, param("ga_session_id", "007"), param("ga_session_id", 8)]
+    sound = [param("ga_session_id", 7), param("session_engaged", "1")]
+    events = [event("2025-01-01", event_params=misplaced, event_date="20250103"), event("2025-01-01", event_params=sound)]
+    data_dir = write_tables(tmp_path, events_daily=[*events, event("2025-01-01", event_timestamp=2**63 - 1)])
+    (row,) = repair.event_store_repair(spark, data_dir, output).collect()
+    assert (row.event_date, *row[4:]) == ("20250101", "ga_session_id,session_engaged", 7, "1", 2)
+    assert read_table(spark, output, repair.QUARANTINE).first().event_timestamp == 2**63 - 1
+
+    repair.event_store_repair(spark, f"{output}/repaired", f"{output}/again")
+    assert_same_rows(*(rows_of(tables.daily_events(spark, f"{output}/{name}")) for name in ("repaired", "again/repaired")))
+    with pytest.raises(ValueError, match="its own input"):
+        repair.event_store_repair(spark, f"{output}/repaired", output)
+
+
 def test_restatement_writes_only_shards_with_a_newer_delivery(spark, tmp_path, output):
     events = [event(f"2025-01-0{day} 10:00") for day in (1, 2)]
     data_dir, store = write_tables(tmp_path / "all", events_daily=events), tables.store_path(output, restatement.STORE)

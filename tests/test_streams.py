@@ -2,6 +2,7 @@
 
 import random
 import threading
+import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -9,8 +10,10 @@ import pytest
 
 from sitetally.functions import clock
 from sitetally.reports.sql import REAL_DASHBOARD
-from sitetally.sinks.tables import replace_table
-from sitetally.streaming import increments, ingest, intervals, panels, reach, sessions, sql
+from sitetally.sinks.database import in_process_database, read_database_table
+from sitetally.sinks.tables import location, read_table, replace_table
+from sitetally.sources import tables
+from sitetally.streaming import database, increments, ingest, intervals, panels, reach, runner, sessions, sql
 from tests.builders import add_file, event, files_under, write_tables
 from tests.comparing import assert_matches_sql, rows_of
 from tests.messy import messy_tables
@@ -25,6 +28,8 @@ STREAMS = {
     reach.real_users_approx_stream: ("events_intraday", sql.EXACT_USERS_SO_FAR),
     sessions.engaged_sessions_stream: ("events_intraday", sql.ENGAGED_SESSIONS),
     sessions.live_sessions_stream: ("events_intraday", sql.LIVE_SESSIONS),
+    intervals.closed_intervals_stream: ("events_intraday", sql.CLOSED_INTERVALS),
+    database.live_database_stream: ("events_intraday", sql.LIVE_DATABASE),
     ingest.export_ingest_stream: ("export_lines", sql.LOADED_LINE_COUNTS),
 }
 
@@ -37,8 +42,7 @@ def forget_commit(output, batch):
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_the_table_is_right_after_every_batch_and_after_a_replay(spark, tmp_path, output, monkeypatch, job):
-    monkeypatch.setattr(increments, "MOST_PARTS", 1)
+def test_the_table_is_right_after_every_batch_and_after_a_replay(spark, tmp_path, output, job):
     table, statement = STREAMS[job]
     rows = messy_tables(seed=11)[table]
     random.Random(3).shuffle(rows)
@@ -79,50 +83,103 @@ def test_an_earlier_engaged_event_moves_the_count(spark, tmp_path, output):
 def test_sessions_of_earlier_hours_are_not_rewritten(spark, tmp_path, output):
     add_file(tmp_path, "events_intraday", [event("2025-02-03 01:00", session=1738512000)])
     sessions.live_sessions_stream(spark, str(tmp_path), output)
-    before = files_under(output)
+    table = location(output, sessions.SESSIONS_TABLE)
+    before = files_under(table)
     add_file(tmp_path, "events_intraday", [event("2025-02-03 09:00", session=1738540800)])
     assert sessions.live_sessions_stream(spark, str(tmp_path), output).count() == 2
-    assert before < files_under(output)
+    assert before < files_under(table)
 
 
-def test_a_merged_slice_no_longer_needs_its_old_partials(spark, tmp_path, output, monkeypatch):
-    monkeypatch.setattr(increments, "MOST_PARTS", 2)
-    for batch in range(4):
+@pytest.mark.parametrize("job", [sessions.live_sessions_stream, panels.real_device_stream], ids=lambda job: job.__name__)
+def test_superseded_files_do_not_pile_up(spark, tmp_path, output, job):
+    shared, counts = spark.conf.get("spark.checkpoint.dir"), []
+    for batch in range(3):
         add_file(tmp_path, "events_intraday", [event(f"2025-02-03 10:0{batch}")])
-        assert sessions.live_sessions_stream(spark, str(tmp_path), output).first().events == batch + 1
-        if batch == 2:
-            # Ruined on purpose: the last batch would fail if it read them.
-            partials = list(Path(output).glob("_streams/*/slices/*/kind=partial/*/*.parquet"))
-            assert [path.write_text("ruined") for path in partials]
+        job(spark, str(tmp_path), output=output)
+        counts.append(len(files_under(output)) + len(files_under(shared)))
+    assert counts[2] == counts[1]
+
+
+def test_a_batch_that_stops_between_its_tables_moves_a_count_once(spark, tmp_path, output, monkeypatch):
+    def after(*times):
+        add_file(tmp_path, "events_intraday", [event(each, engaged=True) for each in times])
+        return rows_of(sessions.engaged_sessions_stream(spark, str(tmp_path), output))
+
+    def stop_before_the_sessions(table, rows, batch):
+        assert table.column != "slice", "stopped"
+        return add(table, rows, batch)
+
+    add = increments.SlicedTable.add
+    after("2025-02-03 00:10")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(increments.SlicedTable, "add", stop_before_the_sessions)
+        after("2025-02-02 23:50")
+    assert after() == [("202502022300", "202502022359", "desktop", 1)]
 
 
-def test_a_closed_interval_is_appended_once_and_never_changes(spark, tmp_path, output):
+def test_late_events_are_appended_to_the_log_as_corrections(spark, tmp_path, output):
     def after(*events):
         add_file(tmp_path, "events_intraday", events)
         return sorted(rows_of(intervals.closed_intervals_stream(spark, str(tmp_path), 120, 10, output)))
 
-    evening = ("202502032200", "202502040000", "desktop", 2, 3)
-    assert after(event("2025-02-03 22:00"), event("2025-02-04 00:09")) == []
-    assert after(event("2025-02-03 23:00"), event("2025-02-03 23:59", "v"), event("2025-02-04 00:10")) == [evening]
-    night = ("202502040000", "202502040200", "desktop", 1, 2)
-    assert after(event("2025-02-03 22:30", "too late"), event("2025-02-04 03:00")) == [evening, night]
+    evening, night = ("202502032200", "202502040000", "desktop"), ("202502040000", "202502040200", "desktop")
+    from_the_future = event("2025-02-06 12:00", event_date="20250203")
+    assert after(event("2025-02-03 22:00"), event("2025-02-04 00:09"), from_the_future) == []
+    closing = event("2025-02-03 23:00"), event("2025-02-03 23:59", "v"), event("2025-02-04 00:10")
+    assert after(*closing) == [(*evening, 2, 3)]
+    late = event("2025-02-03 22:30", "late"), event("2025-02-03 22:31"), event("2025-02-04 03:00")
+    assert after(*late) == [(*evening, 3, 5), (*night, 1, 2)]
+    log = sorted(rows_of(read_table(spark, output, "closed_intervals_120")))
+    assert log == [(*evening, 1, 2, True, 2), (*evening, 2, 3, False, 1), (*night, 1, 2, False, 2)]
+
+
+def test_a_panel_stream_keeps_its_database_table_current(spark, tmp_path, output):
+    connection = in_process_database()
+    for users, user in enumerate("uv", 1):
+        add_file(tmp_path, "events_intraday", [event("2025-02-03 10:00", user), event("2025-02-03 11:00")])
+        panels.real_dashboard_stream(spark, str(tmp_path), output=output, connection=connection)
+        assert read_database_table(spark, connection, "REAL_dashboard_live").first().AU == users
+
+
+def test_a_stream_started_on_an_empty_folder_reads_the_first_shard_folder(spark, tmp_path, output, monkeypatch):
+    source, published = tmp_path / "events_intraday.parquet", threading.Event()
+    source.mkdir()
+    plain = write_tables(tmp_path / "plain", events_intraday=[event("2025-02-03 10:00"), event("2025-02-03 11:00")])
+    monkeypatch.setattr(panels, "copy_reports", lambda *given: published.set())
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(panels.real_dashboard_stream, spark, str(tmp_path), "20250203", output, "1 second")
+        time.sleep(3)
+        tables.intraday_events(spark, plain).write.mode("append").partitionBy("event_date").parquet(str(source))
+        published.wait(90)
+        for query in spark.streams.active:
+            query.stop()
+    assert rows_of(running.result()) == [("202502031000", "202502031059", 1, 1, 0)]
 
 
-def test_a_running_panel_moves_on_to_the_next_day_at_midnight(spark, tmp_path, output, monkeypatch):
+def test_a_running_panel_finishes_the_old_day_before_it_moves_on(spark, tmp_path, output, monkeypatch):
     add_file(tmp_path, "events_intraday", [event(f"2025-02-0{day} {hour}:00") for day in (3, 4) for hour in (10, 11)])
-    seconds_left, published, new_day = {"20250203": 8, "20250204": 600}, [], threading.Event()
+    seconds_left, published, new_day = {"20250203": 10, "20250204": 600}, {}, threading.Event()
     monkeypatch.setattr(clock, "today", lambda: min(seconds_left))
     monkeypatch.setattr(clock, "seconds_left", seconds_left.pop)
+    monkeypatch.setattr(runner, "GRACE_SECONDS", 0)
+    run_stream = runner.run_stream
+
+    def with_a_last_file(*given):
+        if still_running := run_stream(*given):
+            add_file(tmp_path, "events_intraday", [event("2025-02-03 10:30", "just before midnight")])
+        return still_running
 
     def watched(rows, folder, name):
-        published.extend(row.fromTIME for row in replace_table(rows, folder, name).collect())
+        published.update((row.fromTIME, row.AU) for row in replace_table(rows, folder, name).collect())
         if "202502041000" in published:
             new_day.set()
 
+    monkeypatch.setattr(runner, "run_stream", with_a_last_file)
     monkeypatch.setattr(panels, "replace_table", watched)
     with ThreadPoolExecutor() as pool:
         running = pool.submit(panels.real_dashboard_stream, spark, str(tmp_path), None, output, "1 second")
-        arrived = new_day.wait(90)
+        new_day.wait(120)
         for query in spark.streams.active:
             query.stop()
-    assert rows_of(running.result()) == [("202502041000", "202502041059", 1, 1, 0)] and arrived
+    assert rows_of(running.result()) == [("202502041000", "202502041059", 1, 1, 0)]
+    assert published == {"202502031000": 2, "202502041000": 1}
