@@ -31,7 +31,7 @@ def find_anomalies(events: DataFrame, start: str, end: str) -> DataFrame:
     first, last = clock.start_of_day(start), clock.start_of_day(end)
     read = F.col("event_timestamp").between(first - 7 * WEEKS * clock.DAY, last + clock.DAY - 1)
     values = {"site": F.lit(None).cast("string"), **{name: F.col(name) for name in WATCHED}}
-    series = F.array(*(F.struct(F.lit(name).alias("dimension"), value.alias("value")) for name, value in values.items()))
+    series = F.array(*(F.struct(F.lit(name).alias("dimension"), values[name].alias("value")) for name in values))
     views = to_page_activity(events.where(read & fields.is_named("page_view")))
     days = views.select(clock.bucket_start("first_us", clock.DAY).alias("day"), F.inline(series))
     counts = days.groupBy("day", "dimension", "value").count().withColumn("age", F.explode(F.lit([*range(WEEKS + 1)])))

@@ -17,6 +17,16 @@ def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
     return rows.join(rows.groupBy(key).agg(*totals).hint("rebalance"), key)
 
 
+def smallest_of_all(rows: DataFrame, column: str) -> Column:
+    """The smallest value of a column in all rows.
+
+    The subquery carries every column along. Both uses of ``rows`` then prune alike, so Spark reuses
+    the shuffle behind them instead of scanning the events again.
+    """
+    whole_row = F.struct(column, *(name for name in rows.columns if name != column))
+    return rows.select(F.min(F.when(F.isnotnull(column), whole_row))[column]).scalar()
+
+
 def with_totals_before(
     rows: DataFrame,
     keys: Sequence[str],

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from sitetally.functions import clock, periods
 from sitetally.functions.aggregates import nulls_last
 from sitetally.functions.clock import Grain
+from sitetally.operators.groups import smallest_of_all
 
 # Visiting days from the tenth on share one label.
 LAST_NUMBERED_VISIT = 9
 LATER_VISITS = "10_over"
 
 _MEASURES = ("AU", "PAGE_VIEW", "SESSIONS", "ENGAGED_SESSIONS")
+_BLOCK = 30 * clock.MINUTE
 
 
 def by_shard(user: str) -> WindowSpec:
@@ -25,14 +27,8 @@ def visit_label(number: Column) -> Column:
     return F.when(number > LAST_NUMBERED_VISIT, LATER_VISITS).otherwise(number.cast("string"))
 
 
-def _moment() -> list[Column]:
-    """One visitor at one instant, as columns that are never null, so that two aggregates by them join in place."""
-    user = F.col("active_user")
-    return [F.col("first_us"), user.isNotNull().alias("is_active"), F.coalesce(user, F.lit("")).alias("visitor")]
-
-
 def _marks(activity: DataFrame, opening_session: bool) -> DataFrame:
-    """The few moments at which sessions start or first engage, or a visitor first appears in another day's shard.
+    """A row with its ``role`` for each moment where a session starts or first engages, or a visitor is filed late.
 
     Events compete for a mark with those of the same claim, and the earliest wins. Every start stands alone.
     The engaged events compete within their session, and with ``opening_session`` all others with each other.
@@ -43,43 +39,51 @@ def _marks(activity: DataFrame, opening_session: bool) -> DataFrame:
         shared = [F.when(F.lit(name in rivals_share), F.col(name)).alias(name) for name in columns]
         return F.when(applies, F.struct(F.lit(role).alias("role"), *shared))
 
-    def winners(role: str, name: str) -> Column:
-        return F.collect_set(F.when(F.col("role") == role, F.col(name)))
-
     claims = F.array(
         claim("start", F.col("started") & F.isnotnull("session_id"), "session_id", "active_user", "first_us"),
-        claim("engaged", F.isnotnull("engaged_us"), "session_id"),
-        claim("engaged", F.isnotnull("unengaged_us") & F.lit(opening_session)),
+        claim("engaged", F.lit(True), "session_id"),
         claim("shard", ~F.col("on_time"), "active_user", "event_date"),
     )
-    return (
+    entry = F.struct("first_us", *nulls_last("session_id", "active_user"))
+    is_other = (F.col("claim.role") == "engaged") & F.isnull("engaged_us")
+    won = (
         activity.withColumn("claim", F.explode(claims))
         .where(F.isnotnull("claim"))
-        .groupBy(F.xxhash64("claim"), "claim")
-        .agg(F.min(F.struct("first_us", *nulls_last("session_id", "active_user"))).alias("first"))
-        .select("first.*", "claim.role", "claim.event_date")
-        .groupBy(*_moment())
-        .agg(
-            F.count_if(F.col("role") == "start").alias("SESSIONS"),
-            F.size(winners("engaged", "session_id")).alias("ENGAGED_SESSIONS"),
-            winners("shard", "event_date").alias("other_shards"),
-        )
+        .groupBy(F.xxhash64("claim").alias("hash"), "claim")
+        .agg(F.min(F.when(~is_other, entry)).alias("first"), F.min(F.when(is_other, entry)).alias("opening"))
     )
+    opening = F.col("opening")
+    opens = (opening == smallest_of_all(won, "opening")) & ~opening["no_session_id"] & F.lit(opening_session)
+    winners = F.array_distinct(F.array("first", F.when(opens, opening)))
+    marks = won.select("claim", F.explode(winners).alias("mark")).where(F.isnotnull("mark"))
+    return marks.select("mark.first_us", "mark.active_user", "claim.role", F.col("claim.event_date").alias("filed_in"))
 
 
 def _moments(activity: DataFrame, opening_session: bool) -> DataFrame:
-    """The measures of each moment, its ``last_shard``, and ``shards`` among which every one of a visitor's occurs."""
-    activity = activity.withColumn("on_time", F.col("event_date") == clock.day_label("first_us"))
-    totals = F.max("event_date").alias("last_shard"), F.max("on_time").alias("on_time")
-    moments = activity.groupBy(*_moment()).agg(*totals, F.sum("page_views").alias("PAGE_VIEW"))
-    moments = moments.join(_marks(activity, opening_session), ["first_us", "is_active", "visitor"], "left")
-    own = F.array("last_shard", F.when(F.col("on_time"), clock.day_label("first_us")).otherwise(F.col("last_shard")))
-    return moments.fillna(0, ["SESSIONS", "ENGAGED_SESSIONS"]).withColumns(
-        {
-            "shards": F.array_union(own, F.coalesce("other_shards", F.array())),
-            "active_user": F.when(F.col("is_active"), F.col("visitor")),
-            "AU": F.col("is_active").cast("long"),
-        }
+    """The measures of each moment, its ``last_shard``, and ``shards`` among which every one of a visitor's occurs.
+
+    An instant is grouped as a session window of its own. Spark then merges its events before the shuffle, but
+    deals them by visitor and ``block`` alone, so a block's moments can be summed without a second shuffle.
+    """
+    own_day = clock.day_label("first_us")
+    activity = activity.withColumn("on_time", F.col("event_date") == own_day)
+    # Doubled, since windows that touch would be merged.
+    instant = F.session_window(F.timestamp_micros(2 * (F.col("first_us") - F.col("block"))), "1 microsecond")
+    shards = F.array("last_shard", "filed_in", F.when(F.col("on_time"), own_day))
+    return (
+        activity.select("first_us", "active_user", "event_date", "on_time", "page_views")
+        .unionByName(_marks(activity, opening_session), allowMissingColumns=True)
+        .withColumn("block", clock.bucket_start("first_us", _BLOCK))
+        .groupBy("block", "active_user", "filed_in", instant)
+        .agg(
+            *(F.max(name).alias(name) for name in ("first_us", "on_time")),
+            F.max("event_date").alias("last_shard"),
+            F.sum("page_views").alias("PAGE_VIEW"),
+            F.count_if(F.col("role") == "start").alias("SESSIONS"),
+            F.count_if(F.col("role") == "engaged").alias("ENGAGED_SESSIONS"),
+        )
+        .withColumn("shards", F.array_distinct(F.array_compact(shards)))
+        .withColumn("AU", F.col("active_user").isNotNull().cast("long"))
     )
 
 
@@ -91,15 +95,16 @@ def by_visit_count(activity: DataFrame, code: str, opening_session: bool = True)
     visiting day that has such an event) and then summed. So ``AU`` counts an active user again at
     every moment. Engaged sessions follow :func:`sitetally.operators.volumes.volumes`.
 
-    The window sees one row per visitor, shard and period, however many events the visitor has.
+    The window sees one row per visitor, shard, period and half hour, however many events the visitor has.
     """
     sums = [F.sum(name).alias(name) for name in _MEASURES]
     # A moment's earlier shards carry no measures, but they are visiting days and take up a number.
     counts = (F.col("event_date") == F.col("last_shard")).alias("counts")
     visiting_days = (
         _moments(activity, opening_session)
-        .withColumn("event_date", F.explode("shards"))
-        .groupBy("active_user", "event_date", counts, periods.period_number(code, "first_us").alias("period"))
+        .withColumn("event_date", F.explode_outer("shards"))
+        .withColumn("period", periods.period_number(code, "first_us"))
+        .groupBy("block", "active_user", "filed_in", "event_date", counts, "period")
         .agg(F.min("first_us").alias("first_us"), F.max("first_us").alias("last_us"), *sums)
     )
     return (

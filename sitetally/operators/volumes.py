@@ -4,27 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitetally.functions import clock
 from sitetally.functions.aggregates import nulls_last
 from sitetally.functions.clock import Grain
 from sitetally.operators.activity import condense, started_session
+from sitetally.operators.groups import smallest_of_all
 
 VOLUMES = ("PAGE_VIEW", "SESSIONS", "ENGAGED_SESSIONS")
 
 
-def _earliest_opening(rows: DataFrame) -> Column:
-    """The smallest ``opening`` of all rows.
-
-    The subquery carries every column along. Both uses of ``rows`` then prune alike, so Spark reuses
-    the shuffle behind them instead of scanning the events again.
-    """
-    whole_row = F.struct("opening", *(name for name in rows.columns if name != "opening"))
-    return rows.select(F.min(F.when(F.isnotnull("opening"), whole_row))["opening"]).scalar()
-
-
 def volumes(activity: DataFrame, dims: Sequence[str], grain: Grain, opening_session: bool = True) -> DataFrame:
     """The ``VOLUMES`` per ``bucket`` and dimension value, null values included.
 
@@ -56,7 +47,7 @@ def volumes(activity: DataFrame, dims: Sequence[str], grain: Grain, opening_sess
         )
     )
     if opening_session:
-        is_earliest = F.col("opening").eqNullSafe(_earliest_opening(rows))
+        is_earliest = F.col("opening").eqNullSafe(smallest_of_all(rows, "opening"))
         adds_one = is_earliest & F.col("opening.session_id").isNotNull() & ~F.col("opening.marked")
         rows = rows.withColumn("ENGAGED_SESSIONS", F.col("ENGAGED_SESSIONS") + F.when(adds_one, 1).otherwise(0))
     return rows.drop("opening")

@@ -68,8 +68,10 @@ class Ledger:
     name: str
 
     def read(self) -> dict[str, Any]:
+        if not storage.exists(self.spark, self._file):
+            return {}
         try:
-            return json.loads(storage.read_note(self.spark, self._file)) if storage.exists(self.spark, self._file) else {}
+            return json.loads(storage.read_note(self.spark, self._file))
         except ValueError:
             return {}
 

@@ -109,7 +109,8 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def same_place(spark: SparkSession, one: str, other: str) -> bool:
-    first, second = (system.makeQualified(location) for system, location in (_locate(spark, one), _locate(spark, other)))
+    places = (_locate(spark, path) for path in (one, other))
+    first, second = (system.makeQualified(location) for system, location in places)
     return first.equals(second)
 
 

@@ -53,7 +53,8 @@ def update_profiles(events: DataFrame, versions: dict[str, str], output: str, le
 
     ledger.write(recorded | dict.fromkeys(shards))
     with storage.scratch_folder(spark, "profiles") as scratch:
-        fresh, kept = storage.stage(fresh.hint("rebalance", "event_date"), scratch), read_path(spark, path, fresh.schema)
+        fresh = storage.stage(fresh.hint("rebalance", "event_date"), scratch)
+        kept = read_path(spark, path, fresh.schema)
         current = kept.where(~changed & F.col("event_date").isin(list(versions))).unionByName(fresh)
         if recorded and all(recorded.values()):
             touched = storage.stage(kept.where(changed).unionByName(fresh).select(_USER).distinct(), scratch)

@@ -121,10 +121,12 @@ REPAIRED_EVENTS = f"""
         mended[list_position(names, 'session_engaged')].string_value AS session_engaged, count(*) AS copies
     FROM (
         SELECT *, list_transform(firsts, lambda p: CASE
-            WHEN p.key = 'ga_session_id' AND p.value.int_value IS NULL AND p.value.string_value SIMILAR TO '[0-9]{{1,18}}'
+            WHEN p.key = 'ga_session_id' AND p.value.int_value IS NULL
+                AND p.value.string_value SIMILAR TO '[0-9]{{1,18}}'
                 OR p.key = 'session_engaged' AND p.value.int_value IS NOT NULL AND p.value.string_value IS NULL
             THEN struct_pack(
-                string_value := CAST(p.value.int_value AS VARCHAR), int_value := TRY_CAST(p.value.string_value AS BIGINT),
+                string_value := CAST(p.value.int_value AS VARCHAR),
+                int_value := TRY_CAST(p.value.string_value AS BIGINT),
                 double_value := p.value.double_value)
             ELSE p.value END) AS mended
         FROM (

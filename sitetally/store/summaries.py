@@ -38,7 +38,8 @@ def _with_versions(events: DataFrame, versions: Mapping[str, str]) -> DataFrame:
 
 def refresh_summaries(spark: SparkSession, data_dir: str, start: str, end: str, path: str) -> DataFrame:
     """Summarize the range's new, changed and vanished shards again, and return the range's activity rows."""
-    current = {shard: version for shard, version in tables.daily_versions(spark, data_dir).items() if start <= shard <= end}
+    versions = tables.daily_versions(spark, data_dir)
+    current = {shard: version for shard, version in versions.items() if start <= shard <= end}
     events = tables.daily_events(spark, data_dir)
     schema = _with_versions(events, {}).schema
 

@@ -82,7 +82,8 @@ def _merge_visitors(rows: DataFrame) -> DataFrame:
 
 def _gains(seen: DataFrame, known: DataFrame) -> DataFrame:
     """What a batch adds to each row of the log: all its page views, and the users that are new there."""
-    visitor = F.struct(*_ROW, "user_pseudo_id").alias("visitor")
-    rows = seen.select("*", visitor).join(known.select(visitor, F.lit(True).alias("known")), "visitor", "left")
+    visitor = [*_ROW, "user_pseudo_id"]
+    rows = seen.unionByName(known.select(*visitor, F.lit(True).alias("known")), allowMissingColumns=True)
+    rows = rows.groupBy(*visitor).agg(*(F.max(name).alias(name) for name in ("PAGE_VIEW", "latest_us", "known")))
     is_new = F.col("known").isNull() & F.col("user_pseudo_id").isNotNull()
-    return _summed(rows.withColumn("AU", is_new.cast("long")), *_ROW)
+    return _summed(rows.where(F.isnotnull("PAGE_VIEW")).withColumn("AU", is_new.cast("long")), *_ROW)

@@ -80,7 +80,8 @@ def _counted(engagements: DataFrame, each: int) -> DataFrame:
 
 
 def _merge_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("day", "fromTIME", "toTIME", "category").agg(F.sum("ENGAGED_SESSIONS").alias("ENGAGED_SESSIONS"))
+    total = F.sum("ENGAGED_SESSIONS").alias("ENGAGED_SESSIONS")
+    return rows.groupBy("day", "fromTIME", "toTIME", "category").agg(total)
 
 
 def engaged_sessions_stream(

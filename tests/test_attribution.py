@@ -17,8 +17,9 @@ def conversion(time, worth, user="u"):
 
 def test_a_path_reaches_back_exactly_thirty_days(spark, tmp_path):
     views = {"2024-12-01 23:59:59.999999": "/old", "2024-12-02": "/a", "2024-12-20": "/a", "2025-01-01": "/b"}
-    conversions = [conversion("2025-01-01", worth) for worth in (9.0, 3.0, math.inf)] + [conversion("2025-01-01", 5.0, "v")]
-    data_dir = write_tables(tmp_path, events_daily=[*(event(at, page=page) for at, page in views.items()), *conversions])
+    events = [event(at, page=page) for at, page in views.items()] + [conversion("2025-01-01", 5.0, "v")]
+    events += [conversion("2025-01-01", worth) for worth in (9.0, 3.0, math.inf)]
+    data_dir = write_tables(tmp_path, events_daily=events)
     found = rows_of(attribution.page_value_attribution(spark, data_dir))
     assert set(found) == {("/a", 1, 9.0, 0.0, 6.0), ("/b", 1, 0.0, 9.0, 3.0), (None, 1, 5.0, 5.0, 5.0)}
 

@@ -126,7 +126,8 @@ def test_each_leaf_is_read_by_its_json_type(spark, rest):
     names = ("user_pseudo_id", "event_timestamp", "is_active_user", "event_name")
     rows = iter(parse(spark, *(text for name in names for text in with_field(name))))
     texts, integers, _, booleans = zip(*LEAVES.values())
-    for name, expected, refusal in zip(names, (texts, integers, booleans, texts), ("ok", "bad_timestamp", "ok", "no_name")):
+    refusals = ("ok", "bad_timestamp", "ok", "no_name")
+    for name, expected, refusal in zip(names, (texts, integers, booleans, texts), refusals):
         found = [(row[name], row.status) for _, row in zip(LEAVES, rows)]
         assert found == [(value, refusal if value is None else "ok") for value in expected]
 
@@ -134,7 +135,8 @@ def test_each_leaf_is_read_by_its_json_type(spark, rest):
 @pytest.mark.parametrize("other", ["null", "7", r'"{\"key\": \"a\"}"'])
 def test_parameters_are_read_alike_beside_an_unfit_entry_and_repeated_unknown_keys(spark, other):
     def entry(value):
-        return f'{{"y": 1, "y": 2, "value": {{"string_value": {value}, "int_value": {value}, "double_value": {value}}}}}'
+        leaves = ", ".join(f'"{kind}_value": {value}' for kind in ("string", "int", "double"))
+        return f'{{"y": 1, "y": 2, "value": {{{leaves}}}}}'
 
     texts = [f'{line()[:-1]}, "x": 1, "x": 2, "event_params": [{other}, {entry(value)}]}}' for value in LEAVES]
     assert [row.event_params for row in parse(spark, *texts)] == [[None, (None, leaf[:3])] for leaf in LEAVES.values()]

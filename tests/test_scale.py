@@ -137,7 +137,7 @@ def test_no_task_gathers_a_hot_key(spark, skewed, work_of, job):
     assert_spreads(work_of(lambda: job(spark, skewed)))
 
 
-@pytest.mark.parametrize("job", [suites.report_suite_refresh, overviews.dimension_scorecard], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [suites.report_suite_refresh, overviews.dimension_scorecard])
 def test_no_task_gathers_the_events_without_user_or_session(spark, tmp_path, work_of, job):
     def anonymous(number):
         values = dict(zip(("browser", "category", "country", "medium"), f"{number:04}"))
@@ -150,7 +150,7 @@ def test_no_task_gathers_the_events_without_user_or_session(spark, tmp_path, wor
 def test_visit_count_shuffles_fewer_than_three_rows_for_two_events(spark, sample, work_of):
     work = work_of(lambda: periods.visit_count(spark, sample))
     assert work.shuffled_rows < 1.5 * tables.daily_events(spark, sample).count()
-    assert not re.search(r"collect_set\(event_date", work.plans)
+    assert "ObjectHashAggregate" not in work.plans
 
 
 @pytest.mark.parametrize("job", [sessions.live_sessions_stream, sessions.engaged_sessions_stream])

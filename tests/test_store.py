@@ -48,7 +48,7 @@ def test_any_timestamp_is_audited_and_reported(spark, tmp_path):
 
 
 RERUNS = {
-    restatement.shard_restatement: (f"{restatement.STORE}/{tables.DAILY}.parquet", {"20250102", "20250103", "20250105"}),
+    restatement.shard_restatement: (f"restated/{tables.DAILY}.parquet", {"20250102", "20250103", "20250105"}),
     upsert.browser_report_upsert: (f"table={upsert.TABLE}", {f"{day}0000" for day in (20241230, 20250103, 20250105)}),
     profiles.visitor_profile_upsert: (f"table={profiles.TABLE}", None),
     derived.event_features: ("table=event_features", None),
@@ -126,14 +126,16 @@ def test_erasure_checks_its_arguments_first(spark, messy, tmp_path, arguments):
 def test_repair_sets_undatable_events_aside_and_has_nothing_to_do_twice(spark, tmp_path, output):
     misplaced = [param("session_engaged", 1), None, param("ga_session_id", "007"), param("ga_session_id", 8)]
     sound = [param("ga_session_id", 7), param("session_engaged", "1")]
-    events = [event("2025-01-01", event_params=misplaced, event_date="20250103"), event("2025-01-01", event_params=sound)]
+    late = event("2025-01-01", event_params=misplaced, event_date="20250103")
+    events = [late, event("2025-01-01", event_params=sound)]
     data_dir = write_tables(tmp_path, events_daily=[*events, event("2025-01-01", event_timestamp=2**63 - 1)])
     (row,) = repair.event_store_repair(spark, data_dir, output).collect()
     assert (row.event_date, *row[4:]) == ("20250101", "ga_session_id,session_engaged", 7, "1", 2)
     assert read_table(spark, output, repair.QUARANTINE).first().event_timestamp == 2**63 - 1
 
     repair.event_store_repair(spark, f"{output}/repaired", f"{output}/again")
-    assert_same_rows(*(rows_of(tables.daily_events(spark, f"{output}/{name}")) for name in ("repaired", "again/repaired")))
+    once, twice = (tables.daily_events(spark, f"{output}/{name}") for name in ("repaired", "again/repaired"))
+    assert_same_rows(rows_of(once), rows_of(twice))
     with pytest.raises(ValueError, match="its own input"):
         repair.event_store_repair(spark, f"{output}/repaired", output)
 

@@ -90,7 +90,7 @@ def test_sessions_of_earlier_hours_are_not_rewritten(spark, tmp_path, output):
     assert before < files_under(table)
 
 
-@pytest.mark.parametrize("job", [sessions.live_sessions_stream, panels.real_device_stream], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [sessions.live_sessions_stream, panels.real_device_stream])
 def test_superseded_files_do_not_pile_up(spark, tmp_path, output, job):
     shared, counts = spark.conf.get("spark.checkpoint.dir"), []
     for batch in range(3):
