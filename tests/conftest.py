@@ -33,9 +33,9 @@ def spark(tmp_path_factory, extra_settings):
     session.stop()
 
 
-@pytest.fixture(autouse=True)
-def today(monkeypatch):
-    """The day of the sample's growing shard."""
+@pytest.fixture
+def on_the_live_day(monkeypatch):
+    """Make today the day of the sample's growing shard."""
     monkeypatch.setattr(clock, "today", lambda: "20250203")
 
 

@@ -18,6 +18,8 @@ from tests.builders import add_file, event, files_under, write_tables
 from tests.comparing import assert_matches_sql, rows_of
 from tests.messy import messy_tables
 
+pytestmark = pytest.mark.usefixtures("on_the_live_day")
+
 STREAMS = {
     panels.real_dashboard_stream: ("events_intraday", REAL_DASHBOARD),
     panels.real_device_stream: ("events_intraday", sql.LIVE_DEVICE),

@@ -11,6 +11,8 @@ from sitetally.sinks.tables import location, read_table, replace_table
 from tests.builders import add_file, event, files_under
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
+pytestmark = pytest.mark.usefixtures("on_the_live_day")
+
 
 @pytest.fixture
 def data_dir(messy, tmp_path):
@@ -76,7 +78,7 @@ def test_the_live_tables_are_replaced_only_when_all_are_computed(spark, data_dir
         raise OSError("stopped")
 
     before = files_under(output)
-    monkeypatch.setattr("sitetally.operators.live.count_visits", broken)
+    monkeypatch.setattr("sitetally.operators.live.visits", broken)
     with pytest.raises(OSError, match="stopped"):
         suites.real_suite_refresh(spark, data_dir, output=output)
     assert files_under(output) == before
