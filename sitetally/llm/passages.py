@@ -138,7 +138,8 @@ def _describe(
     row = np.searchsorted(edges, positions, "right") - 1
     values, starts = hashes[spread(positions, sizes)], edges_of(sizes)[:-1]
     span = positions - edges[row], sizes, np.add.reduceat(values, starts).view(np.int64)
-    return pa.record_batch([*batch.select(KEY).take(row).columns, *span], [*KEY, "start", "size", "unit"]), values, starts
+    rows = pa.record_batch([*batch.select(KEY).take(row).columns, *span], [*KEY, "start", "size", "unit"])
+    return rows, values, starts
 
 
 def _extent(rows: DataFrame, key: str) -> DataFrame:
@@ -159,7 +160,8 @@ def _colliding_runs(runs: DataFrame, scratch: str) -> DataFrame:
 
 def _fetch(texts: DataFrame, wanted: DataFrame, hashing: _Hashing, scratch: str) -> DataFrame:
     span = F.struct("start", "size", "unit", "whole", "copies")
-    rows = texts.drop("doc_id").dropDuplicates(KEY).join(wanted.groupBy(*KEY).agg(F.collect_set(span).alias("spans")), KEY)
+    spans = wanted.groupBy(*KEY).agg(F.collect_set(span).alias("spans"))
+    rows = texts.drop("doc_id").dropDuplicates(KEY).join(spans, KEY)
     schema = "order long, mark long, span struct<start:long, size:long, unit:long, whole:boolean, copies:long>"
     rows = rows.mapInArrow(hashing.contents, f"{schema}, hashes array<long>")
     return storage.stage(rows.select(*KEY, "span.*", "hashes"), scratch)
@@ -167,8 +169,8 @@ def _fetch(texts: DataFrame, wanted: DataFrame, hashing: _Hashing, scratch: str)
 
 def _repeated_paragraphs(paragraphs: DataFrame, distinct: DataFrame, roots: DataFrame, scratch: str) -> DataFrame:
     """The paragraphs whose component is in several documents, with its extent."""
-    rooted = distinct.join(roots, "unit", "left").select("unit", F.coalesce("root", "unit").alias("root"), "order", "last")
-    extents = _in_several(rooted.groupBy("root").agg(F.min("order").alias("first"), F.max("last").alias("last")), scratch)
+    components = distinct.join(roots, "unit", "left").groupBy(F.coalesce("root", "unit").alias("root"))
+    extents = _in_several(components.agg(F.min("order").alias("first"), F.max("last").alias("last")), scratch)
     rooted = paragraphs.join(roots, "unit", "left").withColumn("root", F.coalesce("root", "unit"))
     return rooted.join(extents, "root")
 

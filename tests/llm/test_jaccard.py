@@ -4,7 +4,16 @@ from collections import Counter
 import pytest
 
 from sitetally.llm import corpus, jaccard, queries
-from tests.llm.samples import documents, edited, odd_rows, prose, similar_pairs, smallest_connected, unordered, word_grams
+from tests.llm.samples import (
+    documents,
+    edited,
+    odd_rows,
+    prose,
+    similar_pairs,
+    smallest_connected,
+    unordered,
+    word_grams,
+)
 
 
 def assert_as_by_brute_force(docs, result):

@@ -49,7 +49,8 @@ def test_context_decides_an_ambiguous_text_but_not_a_clear_one(spark, model):
     evidence = spark.createDataFrame(rows, "key string, text string, declared string, host string")
     found = {row.key: row for row in language.identify_languages(evidence, model).collect()}
     assert found["tie"].confidence == pytest.approx(0.5, abs=0.03)
-    assert all(found[key].language == "fr" and found[key].confidence > 0.8 for key in ("declared", "host", "domain", "suffix"))
+    for key in ("declared", "host", "domain", "suffix"):
+        assert found[key].language == "fr" and found[key].confidence > 0.8
     assert found["host"].confidence > found["suffix"].confidence
     assert found["other domain"].language == found["clear"].language == "de"
     assert found["foreign"].language == found["digits"].language == "und" and found["digits"].confidence == 0
@@ -66,7 +67,8 @@ def test_evidence_is_read_from_markup_and_address(spark):
     html = "<HTML class=x LANG='Fr-CA'><script>a='</p>'</script><nav>menu</nav><!-- note --><p>mot&nbsp;un<style>x"
     rows = [(1, "https://user@WWW.Example.co.uk:80/a?b", html), (2, "no address", "<html>"), (3, None, None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    found = [(row.text.split(), row.declared, row.host) for row in language.page_evidence(pages, pages.page_id).collect()]
+    evidence = language.page_evidence(pages, pages.page_id).collect()
+    found = [(row.text.split(), row.declared, row.host) for row in evidence]
     assert found == [(["mot", "un"], "fr", "www.example.co.uk"), ([], None, None), ([], None, None)]
 
 

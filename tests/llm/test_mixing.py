@@ -44,7 +44,8 @@ def test_blocks_balance_words_and_documents_whatever_the_partitioning(spark):
     rows = [(i, prose(dice, dice.randint(0, 40)), "en", dice.choice("aaabc")) for i in range(1500)]
 
     def plan(docs):
-        return mixing.plan_mix(docs, lambda source: F.when(source != "c", 1), 0.6, tolerance=0.01, block_rows=20).collect()
+        settings = {"total": 0.6, "tolerance": 0.01, "block_rows": 20}
+        return mixing.plan_mix(docs, lambda source: F.when(source != "c", 1), **settings).collect()
 
     found = plan(documents(spark, rows))
     assert unordered(found) == unordered(plan(documents(spark, rows[::-1]).repartition(5)))
@@ -67,7 +68,8 @@ def test_the_mix_of_odd_rows_has_the_planned_words(spark):
     assert {row.source: row.target for row in planned} == pytest.approx(targets)
     assert summed(planned, lambda row: row.taken) == pytest.approx(targets, rel=0.002, abs=1)
     mixed = mixed.collect()
-    assert summed(mixed, lambda row: len((row.text or "").split())) | {"empty": 0} == summed(planned, lambda row: row.taken)
+    words = summed(mixed, lambda row: len((row.text or "").split()))
+    assert words | {"empty": 0} == summed(planned, lambda row: row.taken)
     assert all(row.text is None or row.n_chars == len(row.text) for row in mixed)
 
 

@@ -10,7 +10,8 @@ from sitetally.llm.kdtree import PointIndex
 
 def table(spark, rows):
     schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "block": pa.string()})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)).coalesce(3)
+    rows = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema)).coalesce(3)
 
 
 def brute_force(rows, asked, k=10):
@@ -63,6 +64,7 @@ def test_no_vectors_or_no_queries(spark):
 
 def test_the_job_reaches_its_recall(spark, large_sample):
     rows = corpus.embeddings(spark, large_sample).collect()
-    expected = {(query, *found) for query, _, *found in brute_force(rows, [row[0] for row in rows if row[0] % 100 == 0])}
+    asked = [row.vec_id for row in rows if row.vec_id % 100 == 0]
+    expected = {(query, *found) for query, _, *found in brute_force(rows, asked)}
     found = {(row.query_id, row.vec_id, row.score) for row in queries.nearest_embeddings(spark, large_sample).collect()}
     assert len(found) == len(expected) and len(found & expected) >= 0.95 * len(expected)

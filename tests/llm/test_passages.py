@@ -30,7 +30,8 @@ def assert_as_by_brute_force(docs, result):
     for row in rows:
         assert {i for start, stop in row.removed for i in range(start, stop)} == gone[row.doc_id]
         assert row.n_removed_words == len(gone[row.doc_id]) <= row.n_shared_words
-        assert row.text.split() == [word for i, word in enumerate(texts[row.doc_id].split()) if i not in gone[row.doc_id]]
+        words = texts[row.doc_id].split()
+        assert row.text.split() == [word for i, word in enumerate(words) if i not in gone[row.doc_id]]
         assert gone[row.doc_id] or row.text == texts[row.doc_id]
 
 
@@ -42,7 +43,8 @@ def test_whole_edited_and_pasted_passages(spark):
         passage = edited(dice, dice.choice(stock), dice.choice([0, 0, 1, 2, 8]))
         return dice.choice([passage, passage.title(), prose(dice, 60)]) + dice.choice([" ", "\n", "\n", "\n\n"])
 
-    docs = documents(spark, [*("".join(part() for _ in range(dice.randint(1, 4))) for _ in range(120)), *["la " * 3000] * 2])
+    texts = ["".join(part() for _ in range(dice.randint(1, 4))) for _ in range(120)]
+    docs = documents(spark, [*texts, *["la " * 3000] * 2])
     assert_as_by_brute_force(docs, passages.remove_repeated_passages(docs))
 
 
