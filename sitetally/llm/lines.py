@@ -7,7 +7,9 @@ and a character outside Unicode's basic plane counts as two.
 
 from __future__ import annotations
 
-from functools import partial
+import operator
+from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from sitetally import storage
 from sitetally.llm import banding, corpus
 
 _SHINGLES_PER_BIN = 2
+_PROBE_BYTES = 40
 
 
 def remove_repeated_lines(docs: DataFrame, **settings) -> DataFrame:
@@ -72,14 +75,15 @@ def signatures(lines: DataFrame, shingle: int, bands: int, band_rows: int) -> Da
 
     A shingle is hashed once. The top bits name a bin, and each bin keeps its smallest hash. Flipping those bits
     before taking a minimum selects a bin, and lets an empty bin borrow from its neighbour. Only small hashes can
-    win, so the others are dropped early, and a long line costs the aggregation no more than a short one.
+    win, so the others are dropped early, and a long line costs the aggregation no more than a short one. A line that repeats itself may have few hashes, and keeps all.
     """
     slots = bands * band_rows
     bin_bits = (slots - 1).bit_length()
     values = 1 << (32 - bin_bits)
     wide = lines.select("unit", _two_bytes_each(F.col("line")).alias("wide"))
-    count = F.greatest(F.length("wide") / 2 - shingle + 1, F.lit(1))
-    wide = wide.withColumn("limit", ((_SHINGLES_PER_BIN << 32) / count).cast("long"))
+    count, wanted = F.length("wide") / 2 - shingle + 1, _SHINGLES_PER_BIN << bin_bits
+    share = F.when((count > wanted) & ~_repeats_itself(F.col("wide")), wanted / count).otherwise(1)
+    wide = wide.withColumn("limit", (share * values).cast("long"))
     each = wide.withColumn("start", F.explode(_starts(F.col("wide"), shingle)))
     each = each.withColumn("hash", F.hash(F.substring("wide", F.col("start"), 2 * shingle)))
     small = each.where(F.col("hash").bitwiseAND(values - 1) < F.col("limit"))
@@ -118,6 +122,13 @@ def _two_bytes_each(line: Column) -> Column:
     return F.encode(line, "UTF-16BE")
 
 
+def _repeats_itself(wide: Column) -> Column:
+    """Whether one of three stretches of the line also starts further left in it."""
+    starts = [(F.length(wide) * share / 2).cast("int") * 2 - _PROBE_BYTES for share in (0.4, 0.7, 1.0)]
+    probes = [(F.substring(wide, 1, at + (_PROBE_BYTES - 2)), F.substring(wide, at, _PROBE_BYTES)) for at in starts]
+    return reduce(operator.or_, starmap(F.contains, probes))
+
+
 def _starts(wide: Column, shingle: int) -> Column:
     return F.sequence(F.lit(1), F.greatest(F.length(wide) - 2 * shingle + 1, F.lit(1)), F.lit(2))
 

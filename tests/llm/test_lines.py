@@ -45,6 +45,14 @@ def test_the_default_bands_find_pairs_just_above_the_threshold(spark):
     assert sum(bool(set(bands[2 * i]) & set(bands[2 * i + 1])) for i in range(1000)) >= 980
 
 
+def test_long_lines_with_few_distinct_shingles_still_meet(spark):
+    dice = random.Random(20)
+    phrases = ["=", "la ", *(prose(dice, count) + " " for count in (2, 5, 20))]
+    table = documents(spark, [phrase * times for phrase in phrases for times in (300, 7000)])
+    bands = dict(lines.signatures(table.selectExpr("doc_id as unit", "text as line"), 8, 8, 4).collect())
+    assert all(bands[2 * i] == bands[2 * i + 1] for i in range(len(phrases)))
+
+
 def test_one_large_bucket_loses_no_link_although_most_are_unlike_its_leader(spark, monkeypatch):
     monkeypatch.setattr(banding, "TILE_SIDE", 16)
     dice = random.Random(6)
