@@ -2,8 +2,8 @@
 
 A suffix belongs to the bucket of its anchor: the stretch with the smallest hash among its first ``length`` bytes.
 Suffixes that agree that far therefore meet in one bucket. Neighbouring suffixes mostly share their anchor, so they
-travel together as one piece of text, and no task needs the rest of the corpus. A bucket with a single suffix for
-each offset has nothing to sort and is never fetched. Equal pieces are merged before the shuffle, and a bucket that
+travel together as one piece of text, and no task needs the rest of the corpus. A bucket whose anchor occurs just
+once can hold no repeat and is never fetched. Equal pieces are merged before the shuffle, and a bucket that
 is still too large is divided by longer anchors.
 """
 
@@ -26,7 +26,9 @@ from sitetally.llm.corpus import KEY
 from sitetally.llm.hashing import Runs, anchored_runs, mix, widen
 from sitetally.llm.suffix_sort import LEAST_DEPTH, suffix_ranks
 
-_PIECES = "order long, mark long, start long, anchor long, bytes binary"
+_SPAN = [*KEY, "start", "stop"]
+_SPANS = "order long, mark long, start long, stop long"
+_PIECES = f"{_SPANS}, anchor long, copies long, bytes binary"
 _CHUNK_BYTES = 1 << 16
 _BLOCK_BYTES = 1 << 17
 _LONGEST = 1_000
@@ -47,14 +49,13 @@ def remove_repeats(docs: DataFrame, length: int = 200, bucket_bytes: int = _BLOC
     data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     texts = corpus.keyed(docs, "doc_id", data.alias("bytes"))
     with corpus.workspace(docs.sparkSession, "repeats") as scratch:
-        pieces = _bounded_buckets(_shared_pieces(texts.drop("doc_id"), length, scratch), length, bucket_bytes, scratch)
-        variants = pieces.groupBy("anchor", "variant", "bytes").agg(F.count("*").alias("copies"))
+        pieces = _shared_pieces(texts.drop("doc_id"), length, scratch)
+        variants, copied = _bounded_buckets(pieces, length, bucket_bytes, scratch)
         buckets = variants.repartition("anchor").sortWithinPartitions("anchor")
-        found = buckets.mapInArrow(partial(_sort_buckets, length=length), "anchor long, variant long, low long, high long")
-        found = pieces.drop("bytes").join(found, ["anchor", "variant"])
-        span = F.struct((F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high")).alias("stop"))
-        spans = found.groupBy(*KEY).agg(F.sort_array(F.collect_set(span)).alias("spans"))
-        spans = storage.stage(spans.withColumn("spans", _merged(F.col("spans"))))
+        found = buckets.mapInArrow(partial(_sort_buckets, length=length), _SPANS).unionByName(copied)
+        spans = found.groupBy(*KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+        ends = spans.select(*KEY, *(F.sort_array(f"spans.{end}").alias(end) for end in ("start", "stop")))
+        spans = storage.stage(ends.select(*KEY, _merged(F.col("start"), F.col("stop")).alias("spans")))
 
     rows = texts.join(spans, KEY, "left").withColumn("spans", F.coalesce("spans", F.array()))
     size = F.length("bytes").cast("long").alias("n_bytes")
@@ -74,35 +75,59 @@ def _shared_pieces(texts: DataFrame, length: int, scratch: str) -> DataFrame:
         for batch in slices(batches, "bytes"):
             row = pc.list_parent_indices(batch["runs"]).to_numpy()
             start, size, anchor = (field.to_numpy() for field in batch["runs"].flatten().flatten())
-            yield _cut(batch, row, start, size + length - 1, anchor, start)
+            yield _cut(batch, row, start, size + length - 1, anchor)
 
     runs = texts.mapInArrow(describe, "order long, mark long, start long, size long, anchor long, echo boolean")
     runs = storage.stage(runs, scratch)
     anchors = runs.groupBy("anchor").agg(F.sum(1 + F.col("echo").cast("int")).alias("times"))
     shared = runs.join(storage.stage(anchors.where(F.col("times") > 1), scratch), "anchor", "left_semi")
     wanted = shared.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "size", "anchor"))).alias("runs"))
-    return texts.join(storage.stage(wanted, scratch), KEY).mapInArrow(fetch, _PIECES)
+    whole = texts.withColumns({"start": F.lit(0), "copies": F.lit(1).cast("long")})
+    return whole.join(storage.stage(wanted, scratch), KEY).mapInArrow(fetch, _PIECES)
 
 
-def _bounded_buckets(pieces: DataFrame, length: int, bucket_bytes: int, scratch: str) -> DataFrame:
-    """Deal the suffixes of crowded buckets anew by longer anchors. At full length a bucket holds only equal ones."""
+def _bounded_buckets(pieces: DataFrame, length: int, bucket_bytes: int, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """One of each group of equal pieces, in buckets of bounded size, and the spans of all that have a copy.
 
-    def divide(batches: Iterable[pa.RecordBatch], anchor_length: int) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "bytes", _CHUNK_BYTES):
-            row, start, size, anchor, _ = _runs(batch["bytes"], length, anchor_length)
-            yield _cut(batch, row, start, size + length - 1, anchor, batch["start"].to_numpy()[row] + start)
-
-    ready, anchor_length = [], length // 3
+    The suffixes of crowded buckets are dealt anew by longer anchors. At full length a bucket holds only equal ones.
+    """
+    ready, copied, anchor_length = [], [], length // 3
     while True:
-        pieces = storage.stage(pieces.withColumns({"variant": F.xxhash64("bytes"), "size": F.length("bytes")}), scratch)
-        loads = pieces.select("anchor", "variant", "size").distinct().groupBy("anchor").agg(F.sum("size").alias("load"))
+        pieces = storage.stage(pieces.withColumn("variant", F.xxhash64("bytes")), scratch)
+        place = [F.first(name).alias(name) for name in _SPAN]
+        variants = pieces.where(F.isnotnull("anchor")).groupBy("anchor", "variant", "bytes")
+        variants = storage.stage(variants.agg(F.sum("copies").alias("copies"), *place), scratch)
+        copied.append(pieces.join(variants.where("copies > 1"), ["anchor", "variant"], "left_semi").select(_SPAN))
+        copied.append(pieces.where(F.isnull("anchor")).select(_SPAN))
+
+        loads = variants.groupBy("anchor").agg(F.sum(F.col("stop") - F.col("start")).alias("load"))
         crowded, count = corpus.stage_counting(loads.where(F.col("load") > bucket_bytes), F.lit(True), scratch)
         if not count or anchor_length == length:
-            return reduce(DataFrame.unionByName, ready, pieces)
-        ready.append(pieces.join(crowded, "anchor", "left_anti"))
+            return reduce(DataFrame.unionByName, ready, variants), reduce(DataFrame.unionByName, copied)
+        ready.append(variants.join(crowded, "anchor", "left_anti"))
         anchor_length = length - (length - anchor_length) // 6
-        pieces = pieces.join(crowded, "anchor", "left_semi")
-        pieces = pieces.mapInArrow(partial(divide, anchor_length=anchor_length), _PIECES)
+        pieces = variants.join(crowded, "anchor", "left_semi").sortWithinPartitions("anchor")
+        pieces = pieces.mapInArrow(partial(_divide, length=length, anchor_length=anchor_length), _PIECES)
+
+
+def _divide(batches: Iterable[pa.RecordBatch], length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
+    """Cut pieces into smaller ones. Of those that are equal one goes on; rows without an anchor tell where all lie."""
+    for batch in slices(batches, "bytes", _CHUNK_BYTES):
+        row, start, size, anchor, _ = _runs(batch["bytes"], length, anchor_length)
+        pieces = _cut(batch, row, start, size + length - 1, anchor)
+        kinds = pieces["bytes"].dictionary_encode().indices.to_numpy()
+        copies = np.bincount(kinds, pieces["copies"].to_numpy()).astype(np.int64)
+        yield _with(pieces.take(np.unique(kinds, return_index=True)[1]), copies=copies)
+
+        repeated = copies[kinds] > 1
+        edges = group_edges(2 * row + repeated)
+        first, last = edges[:-1][repeated[edges[:-1]]], edges[1:][repeated[edges[:-1]]] - 1
+        none = [None] * len(first)
+        yield _with(pieces.take(first), stop=pieces["stop"].take(last), anchor=none, bytes=none)
+
+
+def _with(batch: pa.RecordBatch, **columns: object) -> pa.RecordBatch:
+    return pa.record_batch([columns.get(name, batch[name]) for name in batch.schema.names], schema=batch.schema)
 
 
 def _runs(column: pa.Array, length: int, anchor_length: int) -> Runs:
@@ -124,16 +149,18 @@ def _runs(column: pa.Array, length: int, anchor_length: int) -> Runs:
 
 
 def _cut(
-    batch: pa.RecordBatch, row: np.ndarray, offset: np.ndarray, size: np.ndarray, anchor: np.ndarray, start: np.ndarray
+    batch: pa.RecordBatch, row: np.ndarray, offset: np.ndarray, size: np.ndarray, anchor: np.ndarray
 ) -> pa.RecordBatch:
-    """Pieces of ``size`` bytes from an ``offset`` in the rows; ``start`` is where they lie in their documents."""
+    """Pieces of ``size`` bytes from an ``offset`` in the rows, which are documents or pieces themselves."""
     data, edges = flat_bytes(batch["bytes"])
     text = binary_column(data[spread(edges[row] + offset, size)], edges_of(size))
-    return pa.record_batch([*batch.select(KEY).take(row).columns, start, anchor, text], [*KEY, "start", "anchor", "bytes"])
+    start = batch["start"].to_numpy()[row] + offset
+    columns = [*batch.select(KEY).take(row).columns, start, start + size, anchor, batch["copies"].take(row), text]
+    return pa.record_batch(columns, [*_SPAN, "anchor", "copies", "bytes"])
 
 
 def _sort_buckets(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Sort a block of whole buckets at a time, and give the byte ranges of each piece that repeat."""
+    """Sort a block of whole buckets at a time, and give the spans that repeat in pieces without a copy."""
     for rows in whole_groups(batches, "anchor"):
         buckets = group_edges(rows["anchor"].to_numpy())
         blocks = buckets[group_edges(flat_bytes(rows["bytes"])[1][buckets[:-1]] // _BLOCK_BYTES)]
@@ -148,20 +175,20 @@ def _repeated_ranges(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
     anchors = block["anchor"].to_numpy()
     ranks = suffix_ranks(text, suffixes, np.searchsorted(anchors, anchors)[piece], length)
 
-    repeated = np.bincount(ranks, block["copies"].to_numpy()[piece])[ranks] > 1
+    copies = block["copies"].to_numpy()[piece]
+    repeated = (np.bincount(ranks, copies)[ranks] > 1) & (copies == 1)
     piece, suffixes = piece[repeated], suffixes[repeated]
     stretches = group_edges(suffixes - np.arange(len(suffixes)))
     first, last = stretches[:-1], stretches[1:] - 1
-    ranges = block.select(["anchor", "variant"]).take(piece[first])
-    ranges = ranges.append_column("low", pa.array(suffixes[first] - edges[piece[first]]))
-    return ranges.append_column("high", pa.array(suffixes[last] - edges[piece[first]] + length))
+    starts = block["start"].to_numpy()[piece] + suffixes - edges[piece]
+    return pa.record_batch([*block.select(KEY).take(piece[first]).columns, starts[first], starts[last] + length], _SPAN)
 
 
-def _merged(spans: Column) -> Column:
-    """Join the sorted spans that overlap or touch. Their suffixes are disjoint, so their ends are sorted too."""
-    opening = F.filter(spans, lambda span, i: F.coalesce(F.get(spans, i - 1)["stop"] < span["start"], F.lit(True)))
-    closing = F.filter(spans, lambda span, i: F.coalesce(span["stop"] < F.get(spans, i + 1)["start"], F.lit(True)))
-    return F.zip_with(opening, closing, lambda one, two: F.struct(one["start"].alias("start"), two["stop"].alias("stop")))
+def _merged(starts: Column, stops: Column) -> Column:
+    """The maximal spans that are covered, from the sorted starts and the sorted stops of any spans."""
+    opening = F.filter(starts, lambda start, i: F.coalesce(F.get(stops, i - 1) < start, F.lit(True)))
+    closing = F.filter(stops, lambda stop, i: F.coalesce(stop < F.get(starts, i + 1), F.lit(True)))
+    return F.zip_with(opening, closing, lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")))
 
 
 def _without(data: Column, spans: Column) -> Column:
