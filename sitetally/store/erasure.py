@@ -26,7 +26,7 @@ def dormant_visitor_erasure(
 
     The cutoff is ``limit_days`` before the start of the local day ``as_of``. A cookie is dormant if all its events
     lie before that. Its events, and those before the cutoff without a cookie, lose the ``IDENTIFIERS`` and nothing
-    else. New and changed daily shards are taken in first. What was erased stays so, even if the cookie returns.
+    else. New and changed daily shards are taken in first; a cookie that returns gets nothing back in the others.
     """
     cutoff = clock.start_of_day(check_date(as_of)) - check_days(limit_days) * clock.DAY
     output = storage.output_folder(spark, output)

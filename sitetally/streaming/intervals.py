@@ -39,14 +39,14 @@ def closed_intervals_stream(
     path, folder = location(output, table), stream_folder(output, table)
     visitors = SlicedTable(f"{folder}/visitors", f"{folder}/journal", "bucket", _merge_visitors)
 
-    instant = F.col("first_us")
-    trusted = F.when(clock.local_day(instant) <= clock.shard_day(F.col("event_date")), instant).alias("latest_us")
+    trusted = clock.local_day("first_us") <= clock.shard_day(F.col("event_date"))
+    closes = F.when(trusted, F.col("first_us") - (minutes + lateness) * clock.MINUTE).alias("closes_up_to")
     stream = with_bucket(to_activity(arriving_events(spark, data_dir, every)), minutes)
-    stream = stream.select(*_ROW, "user_pseudo_id", F.col("page_views").alias("PAGE_VIEW"), trusted)
+    stream = stream.select(*_ROW, "user_pseudo_id", F.col("page_views").alias("PAGE_VIEW"), closes)
 
     def closed_by(rows: DataFrame) -> Column:
-        latest = rows.select(F.max("latest_us")).first()[0]
-        return F.lit(False) if latest is None else F.col("bucket") <= latest - (minutes + lateness) * clock.MINUTE
+        latest = rows.select(F.max("closes_up_to")).first()[0]
+        return F.lit(False) if latest is None else F.col("bucket") <= latest
 
     def entries(rows: DataFrame, correction: Column) -> DataFrame:
         return rows.select(*interval_labels(minutes), "category", *_MEASURES, correction.alias("correction"))
@@ -73,7 +73,7 @@ def closed_intervals_stream(
 
 def _summed(rows: DataFrame, *keys: str) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in _MEASURES if name in rows.columns]
-    return rows.groupBy(*keys).agg(*sums, F.max("latest_us").alias("latest_us"))
+    return rows.groupBy(*keys).agg(*sums, F.max("closes_up_to").alias("closes_up_to"))
 
 
 def _merge_visitors(rows: DataFrame) -> DataFrame:
@@ -84,6 +84,6 @@ def _gains(seen: DataFrame, known: DataFrame) -> DataFrame:
     """What a batch adds to each row of the log: all its page views, and the users that are new there."""
     visitor = [*_ROW, "user_pseudo_id"]
     rows = seen.unionByName(known.select(*visitor, F.lit(True).alias("known")), allowMissingColumns=True)
-    rows = rows.groupBy(*visitor).agg(*(F.max(name).alias(name) for name in ("PAGE_VIEW", "latest_us", "known")))
+    rows = rows.groupBy(*visitor).agg(*(F.max(name).alias(name) for name in ("PAGE_VIEW", "closes_up_to", "known")))
     is_new = F.col("known").isNull() & F.col("user_pseudo_id").isNotNull()
     return _summed(rows.where(F.isnotnull("PAGE_VIEW")).withColumn("AU", is_new.cast("long")), *_ROW)

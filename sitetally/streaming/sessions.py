@@ -22,6 +22,8 @@ SESSIONS_TABLE = "live_sessions"
 ENGAGED_TABLE = "engaged_sessions_live"
 
 _SLICES_PER_HOUR = 4
+# Seconds since 1970 in the years 2017 and 2049.
+_LIKELY_STARTS = (1_500_000_000, 2_500_000_000)
 _SESSION_FACTS = {"start_us": F.min, "end_us": F.max, "events": F.sum, "page_views": F.sum, "engaged": F.max}
 
 
@@ -29,9 +31,10 @@ def _slice() -> Column:
     """A slice from the session id alone, so that a session never changes its slice.
 
     As a rule an id ends in the session's start in seconds. The slice is that hour and a hash of the id, so a
-    batch touches few slices, and one that is finished never grows again.
+    batch touches few slices, and one that is finished never grows again. Ids of any other form share one hour.
     """
-    start = F.coalesce(F.right("session_id", F.lit(10)).try_cast("long"), F.lit(0))
+    ending = F.right("session_id", F.lit(10)).try_cast("long")
+    start = F.when(ending.between(*_LIKELY_STARTS), ending).otherwise(0)
     part = F.pmod(F.xxhash64("session_id"), F.lit(_SLICES_PER_HOUR))
     return (F.floor(start / (clock.HOUR // clock.SECOND)) * _SLICES_PER_HOUR + part).alias("slice")
 
