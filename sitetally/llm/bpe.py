@@ -10,9 +10,9 @@ on, except those with the name of an output column, which are replaced.
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, pairwise
 
 import numpy as np
@@ -29,12 +29,9 @@ from sitetally.llm.vocabulary import Vocabulary
 
 # The words of byte-level BPE: English endings, runs of letters, digits or signs with a space before, and white space.
 _WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-_CACHED_WORDS = 200_000
-_LONGEST_CACHED_WORD = 64
+_ASCII_WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?\d+| ?[^\sA-Za-z\d]+|\s+(?!\S)|\s+", re.ASCII)
 _SLICE_BYTES = 1 << 21
 
-Converter = Callable[[pa.Array], list[pa.Array]]
-
 
 def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:
     """A file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -49,32 +46,23 @@ def encode(docs: DataFrame, path: str | None = None, round_trip: bool = False) -
     vocabulary = Vocabulary(path or vocabulary_file())
     added = "n_tokens long, token_ids binary" + (", decoded string" if round_trip else "")
 
-    def start_task() -> Converter:
-        exact = _remembering(vocabulary.merge)
-
-        def convert(texts: pa.Array) -> list[pa.Array]:
-            tokens, edges = _encode(texts.to_pylist(), vocabulary, exact)
-            packed = binary_column(tokens.astype("<u4").view(np.uint8), edges * 4)
-            return [pa.array(np.diff(edges)), packed, *([_decode(packed, vocabulary)] if round_trip else [])]
+    def convert(texts: pa.Array) -> list[pa.Array]:
+        tokens, edges = _encode(texts.to_pylist(), vocabulary)
+        packed = binary_column(tokens.astype("<u4").view(np.uint8), edges * 4)
+        return [pa.array(np.diff(edges)), packed, *([_decode(packed, vocabulary)] if round_trip else [])]
 
-        return convert
-
-    return _replace_column(docs.withColumn("text", whole_text()), "text", added, start_task)
+    return _replace_column(docs.withColumn("text", whole_text()), "text", added, convert)
 
 
 def decode(rows: DataFrame, path: str | None = None) -> DataFrame:
     """The rows with ``text`` instead of ``token_ids``. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
     vocabulary = Vocabulary(path or vocabulary_file())
-
-    def start_task() -> Converter:
-        return lambda packed: [_decode(packed, vocabulary)]
-
     rows = rows.withColumn("token_ids", F.coalesce("token_ids", F.lit(b"")))
-    return _replace_column(rows, "token_ids", "text string", start_task)
+    return _replace_column(rows, "token_ids", "text string", lambda packed: [_decode(packed, vocabulary)])
 
 
-def _replace_column(rows: DataFrame, column: str, added: str, start_task: Callable[[], Converter]) -> DataFrame:
-    """Put in a column's place the ``added`` ones that each task's converter makes of it, slice by slice.
+def _replace_column(rows: DataFrame, column: str, added: str, convert: Callable[[pa.Array], list]) -> DataFrame:
+    """Put in a column's place the ``added`` ones that ``convert`` makes of it, slice by slice.
 
     The other columns travel under numbers, since Spark cannot hand every name to Python.
     """
@@ -84,16 +72,13 @@ def _replace_column(rows: DataFrame, column: str, added: str, start_task: Callab
     rows = rows.select(column, *(f"`{name.replace('`', '``')}`" for name in kept)).toDF(column, *numbers)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        convert = start_task()
         for batch in slices(batches, column, _SLICE_BYTES):
             yield pa.record_batch([*batch.columns[1:], *convert(batch[column])], [*numbers, *new.names])
 
     return rows.mapInArrow(run, StructType([*rows.schema[1:], *new])).toDF(*kept, *new.names)
 
 
-def _encode(
-    texts: list[str], vocabulary: Vocabulary, exact: Callable[[bytes], Sequence[int]]
-) -> tuple[np.ndarray, np.ndarray]:
+def _encode(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of the texts, and their edges. Each distinct word is encoded once."""
     specials = "|".join(map(regex.escape, sorted(vocabulary.special, key=len, reverse=True))) or "(?!)"
     cut = list(map(regex.compile(f"({specials})").split, texts))
@@ -101,7 +86,7 @@ def _encode(
     closing = np.array([token for parts in cut for token in (*map(vocabulary.special.get, parts[1::2]), -1)])
 
     words = pa.array(list(chain.from_iterable(passages)), pa.string()).dictionary_encode()
-    known, known_edges = vocabulary.encode(words.dictionary, exact)
+    known, known_edges = vocabulary.encode(words.dictionary)
     used = words.indices.to_numpy()
     counts = np.diff(known_edges)[used]
     ends = edges_of(counts)[np.cumsum([len(passage) for passage in passages])]
@@ -113,17 +98,14 @@ def _encode(
 
 def _words(text: str) -> list[str]:
     """Pattern engines disagree about the newest Unicode characters, so for those the library's own decides."""
-    if text.isascii() or "Cn" not in map(unicodedata.category, set(text)):
+    if text.isascii():
+        return _ASCII_WORDS.findall(text)
+    if "Cn" not in map(unicodedata.category, set(text)):
         return _WORDS.findall(text)
     splitter = pre_tokenizers.ByteLevel(add_prefix_space=False)
     return [text[start:stop] for _, (start, stop) in splitter.pre_tokenize_str(text)]
 
 
-def _remembering(merge: Callable[[bytes], Sequence[int]]) -> Callable[[bytes], Sequence[int]]:
-    cached = lru_cache(_CACHED_WORDS)(merge)
-    return lambda word: cached(word) if len(word) <= _LONGEST_CACHED_WORD else merge(word)
-
-
 def _decode(packed: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     ids, edges = flat_bytes(packed)
     if (edges % 4).any():

@@ -10,18 +10,19 @@ from __future__ import annotations
 
 import heapq
 import json
-from collections.abc import Callable, Sequence
-from itertools import chain
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from sitetally.llm.batches import edges_of, flat_bytes, spread
+from sitetally.llm.batches import edges_of, flat_bytes, group_edges, spread
 
 # The bytes that byte-level vocabulary files write as themselves; the others count up from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# Words up to this many bytes are merged side by side, which takes a pass for each merge.
+_SHORT_WORD = 64
 
 
 class Vocabulary:
@@ -34,7 +35,8 @@ class Vocabulary:
         hidden = sorted(set(range(256)) - set(_PRINTABLE))
         unescape = {0x100 + number: byte for number, byte in enumerate(hidden)}
         spelling = {token: text.translate(unescape).encode("latin-1") for text, token in ids.items()}
-        self.byte_tokens = [token for _, token in sorted((text, t) for t, text in spelling.items() if len(text) == 1)]
+        singles = [token for token, text in spelling.items() if len(text) == 1]
+        self.byte_tokens = np.array(sorted(singles, key=spelling.get))
         self.special = {added["content"]: added["id"] for added in settings["added_tokens"]}
         spelling |= {token: text.encode() for text, token in self.special.items()}
 
@@ -54,26 +56,25 @@ class Vocabulary:
             raise ValueError("every byte needs a token, and every other token one merge of earlier tokens")
         self.pairs = pd.Index(left * self.size + right)
         self.rank_of_pair = dict(zip(self.pairs.tolist(), ranks.tolist()))
-        self.merged = merged.tolist()
+        self.merged = merged
 
         # A token whose own bytes encode to something else never occurs, and must not be proposed.
         reachable = set(self.byte_tokens)
         for rank in np.flatnonzero(self.compatible(left, right, ranks)):
             if left[rank] in reachable and right[rank] in reachable:
-                reachable.add(self.merged[rank])
+                reachable.add(merged[rank])
         self.branches, self.node_token = _trie({texts[token]: token for token in sorted(reachable)})
 
-    def encode(self, words: pa.Array, exact: Callable[[bytes], Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of words that are not empty, and their edges. ``exact`` is :meth:`merge`, perhaps cached."""
-        tokens, word = self.propose(*flat_bytes(words))
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of words that are not empty, and their edges."""
+        data, edges = flat_bytes(words)
+        tokens, word = self.propose(data, edges)
         inner = np.flatnonzero(word[1:] == word[:-1])
         sound = self.compatible(tokens[inner], tokens[inner + 1], np.full(len(inner), len(self.merged)))
         failed = np.bincount(word[inner[~sound]], minlength=len(words)) > 0
 
-        redone = [exact(text) for text in words.filter(failed).cast(pa.binary()).to_numpy(zero_copy_only=False)]
-        counts = np.fromiter(map(len, redone), np.int64)
-        tokens = np.concatenate([tokens[~failed[word]], np.fromiter(chain.from_iterable(redone), np.int64)])
-        word = np.concatenate([word[~failed[word]], np.repeat(np.flatnonzero(failed), counts)])
+        accepted = tokens[~failed[word]], word[~failed[word]]
+        tokens, word = map(np.concatenate, zip(accepted, *self.merge_words(data, edges, np.flatnonzero(failed))))
         return tokens[np.argsort(word, kind="stable")], edges_of(np.bincount(word, minlength=len(words)))
 
     def propose(self, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,10 +118,39 @@ class Vocabulary:
             left, right = np.where(undo_left, self.right[left], left), np.where(undo_left, right, self.left[right])
         return sound
 
+    def merge_words(
+        self, data: np.ndarray, edges: np.ndarray, chosen: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """What :meth:`merge` gives for the chosen words, as tokens and the word of each, some words at a time."""
+        sizes = np.diff(edges)
+        for long in chosen[sizes[chosen] > _SHORT_WORD]:
+            tokens = np.array(self.merge(data[edges[long] : edges[long + 1]].tobytes()))
+            yield tokens, np.full(len(tokens), long)
+
+        short, never = chosen[sizes[chosen] <= _SHORT_WORD], len(self.merged)
+        tokens, word = self.byte_tokens[data[spread(edges[short], sizes[short])]], np.repeat(short, sizes[short])
+        ranks, stale = np.empty(len(tokens), np.int64), np.ones(len(tokens), bool)
+        while len(tokens):
+            ranks[stale] = never
+            pairs = np.flatnonzero(stale[:-1] & (word[1:] == word[:-1]))
+            found = self.pairs.get_indexer(tokens[pairs] * self.size + tokens[pairs + 1])
+            ranks[pairs] = np.where(found < 0, never, found)
+
+            bounds = group_edges(word)
+            best, place = np.divmod(np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), bounds[:-1]), 1 << 32)
+            going = np.repeat(best < never, np.diff(bounds))
+            yield tokens[~going], word[~going]
+
+            place, stale = place[best < never], np.zeros(len(tokens), bool)
+            tokens[place], going[place + 1] = self.merged[ranks[place]], False
+            stale[place] = stale[place - 1] = True
+            left = np.flatnonzero(going)
+            tokens, word, ranks, stale = tokens[left], word[left], ranks[left], stale[left]
+
     def merge(self, word: bytes) -> tuple[int, ...]:
         """Encode one word by definition: always apply the lowest-ranked merge, at its leftmost place."""
         rank_of, size, end = self.rank_of_pair.get, self.size, len(word)
-        tokens: list[int | None] = [self.byte_tokens[byte] for byte in word]
+        tokens: list[int | None] = self.byte_tokens[list(word)].tolist()
         before, after = list(range(-1, end)), list(range(1, end + 1))
         ranks = [*(rank_of(one * size + two) for one, two in zip(tokens, tokens[1:])), None]
         waiting = sorted((rank, place) for place, rank in enumerate(ranks) if rank is not None)
@@ -129,7 +159,7 @@ class Vocabulary:
             if ranks[place] != rank:
                 continue
             gone = after[place]
-            tokens[place], after[place], before[after[gone]] = self.merged[rank], after[gone], place
+            tokens[place], after[place], before[after[gone]] = int(self.merged[rank]), after[gone], place
             tokens[gone] = ranks[gone] = ranks[place] = None
             for changed in (before[place], place):
                 if changed >= 0 and after[changed] < end:

@@ -33,19 +33,21 @@ def test_a_pair_is_compatible_exactly_if_it_is_the_encoding_of_its_bytes(vocabul
     assert vocabulary.compatible(left, right, np.full(len(left), vocabulary.size)).tolist() == expected
 
 
-def test_only_failing_words_are_merged(vocabulary):
-    merged = []
-    vocabulary.encode(pa.array([" the", " tokenizer", "a" * 7]), lambda word: merged.append(word) or vocabulary.merge(word))
-    vocabulary.encode(pa.array([" thering"]), lambda word: merged.append(word) or vocabulary.merge(word))
-    assert merged == [b" thering"]
+def test_only_failing_words_are_merged(vocabulary, monkeypatch):
+    merged, merge_words = [], vocabulary.merge_words
+    monkeypatch.setattr(vocabulary, "merge_words", lambda *given: merged.extend(given[-1]) or merge_words(*given))
+    vocabulary.encode(pa.array([" the", " tokenizer", " thering", "a" * 7]))
+    assert merged == [2]
 
 
 def test_hard_and_odd_texts_encode_like_the_library_and_decode_again(spark, library):
     dice = random.Random(11)
     # Deliberately garbled: scraps of white space, endings, special tokens and characters from all over Unicode.
-    scraps = [*" \n\t\r\x0b\x1c\x85\xa0\u2028\x00'sa1=.", "'ll", "'S", "  ", "<|endoftext|>", "<|endof", "🙂", "é", "\u0558"]
+    scraps = [*" \n\t\r\x0b\x1c\x85\xa0 \x00'sa1=.🙂é՘", "'ll", "'S", "  ", "<|endoftext|>", "<|endof"]
     texts = ["".join(dice.choices(scraps, k=dice.randint(1, 30))) for _ in range(600)]
-    texts += ["a".join(chr(dice.choice([dice.randrange(0xD800), dice.randrange(0xE000, 0x32000)])) for _ in "abc") for _ in texts]
+    anywhere = [*range(0xD800), *range(0xE000, 0x32000)]
+    for codes in (anywhere, range(128)):
+        texts += ["".join(map(chr, dice.choices(codes, k=12))) for _ in range(500)]
     docs = documents(spark, [*texts, "=" * 5001, "ab" * 20_000, " " * 3000, *odd_rows(dice)], clashing=True)
     encoded = bpe.encode(docs.withColumn("n_tokens", docs.text))
     expected = [(row.doc_id, library.encode(row.text or "", add_special_tokens=False).ids) for row in docs.collect()]
