@@ -20,6 +20,7 @@ UNKNOWN = "und"
 _FEATURE_BITS = 16
 _FEATURES = 1 << _FEATURE_BITS
 _UNSEEN_SHARE = 0.05
+_ROWS_PER_PART = 20
 _CHUNK = 1 << 17
 # Digits, signs and white space all read as 0, the gap between words.
 _LETTERS = np.array([byte if byte > 127 or chr(byte).isalpha() else 0 for byte in range(256)], np.uint32)
@@ -67,12 +68,13 @@ def fit_text_model(labelled: DataFrame, rows_per_language: int = 1_000, most_lan
     languages = sorted(counts)
     seen = np.zeros((len(languages) + 1, _FEATURES), np.float32)
     if languages:
-        # Thin out first, so that the window that enforces the bound sees little more than the sample.
+        # Thin out first, so that the windows that enforce the bound see little more than the sample.
         language = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
         share = F.get(F.lit([1.2 * rows_per_language / counts[name] for name in languages]), language)
         rows = rows.where(draw < share).select(language.alias("language"), _padded().alias("text")).distinct()
-        place = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("text")))
-        sample = rows.withColumn("place", place).where(F.col("place") <= rows_per_language)
+        parts = max(rows_per_language // _ROWS_PER_PART, 1)
+        part = Window.partitionBy("language", F.pmod(F.hash("text"), F.lit(parts))).orderBy(F.xxhash64("text"))
+        sample = rows.withColumn("place", F.row_number().over(part)).where(F.col("place") <= rows_per_language // parts)
         counted = sample.mapInArrow(_count_features, "language long, feature long, times long")
         totals = counted.groupBy("language", "feature").agg(F.sum("times").alias("times")).toArrow()
         seen[totals["language"].to_numpy(), totals["feature"].to_numpy()] = totals["times"].to_numpy()
