@@ -23,7 +23,7 @@ def shared_buckets(signatures: DataFrame, scratch: str) -> DataFrame:
     """From each ``unit`` and its ``bands``: a row per unit and ``bucket`` that it shares, with its ``members``."""
     rows = signatures.select("unit", F.explode_outer("bands").alias("bucket"))
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1)
-    return storage.stage(rows.join(storage.stage(sizes, scratch), "bucket"), scratch)
+    return storage.stage(rows.join(storage.stage(sizes, scratch).hint("shuffle_hash"), "bucket"), scratch)
 
 
 def similar_components(
@@ -71,19 +71,20 @@ def _other_links(checked: DataFrame, threshold: float, scratch: str) -> DataFram
     groups = storage.stage(groups.where((F.col("unlike") > 0) & (F.col("all") > 1)), scratch)
     rows = checked.join(groups, "leader").join(labels, "unit", "left").withColumn("label", F.coalesce("label", "unit"))
 
-    def tiled(side: DataFrame, dealt: str, repeated: str, name: str) -> DataFrame:
+    def tiled(side: DataFrame, dealt: str, repeated: str, prefix: str) -> DataFrame:
         block = F.pmod("unit", F.ceil(F.col(dealt) / TILE_SIDE)).alias(dealt)
         every = F.explode(F.sequence(F.lit(0), F.ceil(F.col(repeated) / TILE_SIDE) - 1)).alias(repeated)
-        return side.select("leader", block, F.struct("label", "size", "delta", "similar").alias(name), every)
+        own = [F.col(name).alias(prefix + name) for name in ("label", "size", "delta", "changes", "similar")]
+        return side.withColumn("changes", F.size("delta")).select("leader", block, *own, every)
 
     def similar(difference: Column) -> Column:
-        together = F.col("one.size") + F.col("two.size")
+        together = F.col("size") + F.col("other_size")
         return (together - difference) / (together + difference) >= threshold
 
-    one, two = F.col("one.delta"), F.col("two.delta")
-    new = (F.col("one.label") < F.col("two.label")) | (F.col("two.similar") & (F.col("one.label") > F.col("two.label")))
-    possible = new & similar(F.abs(F.size(one) - F.size(two)))
-    linked = F.when(possible, similar(F.size(one) + F.size(two) - 2 * F.size(F.array_intersect(one, two))))
-    outsiders = tiled(rows.where(~F.col("similar")), "unlike", "all", "one")
-    tiles = outsiders.join(tiled(rows, "all", "unlike", "two"), ["leader", "unlike", "all"])
-    return tiles.where(linked).select(F.col("one.label").alias("unit"), F.col("two.label").alias("leader"))
+    label, other_label, changes, other_changes = map(F.col, ("label", "other_label", "changes", "other_changes"))
+    new = (label < other_label) | (F.col("other_similar") & (label > other_label))
+    difference = changes + other_changes - 2 * F.size(F.array_intersect("delta", "other_delta"))
+    linked = F.when(new & similar(F.abs(changes - other_changes)), similar(difference))
+    outsiders = tiled(rows.where(~F.col("similar")), "unlike", "all", "")
+    tiles = outsiders.join(tiled(rows, "all", "unlike", "other_"), ["leader", "unlike", "all"])
+    return tiles.where(linked).select(label.alias("unit"), other_label.alias("leader"))

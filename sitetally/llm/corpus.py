@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -77,3 +78,17 @@ def stage_counting(rows: DataFrame, condition: Column, scratch: str) -> tuple[Da
     seen = Observation()
     staged = storage.stage(rows.observe(seen, F.count_if(condition).alias("rows")), scratch)
     return staged, seen.get["rows"]
+
+
+def stage_by(rows: DataFrame, column: str, scratch: str) -> DataFrame:
+    """Stage rows in buckets of a column, so that grouping or joining them by it shuffles nothing.
+
+    Spark knows of buckets only through its catalog, where the table is listed just until it is opened.
+    """
+    spark, name = rows.sparkSession, f"staged_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows.write.bucketBy(buckets, column).saveAsTable(name, "parquet", path=f"{scratch}/{name}")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")

@@ -7,9 +7,7 @@ and a character outside Unicode's basic plane counts as two.
 
 from __future__ import annotations
 
-import operator
-from functools import partial, reduce
-from itertools import starmap
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +16,8 @@ from sitetally import storage
 from sitetally.llm import banding, corpus
 
 _SHINGLES_PER_BIN = 2
-_PROBE_BYTES = 40
+_HASHES = 1 << 31
+_PROBE_BYTES = 24
 
 
 def remove_repeated_lines(docs: DataFrame, **settings) -> DataFrame:
@@ -38,7 +37,9 @@ def keep_first_lines(docs: DataFrame, **settings) -> DataFrame:
     return rows.where(F.col("has_lines") | (F.col("n_removed_lines") == 0)).select("row.*")
 
 
-def first_lines(docs: DataFrame, threshold: float = 0.8, shingle: int = 8, bands: int = 8, band_rows: int = 4) -> DataFrame:
+def first_lines(
+    docs: DataFrame, threshold: float = 0.8, shingle: int = 8, bands: int = 8, band_rows: int = 4
+) -> DataFrame:
     """For each document's key the numbers, from 0, of its ``kept`` lines: those that are first in their component.
 
     First means in the document with the smallest ``doc_id`` (null ids come last, and a hash of the text breaks ties),
@@ -52,17 +53,13 @@ def first_lines(docs: DataFrame, threshold: float = 0.8, shingle: int = 8, bands
 
     with corpus.workspace(docs.sparkSession, "lines") as scratch:
         first = F.min(F.struct(*corpus.KEY, "number")).alias("first")
-        distinct = storage.stage(lines.groupBy("unit").agg(first, F.count("*").alias("copies")), scratch)
-        members = banding.shared_buckets(storage.stage(signatures(lines, shingle, bands, band_rows), scratch), scratch)
-
-        wanted = distinct.join(members, "unit", "left_semi").select("first.*", "unit", "copies")
-        wanted = wanted.groupBy(*corpus.KEY).agg(F.collect_list(F.struct("number", "unit", "copies")).alias("wanted"))
-        found = corpus.keyed(docs, "text").dropDuplicates(corpus.KEY).join(wanted, corpus.KEY)
-        found = found.withColumn("lines", _lines(F.col("text"))).select(*corpus.KEY, "lines", F.inline_outer("wanted"))
-        content = F.trim(F.col("lines")[F.col("number")]).alias("content")
-        contents = found.select("unit", "copies", F.struct(*corpus.KEY, "number").alias("first"), content)
-        contents = storage.stage(contents, scratch)
+        distinct = lines.groupBy("unit").agg(first, F.count("*").alias("copies"), F.first("line").alias("line"))
+        distinct = corpus.stage_by(distinct, "unit", scratch)
+        signed = storage.stage(signatures(distinct, shingle, bands, band_rows), scratch)
+        members = banding.shared_buckets(signed, scratch)
 
+        contents = distinct.join(members, "unit", "left_semi").withColumnRenamed("line", "content")
+        contents = storage.stage(contents, scratch)
         roots = banding.similar_components(members, contents, partial(_shingles, shingle=shingle), threshold, scratch)
         placed = contents.join(roots, "unit", "left").select(F.coalesce("root", "unit").alias("root"), "first")
         staying = placed.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
@@ -73,26 +70,28 @@ def first_lines(docs: DataFrame, threshold: float = 0.8, shingle: int = 8, bands
 def signatures(lines: DataFrame, shingle: int, bands: int, band_rows: int) -> DataFrame:
     """The hashed ``bands`` of each ``unit``, from its ``line``, by one-permutation MinHash.
 
-    A shingle is hashed once. The top bits name a bin, and each bin keeps its smallest hash. Flipping those bits
-    before taking a minimum selects a bin, and lets an empty bin borrow from its neighbour. Only small hashes can
-    win, so the others are dropped early, and a long line costs the aggregation no more than a short one. A line that repeats itself may have few hashes, and keeps all.
+    A shingle is hashed once. The hash's remainder names a bin, each bin keeps its smallest hash, and an empty bin
+    borrows from its neighbour, or else from its whole row. Only small hashes can win, so the others are dropped
+    early, and a long line costs the aggregation no more than a short one. A line that repeats itself may have few
+    hashes, and keeps all.
     """
-    slots = bands * band_rows
-    bin_bits = (slots - 1).bit_length()
-    values = 1 << (32 - bin_bits)
-    wide = lines.select("unit", _two_bytes_each(F.col("line")).alias("wide"))
-    count, wanted = F.length("wide") / 2 - shingle + 1, _SHINGLES_PER_BIN << bin_bits
-    share = F.when((count > wanted) & ~_repeats_itself(F.col("wide")), wanted / count).otherwise(1)
-    wide = wide.withColumn("limit", (share * values).cast("long"))
-    each = wide.withColumn("start", F.explode(_starts(F.col("wide"), shingle)))
-    each = each.withColumn("hash", F.hash(F.substring("wide", F.col("start"), 2 * shingle)))
-    small = each.where(F.col("hash").bitwiseAND(values - 1) < F.col("limit"))
+    bins = range(bands * band_rows)
+    wide = lines.select("unit", "line", _two_bytes_each(F.col("line")).alias("wide"))
+    count, wanted = F.length("wide") / 2 - shingle + 1, _SHINGLES_PER_BIN * len(bins)
+    share = F.when((count > wanted) & ~_repeats_itself(F.col("line")), wanted / count).otherwise(1)
+    wide = wide.withColumn("limit", (share * _HASHES).cast("long"))
+    hashed = F.xxhash64(F.substring("wide", F.col("start"), 2 * shingle)).bitwiseAND(_HASHES - 1)
+    small = wide.withColumn("start", F.explode(_starts(F.col("wide"), shingle))).where(hashed < F.col("limit"))
+    small = small.withColumn("hash", hashed.cast("int")).withColumn("bin", F.col("hash") % len(bins))
+
+    least = small.groupBy("unit").agg(*(F.expr(f"min(hash) FILTER (WHERE bin = {i}) AS bin{i}") for i in bins))
+    rows = [[f"bin{i}" for i in bins[row * bands :][:bands]] for row in range(band_rows)]
+    spares = {f"spare_{row[0]}": F.least(*row, F.lit(_HASHES - 1)) for row in rows}
 
-    def least(slot: int) -> Column:
-        return F.min(F.col("hash").bitwiseXOR((slot << bin_bits) // slots * values - (1 << 31)))
+    def key(band: int) -> Column:
+        return F.xxhash64(F.lit(band), *(F.coalesce(row[band], row[band - 1], f"spare_{row[0]}") for row in rows))
 
-    keys = (F.xxhash64(F.lit(band), *map(least, range(band, slots, bands))) for band in range(bands))
-    return small.groupBy("unit").agg(F.array(*keys).alias("bands"))
+    return least.withColumns(spares).select("unit", F.array(*map(key, range(bands))).alias("bands"))
 
 
 def _rebuild(docs: DataFrame, kept: DataFrame) -> DataFrame:
@@ -122,11 +121,15 @@ def _two_bytes_each(line: Column) -> Column:
     return F.encode(line, "UTF-16BE")
 
 
-def _repeats_itself(wide: Column) -> Column:
-    """Whether one of three stretches of the line also starts further left in it."""
-    starts = [(F.length(wide) * share / 2).cast("int") * 2 - _PROBE_BYTES for share in (0.4, 0.7, 1.0)]
-    probes = [(F.substring(wide, 1, at + (_PROBE_BYTES - 2)), F.substring(wide, at, _PROBE_BYTES)) for at in starts]
-    return reduce(operator.or_, starmap(F.contains, probes))
+def _repeats_itself(line: Column) -> Column:
+    """Whether the stretch that ends the line, or its first half, also starts further left."""
+    data = line.cast("binary")
+
+    def recurs(end: Column) -> Column:
+        earlier, probe = F.substring(data, 1, end - 1), F.substring(data, end - (_PROBE_BYTES - 1), _PROBE_BYTES)
+        return earlier.cast("string").contains(probe.cast("string"))
+
+    return recurs((F.octet_length(line) / 2).cast("int")) | recurs(F.octet_length(line))
 
 
 def _starts(wide: Column, shingle: int) -> Column:
