@@ -43,9 +43,9 @@ def first_lines(
     """For each document's key the numbers, from 0, of its ``kept`` lines: those that are first in their component.
 
     First means in the document with the smallest ``doc_id`` (null ids come last, and a hash of the text breaks ties),
-    and there furthest up. With the default bands two lines meet with probability 0.98 at similarity 0.8, and 0.999
-    at 0.9. Spaces around a line are ignored, a line shorter than a shingle matches only its exact copies, and one
-    of any length is read whole.
+    and there furthest up. With the default bands about 98 in 100 pairs just above 0.8 meet, and nearly all above
+    0.9. Spaces around a line are ignored, a line shorter than a shingle matches only its exact copies, and one of
+    any length is read whole.
     """
     split = corpus.keyed(docs, _lines(F.col("text")).alias("lines"))
     lines = split.select(*corpus.KEY, F.posexplode_outer("lines").alias("number", "line")).where(_filled(F.col("line")))
