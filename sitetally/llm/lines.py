@@ -55,7 +55,7 @@ def first_lines(
         first = F.min(F.struct(*corpus.KEY, "number")).alias("first")
         distinct = lines.groupBy("unit").agg(first, F.count("*").alias("copies"), F.first("line").alias("line"))
         distinct = corpus.stage_by(distinct, "unit", scratch)
-        signed = storage.stage(signatures(distinct, shingle, bands, band_rows), scratch)
+        signed = sign_all(distinct, shingle, bands, band_rows, scratch)
         members = banding.shared_buckets(signed, scratch)
 
         contents = distinct.join(members, "unit", "left_semi").withColumnRenamed("line", "content")
@@ -67,31 +67,46 @@ def first_lines(
         return storage.stage(staying.groupBy(*corpus.KEY).agg(F.collect_list("number").alias("kept")))
 
 
-def signatures(lines: DataFrame, shingle: int, bands: int, band_rows: int) -> DataFrame:
+def sign_all(lines: DataFrame, shingle: int, bands: int, band_rows: int, scratch: str) -> DataFrame:
+    """The :func:`signatures` of all lines: from their small hashes, and from all hashes where those are too few."""
+    unsigned = F.col("bands").isNull()
+    signed, missing = corpus.stage_counting(signatures(lines, shingle, bands, band_rows), unsigned, scratch)
+    if not missing:
+        return signed
+    rest = lines.join(storage.stage(signed.where(unsigned).select("unit"), scratch), "unit", "left_semi")
+    return signed.where(~unsigned).union(storage.stage(signatures(rest, shingle, bands, band_rows, False), scratch))
+
+
+def signatures(lines: DataFrame, shingle: int, bands: int, band_rows: int, small_only: bool = True) -> DataFrame:
     """The hashed ``bands`` of each ``unit``, from its ``line``, by one-permutation MinHash.
 
     A shingle is hashed once. The hash's remainder names a bin, each bin keeps its smallest hash, and an empty bin
     borrows from its neighbour, or else from its whole row. Only small hashes can win, so the others are dropped
     early, and a long line costs the aggregation no more than a short one. A line that repeats itself may have few
-    hashes, and keeps all.
+    hashes, and keeps all. If that goes unnoticed and under half of its bins are filled, its ``bands`` are null.
     """
     bins = range(bands * band_rows)
     wide = lines.select("unit", "line", _two_bytes_each(F.col("line")).alias("wide"))
     count, wanted = F.length("wide") / 2 - shingle + 1, _SHINGLES_PER_BIN * len(bins)
     share = F.when((count > wanted) & ~_repeats_itself(F.col("line")), wanted / count).otherwise(1)
-    wide = wide.withColumn("limit", (share * _HASHES).cast("long"))
+    wide = wide.withColumn("limit", (share * _HASHES).cast("long") if small_only else F.lit(_HASHES))
     hashed = F.xxhash64(F.substring("wide", F.col("start"), 2 * shingle)).bitwiseAND(_HASHES - 1)
-    small = wide.withColumn("start", F.explode(_starts(F.col("wide"), shingle))).where(hashed < F.col("limit"))
-    small = small.withColumn("hash", hashed.cast("int")).withColumn("bin", F.col("hash") % len(bins))
-
-    least = small.groupBy("unit").agg(*(F.expr(f"min(hash) FILTER (WHERE bin = {i}) AS bin{i}") for i in bins))
+    # The first shingle always passes, so that a line without any small hash still gets a row.
+    small = wide.withColumn("start", F.explode(_starts(F.col("wide"), shingle)))
+    small = small.where((hashed < F.col("limit")) | (F.col("start") == 1)).withColumn("hash", hashed.cast("int"))
+    small = small.withColumn("bin", F.when(F.col("hash") < F.col("limit"), F.col("hash") % len(bins)).otherwise(-1))
+
+    minima = (F.expr(f"min(hash) FILTER (WHERE bin = {i}) AS bin{i}") for i in bins)
+    least = small.groupBy("unit").agg(F.min("limit").alias("limit"), *minima)
+    filled = F.expr(" + ".join(f"int(bin{i} IS NOT NULL)" for i in bins))
+    enough = (F.col("limit") == _HASHES) | (2 * filled >= len(bins))
     rows = [[f"bin{i}" for i in bins[row * bands :][:bands]] for row in range(band_rows)]
     spares = {f"spare_{row[0]}": F.least(*row, F.lit(_HASHES - 1)) for row in rows}
 
     def key(band: int) -> Column:
         return F.xxhash64(F.lit(band), *(F.coalesce(row[band], row[band - 1], f"spare_{row[0]}") for row in rows))
 
-    return least.withColumns(spares).select("unit", F.array(*map(key, range(bands))).alias("bands"))
+    return least.withColumns(spares).select("unit", F.when(enough, F.array(*map(key, range(bands)))).alias("bands"))
 
 
 def _rebuild(docs: DataFrame, kept: DataFrame) -> DataFrame:

@@ -53,6 +53,15 @@ def test_long_lines_with_few_distinct_shingles_still_meet(spark):
     assert all(bands[2 * i] == bands[2 * i + 1] for i in range(len(phrases)))
 
 
+def test_lines_whose_repeats_no_probe_notices_are_signed_from_all_their_hashes(spark):
+    dice = random.Random(21)
+    ruled = [f"{'=' * 20_000} {prose(dice, 12)} {'=' * 20_000} {prose(dice, 12)}" for _ in range(10)]
+    docs = documents(spark, [*ruled, *(f"{line}!" for line in ruled)])
+    hasty = lines.signatures(docs.selectExpr("doc_id as unit", "text as line"), 8, 8, 4).collect()
+    assert [row.bands for row in hasty] == [None] * 20
+    assert sorted(row.doc_id for row in lines.keep_first_lines(docs).collect()) == list(range(10))
+
+
 def test_one_large_bucket_loses_no_link_although_most_are_unlike_its_leader(spark, monkeypatch):
     monkeypatch.setattr(banding, "TILE_SIDE", 16)
     dice = random.Random(6)
