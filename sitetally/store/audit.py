@@ -28,18 +28,25 @@ def _faults() -> dict[str, Column]:
     }
 
 
-def count_faults(events: DataFrame) -> DataFrame:
-    """Events, surplus copies and rows with each fault, per ``origin`` and shard.
+def inspect_events(events: DataFrame) -> DataFrame:
+    """Each event's ``origin``, shard, instant, faults and two hashes; the whole ``event`` only if it repeats a key.
 
-    Copies are found by their instant and two 64-bit hashes of the whole row, so the shuffle carries a
-    few numbers instead of the event, and a row that repeats very often is merged before it. The row is
-    hashed as JSON text, because Spark's hashes skip nulls and would take (null, 'x') for ('x', null).
+    The row is hashed as JSON text, because Spark's hashes skip nulls and would take (null, 'x') for ('x', null).
     """
     faults = _faults()
-    flags = [fault.alias(name) for name, fault in faults.items()]
     hashes = [F.xxhash64(F.lit(seed), "text").alias(f"hash_{seed}") for seed in (1, 2)]
-    texts = events.withColumn("text", F.to_json(F.struct(*schema.EVENT.names)))
-    rows = texts.select("origin", "event_date", "event_timestamp", *flags, "text").select("*", *hashes).drop("text")
+    whole = F.when(F.col("repeated_key"), F.struct(*events.columns)).alias("event")
+    rows = events.withColumns({**faults, "text": F.to_json(F.struct(*schema.EVENT.names))})
+    return rows.select("origin", "event_date", "event_timestamp", *faults, *hashes, whole)
+
+
+def count_faults(inspected: DataFrame) -> DataFrame:
+    """From :func:`inspect_events`: events, surplus copies and rows with each fault, per ``origin`` and shard.
+
+    Copies are found by their instant and hashes, so the shuffle carries a few numbers instead of the event, and
+    a row that repeats very often is merged before it.
+    """
+    faults, rows = _faults(), inspected.drop("event")
     return (
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("copies"))
@@ -56,7 +63,8 @@ def shard_quality_audit(spark: SparkSession, data_dir: str, output: str | None =
     """Check the daily and intraday shards before their numbers are published; replaces ``shard_audit``.
 
     It fails if either input lacks a declared field. Events that repeat a parameter key, whose value is
-    therefore in doubt, are copied to the table ``repeated_key_events`` for inspection.
+    therefore in doubt, are copied to the table ``repeated_key_events`` for inspection. Both tables come from
+    one reading of the events, so they agree even while the intraday shard grows.
     """
     parts = []
     for origin, name in ORIGINS.items():
@@ -66,8 +74,11 @@ def shard_quality_audit(spark: SparkSession, data_dir: str, output: str | None =
     events = reduce(DataFrame.unionByName, parts)
 
     output = storage.output_folder(spark, output)
-    results = {"shard_audit": count_faults(events), "repeated_key_events": events.where(params.has_repeated_key())}
-    return side_by_side(spark, lambda name: replace_table(results[name], output, name), results)["shard_audit"]
+    with storage.scratch_folder(spark, "audit") as scratch:
+        inspected = storage.stage(inspect_events(events), scratch)
+        doubtful = inspected.where("repeated_key").select("event.*")
+        results = {"shard_audit": count_faults(inspected), "repeated_key_events": doubtful}
+        return side_by_side(spark, lambda name: replace_table(results[name], output, name), results)["shard_audit"]
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
