@@ -90,7 +90,7 @@ def channel_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     Events of a row that agree in name, instant and cookie are one conversion, with their highest value.
     Values are summed as decimals of six places, so that the total does not depend on the order of the rows.
     """
-    keys = [clock.week_start("event_timestamp").alias("week_start"), fields.dimension("medium")]
+    keys = [clock.week_start(clock.in_calendar("event_timestamp")).alias("week_start"), fields.dimension("medium")]
     counts = [F.count_if(fields.is_named(event)).alias(measure) for measure, event in fields.CONVERSIONS.items()]
     return (
         tables.daily_events(spark, data_dir)

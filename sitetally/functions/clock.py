@@ -44,6 +44,11 @@ def in_calendar(instant: Instant) -> Column:
     return F.when(instant.isNotNull(), F.least(F.greatest(instant, F.lit(FIRST_INSTANT)), F.lit(LAST_INSTANT)))
 
 
+def elapsed(start: Instant, end: Instant) -> Column:
+    """The microseconds from one instant to another, both taken :func:`in_calendar`."""
+    return in_calendar(end) - in_calendar(start)
+
+
 def bucket_start(instant: Instant, width: int) -> Column:
     """The instant at which the bucket begins; buckets count from local 1970-01-01 00:00."""
     instant = _column(instant)
@@ -57,8 +62,8 @@ def bucket_number(instant: Instant, width: int) -> Column:
 
 def local_time(instant: Instant) -> Column:
     """The wall-clock time, as a timestamp without zone."""
-    elapsed = F.expr("INTERVAL '0.000001' SECOND") * (_column(instant) + UTC_OFFSET)
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + elapsed
+    since_1970 = F.expr("INTERVAL '0.000001' SECOND") * (_column(instant) + UTC_OFFSET)
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_1970
 
 
 def local_day(instant: Instant) -> Column:

@@ -43,7 +43,7 @@ def new_visitors(events: DataFrame) -> DataFrame:
         **{name: fields.is_named(name) for name in ACTIONS},
     }
     parts = (
-        events.withColumn("number", fields.session_number())
+        events.withColumns({"number": fields.session_number(), "event_timestamp": clock.in_calendar(at)})
         .where(F.col(_USER).isNotNull() & (F.col("number") >= 1))
         .select(
             _USER,

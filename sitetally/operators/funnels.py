@@ -28,7 +28,7 @@ def follow_funnel(events: DataFrame, entry: str, step: str, goal: str, by: str,
     instant = F.col("event_timestamp")
     rows = session_events(events.where(F.col("event_name").isin(entry, step, goal))).select(
         "session_id",
-        clock.bucket_number(instant, block).alias("block"),
+        clock.bucket_number(clock.in_calendar(instant), block).alias("block"),
         F.when(fields.is_named(entry), F.struct(instant.alias("instant"), *nulls_last(by))).alias("entry"),
         F.when(fields.is_named(step), instant).alias("step"),
         F.when(fields.is_named(goal), instant).alias("last_goal"),

@@ -9,6 +9,8 @@ from sitetally import storage
 from sitetally.functions import clock
 from sitetally.operators.sessions import is_view, session_events
 
+_LINKS_PER_PART = 100_000
+
 
 def count_moves(events: DataFrame, block: int = clock.MINUTE) -> DataFrame:
     """How often a view of ``from_page`` is followed by one of ``to_page``; null stands for the exit.
@@ -25,7 +27,7 @@ def count_moves(events: DataFrame, block: int = clock.MINUTE) -> DataFrame:
         .where(is_view())
         .select("session_id", "event_timestamp", "page")
         .distinct()
-        .withColumn("block", clock.bucket_number("event_timestamp", block))
+        .withColumn("block", clock.bucket_number(clock.in_calendar("event_timestamp"), block))
         .withColumns({"to_page": F.lead("page").over(in_block), "first_page": F.first("page").over(in_block)})
     )
     inside = steps.where(F.col("to_page").isNotNull())
@@ -51,7 +53,8 @@ def rank_pages(moves: DataFrame, damping: float = 0.85, tolerance: float = 0.001
     with storage.scratch_folder(moves.sparkSession, "rank") as scratch:
         moves = storage.stage(moves, scratch)
         pages = storage.stage(_numbered_pages(moves, damping), scratch)
-        flow = _settle(pages, storage.stage(_links(moves, pages, damping), scratch), tolerance, scratch)
+        with storage.cached(_links(moves, pages, damping)) as links:
+            flow = _settle(pages, links, tolerance, scratch)
         weights = pages.join(flow, "id").select("page", (F.col("flow") * F.col("stay")).alias("weight"), "views")
         total = weights.select(F.sum("weight")).scalar()
         return storage.stage(weights.select("page", (F.col("weight") / total).alias("score"), "views"))
@@ -61,21 +64,28 @@ def _numbered_pages(moves: DataFrame, damping: float) -> DataFrame:
     onward = F.sum(F.when(F.col("to_page").isNotNull(), F.col("moves")))
     reloads = F.sum(F.when(F.col("to_page") == F.col("from_page"), F.col("moves")))
     stay = 1 / (1 - damping * F.coalesce(reloads / onward, F.lit(0.0)))
+    parts = F.ceil(F.count("*") / _LINKS_PER_PART)
     return (
         moves.groupBy(F.col("from_page").alias("page"))
-        .agg(F.sum("moves").alias("views"), onward.alias("onward"), stay.alias("stay"))
+        .agg(F.sum("moves").alias("views"), onward.alias("onward"), stay.alias("stay"), parts.alias("parts"))
         .withColumn("id", F.monotonically_increasing_id())
     )
 
 
 def _links(moves: DataFrame, pages: DataFrame, damping: float) -> DataFrame:
-    """The chance that a walk which leaves page ``id`` does so by a move to page ``target``."""
+    """The chance that a walk which leaves page ``id`` does so by a move to page ``target``.
+
+    The links are partitioned and sorted as every pass joins them. A hub's are dealt over several ``part`` numbers.
+    """
+    tasks = int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chance = damping * F.col("stay") * F.col("moves") / F.col("onward")
     return (
         moves.where(F.col("to_page") != F.col("from_page"))
         .join(pages.withColumnRenamed("page", "from_page"), "from_page")
         .join(pages.select(F.col("page").alias("to_page"), F.col("id").alias("target")), "to_page")
-        .select("id", "target", chance.alias("chance"))
+        .select("id", F.pmod(F.xxhash64("target"), "parts").alias("part"), "target", chance.alias("chance"))
+        .repartition(tasks, "id", "part")
+        .sortWithinPartitions("id", "part")
     )
 
 
@@ -83,19 +93,22 @@ def _settle(pages: DataFrame, links: DataFrame, tolerance: float, scratch: str)
     """Power iteration for each page's share of all departures, as ``flow``.
 
     If no page changes by more than a fraction f of what it gets from jumps, every flow is within f of
-    a common multiple of its limit; scaling them to a sum of 1 at most doubles that. The join with a
-    hub's many links is a plain shuffle join, which adaptive execution splits.
+    a common multiple of its limit; scaling them to a sum of 1 at most doubles that. The links stay where
+    they are, and a page's flow is sent to each of its parts.
     """
     size = max(pages.count(), 1)
     jump = 1 / size
     inflow = F.sum("inflow").alias("inflow")
     change = F.abs(F.sum("inflow") - F.sum("before")).alias("change")
+    parts, every_part = F.max("parts").alias("parts"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     summary = [F.sum("inflow").alias("moved"), F.max("change").alias("change")]
-    state = pages.selectExpr("id", "0D AS inflow")
+    state = pages.selectExpr("id", "0D AS inflow", "parts")
     while True:
-        departing = state.withColumn("flow", F.col("inflow") + jump)
-        arriving = links.join(departing, "id").selectExpr("target AS id", "flow * chance AS inflow", "0D AS before")
-        stepped = arriving.union(state.selectExpr("id", "0D", "inflow")).groupBy("id").agg(inflow, change)
+        departing = state.select("id", (F.col("inflow") + jump).alias("flow"), every_part.alias("part"))
+        arriving = links.join(departing, ["id", "part"])
+        arriving = arriving.selectExpr("target AS id", "flow * chance AS inflow", "0D AS before", "1L AS parts")
+        stepped = arriving.union(state.selectExpr("id", "0D", "inflow", "parts"))
+        stepped = stepped.groupBy("id").agg(inflow, change, parts)
         totals = Observation()
         state = storage.stage(stepped.observe(totals, *summary).drop("change"), scratch)
         if (totals.get["change"] or 0.0) <= jump * tolerance / (2 + tolerance):

@@ -28,7 +28,7 @@ def is_view() -> Column:
 
 def span_micros() -> Column:
     """The aggregate time from a group's first event to its last."""
-    return F.max("event_timestamp") - F.min("event_timestamp")
+    return clock.elapsed(F.min("event_timestamp"), F.max("event_timestamp"))
 
 
 def describe_sessions(events: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def split_by_inactivity(events: DataFrame, gap: int) -> DataFrame:
         events.where(F.col(user).isNotNull())
         .select(
             user,
-            clock.bucket_number("event_timestamp", gap).alias("block"),
+            clock.bucket_number(clock.in_calendar("event_timestamp"), gap).alias("block"),
             fields.session_stamp().alias("stamp"),
             F.col("event_timestamp").alias("start_us"),
             F.col("event_timestamp").alias("end_us"),
@@ -90,7 +90,7 @@ def split_by_inactivity(events: DataFrame, gap: int) -> DataFrame:
     )
 
     in_order = Window.partitionBy(user).orderBy("block", "start_us", "stamp_seen")
-    pause = F.col("start_us") - F.max("end_us").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = clock.elapsed(F.max("end_us").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), "start_us")
     new_stamp = F.col("stamp_seen").isNull() | (F.col("stamp_seen") < F.col("first_block"))
     return (
         blocks.withColumn("opens", F.coalesce(pause > gap, F.lit(True)))

@@ -8,6 +8,7 @@ import pytest
 from sitetally import storage
 from sitetally.analyses import journeys, pages, sql
 from sitetally.functions import clock
+from sitetally.operators import navigation
 from sitetally.operators.components import connected_components
 from sitetally.operators.navigation import count_moves, rank_pages
 from sitetally.sources import tables
@@ -53,6 +54,13 @@ def test_walks_that_get_stuck_are_ranked_too(spark, moves):
     assert_ranked(rank_pages(frame).collect(), moves)
 
 
+def test_a_hub_whose_links_are_dealt_over_parts_loses_none(spark, monkeypatch):
+    monkeypatch.setattr(navigation, "_LINKS_PER_PART", 4)
+    moves = [move for n in range(1, 30) for move in (("hub", f"/{n}", n), (f"/{n}", None if n % 5 else "hub", 1))]
+    frame = spark.createDataFrame(moves, "from_page string, to_page string, moves long")
+    assert_ranked(rank_pages(frame).collect(), moves)
+
+
 @pytest.mark.parametrize("block", [1, 400 * clock.DAY])
 def test_moves_do_not_depend_on_the_block_length(spark, messy, block):
     assert_same_rows(rows_of(count_moves(tables.daily_events(spark, messy), block)), moves_in(messy))
