@@ -13,6 +13,7 @@ from sitetally import cli, storage
 from sitetally.analyses import overviews
 from sitetally.functions import clock
 from sitetally.operators.groups import with_group_totals
+from sitetally.operators.navigation import rank_pages
 from sitetally.reports import periods, ranges, realtime, suites, volumes
 from sitetally.sources import tables
 from sitetally.streaming import sessions
@@ -171,6 +172,15 @@ def test_a_batch_costs_no_more_after_a_month_than_after_a_day(spark, tmp_path, w
     assert last_batch(30) == last_batch(1)
 
 
+def test_the_passes_of_the_page_rank_do_not_shuffle_the_links(spark, work_of):
+    pages = 150
+    ends = f"string(id div {pages}) AS from_page", f"string(id % {pages}) AS to_page"
+    moves = spark.range(pages**2).selectExpr(*ends, f"1 + pmod(xxhash64(id), 1 + id % {pages}) AS moves")
+    work = work_of(lambda: rank_pages(moves, tolerance=1e-6))
+    # Numbering both ends of the links and placing them takes three shuffles; a pass only adds rows per page.
+    assert work.shuffled_rows < 4.5 * pages**2
+
+
 def test_a_hot_group_is_split_when_its_totals_are_joined_back(spark, work_of):
     rows = storage.stage(spark.range(EVENTS, numPartitions=8).withColumn("key", F.least("id", F.lit(100))))
     work = work_of(lambda: with_group_totals(rows, "key", F.sum("id")))
