@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitetally import storage
 from sitetally.functions import clock, fields, params
+from sitetally.operators.sizing import tasks_for
 from sitetally.sinks.tables import replace_store, replace_table
 from sitetally.sources import schema, tables
 
@@ -19,7 +20,19 @@ def repair_events(events: DataFrame) -> DataFrame:
 
     Parameters without a key go, each key keeps its first entry, and they are ordered by key. A session stamp
     that was sent as text, or an engagement flag sent as a number, moves to the field where reports look for it.
+
+    Copies share their instant, so one shuffle into ranges of time brings them together and also leaves each task
+    with few shards to write. Only the events of an instant that would overfill a range are merged before a shuffle.
     """
+    total = events.count()
+    tasks = tasks_for(events.sparkSession, total)
+    instants = events.groupBy("event_timestamp").count().where(F.col("count") > total / tasks)
+    crowded = F.col("event_timestamp").isin([row.event_timestamp for row in instants.collect()]).eqNullSafe(True)
+    in_ranges = events.where(~crowded).repartitionByRange(tasks, "event_timestamp")
+    return _mend_and_merge(in_ranges).unionByName(_mend_and_merge(events.where(crowded)))
+
+
+def _mend_and_merge(events: DataFrame) -> DataFrame:
     keys = F.col(params.KEYS)
     firsts = F.filter("event_params", lambda entry, at: F.array_position(keys, entry["key"]) == at + 1)
     cleaned = F.coalesce(F.sort_array(F.transform(firsts, _with_value_in_place)), F.array())
@@ -39,7 +52,7 @@ def event_store_repair(spark: SparkSession, data_dir: str, output: str | None =
     events = tables.daily_events(spark, data_dir)
     datable = F.col("event_timestamp").between(clock.start_of_day("19700101"), clock.LAST_INSTANT)
     replace_table(events.where(~datable), output, QUARANTINE)
-    return replace_store(repair_events(events.where(datable)).hint("rebalance", "event_date"), path).select(
+    return replace_store(repair_events(events.where(datable)), path).select(
         "event_date",
         "event_timestamp",
         "event_name",

@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from sitetally import cli, storage
 from sitetally.analyses import overviews
 from sitetally.functions import clock
+from sitetally.operators import sizing
 from sitetally.operators.groups import with_group_totals
 from sitetally.operators.navigation import rank_pages
 from sitetally.reports import periods, ranges, realtime, suites, volumes
 from sitetally.sources import tables
+from sitetally.store import repair
+from sitetally.store import sql as store_sql
 from sitetally.streaming import sessions
 from tests.builders import add_file, delivery, event, micros, write_tables
+from tests.comparing import assert_matches_sql
 
 HOT = 8000
 EVENTS = 3 * HOT
@@ -121,6 +125,19 @@ def skewed(tmp_path_factory):
     return data_dir
 
 
+@pytest.fixture(scope="module")
+def mixed_days(tmp_path_factory):
+    """``HOT`` different events, four to a cookie and instant, in one file in which eight days take turns."""
+
+    def visit(number):
+        time = f"2024-12-{number % 8 + 1:02} 10:{number // 60:02}:{number % 60:02}"
+        return [event(time, f"user{number}", page=f"/{page}") for page in range(4)]
+
+    events = [row for number in range(HOT // 4) for row in visit(number)]
+    again = delivery("2024-12-20", *(row for row in events if row["event_date"] < "20241203"))
+    return write_tables(tmp_path_factory.mktemp("mixed"), events_daily=events, events_reexport=again)
+
+
 def assert_spreads(work):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BroadcastExchange|EvalPython", work.plans)
     assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)", work.plans)
@@ -149,6 +166,22 @@ def test_no_task_gathers_the_events_without_user_or_session(spark, tmp_path, wor
     assert_spreads(work_of(lambda: job(spark, data_dir)))
 
 
+def test_the_repair_shuffles_each_event_once(spark, mixed_days, work_of):
+    assert work_of(lambda: repair.event_store_repair(spark, mixed_days)).shuffled_rows < 1.5 * HOT
+
+
+def test_the_repair_takes_more_tasks_for_more_events(spark, mixed_days, work_of, monkeypatch):
+    monkeypatch.setattr(sizing, "EVENTS_PER_TASK", 200)
+    assert work_of(lambda: repair.event_store_repair(spark, mixed_days)).most_shuffled_rows_in_a_task < 300
+
+
+def test_the_repair_merges_copies_at_crowded_and_ordinary_instants(spark, tmp_path):
+    twice = [event(f"2025-01-01 10:{minute:02}", event_date=shard) for minute in range(60) for shard in ("1", "2")]
+    crowd = [event("2025-01-01 10:30", f"user{number % 3}") for number in range(60)]
+    data_dir = write_tables(tmp_path, events_daily=[*twice, *crowd])
+    assert_matches_sql(repair.event_store_repair(spark, data_dir), data_dir, store_sql.REPAIRED_EVENTS)
+
+
 def test_visit_count_shuffles_fewer_than_three_rows_for_two_events(spark, sample, work_of):
     work = work_of(lambda: periods.visit_count(spark, sample))
     assert work.shuffled_rows < 1.5 * tables.daily_events(spark, sample).count()
