@@ -17,7 +17,7 @@ from sitetally.operators.groups import with_group_totals
 from sitetally.operators.navigation import rank_pages
 from sitetally.reports import periods, ranges, realtime, suites, volumes
 from sitetally.sources import tables
-from sitetally.store import repair
+from sitetally.store import repair, restatement
 from sitetally.store import sql as store_sql
 from sitetally.streaming import sessions
 from tests.builders import add_file, delivery, event, micros, write_tables
@@ -182,6 +182,12 @@ def test_the_repair_merges_copies_at_crowded_and_ordinary_instants(spark, tmp_pa
     assert_matches_sql(repair.event_store_repair(spark, data_dir), data_dir, store_sql.REPAIRED_EVENTS)
 
 
+def test_restatement_writes_its_shards_without_sorting_them(spark, mixed_days, work_of):
+    work = work_of(lambda: restatement.shard_restatement(spark, mixed_days).limit(0))
+    assert work.written_rows == HOT + HOT / 4
+    assert "Sort" not in work.plans
+
+
 def test_visit_count_shuffles_fewer_than_three_rows_for_two_events(spark, sample, work_of):
     work = work_of(lambda: periods.visit_count(spark, sample))
     assert work.shuffled_rows < 1.5 * tables.daily_events(spark, sample).count()

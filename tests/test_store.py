@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitetally import storage
+from sitetally.plans.concurrency import side_by_side
 from sitetally.reports import volumes
 from sitetally.sinks.progress import Progress
-from sitetally.sinks.tables import location, read_path, read_table
+from sitetally.sinks.tables import OPEN_FILES_SETTING, location, read_path, read_table, replace_shards
 from sitetally.sources import schema, tables
 from sitetally.store import audit, backfill, derived, erasure, profiles, repair, restatement, sql, upsert
 from tests.builders import add_file, delivery, event, files_under, param, write_tables
@@ -210,6 +211,20 @@ def test_flat_tables_are_sharded_and_never_doubled(spark, messy, output, job):
     assert all("/event_date=" in name for name in files_under(output))
 
 
+@pytest.mark.parametrize("own_setting", [None, "0"])
+def test_overlapping_writes_of_many_shards_keep_all_rows_and_the_settings(spark, output, monkeypatch, own_setting):
+    def write(size):
+        rows = spark.range(size, numPartitions=2).selectExpr("id", "string(20250101 + id % 7) AS event_date")
+        assert_same_rows(rows_of(replace_shards(rows, output, f"rows{size}")), rows_of(rows))
+
+    monkeypatch.setattr("sitetally.sinks.tables.OPEN_SHARDS", 3)
+    spark = spark.newSession()
+    if own_setting:
+        spark.conf.set(OPEN_FILES_SETTING, own_setting)
+    side_by_side(spark, write, [1, 30, 300, 3000])
+    assert spark.conf.get(OPEN_FILES_SETTING, None) == own_setting
+
+
 def test_staged_rows_lie_in_the_shared_folder_and_scratch_is_cleared(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     with storage.scratch_folder(spark, "trial") as scratch:
