@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sitetally.functions import clock, periods
 from sitetally.operators.activity import to_activity
 from sitetally.operators.measures import FIVE_MEASURES, measures, members, regroup
+from sitetally.operators.sizing import tasks_for
 from sitetally.plans.arguments import END, START, check_range
 from sitetally.sources import tables
 
@@ -20,6 +21,11 @@ def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_activity(tables.daily_events(spark, data_dir))
 
 
+def _tasks(spark: SparkSession, data_dir: str) -> int:
+    """The count reads no column: Parquet files know how many rows they hold."""
+    return tasks_for(spark, tables.daily_events(spark, data_dir).count())
+
+
 def visitor_all_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site-wide active users and mean session length under each of the ``SWITCH_CODES``.
 
@@ -38,7 +44,7 @@ def visitor_all_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     in_slots = members(_activity(spark, data_dir).select("*", F.inline(slots)), ["by_minute", "slot"])
     of_hours = periods_of([code for code in SWITCH_CODES if code != "%M"])
     of_slot = F.when(F.col("by_minute"), periods_of(["%M"])).otherwise(of_hours)
-    rows = measures(regroup(in_slots, of_slot), ["code", "period"])
+    rows = measures(regroup(in_slots, of_slot, _tasks(spark, data_dir)), ["code", "period"])
     return rows.select(
         F.get(F.lit(list(SWITCH_CODES)), "code").alias("code"),
         F.get(F.array(*(periods.period_text(code, "first_us") for code in SWITCH_CODES)), "code").alias("period"),
@@ -50,7 +56,7 @@ def visitor_all_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five measures for each ``value`` of each of the ``SCORECARD_DIMENSIONS``, null included."""
     values = [F.struct(F.lit(name).alias("dimension"), F.col(name).alias("value")) for name in SCORECARD_DIMENSIONS]
-    rows = regroup(members(_activity(spark, data_dir), SCORECARD_DIMENSIONS), F.array(*values))
+    rows = regroup(members(_activity(spark, data_dir), SCORECARD_DIMENSIONS), F.array(*values), _tasks(spark, data_dir))
     return measures(rows, ["dimension", "value"]).select("dimension", "value", *FIVE_MEASURES)
 
 
@@ -69,7 +75,7 @@ def geo_device_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     groups = F.array(*(subtotal(level, by_category) for level in GEO_LEVELS for by_category in (False, True)))
     keys = ["geo_level", "by_category", *dims]
-    rows = regroup(members(_activity(spark, data_dir), dims), groups)
+    rows = regroup(members(_activity(spark, data_dir), dims), groups, _tasks(spark, data_dir))
     return measures(rows, keys).select(*keys, "AU", "PAGE_VIEW", "SESSIONS")
 
 

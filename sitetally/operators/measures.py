@@ -38,14 +38,17 @@ def members(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(F.col("is_session") | member.isNotNull()).withColumn("part", part)
 
 
-def regroup(rows: DataFrame, groups: Column) -> DataFrame:
+def regroup(rows: DataFrame, groups: Column, tasks: int) -> DataFrame:
     """The members of coarser groups, from the :func:`members` of finer ones.
 
     ``groups`` is an array with one struct of keys for each coarser group that a row falls in. Rows are
     brought together by member first and multiplied only then, so the copies are never shuffled. A
     member has at most one row per finer group, however many events it stands for.
+
+    Each of the ``tasks`` holds its copies in memory. Spark would choose their number by the size of the rows
+    before they are multiplied, so the caller gives one that grows with the events.
     """
-    copies = rows.repartition("part").select(*MEMBER, *FACTS, F.inline(groups))
+    copies = rows.repartition(tasks, "part").select(*MEMBER, *FACTS, F.inline(groups))
     return condense(copies, [name for name in copies.columns if name not in FACTS])
 
 

@@ -188,6 +188,13 @@ def test_restatement_writes_its_shards_without_sorting_them(spark, mixed_days, w
     assert "Sort" not in work.plans
 
 
+@pytest.mark.parametrize("job", [overviews.visitor_all_periods, overviews.geo_device_subtotals])
+def test_members_are_multiplied_in_more_tasks_for_more_events(spark, mixed_days, work_of, monkeypatch, job):
+    monkeypatch.setattr(sizing, "EVENTS_PER_TASK", HOT // 40)
+    work = work_of(lambda: job(spark, mixed_days))
+    assert re.search(r"hashpartitioning\(part#\w+, 40\), REPARTITION_BY_NUM", work.plans)
+
+
 def test_visit_count_shuffles_fewer_than_three_rows_for_two_events(spark, sample, work_of):
     work = work_of(lambda: periods.visit_count(spark, sample))
     assert work.shuffled_rows < 1.5 * tables.daily_events(spark, sample).count()
