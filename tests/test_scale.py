@@ -17,7 +17,7 @@ from sitetally.operators.groups import with_group_totals
 from sitetally.operators.navigation import rank_pages
 from sitetally.reports import periods, ranges, realtime, suites, volumes
 from sitetally.sources import tables
-from sitetally.store import repair, restatement
+from sitetally.store import derived, repair, restatement
 from sitetally.store import sql as store_sql
 from sitetally.streaming import sessions
 from tests.builders import add_file, delivery, event, micros, write_tables
@@ -195,6 +195,13 @@ def test_members_are_multiplied_in_more_tasks_for_more_events(spark, mixed_days,
     assert re.search(r"hashpartitioning\(part#\w+, 40\), REPARTITION_BY_NUM", work.plans)
 
 
+@pytest.mark.parametrize("job, rows", [(derived.event_params_flatten, 4 * HOT), (derived.event_features, HOT)])
+def test_flat_tables_are_written_without_sort_or_shuffle(spark, mixed_days, work_of, job, rows):
+    work = work_of(lambda: job(spark, mixed_days))
+    assert (work.written_rows, work.shuffled_rows) == (rows, 0)
+    assert "Sort" not in work.plans
+
+
 def test_visit_count_shuffles_fewer_than_three_rows_for_two_events(spark, sample, work_of):
     work = work_of(lambda: periods.visit_count(spark, sample))
     assert work.shuffled_rows < 1.5 * tables.daily_events(spark, sample).count()
