@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ STORE = "erased"
 ERASURE_DAY = "20250202"
 IDENTIFIERS = ("user_pseudo_id", "user_id", "user_first_touch_timestamp")
 
+# So many cookies take a few megabytes, which Spark broadcasts by default; the events are then not shuffled at all.
+COOKIES_PER_STEP = 250_000
+
 _USER = "user_pseudo_id"
 
 
@@ -52,14 +57,34 @@ def dormant_visitor_erasure(
 
 
 def erase(path: str, dormant: DataFrame, cutoff: int) -> None:
-    """Rewrite in place those shards of a store that still hold an identifier of an expired event."""
+    """Rewrite in place those shards of a store that still hold an identifier of an expired event.
+
+    They are taken a few at a time and joined only to their own dormant cookies. So a task has few shards to write,
+    and the events are shuffled once at most, where those cookies are too many to broadcast.
+    """
     stored = read_path(dormant.sparkSession, path, schema.EVENT)
-    due = _expired(_visits(stored.dropna("all", subset=IDENTIFIERS), cutoff), dormant).where("expired_events > 0")
-    if shards := tables.shard_dates(due):
-        rows = stored.where(F.col("event_date").isin(shards)).join(dormant, _USER, "left")
-        expires = F.col("dormant") | (F.isnull(_USER) & (F.col("event_timestamp") < cutoff))
-        rows = rows.withColumns({name: F.when(expires, None).otherwise(F.col(name)) for name in IDENTIFIERS})
-        replace_partitions(rows.select(schema.EVENT.names).hint("rebalance", "event_date"), path, "event_date")
+    expires = F.col("dormant") | (F.isnull(_USER) & (F.col("event_timestamp") < cutoff))
+    erased = {name: F.when(expires, None).otherwise(F.col(name)) for name in IDENTIFIERS}
+    with storage.scratch_folder(dormant.sparkSession, "due") as scratch:
+        visits = _visits(stored.dropna("all", subset=IDENTIFIERS), cutoff).where("old_events > 0")
+        due = visits.join(dormant, _USER, "left").where(F.col("dormant") | F.isnull(_USER))
+        due = storage.stage(due.select("event_date", _USER, "dormant"), scratch)
+        for shards in _steps(dict(due.groupBy("event_date").count().collect())):
+            in_step = F.col("event_date").isin(shards)
+            rows = stored.where(in_step).join(storage.stage(due.where(in_step), scratch), ["event_date", _USER], "left")
+            replace_partitions(rows.withColumns(erased).select(schema.EVENT.names), path, "event_date")
+
+
+def _steps(cookies: Mapping[str, int]) -> Iterator[list[str]]:
+    """The shards, oldest first, in groups of at most ``COOKIES_PER_STEP`` cookies; a larger shard stands alone."""
+    step: list[str] = []
+    for shard in sorted(cookies):
+        if step and sum(cookies[name] for name in (*step, shard)) > COOKIES_PER_STEP:
+            yield step
+            step = []
+        step.append(shard)
+    if step:
+        yield step
 
 
 def _take_in(events: DataFrame, versions: dict[str, str], path: str, ledger: Ledger) -> None:

@@ -17,7 +17,7 @@ from sitetally.operators.groups import with_group_totals
 from sitetally.operators.navigation import rank_pages
 from sitetally.reports import periods, ranges, realtime, suites, volumes
 from sitetally.sources import tables
-from sitetally.store import derived, repair, restatement
+from sitetally.store import derived, erasure, repair, restatement
 from sitetally.store import sql as store_sql
 from sitetally.streaming import sessions
 from tests.builders import add_file, delivery, event, micros, write_tables
@@ -202,6 +202,14 @@ def test_flat_tables_are_written_without_sort_or_shuffle(spark, mixed_days, work
     assert "Sort" not in work.plans
 
 
+@pytest.mark.parametrize("threshold, shuffles", [("10m", 0), ("-1", 1)])
+def test_erasure_shuffles_whole_events_once_at_most(spark, mixed_days, work_of, threshold, shuffles):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    work = work_of(lambda: erasure.dormant_visitor_erasure(spark, mixed_days))
+    assert len(set(re.findall(r"\) Exchange\nInput .*event_params.*\nArguments: (.*?\))", work.plans))) == shuffles
+
+
 def test_visit_count_shuffles_fewer_than_three_rows_for_two_events(spark, sample, work_of):
     work = work_of(lambda: periods.visit_count(spark, sample))
     assert work.shuffled_rows < 1.5 * tables.daily_events(spark, sample).count()

@@ -117,6 +117,28 @@ def test_erasure_rewrites_only_shards_that_hold_expired_identifiers(spark, tmp_p
     assert_same_rows(*(rows_of(events.drop(*erasure.IDENTIFIERS)) for events in (left, original)))
 
 
+def test_erasure_in_steps_resumes_after_a_stop(spark, tmp_path, output, monkeypatch):
+    cookies = {"01": "a", "02": [None], "03": "abc", "04": "bu", "05": "u"}
+    old = [event(f"2024-12-{day}", user, user_id="account") for day, users in cookies.items() for user in users]
+    data_dir = write_tables(tmp_path, events_daily=[*old, event("2025-01-20")])
+    store, replace, steps = tables.store_path(output, erasure.STORE), erasure.replace_partitions, []
+
+    def stop_at_the_second(rows, *target):
+        steps.append(tables.shard_dates(rows))
+        if len(steps) == 2:
+            raise OSError("stopped")
+        replace(rows, *target)
+
+    monkeypatch.setattr(erasure, "COOKIES_PER_STEP", 2)
+    monkeypatch.setattr(erasure, "replace_partitions", stop_at_the_second)
+    with pytest.raises(OSError, match="stopped"):
+        erasure.dormant_visitor_erasure(spark, data_dir, output=output)
+    at_the_stop = files_under(store)
+    assert_matches_sql(erasure.dormant_visitor_erasure(spark, data_dir, output=output), data_dir, sql.ERASED_SHARDS)
+    assert steps == [["20241201", "20241202"], ["20241203"], ["20241203"], ["20241204"]]
+    assert rewritten(store, at_the_stop) == {"20241203", "20241204"}
+
+
 @pytest.mark.parametrize("arguments", [{"as_of": "20250230"}, {"limit_days": 0}, {"limit_days": -3}])
 def test_erasure_checks_its_arguments_first(spark, messy, tmp_path, arguments):
     with pytest.raises(ValueError):
