@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sitetally import cli, storage
 from sitetally.analyses import overviews
+from sitetally.analyses import sql as analysis_sql
 from sitetally.functions import clock
 from sitetally.operators import sizing
 from sitetally.operators.groups import with_group_totals
@@ -210,6 +211,13 @@ def test_erasure_shuffles_whole_events_once_at_most(spark, mixed_days, work_of,
     assert len(set(re.findall(r"\) Exchange\nInput .*event_params.*\nArguments: (.*?\))", work.plans))) == shuffles
 
 
+def test_the_scorecard_takes_more_tasks_for_more_events(spark, mixed_days, work_of, monkeypatch):
+    monkeypatch.setattr(sizing, "EVENTS_PER_TASK", HOT // 40)
+    rows = overviews.dimension_scorecard(spark, mixed_days)
+    assert re.search(r"hashpartitioning\(part#\w+, 40\), REPARTITION_BY_NUM", work_of(lambda: rows).plans)
+    assert_matches_sql(rows, mixed_days, analysis_sql.DIMENSION_SCORECARD)
+
+
 def test_visit_count_shuffles_fewer_than_three_rows_for_two_events(spark, sample, work_of):
     work = work_of(lambda: periods.visit_count(spark, sample))
     assert work.shuffled_rows < 1.5 * tables.daily_events(spark, sample).count()
