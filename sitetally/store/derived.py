@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sitetally import storage
 from sitetally.functions import clock, fields, params
 from sitetally.operators.sessions import describe_sessions
-from sitetally.sinks.tables import replace_shards, replace_table
+from sitetally.sinks.tables import in_shard_ranges, replace_shards, replace_table
 from sitetally.sources import tables
 
 
+def _events_by_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All events, ready to be written by shard. One pass over ``event_date`` alone tells which shards there are."""
+    events, seen = tables.daily_events(spark, data_dir), Observation()
+    dates = events.select("event_date").observe(seen, F.collect_set("event_date").alias("shards"))
+    dates.write.format("noop").mode("overwrite").save()
+    return in_shard_ranges(events, seen.get["shards"])
+
+
 def event_params_flatten(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write ``event_params``: one row per parameter entry, repeats and nulls included, sharded like the events."""
     event = ("event_date", "event_timestamp", "event_name", "user_pseudo_id")
     entries = (
-        tables.daily_events(spark, data_dir)
+        _events_by_shards(spark, data_dir)
         .select(*event, F.posexplode("event_params").alias("param_index", "entry"))
         .select(*event, "param_index", F.col("entry.key").alias("param_key"), "entry.value.*")
     )
@@ -26,7 +34,7 @@ def event_params_flatten(spark: SparkSession, data_dir: str, output: str | None
 def event_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write ``event_features``: each event with parameters, as the reports see it, sharded like the events."""
     flat = (
-        tables.daily_events(spark, data_dir)
+        _events_by_shards(spark, data_dir)
         .where(params.has_params())
         .select(
             "event_date",

@@ -11,7 +11,7 @@ from sitetally import storage
 from sitetally.functions import clock, fields
 from sitetally.plans.arguments import check_date, check_days
 from sitetally.sinks.progress import Ledger
-from sitetally.sinks.tables import partition_values, read_path, replace_partitions, replace_values
+from sitetally.sinks.tables import in_shard_ranges, partition_values, read_path, replace_partitions, replace_values
 from sitetally.sources import schema, tables
 
 STORE = "erased"
@@ -91,7 +91,8 @@ def _take_in(events: DataFrame, versions: dict[str, str], path: str, ledger: Led
     """Copy the shards that changed at their source, or that a stopped run left out of the store."""
     missing = versions.keys() - partition_values(events.sparkSession, path, "event_date")
     if shards := sorted({*ledger.changed(versions), *missing}):
-        replace_values(events.where(F.col("event_date").isin(shards)), path, "event_date", shards)
+        rows = events.where(F.col("event_date").isin(shards))
+        replace_values(in_shard_ranges(rows, shards), path, "event_date", shards)
         ledger.write(versions)
 
 

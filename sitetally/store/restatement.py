@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sitetally import storage
 from sitetally.sinks.progress import Ledger
-from sitetally.sinks.tables import partition_values, read_path, replace_partitions, replace_values
+from sitetally.sinks.tables import in_shard_ranges, partition_values, read_path, replace_partitions, replace_values
 from sitetally.sources import schema, tables
 
 STORE = "restated"
@@ -46,7 +46,7 @@ def take_in_originals(events: DataFrame, shards: list[str], path: str) -> None:
         equal = held.items() & _digests(events.where(F.col("event_date").isin(list(held)))).items()
         shards = sorted(set(shards) - versions(stored).keys() - dict(equal).keys())
     rows = events.where(F.col("event_date").isin(shards)).withColumn("export_time", F.lit(None).cast("timestamp"))
-    replace_values(rows, path, "event_date", shards)
+    replace_values(in_shard_ranges(rows, shards), path, "event_date", shards)
 
 
 def _digests(events: DataFrame) -> dict[str, int]:
@@ -65,7 +65,7 @@ def apply_deliveries(deliveries: DataFrame, path: str) -> None:
     stored = read_path(deliveries.sparkSession, path, schema.DELIVERED_EVENT)
     held = versions(stored.where(F.col("event_date").isin(list(delivered))))
     if newer := {shard: version for shard, version in delivered.items() if shard not in held or version > held[shard]}:
-        replace_partitions(rows_of(deliveries, newer), path, "event_date")
+        replace_partitions(in_shard_ranges(rows_of(deliveries, newer), newer), path, "event_date")
 
 
 def shard_restatement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

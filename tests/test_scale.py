@@ -1,8 +1,10 @@
 """What the jobs make Spark do, read from its event log: which plans run, and how many rows a task gets."""
 
+import datetime as dt
 import json
 import random
 import re
+from collections import Counter
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -17,11 +19,12 @@ from sitetally.operators import sizing
 from sitetally.operators.groups import with_group_totals
 from sitetally.operators.navigation import rank_pages
 from sitetally.reports import periods, ranges, realtime, suites, volumes
+from sitetally.sinks.tables import OPEN_SHARDS
 from sitetally.sources import tables
 from sitetally.store import derived, erasure, repair, restatement
 from sitetally.store import sql as store_sql
 from sitetally.streaming import sessions
-from tests.builders import add_file, delivery, event, micros, write_tables
+from tests.builders import add_file, delivery, event, files_under, micros, write_tables
 from tests.comparing import assert_matches_sql
 
 HOT = 8000
@@ -203,6 +206,35 @@ def test_flat_tables_are_written_without_sort_or_shuffle(spark, mixed_days, work
     assert "Sort" not in work.plans
 
 
+def daily_visits(days):
+    return [event(f"{dt.date(2025, 1, 1) + dt.timedelta(day)} 10:00") for day in range(days)]
+
+
+@pytest.mark.parametrize(
+    "job, statement",
+    [
+        (derived.event_params_flatten, store_sql.EVENT_PARAMS),
+        (derived.event_features, store_sql.EVENT_FEATURES),
+        (restatement.shard_restatement, store_sql.RESTATED_SHARDS),
+        (erasure.dormant_visitor_erasure, store_sql.ERASED_SHARDS),
+    ],
+    ids=["parameters", "features", "restatement", "erasure"],
+)
+def test_no_task_meets_more_shards_than_it_can_keep_open(spark, tmp_path, output, job, statement):
+    events = daily_visits(2 * OPEN_SHARDS)
+    again = delivery("2026-01-01", *events[:OPEN_SHARDS])
+    data_dir = write_tables(tmp_path / "data", events_daily=events, events_reexport=again)
+    assert_matches_sql(job(spark, data_dir, output=output), data_dir, statement)
+    # A task gives its files the same name in all shards.
+    assert max(Counter(Path(name).name for name in files_under(output)).values()) < OPEN_SHARDS
+
+
+def test_ranges_of_shards_lose_no_event_with_an_odd_shard(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sitetally.sinks.tables.OPEN_SHARDS", 4)
+    events = [*daily_visits(7), *(event("2024-01-01 10:00", event_date=shard) for shard in (None, "", "1", "later"))]
+    assert derived.event_params_flatten(spark, write_tables(tmp_path, events_daily=events)).count() == 4 * len(events)
+
+
 @pytest.mark.parametrize("threshold, shuffles", [("10m", 0), ("-1", 1)])
 def test_erasure_shuffles_whole_events_once_at_most(spark, mixed_days, work_of, threshold, shuffles):
     spark = spark.newSession()
