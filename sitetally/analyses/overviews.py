@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitetally import storage
 from sitetally.functions import clock, periods
-from sitetally.operators.activity import to_activity
+from sitetally.operators.activity import FACTS, to_activity
 from sitetally.operators.measures import FIVE_MEASURES, measures, members, regroup
-from sitetally.operators.sizing import tasks_for
+from sitetally.operators.sizing import session_with_tasks, tasks_for, tasks_for_members
 from sitetally.plans.arguments import END, START, check_range
 from sitetally.sources import tables
 
@@ -17,13 +20,21 @@ SCORECARD_DIMENSIONS = ("browser", "category", "operating_system", "country", "m
 GEO_LEVELS = {"all": (), "country": ("country",), "region": ("country", "region")}
 
 
-def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return to_activity(tables.daily_events(spark, data_dir))
-
+def _members_of(
+    spark: SparkSession, data_dir: str, groups: Column, keys: Sequence[str], facts: Sequence[str], *extra: Column
+) -> DataFrame:
+    """The members of the ``groups``, from those of the finer groups by ``keys``, which ``extra`` columns may supply.
 
-def _tasks(spark: SparkSession, data_dir: str) -> int:
-    """The count reads no column: Parquet files know how many rows they hold."""
-    return tasks_for(spark, tables.daily_events(spark, data_dir).count())
+    Events are read and merged in tasks sized by their number. The members are staged and counted before they are
+    multiplied, since short visits give many more per event than long ones. The counts read no column: Parquet
+    files know how many rows they hold. Only the ``facts`` named are worked out; the others are null.
+    """
+    tasks = tasks_for(spark, tables.daily_events(spark, data_dir).count())
+    events = tables.daily_events(session_with_tasks(spark, tasks), data_dir)
+    rows = members(to_activity(events).select("*", *extra), keys)
+    unused = {name: F.lit(None).cast(rows.schema[name].dataType) for name in FACTS if name not in facts}
+    rows = storage.stage(rows.withColumns(unused), reader=spark)
+    return regroup(rows, groups, max(tasks, tasks_for_members(rows.count())))
 
 
 def visitor_all_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +52,10 @@ def visitor_all_periods(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit(False).alias("by_minute"), clock.bucket_number("first_us", clock.HOUR).alias("slot")),
         F.struct(F.lit(True).alias("by_minute"), clock.local_minute("first_us").cast("long").alias("slot")),
     )
-    in_slots = members(_activity(spark, data_dir).select("*", F.inline(slots)), ["by_minute", "slot"])
     of_hours = periods_of([code for code in SWITCH_CODES if code != "%M"])
     of_slot = F.when(F.col("by_minute"), periods_of(["%M"])).otherwise(of_hours)
-    rows = measures(regroup(in_slots, of_slot, _tasks(spark, data_dir)), ["code", "period"])
+    in_periods = _members_of(spark, data_dir, of_slot, ["by_minute", "slot"], ["first_us", "last_us"], F.inline(slots))
+    rows = measures(in_periods, ["code", "period"])
     return rows.select(
         F.get(F.lit(list(SWITCH_CODES)), "code").alias("code"),
         F.get(F.array(*(periods.period_text(code, "first_us") for code in SWITCH_CODES)), "code").alias("period"),
@@ -56,7 +67,7 @@ def visitor_all_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five measures for each ``value`` of each of the ``SCORECARD_DIMENSIONS``, null included."""
     values = [F.struct(F.lit(name).alias("dimension"), F.col(name).alias("value")) for name in SCORECARD_DIMENSIONS]
-    rows = regroup(members(_activity(spark, data_dir), SCORECARD_DIMENSIONS), F.array(*values), _tasks(spark, data_dir))
+    rows = _members_of(spark, data_dir, F.array(*values), SCORECARD_DIMENSIONS, list(FACTS))
     return measures(rows, ["dimension", "value"]).select("dimension", "value", *FIVE_MEASURES)
 
 
@@ -75,7 +86,7 @@ def geo_device_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     groups = F.array(*(subtotal(level, by_category) for level in GEO_LEVELS for by_category in (False, True)))
     keys = ["geo_level", "by_category", *dims]
-    rows = regroup(members(_activity(spark, data_dir), dims), groups, _tasks(spark, data_dir))
+    rows = _members_of(spark, data_dir, groups, dims, ["page_views", "started"])
     return measures(rows, keys).select(*keys, "AU", "PAGE_VIEW", "SESSIONS")
 
 

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import math
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # A whole event takes about a kilobyte in memory, some thirty times its size in a Parquet file.
 EVENTS_PER_TASK = 200_000
+# A session or user takes about four kilobytes while it is copied into half a dozen groups.
+MEMBERS_PER_TASK = 50_000
 
 
 def tasks_for(spark: SparkSession, events: int) -> int:
@@ -16,3 +20,22 @@ def tasks_for(spark: SparkSession, events: int) -> int:
     Adaptive execution cannot decide this: it sees only compressed bytes, and never divides an aggregation's input.
     """
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(events / EVENTS_PER_TASK))
+
+
+def tasks_for_members(members: int) -> int:
+    return math.ceil(members / MEMBERS_PER_TASK)
+
+
+def session_with_tasks(spark: SparkSession, tasks: int) -> SparkSession:
+    """A session with the same settings, except that its scans and aggregations are split into so many tasks.
+
+    Spark takes both numbers from the session only, and the caller's session may be running other jobs.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Spark refuses the settings that belong to the whole application; the two sessions share those anyway.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.files.minPartitionNum", tasks)
+    session.conf.set("spark.sql.shuffle.partitions", tasks)
+    return session

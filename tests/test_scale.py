@@ -53,6 +53,7 @@ class Work:
     written_rows: int
     shuffled_rows: int
     most_shuffled_rows_in_a_task: int
+    most_rows_shuffled_by_a_task: int
 
 
 @pytest.fixture(scope="module")
@@ -93,6 +94,7 @@ def work_of(spark, extra_settings):
             sum(task["Output Metrics"]["Records Written"] for task in tasks),
             sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
             max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
+            max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
         )
 
     return run
@@ -250,6 +252,34 @@ def test_the_scorecard_takes_more_tasks_for_more_events(spark, mixed_days, work_
     assert_matches_sql(rows, mixed_days, analysis_sql.DIMENSION_SCORECARD)
 
 
+def test_the_scorecard_merges_events_in_more_tasks_for_more_events(spark, tmp_path, work_of, monkeypatch):
+    for file in range(40):
+        add_file(tmp_path, tables.DAILY, [event("2025-01-10 10:00", f"user{file}.{user}") for user in range(200)])
+    monkeypatch.setattr(sizing, "EVENTS_PER_TASK", 200)
+    monkeypatch.setattr(overviews, "regroup", lambda rows, groups, tasks: rows.select("*", F.inline(groups)))
+    work = work_of(lambda: overviews.dimension_scorecard(spark, str(tmp_path)))
+    # Each event is a session and a user of its own, so a task's share is 400 rows.
+    assert work.most_rows_shuffled_by_a_task <= 800
+    assert work.most_shuffled_rows_in_a_task < 600
+
+
+def test_the_scorecard_multiplies_more_members_in_more_tasks(spark, mixed_days, work_of, monkeypatch):
+    monkeypatch.setattr(sizing, "MEMBERS_PER_TASK", HOT // 2 // 50)
+    rows = overviews.dimension_scorecard(spark, mixed_days)
+    assert re.search(r"hashpartitioning\(part#\w+, 50\), REPARTITION_BY_NUM", work_of(lambda: rows).plans)
+    assert_matches_sql(rows, mixed_days, analysis_sql.DIMENSION_SCORECARD)
+    assert rows.sparkSession is spark
+
+
+def test_a_session_with_more_tasks_takes_the_callers_settings_and_leaves_them_alone(spark):
+    spark = spark.newSession()
+    spark.conf.set("fs.example.endpoint", "here")
+    before = spark.conf.getAll
+    tasks = {"spark.sql.shuffle.partitions": "99", "spark.sql.files.minPartitionNum": "99"}
+    assert sizing.session_with_tasks(spark, 99).conf.getAll == before | tasks
+    assert spark.conf.getAll == before
+
+
 def test_visit_count_shuffles_fewer_than_three_rows_for_two_events(spark, sample, work_of):
     work = work_of(lambda: periods.visit_count(spark, sample))
     assert work.shuffled_rows < 1.5 * tables.daily_events(spark, sample).count()
